@@ -42,14 +42,12 @@ def rolling_figures(daily: DataFrame) -> DataFrame:
     """From ``daily_totals``: each day's count and mean, alone and with the six days before."""
     week = _by_day().rangeBetween(1 - ROLLING_DAYS, Window.currentRow)
     rolling = quotient(F.sum("premium_sum").over(week), F.sum("premium_count").over(week))
-    return daily.select(
-        "shoe_key",
-        "sold_date",
-        "sales_count",
-        quotient("premium_sum", "premium_count").cast(FRACTION).alias("avg_pct_premium"),
-        F.sum("sales_count").over(week).alias("sales_7d"),
-        rolling.cast(FRACTION).alias("rolling_7d_avg_pct_premium"),
-    )
+    figures = {
+        "avg_pct_premium": quotient("premium_sum", "premium_count").cast(FRACTION),
+        "sales_7d": F.sum("sales_count").over(week),
+        "rolling_7d_avg_pct_premium": rolling.cast(FRACTION),
+    }
+    return daily.withColumns(figures).drop("premium_sum", "premium_count")
 
 
 def with_rolling_premium(sales: DataFrame) -> DataFrame:

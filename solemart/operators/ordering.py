@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from solemart.functions.columns import ColumnOrName
+from solemart.operators.joins import join_lookup
 from solemart.sources.scratch import checkpoint
 
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
@@ -36,6 +37,16 @@ def number_rows(
     return sliced.select(number.alias(name), "*").drop("_slice", "_row")
 
 
+def rank_rows(rows: DataFrame, value: str, name: str, keys: Sequence[str]) -> DataFrame:
+    """Add column ``name``: 1 plus the number of rows with a greater non-null ``value``.
+
+    ``keys`` tell tied rows apart, which lets a large tie span several slices.
+    """
+    numbered = number_rows(rows, [F.desc(value), *keys], "_number")
+    ranks = numbered.groupBy(value).agg(F.min("_number").alias(name))
+    return join_lookup(numbered, ranks, [value], "left", spread_by=keys).select(*rows.columns, name)
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], value: str, name: str
 ) -> DataFrame:

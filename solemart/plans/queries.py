@@ -4,7 +4,6 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from solemart.market import TRIAL_RUN_TIME
 from solemart.marts.models import Models
@@ -17,6 +16,7 @@ from solemart.schemas import WAREHOUSE_TABLES
 from solemart.sources.dataset import read_table, read_tables, table_path
 from solemart.sources.landing import LandingZone, summarize_batches
 from solemart.sources.scratch import scratch_folder
+from solemart.warehouse.dimensions import with_row_counts
 from solemart.warehouse.loading import REGISTER, STEPS, LoadRefused
 from solemart.warehouse.store import Warehouse
 
@@ -46,13 +46,6 @@ def _load_unless_refused(spark: SparkSession, locations: Locations, steps=STEPS)
         return Load(Warehouse(spark, locations.warehouse), {})
 
 
-def _with_counts(shoes: DataFrame, **counted: DataFrame) -> DataFrame:
-    """Add to one row per shoe, for each ``name=rows``, how many of those rows carry its key."""
-    tagged = union_all(rows.selectExpr("shoe_key", f"1 AS {name}") for name, rows in counted.items())
-    counts = tagged.groupBy("shoe_key").agg(*(F.count(name).alias(name) for name in counted))
-    return shoes.join(counts, "shoe_key", "left").fillna(0, list(counted))
-
-
 def _performance_after(
     spark: SparkSession, run: Callable[[], tuple[Load, Build]], name: str, counted: Callable[[Load, Build], DataFrame]
 ) -> DataFrame:
@@ -60,11 +53,11 @@ def _performance_after(
     try:
         load, build = run()
         if "mart_shoe_performance" in build.published:
-            return _with_counts(build.published["mart_shoe_performance"], **{name: counted(load, build)})
+            return with_row_counts(build.published["mart_shoe_performance"], **{name: counted(load, build)})
     except LoadRefused as refusal:
         log.error("%s", refusal)
     nothing = Models(lambda table: empty_frame(spark, WAREHOUSE_TABLES[table])).mart_shoe_performance
-    return _with_counts(nothing, **{name: nothing})
+    return with_row_counts(nothing, **{name: nothing})
 
 
 def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +116,7 @@ def warehouse_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         "interest_count": "fact_search_interest",
     }
     repeated = (repeat.written.get(table, read(table).limit(0)) for table in counted.values())
-    return _with_counts(
+    return with_row_counts(
         read("dim_shoes").select("shoe_key", "search_term", "brand"),
         **{name: read(table) for name, table in counted.items()},
         added_by_repeat=union_all(rows.select("shoe_key") for rows in repeated),

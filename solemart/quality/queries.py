@@ -10,10 +10,9 @@ from solemart.operators.frames import union_all
 from solemart.quality import audits, violations
 from solemart.quality.declared import DECLARED, evaluate_checks
 from solemart.quality.rules import violation_counts
-from solemart.sources.dataset import read_table, read_tables
+from solemart.sources.dataset import landed_documents, read_table, read_tables
 from solemart.sources.landing import landed_records
 from solemart.sources.listings import usable_listings
-from solemart.sources.queries import landed_documents
 
 _FACTS = ("fact_sales", "fact_social_posts", "fact_search_interest")
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from solemart.schemas import RAW_INPUTS, WAREHOUSE_TABLES
+from solemart.sources.landing import file_documents
 
 SCHEMAS = RAW_INPUTS | WAREHOUSE_TABLES
 
@@ -20,3 +21,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     """Several tables of a dataset, by name."""
     return {name: read_table(spark, data_dir, name) for name in names}
+
+
+def landed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dataset's archive of landed files, as documents."""
+    return file_documents(read_table(spark, data_dir, "landing_files"))

@@ -34,42 +34,53 @@ def _items_of(response: Column) -> Column:
     return F.get(F.get(response["findCompletedItemsResponse"], 0)["searchResult"], 0)["item"]
 
 
+def _typed_item(item: Column) -> Column:
+    """An item's fields, typed, and whether one of its optional lists is there but empty."""
+    price = F.get(F.get(item["sellingStatus"], 0)["currentPrice"], 0)
+    end_time = F.get(F.get(item["listingInfo"], 0)["endTime"], 0)
+    conditions = F.get(item["condition"], 0)["conditionDisplayName"]
+    return F.struct(
+        *named(
+            source_item_id=F.get(item["itemId"], 0),
+            title=F.get(item["title"], 0),
+            sold_price=parse_decimal(price["__value__"], PRICE),
+            currency=F.coalesce(price["@currencyId"], F.lit(HOME_CURRENCY)),
+            sold_date=parse_iso_date(F.substring(end_time, 1, 10)),
+            condition=F.get(conditions, 0),
+            has_empty_list=(F.array_size(item["condition"]) == 0) | (F.array_size(conditions) == 0),
+        )
+    )
+
+
 def flatten_responses(responses: DataFrame) -> DataFrame:
     """One typed row per item, or one for a response without items; works on a stream too.
 
     ``skip_reason`` is null for a usable listing, ``no_items`` for a response that is empty or
-    unreadable, and ``bad_item`` otherwise. Copies of a response count once.
+    unreadable, and ``bad_item`` otherwise. Copies of a response count once. Where one response
+    has a usable id several times, ``first_in_response`` marks the first.
     """
     items = F.coalesce(
         _items_of(parse_object("body", _RESPONSE.format(item=_ITEM))),
         parse_items_singly("body", _RESPONSE, _ITEM, _items_of),
     )
-    exploded = responses.dropDuplicates(["response_id"]).select(
-        "response_id", "search_term", "fetched_at", F.posexplode_outer(items).alias("position", "item")
-    )
-    price = F.expr("get(get(item.sellingStatus, 0).currentPrice, 0)")
-    end_time = F.expr("get(get(item.listingInfo, 0).endTime, 0)")
-    typed = compute_once(
-        exploded,
-        sold_price=parse_decimal(price["__value__"], PRICE),
-        sold_date=parse_iso_date(F.substring(end_time, 1, 10)),
-    ).select(
-        "*",
-        *named(
-            source_item_id=F.get("item.itemId", 0),
-            title=F.get("item.title", 0),
-            currency=F.coalesce(price["@currencyId"], F.lit(HOME_CURRENCY)),
-            condition=F.expr("get(get(item.condition, 0).conditionDisplayName, 0)"),
-        ),
-    )
-    unusable = F.expr(
-        """source_item_id IS NULL OR title IS NULL OR sold_price IS NULL OR sold_date IS NULL
-           OR array_size(item.condition) = 0
-           OR array_size(get(item.condition, 0).conditionDisplayName) = 0"""
+    usable_ids = F.expr(
+        """transform(items, item -> IF(
+               item.title IS NULL OR item.sold_price IS NULL OR item.sold_date IS NULL
+               OR item.has_empty_list, NULL, item.source_item_id))"""
     )
-    skip_reason = F.when(F.isnull("position"), "no_items").when(unusable, "bad_item")
-    return typed.withColumn("size", size_in_title("title")).select(
-        *LISTING_COLUMNS, "fetched_at", skip_reason.alias("skip_reason")
+    return (
+        compute_once(responses.dropDuplicates(["response_id"]), items=F.transform(items, _typed_item))
+        .withColumn("usable_ids", usable_ids)
+        .selectExpr("*", "posexplode_outer(items) AS (position, item)")
+        .select("*", "item.*", size_in_title("item.title").alias("size"))
+        .selectExpr(
+            *LISTING_COLUMNS,
+            "fetched_at",
+            "array_position(usable_ids, source_item_id) = position + 1 AS first_in_response",
+            """CASE WHEN position IS NULL THEN 'no_items'
+                    WHEN usable_ids[position] IS NULL THEN 'bad_item'
+               END AS skip_reason""",
+        )
     )
 
 

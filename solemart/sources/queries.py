@@ -3,28 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from solemart.market import INTEREST_SOURCE, TRIAL_RUN_TIME
-from solemart.sources.dataset import read_table
+from solemart.sources.dataset import landed_documents, read_table
 from solemart.sources.interest import complete_points
 from solemart.sources.landing import (
     LandingZone,
-    file_documents,
     landed_records,
     summarize_batches,
     wrap_records,
 )
-from solemart.sources.listings import flatten_responses
+from solemart.sources.listings import LISTING_COLUMNS, flatten_responses
 from solemart.sources.posts import type_posts
 from solemart.sources.scratch import scratch_folder
 
 
-def landed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dataset's archive of landed files, as documents."""
-    return file_documents(read_table(spark, data_dir, "landing_files"))
-
-
 def listings_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item of the stored listing responses, typed, with the reason if it is skipped."""
-    return flatten_responses(read_table(spark, data_dir, "listing_responses"))
+    items = flatten_responses(read_table(spark, data_dir, "listing_responses"))
+    return items.select(*LISTING_COLUMNS, "skip_reason")
 
 
 def posts_normalize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,20 +12,18 @@ from solemart.market import (
     POST_SOURCE,
     SALE_SOURCES,
     SOURCES,
-    TRIAL_RUN_TIME,
 )
 from solemart.operators.dedup import unseen_rows
 from solemart.operators.frames import union_all
 from solemart.operators.joins import join_lookup
 from solemart.quality.rules import BREAKS_NO_RULE, judge_landed
 from solemart.schemas import SHOE_ATTRIBUTES
-from solemart.sources.dataset import read_table
+from solemart.sources.dataset import landed_documents, read_table
 from solemart.sources.landing import ARRIVAL, landed_records
-from solemart.sources.queries import landed_documents
 from solemart.sources.scratch import materialize, scratch_folder
 from solemart.warehouse import dimensions, facts, layout
 from solemart.warehouse.loading import ENRICH, REGISTER, load_documents, load_listings
-from solemart.warehouse.store import KEYS, Warehouse
+from solemart.warehouse.store import KEYS, Warehouse, trial_warehouse
 
 log = logging.getLogger(__name__)
 
@@ -43,11 +41,6 @@ _SALE_COLUMNS = (
 )
 
 
-def trial_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A copy of the dataset's warehouse in scratch space, with a fixed clock."""
-    return Warehouse.copy_of(spark, data_dir, clock=TRIAL_RUN_TIME)
-
-
 def _trial_load(
     spark: SparkSession, data_dir: str, sources: Sequence[str], *steps: str
 ) -> tuple[Warehouse, DataFrame]:

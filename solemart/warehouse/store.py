@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from solemart.functions.columns import ColumnOrName
 from solemart.functions.dates import utc_or_now
-from solemart.market import HOME_CURRENCY, HOME_GEO, LISTING_SOURCE
+from solemart.market import HOME_CURRENCY, HOME_GEO, LISTING_SOURCE, TRIAL_RUN_TIME
 from solemart.operators.dedup import unseen_rows
 from solemart.operators.frames import empty_frame, run_together
 from solemart.schemas import WAREHOUSE_TABLES
@@ -64,14 +64,13 @@ class Warehouse:
 
     @classmethod
     def copy_of(
-        cls, spark: SparkSession, data_dir: str, location: str | None = None, clock: datetime | None = None
+        cls, spark: SparkSession, data_dir: str, location: str, clock: datetime | None = None
     ) -> "Warehouse":
-        """A new warehouse, by default in scratch space, that starts as a dataset's five tables.
+        """A new warehouse that starts as a dataset's five tables.
 
-        The copy shares the dataset's files and writes its own changes beside them at
-        ``location``, so it costs nothing and the dataset is never touched.
+        The copy shares the dataset's files and writes only its own changes to ``location``,
+        so it costs nothing and the dataset is never touched.
         """
-        location = location or scratch_folder(spark, "warehouse")
         marker = f"{location}/{_ORIGIN_MARKER}"
         filesystem.write_marker(spark, marker, filesystem.absolute(spark, data_dir))
         return cls(spark, location, clock)
@@ -133,3 +132,8 @@ class Warehouse:
         if not rows.subtract(stored).isEmpty():
             kept = stored.join(rows, KEYS[name].surrogate, "left_anti")
             self.tables[name].replace(kept.unionByName(rows))
+
+
+def trial_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A copy of a dataset's warehouse in scratch space, with a fixed clock."""
+    return Warehouse.copy_of(spark, data_dir, scratch_folder(spark, "warehouse"), TRIAL_RUN_TIME)
