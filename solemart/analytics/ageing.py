@@ -30,7 +30,7 @@ def decay_curve(enriched: DataFrame) -> DataFrame:
         .groupBy(*group)
         .agg(
             *named(
-                sales_count=F.sum("count"),
+                sales_count="sum(count)",
                 avg_pct_premium=weighted_mean("pct_premium", "count").cast(FRACTION),
                 median_pct_premium=median("pct_premium").cast(FRACTION),
             )
@@ -43,16 +43,15 @@ def decay_curve(enriched: DataFrame) -> DataFrame:
 
 def value_retention(enriched: DataFrame) -> DataFrame:
     """Silhouettes ranked by how their premium a year on compares with that at launch."""
-    age, premium = F.col("days_since_release"), F.col("pct_premium")
-    launch = F.when(age.between(0, LAUNCH_DAYS - 1), premium)
-    mature = F.when(age >= MATURE_AFTER_DAYS, premium)
+    launch = f"IF(days_since_release BETWEEN 0 AND {LAUNCH_DAYS - 1}, pct_premium, NULL)"
+    mature = f"IF(days_since_release >= {MATURE_AFTER_DAYS}, pct_premium, NULL)"
     silhouettes = (
         enriched.where("brand IS NOT NULL AND silhouette IS NOT NULL")
         .groupBy("brand", "silhouette")
         .agg(
             *named(
-                launch_sales=F.count(launch),
-                mature_sales=F.count(mature),
+                launch_sales=f"count({launch})",
+                mature_sales=f"count({mature})",
                 launch_premium=mean(launch).cast(FRACTION),
                 mature_premium=mean(mature).cast(FRACTION),
             )
@@ -127,9 +126,9 @@ def realized_premiums(sales: DataFrame, drops: DataFrame) -> DataFrame:
         .groupBy("drop_key")
         .agg(
             *named(
-                sales_count=F.count("*"),
+                sales_count="count(*)",
                 avg_pct_premium=mean("premium").cast(FRACTION),
-                peak_pct_premium=F.max("premium"),
+                peak_pct_premium="max(premium)",
             )
         )
     )

@@ -8,7 +8,8 @@ from solemart.functions.dates import month_of
 from solemart.functions.figures import mean, quotient, relative_change, weighted_mean
 from solemart.market import EXPORT_SOURCE, LISTING_SOURCE, WATCHLIST_SIZE
 from solemart.operators.dedup import first_per_key, top_per_key
-from solemart.operators.joins import join_lookup, measured
+from solemart.operators.joins import join_lookup
+from solemart.operators.sizes import measured
 from solemart.operators.quantiles import cumulate, median, value_counts
 from solemart.schemas import FRACTION, PRICE, PRICE_TOTAL
 from solemart.sources.scratch import materialize
@@ -61,8 +62,8 @@ def listing_price_gaps(sales: DataFrame) -> DataFrame:
         .groupBy(*group)
         .agg(
             *named(
-                listing_count=F.sum("count"),
-                matched_count=F.expr("sum(nvl2(gap, count, 0))"),
+                listing_count="sum(count)",
+                matched_count="sum(nvl2(gap, count, 0))",
                 avg_gap=weighted_mean("gap", "count").cast(FRACTION),
                 median_gap=median("gap").cast(FRACTION),
             )
@@ -83,13 +84,13 @@ def regional_premiums(export_sales: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("count"), F.sum("sold_price").alias("turnover")),
         "region-cells",
     )
-    by_premium = cells.groupBy(*region, "premium").agg(*named(count=F.sum("count"), turnover=F.sum("turnover")))
+    by_premium = cells.groupBy(*region, "premium").agg(*named(count="sum(count)", turnover="sum(turnover)"))
     figures = (
         cumulate(by_premium, region, "premium")
         .groupBy(*region)
         .agg(
             *named(
-                sales_count=F.sum("count"),
+                sales_count="sum(count)",
                 total_price=F.sum("turnover").cast(PRICE_TOTAL),
                 avg_pct_premium=weighted_mean("premium", "count").cast(FRACTION),
                 median_pct_premium=median("premium").cast(FRACTION),
@@ -111,11 +112,11 @@ def brand_month_totals(enriched: DataFrame) -> DataFrame:
         .groupBy("shoe_key", "brand", "sale_month")
         .agg(
             *named(
-                sales=F.count("*"),
+                sales="count(*)",
                 below_retail=F.count_if(F.col("pct_premium") < 0),
-                turnover=F.sum("sold_price"),
-                premium_sum=F.sum("pct_premium"),
-                premium_count=F.count("pct_premium"),
+                turnover="sum(sold_price)",
+                premium_sum="sum(pct_premium)",
+                premium_count="count(pct_premium)",
             )
         )
     )
@@ -123,10 +124,10 @@ def brand_month_totals(enriched: DataFrame) -> DataFrame:
         shoe_months.cube("brand", "sale_month")
         .agg(
             *named(
-                level=F.expr("elt(int(grouping_id()) + 1, 'brand_month', 'brand', 'month', 'total')"),
-                sales_count=F.sum("sales"),
-                shoe_count=F.count_distinct("shoe_key"),
-                below_retail_count=F.sum("below_retail"),
+                level="elt(int(grouping_id()) + 1, 'brand_month', 'brand', 'month', 'total')",
+                sales_count="sum(sales)",
+                shoe_count="count(DISTINCT shoe_key)",
+                below_retail_count="sum(below_retail)",
                 total_price=F.sum("turnover").cast(PRICE_TOTAL),
                 avg_pct_premium=quotient(F.sum("premium_sum"), F.sum("premium_count")).cast(FRACTION),
             )
@@ -140,7 +141,7 @@ def watchlist_history(sales: DataFrame, shoes: DataFrame, size: int = WATCHLIST_
     counts = (
         _with_month(sales)
         .groupBy("sale_month", "shoe_key")
-        .agg(*named(sales_count=F.count("*"), first_sale=F.min("sale_key")))
+        .agg(*named(sales_count="count(*)", first_sale="min(sale_key)"))
         .join(shoes, "shoe_key")
     )
     listed = top_per_key(counts, ["sale_month"], [F.desc("sales_count"), "first_sale"], size)

@@ -57,9 +57,9 @@ def with_prior_demand(sales: DataFrame, posts: DataFrame, interest: DataFrame) -
         .groupBy("shoe_key", "day")
         .agg(
             *named(
-                sales=F.count("sold_price"),
-                posts=F.count("score"),
-                score=F.sum("score"),
+                sales="count(sold_price)",
+                posts="count(score)",
+                score="sum(score)",
                 interest=F.min_by("interest", "interest_key"),
             )
         )
@@ -111,7 +111,7 @@ def lagged_correlations(
     correlation = F.try_divide(F.covar_pop("interest", "volume"), spread).cast(DecimalType(5, 4))
     return (
         pairs.groupBy("shoe_key", "lag_days")
-        .agg(*named(pair_count=F.count("*"), correlation=correlation))
+        .agg(*named(pair_count="count(*)", correlation=correlation))
         .where(F.col("pair_count") >= min_pairs)
     )
 

@@ -17,7 +17,7 @@ def premium_bands(enriched: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Percentiles of each shoe's premium, off by at most ``1 / accuracy`` in rank."""
     estimates = F.percentile_approx("pct_premium", [p / 100 for p in PERCENTILES], accuracy)
     bands = {f"p{percent}": estimates[index] for index, percent in enumerate(PERCENTILES)}
-    return enriched.where("retail_price <> 0").groupBy("shoe_key").agg(*named(sales_count=F.count("*"), **bands))
+    return enriched.where("retail_price <> 0").groupBy("shoe_key").agg(*named(sales_count="count(*)", **bands))
 
 
 def market_breadth(sales: DataFrame, precision: int = 14) -> DataFrame:
@@ -28,7 +28,7 @@ def market_breadth(sales: DataFrame, precision: int = 14) -> DataFrame:
     parallel; a day also goes to the next block, whose first windows reach back to it.
     """
     daily = sales.groupBy("sold_date").agg(
-        *named(sales_count=F.count("*"), sketch=F.hll_sketch_agg("shoe_key", precision))
+        *named(sales_count="count(*)", sketch=F.hll_sketch_agg("shoe_key", precision))
     )
     own_block = F.floor(F.unix_date("sold_date") / max(BREADTH_DAYS))
     calendar = Window.partitionBy("block").orderBy(F.unix_date("sold_date"))

@@ -3,18 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from solemart.functions.columns import named
 from solemart.functions.dates import parse_export_date
-from solemart.functions.numbers import money_status, parse_decimal, parse_money
+from solemart.functions.numbers import parse_decimal, parse_money
 from solemart.functions.text import null_if_empty, search_term_of, trimmed
 from solemart.market import EXPORT_SOURCE
 from solemart.operators.frames import compute_once
 from solemart.operators.ordering import number_rows
+from solemart.operators.sizes import spread
 from solemart.schemas import EXPORT_COLUMNS, LANDED_RECORDS, SIZE
 from solemart.sources.tables import Table
 
 REJECT_REASONS = ("bad_sale_price", "no_name", "no_sale_price", "no_sale_date", "bad_retail_price")
 SALE_COLUMNS = ("row_id", *LANDED_RECORDS[EXPORT_SOURCE].names)
 
+_RAW_NAMES = {name: f"raw_{name}" for name in EXPORT_COLUMNS}
+
 
 def with_sale_ids(export: DataFrame) -> DataFrame:
     """Add ``source_item_id``, which the export lacks.
@@ -32,44 +36,46 @@ def with_sale_ids(export: DataFrame) -> DataFrame:
 def judge_rows(export: DataFrame) -> DataFrame:
     """Type every row and add ``reject_reason``, null for a usable sale; works on a stream too.
 
-    The eight text columns move into the struct ``raw``; any other columns stay.
+    The eight text columns get the prefix ``raw_``; any other columns stay as they are.
     """
-    others = [name for name in export.columns if name not in EXPORT_COLUMNS]
     typed = compute_once(
-        export.select(*others, F.struct(*EXPORT_COLUMNS).alias("raw")),
-        search_term=search_term_of("raw.sneaker_name"),
-        sold_price=parse_money("raw.sale_price"),
-        retail_price=parse_money("raw.retail_price"),
-        sold_date=parse_export_date("raw.order_date"),
+        spread(export, "row_id").withColumnsRenamed(_RAW_NAMES),
+        search_term=search_term_of("raw_sneaker_name"),
+        sold_price=parse_money("raw_sale_price"),
+        retail_price=parse_money("raw_retail_price"),
+        sold_date=parse_export_date("raw_order_date"),
     )
-    unreadable = ("malformed", "overflow")
-    reject_reason = (
-        F.when(money_status("raw.sale_price", "sold_price").isin(*unreadable), "bad_sale_price")
-        .when(F.expr("coalesce(search_term, '') = ''"), "no_name")
-        .when(F.isnull("sold_price"), "no_sale_price")
-        .when(F.isnull("sold_date"), "no_sale_date")
-        .when(money_status("raw.retail_price", "retail_price").isin(*unreadable), "bad_retail_price")
+    reject_reason = F.expr(
+        """CASE WHEN sold_price IS NULL AND raw_sale_price RLIKE '[0-9.]' THEN 'bad_sale_price'
+                WHEN coalesce(search_term, '') = '' THEN 'no_name'
+                WHEN sold_price IS NULL THEN 'no_sale_price'
+                WHEN sold_date IS NULL THEN 'no_sale_date'
+                WHEN retail_price IS NULL AND raw_retail_price RLIKE '[0-9.]'
+                THEN 'bad_retail_price'
+           END"""
     )
-    return typed.withColumns(
-        {
-            "brand": F.coalesce(trimmed("raw.brand"), F.lit("")),
-            "title": F.col("search_term"),
-            "release_date": parse_export_date("raw.release_date"),
-            "size": parse_decimal("raw.shoe_size", SIZE),
-            "buyer_region": null_if_empty(trimmed("raw.buyer_region")),
-            "reject_reason": reject_reason,
-        }
+    return typed.select(
+        "*",
+        *named(
+            brand=F.coalesce(trimmed("raw_brand"), F.lit("")),
+            title="search_term",
+            release_date=parse_export_date("raw_release_date"),
+            size=parse_decimal("raw_shoe_size", SIZE),
+            buyer_region=null_if_empty(trimmed("raw_buyer_region")),
+            reject_reason=reject_reason,
+        ),
     )
 
 
 def accepted_sales(export: DataFrame) -> DataFrame:
     """The usable rows as typed sales. Apply ``with_sale_ids`` first if they need ids."""
-    return judge_rows(export).where("reject_reason IS NULL").drop("raw", "reject_reason")
+    return judge_rows(export).where("reject_reason IS NULL").drop("reject_reason", *_RAW_NAMES.values())
 
 
 def rejected_rows(export: DataFrame) -> DataFrame:
     """The unusable rows as they came, each with the first reason that applies."""
-    return judge_rows(export).where("reject_reason IS NOT NULL").select("row_id", "reject_reason", "raw.*")
+    rejected = judge_rows(export).where("reject_reason IS NOT NULL")
+    return rejected.select("row_id", "reject_reason", *named(**_RAW_NAMES))
 
 
 def quarantine_rejects(export: DataFrame, quarantine_dir: str) -> DataFrame:

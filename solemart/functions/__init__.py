@@ -1 +1,4 @@
-"""Column expressions shared by the jobs. All are built from Spark's own functions."""
+"""Column expressions shared by the jobs. All are built from Spark's own functions.
+
+A parameter of type ``str`` is a column's name, or any SQL expression over the columns.
+"""

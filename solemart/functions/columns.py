@@ -7,10 +7,13 @@ ColumnOrName = Column | str
 
 
 def as_column(value: ColumnOrName) -> Column:
-    """The column itself, or the column with that name."""
-    return F.col(value) if isinstance(value, str) else value
+    """The column itself, or the column that a name or other SQL expression stands for."""
+    return F.expr(value) if isinstance(value, str) else value
 
 
 def named(**columns: ColumnOrName) -> list[Column]:
-    """Columns aliased by keyword, for ``select`` and ``agg``."""
-    return [as_column(column).alias(name) for name, column in columns.items()]
+    """Columns or SQL expressions aliased by keyword, for ``select`` and ``agg``."""
+    return [
+        F.expr(f"{column} AS `{name}`") if isinstance(column, str) else column.alias(name)
+        for name, column in columns.items()
+    ]

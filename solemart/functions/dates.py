@@ -5,14 +5,15 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from solemart.functions.columns import ColumnOrName, as_column
-from solemart.functions.text import trimmed
+from solemart.functions.columns import ColumnOrName
+from solemart.functions.text import SPACE_CLASS
 from solemart.schemas import DATE, INSTANT
 
 # The three date formats of the sales export. Two-digit years from 69 on are 19xx.
-_ISO = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
-_US_LONG = r"^([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
-_US_SHORT = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z"
+_PADDING = f"[{SPACE_CLASS}]*+"
+_ISO = rf"^{_PADDING}((?!0000)[0-9]{{4}}-[0-9][0-9]?-[0-9][0-9]?){_PADDING}\z"
+_US_LONG = rf"^{_PADDING}([0-9][0-9]?)/([0-9][0-9]?)/((?!0000)[0-9]{{4}}){_PADDING}\z"
+_US_SHORT = rf"^{_PADDING}([0-9][0-9]?)/([0-9][0-9]?)/([0-9][0-9]){_PADDING}\z"
 _CENTURY_PIVOT = "69"
 
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -23,56 +24,53 @@ _OFFSET = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
 _SECONDS_PER_DAY = 86_400
 
 
-def parse_export_date(text: ColumnOrName) -> Column:
+def parse_export_date(text: str) -> Column:
     """A real date written as year-month-day, month/day/year or month/day/yy; else null."""
-    text = trimmed(text)
-    century = F.when(F.substring(text, -2, 2) >= _CENTURY_PIVOT, "19").otherwise("20")
-    return (
-        F.when(text.rlike(_ISO), text)
-        .when(text.rlike(_US_LONG), F.regexp_replace(text, _US_LONG, "$3-$1-$2"))
-        .when(
-            text.rlike(_US_SHORT), F.concat(century, F.regexp_replace(text, _US_SHORT, "$3-$1-$2"))
-        )
-        .try_cast(DATE)
-    )
-
-
-def export_date_format(text: ColumnOrName, date: ColumnOrName) -> Column:
+    century = f"IF(substring_index({text}, '/', -1) >= '{_CENTURY_PIVOT}', '19', '20')"
+    return F.expr(
+        f"""CASE WHEN {text} RLIKE r'{_US_LONG}'
+                 THEN regexp_replace({text}, r'{_US_LONG}', '$3-$1-$2')
+                 WHEN {text} RLIKE r'{_US_SHORT}'
+                 THEN {century} || regexp_replace({text}, r'{_US_SHORT}', '$3-$1-$2')
+                 WHEN {text} RLIKE r'{_ISO}'
+                 THEN regexp_extract({text}, r'{_ISO}')
+            END"""
+    ).try_cast(DATE)
+
+
+def export_date_format(text: str, date: str) -> Column:
     """How ``text`` became ``date``: iso, us_long, us_short, blank or invalid."""
-    text = trimmed(text)
-    return (
-        F.when(F.coalesce(text, F.lit("")) == "", "blank")
-        .when(F.isnull(date), "invalid")
-        .when(text.contains("-"), "iso")
-        .when(text.rlike(_US_LONG), "us_long")
-        .otherwise("us_short")
+    return F.expr(
+        rf"""CASE WHEN coalesce({text}, '') RLIKE r'^{_PADDING}\z' THEN 'blank'
+                  WHEN {date} IS NULL THEN 'invalid'
+                  WHEN contains({text}, '-') THEN 'iso'
+                  WHEN {text} RLIKE r'{_US_LONG}' THEN 'us_long'
+                  ELSE 'us_short'
+             END"""
     )
 
 
-def parse_iso_date(text: ColumnOrName) -> Column:
+def parse_iso_date(text: str) -> Column:
     """The date of ISO text, as written; a time after it is ignored."""
-    text = as_column(text)
-    return F.when(text.rlike(rf"^{_DAY}(?:\z|{_MINUTE})"), text).try_cast(DATE)
+    return F.expr(rf"try_cast(IF({text} RLIKE r'^{_DAY}(?:\z|{_MINUTE})', {text}, NULL) AS date)")
 
 
-def parse_iso_instant(text: ColumnOrName) -> Column:
+def parse_iso_instant(text: str) -> Column:
     """The instant of ISO text, which is in UTC unless it gives an offset."""
-    text = as_column(text)
-    return (
-        F.when(text.rlike(rf"^{_DAY}{_MINUTE}{_SECOND}{_OFFSET}\z"), text)
-        .when(text.rlike(rf"^{_DAY}{_MINUTE}{_SECOND}\z"), F.concat(text, F.lit("Z")))
-        .when(
-            text.rlike(rf"^{_DAY}{_MINUTE}{_OFFSET}\z"), F.regexp_replace(text, _MINUTE, "$0:00")
-        )
-        .when(text.rlike(rf"^{_DAY}{_MINUTE}\z"), F.concat(text, F.lit(":00Z")))
-        .when(text.rlike(rf"^{_DAY}\z"), F.concat(text, F.lit("T00:00:00Z")))
-        .try_cast(INSTANT)
-    )
-
-
-def utc_date(instant: ColumnOrName) -> Column:
+    return F.expr(
+        rf"""CASE WHEN {text} RLIKE r'^{_DAY}{_MINUTE}{_SECOND}{_OFFSET}\z' THEN {text}
+                  WHEN {text} RLIKE r'^{_DAY}{_MINUTE}{_SECOND}\z' THEN {text} || 'Z'
+                  WHEN {text} RLIKE r'^{_DAY}{_MINUTE}{_OFFSET}\z'
+                  THEN regexp_replace({text}, '{_MINUTE}', '$0:00')
+                  WHEN {text} RLIKE r'^{_DAY}{_MINUTE}\z' THEN {text} || ':00Z'
+                  WHEN {text} RLIKE r'^{_DAY}\z' THEN {text} || 'T00:00:00Z'
+             END"""
+    ).try_cast(INSTANT)
+
+
+def utc_date(instant: str) -> Column:
     """The UTC calendar date of an instant."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({instant}) / {_SECONDS_PER_DAY})))")
 
 
 def month_of(date: ColumnOrName) -> Column:

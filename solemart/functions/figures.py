@@ -9,45 +9,37 @@ from pyspark.sql.types import DecimalType
 from solemart.functions.columns import ColumnOrName, as_column
 from solemart.schemas import FRACTION, PERCENT
 
-BASIS_POINTS = 10_000
-_BASIS_POINT = Decimal("0.0001")
-
 # Wide enough for any sum, and narrow enough for Spark to keep 16 places in a quotient.
 _DIVIDEND = DecimalType(26, 4)
 
 
-def relative_change(price: ColumnOrName, base: ColumnOrName) -> Column:
-    """``(price - base) / base`` to four places; null when the base is null or 0.
+def relative_change(price: str, base: str) -> Column:
+    """``(price - base) / base`` of two prices, to four places; null if the base is null or 0.
 
-    This runs once per sale, so it divides whole cents, which is as exact as decimal division
-    and several times faster.
+    This runs once per sale, so it avoids decimal division. Whole cents are exact as doubles,
+    and so is their quotient cut off at half a basis point, which is all that rounding needs.
     """
-    base = as_column(base)
-    base_cents = (base * 100).cast("long")
-    gain_cents = ((as_column(price) - base) * 100).cast("long")
-    half_points = F.call_function(
-        "div", gain_cents * (2 * BASIS_POINTS), F.when(base != 0, base_cents)
-    )
-    return (half_points.cast(DecimalType(16, 0)) * F.lit(_BASIS_POINT / 2)).cast(FRACTION)
+    price_cents, base_cents = (f"rint(double({amount}) * 100)" for amount in (price, base))
+    half_points = f"bigint(try_divide(({price_cents} - {base_cents}) * 20000, {base_cents}))"
+    return F.expr(f"cast({half_points} AS decimal(16, 0)) * 0.00005").cast(FRACTION)
 
 
 def quotient(total: ColumnOrName, count: ColumnOrName) -> Column:
     """A decimal sum over a count, not yet rounded; null for a count of 0."""
-    return F.try_divide(as_column(total).cast(_DIVIDEND), count)
+    return F.try_divide(as_column(total).cast(_DIVIDEND), as_column(count))
 
 
-def mean(value: ColumnOrName) -> Column:
+def mean(value: str) -> Column:
     """Aggregate: the mean of a decimal column, to be rounded by a cast.
 
     Spark's ``avg`` rounds to four extra places, and rounding that again can go the wrong way.
     """
-    return quotient(F.sum(value), F.count(value))
+    return quotient(f"sum({value})", f"count({value})")
 
 
-def weighted_mean(value: ColumnOrName, weight: ColumnOrName) -> Column:
+def weighted_mean(value: str, weight: str) -> Column:
     """Aggregate: ``mean`` over rows that each stand for ``weight`` equal values."""
-    value, weight = as_column(value), as_column(weight)
-    return quotient(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
+    return quotient(f"sum({value} * {weight})", f"sum(nvl2({value}, {weight}, NULL))")
 
 
 def as_percent(fraction: ColumnOrName) -> Column:
@@ -55,16 +47,16 @@ def as_percent(fraction: ColumnOrName) -> Column:
     return (as_column(fraction).cast(DecimalType(20, 3)) * 100).cast(PERCENT)
 
 
-def in_basis_points(fraction: ColumnOrName) -> Column:
+def in_basis_points(fraction: str) -> Column:
     """A four-place fraction as a whole number, which a double holds exactly."""
-    return F.rint(as_column(fraction).cast("double") * BASIS_POINTS)
+    return F.expr(f"rint(double({fraction}) * 10000)")
 
 
-def from_basis_points(points: Column) -> Column:
+def from_basis_points(points: ColumnOrName) -> Column:
     """Back to a four-place fraction, ignoring floating-point noise around an exact half."""
-    return (points.cast(DecimalType(24, 8)) * F.lit(_BASIS_POINT)).cast(FRACTION)
+    return (as_column(points).cast(DecimalType(24, 8)) * F.lit(Decimal("0.0001"))).cast(FRACTION)
 
 
-def volatility(fraction: ColumnOrName) -> Column:
+def volatility(fraction: str) -> Column:
     """Aggregate: the population standard deviation of a fraction, to four places."""
     return from_basis_points(F.stddev_pop(in_basis_points(fraction)))

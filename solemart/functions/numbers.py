@@ -4,45 +4,45 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from solemart.functions.columns import ColumnOrName, as_column
-from solemart.functions.text import trimmed
-from solemart.schemas import INT, PRICE
+from solemart.functions.text import WHITE_SPACE
+from solemart.schemas import PRICE
 
 _UNSIGNED = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_NOT_DIGIT_OR_DOT = "[^0-9.]+"
 
 
-def _digits_and_dots(text: ColumnOrName) -> Column:
-    return F.regexp_replace(text, "[^0-9.]+", "")
-
-
-def parse_money(text: ColumnOrName) -> Column:
+def parse_money(text: str) -> Column:
     """A price from text such as "$1,097.00". Only digits and dots count, so "-50" is 50."""
-    return _digits_and_dots(text).try_cast(PRICE)
+    return F.regexp_replace(F.expr(text), _NOT_DIGIT_OR_DOT, "").try_cast(PRICE)
 
 
-def money_status(text: ColumnOrName, price: ColumnOrName) -> Column:
+def money_status(text: str, price: str) -> Column:
     """How ``text`` became ``price``: ok, blank, malformed or overflow."""
-    residue = _digits_and_dots(text)
-    return (
-        F.when(F.isnotnull(price), "ok")
-        .when(residue.rlike(rf"^{_UNSIGNED}\z"), "overflow")
-        .when(residue != "", "malformed")
-        .otherwise("blank")
+    residue = f"regexp_replace({text}, '{_NOT_DIGIT_OR_DOT}', '')"
+    return F.expr(
+        rf"""CASE WHEN {price} IS NOT NULL THEN 'ok'
+                  WHEN {residue} RLIKE r'^{_UNSIGNED}\z' THEN 'overflow'
+                  WHEN {residue} <> '' THEN 'malformed'
+                  ELSE 'blank'
+             END"""
     )
 
 
-def parse_decimal(text: ColumnOrName, kind: DecimalType) -> Column:
-    """A number with optional sign and exponent, rounded with halves away from zero."""
-    number = trimmed(text)
-    exact = number.try_cast(kind)
-    # Rescaling a number like 1e-99999999 as a decimal would keep a task busy for minutes.
-    vanishing = number.try_cast("double") == 0
-    return F.when(number.rlike(rf"^[+-]?{_UNSIGNED}\z"), exact).when(
-        number.rlike(rf"^[+-]?{_UNSIGNED}[eE][+-]?[0-9]+\z"),
-        F.when(vanishing, F.lit(0).cast(kind)).otherwise(exact),
-    )
+def parse_decimal(text: str, kind: DecimalType) -> Column:
+    """A number with optional sign, exponent and padding, rounded with halves away from zero.
+
+    A vanishing number such as 1e-99999999 is read as 0 outright, because rescaling it as a
+    decimal would keep a task busy for minutes.
+    """
+    number = f"btrim({text}, '{WHITE_SPACE}')"
+    return F.expr(
+        rf"""CASE WHEN {text} RLIKE r'^{_UNSIGNED}\z' THEN {text}
+                  WHEN {number} RLIKE r'^[+-]?{_UNSIGNED}(?:[eE][+-]?[0-9]+)?\z'
+                  THEN IF(try_cast({number} AS double) = 0, '0', {number})
+             END"""
+    ).try_cast(kind)
 
 
-def parse_integer(text: ColumnOrName) -> Column:
+def parse_integer(text: str) -> Column:
     """A 32-bit whole number; "3.0" is one and "3.5" is not."""
-    return F.regexp_replace(as_column(text), r"\.0+\z", "").try_cast(INT)
+    return F.expr(rf"try_cast(regexp_replace({text}, r'\.0+\z', '') AS int)")

@@ -6,17 +6,20 @@ from pyspark.sql import functions as F
 from solemart.functions.columns import ColumnOrName
 from solemart.schemas import SIZE
 
-# Spark's trim removes only the ASCII space; the ideographic space is the last one in Unicode.
+# White space in any script, as characters and as the inside of a regular expression's class.
 WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
+SPACE_CLASS = r"\x09-\x0d\x1c-\x20\x85\p{Z}"
 
 # One or two digits and an optional half that stand alone, though "size" may touch the start.
 _SIZE_IN_TITLE = r"(?:^|[^\p{L}\p{N}_])(?i:size)?([0-9]{1,2}(?:\.5)?)(?![\p{L}\p{N}_])"
 SMALLEST_SIZE, LARGEST_SIZE = 3, 18
 
 
-def trimmed(text: ColumnOrName) -> Column:
-    """The text without white space of any script at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def trimmed(text: str) -> Column:
+    """The text without white space at either end; Spark's ``trim`` knows only the ASCII space."""
+    # Trimming a set of characters is slow, and most values visibly need none of it.
+    plain_ends = F.expr(f"ascii({text}) BETWEEN 33 AND 126 AND ascii(substr({text}, -1)) BETWEEN 33 AND 126")
+    return F.when(plain_ends, F.expr(text)).otherwise(F.btrim(F.expr(text), F.lit(WHITE_SPACE)))
 
 
 def null_if_empty(text: ColumnOrName) -> Column:
@@ -29,7 +32,7 @@ def search_term_of(name: ColumnOrName) -> Column:
 
     Case, accents and other punctuation stay. A name with nothing else gives empty text.
     """
-    return F.trim(F.regexp_replace(name, f"[-{WHITE_SPACE}]+", " "))
+    return F.trim(F.regexp_replace(name, f"[-{SPACE_CLASS}]+", " "))
 
 
 def slug_of(term: ColumnOrName) -> Column:

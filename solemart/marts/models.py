@@ -64,7 +64,7 @@ class Models:
 
     @cached_property
     def mart_price_trajectory(self) -> DataFrame:
-        return price_trajectory(self.int_sales_enriched)
+        return price_trajectory(self.int_sales_enriched, profile=self.stg_sales)
 
     @cached_property
     def mart_search_interest(self) -> DataFrame:

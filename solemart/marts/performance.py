@@ -1,7 +1,6 @@
 """The performance mart: which shoes carry the highest and the most volatile premium."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from solemart.functions.columns import named
 from solemart.functions.figures import from_basis_points, in_basis_points, weighted_mean
@@ -18,21 +17,19 @@ def shoe_performance(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     distinct prices rather than its sales.
     """
     prices = sales.groupBy("shoe_key", "sold_price").count()
-    premiums = with_premiums(prices.join(catalog, "shoe_key"))
-
-    shoe = Window.partitionBy("shoe_key")
-    count, points = F.col("count"), in_basis_points("pct_premium")
-    offset = points - F.sum(points * count).over(shoe) / F.sum(count).over(shoe)
-    spread = cumulate(premiums, ["shoe_key"], "pct_premium").withColumn("squares", offset * offset * count)
-
-    return spread.groupBy("shoe_key", "search_term", "brand", "model_name").agg(
+    premiums = with_premiums(prices.join(catalog, "shoe_key")).withColumn(
+        "points", in_basis_points("pct_premium")
+    )
+    distribution = cumulate(premiums, ["shoe_key"], "pct_premium", point_sum="sum(points * count)")
+    variance = "sum(count * pow(points - point_sum / group_count, 2)) / sum(count)"
+    return distribution.groupBy("shoe_key", "search_term", "brand", "model_name").agg(
         *named(
-            sales_count=F.sum(count),
-            avg_sold_price=weighted_mean("sold_price", count).cast(PRICE),
-            avg_absolute_premium=weighted_mean("absolute_premium", count).cast(PRICE_DIFFERENCE),
-            avg_pct_premium=weighted_mean("pct_premium", count).cast(FRACTION),
+            sales_count="sum(count)",
+            avg_sold_price=weighted_mean("sold_price", "count").cast(PRICE),
+            avg_absolute_premium=weighted_mean("absolute_premium", "count").cast(PRICE_DIFFERENCE),
+            avg_pct_premium=weighted_mean("pct_premium", "count").cast(FRACTION),
             median_pct_premium=median("pct_premium").cast(FRACTION),
-            peak_pct_premium=F.max("pct_premium"),
-            premium_volatility=from_basis_points(F.sqrt(F.sum("squares") / F.sum(count))),
+            peak_pct_premium="max(pct_premium)",
+            premium_volatility=from_basis_points(f"sqrt({variance})"),
         )
     )

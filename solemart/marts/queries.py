@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from solemart.marts.enriched import enrich_sales, first_releases
 from solemart.marts.models import Models
-from solemart.marts.trajectory import daily_totals, price_trajectory, refresh_trajectory, rolling_figures
+from solemart.marts.trajectory import daily_totals, price_trajectory, refresh_trajectory, rolling_figures, with_premium_rank
 from solemart.sources.scratch import scratch_folder
 from solemart.sources.tables import KeyedTable
 
@@ -90,7 +90,7 @@ def rolling_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def premium_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale's rank by premium within its shoe, 1 being the highest."""
-    return mart_price_trajectory(spark, data_dir).select(
+    return with_premium_rank(sales_enriched(spark, data_dir)).select(
         "sale_key", "shoe_key", "pct_premium", "premium_rank_in_shoe"
     )
 
@@ -114,7 +114,7 @@ def trajectory_incremental_refresh(
     models = Models.of_dataset(spark, data_dir)
     enriched = enrich_sales(models.stg_sales, models.catalog)
     loaded_before = F.col("ingested_at") < cutoff
-    built = price_trajectory(enriched.where(loaded_before))
+    built = price_trajectory(enriched.where(loaded_before), profile=models.stg_sales)
     mart = KeyedTable(spark, scratch_folder(spark, "trajectory"), ["sale_key"], built.schema)
     mart.replace(built)
     return refresh_trajectory(mart, enriched.where(~loaded_before)).select(

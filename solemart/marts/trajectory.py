@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from solemart.functions.figures import quotient
 from solemart.operators.dedup import narrow_to
 from solemart.operators.frames import union_all
-from solemart.operators.joins import hot_keys, join_lookup, measured
+from solemart.operators.joins import hot_keys, join_lookup
+from solemart.operators.sizes import measured
 from solemart.operators.ordering import with_previous
 from solemart.schemas import FRACTION
 from solemart.sources.tables import KeyedTable
@@ -40,7 +41,8 @@ def daily_totals(enriched: DataFrame, shoe: str = "shoe_key") -> DataFrame:
 
 def rolling_figures(daily: DataFrame) -> DataFrame:
     """From ``daily_totals``: each day's count and mean, alone and with the six days before."""
-    week = _by_day().rangeBetween(1 - ROLLING_DAYS, Window.currentRow)
+    calendar = Window.partitionBy("shoe_key").orderBy(F.unix_date("sold_date"))
+    week = calendar.rangeBetween(1 - ROLLING_DAYS, Window.currentRow)
     rolling = quotient(F.sum("premium_sum").over(week), F.sum("premium_count").over(week))
     figures = {
         "avg_pct_premium": quotient("premium_sum", "premium_count").cast(FRACTION),
@@ -70,25 +72,18 @@ def with_premium_rank(sales: DataFrame) -> DataFrame:
     )
 
 
-def price_trajectory(enriched: DataFrame) -> DataFrame:
+def price_trajectory(enriched: DataFrame, profile: DataFrame | None = None) -> DataFrame:
     """One row per enriched sale, placed in its shoe's history.
 
     Sales of one day share the rolling mean, equal premiums share a rank, and the previous sale
     is the one before by date and then key.
 
     Ordinary shoes take one shuffle and a window each. A shoe with too many sales for one task
-    gets the same figures from its totals per day and per premium.
+    gets the same figures from its totals per day and per premium. Such shoes are looked for in
+    ``profile``, if given: the sales before their join are cheaper to count.
     """
     sales = enriched.select(*SALE_COLUMNS)
-    best_sellers = hot_keys(sales, ["shoe_key"])
-    if best_sellers is None:
-        placed = _from_windows(sales)
-    else:
-        ordinary = sales.join(F.broadcast(best_sellers), "shoe_key", "left_anti")
-        heavy = sales.join(F.broadcast(best_sellers), "shoe_key", "left_semi")
-        placed = _from_windows(ordinary).unionByName(_from_totals(heavy))
-    delta = F.expr("pct_premium - previous_premium").cast(FRACTION)
-    return placed.withColumn("premium_delta_vs_prev_sale", delta).select(*SALE_COLUMNS, *CONTEXT_COLUMNS)
+    return _with_context(sales, sales if profile is None else profile)
 
 
 def refresh_trajectory(mart: KeyedTable, arrived: DataFrame) -> DataFrame:
@@ -98,38 +93,49 @@ def refresh_trajectory(mart: KeyedTable, arrived: DataFrame) -> DataFrame:
     are returned, with ``change`` set to "inserted" or "updated". Sales that the mart holds
     already are ignored, so the refresh can be repeated after a stop.
     """
-    touched = arrived.select("shoe_key").distinct()
-    stored = join_lookup(mart.read(), touched, ["shoe_key"], "left_semi", spread_by=["sale_key"])
-    new = arrived.join(narrow_to(stored, arrived, ["sale_key"]), "sale_key", "left_anti")
-    before = stored.select("sale_key", F.struct(*CONTEXT_COLUMNS).alias("before"))
-    after = price_trajectory(union_all([stored.select(*SALE_COLUMNS), new.select(*SALE_COLUMNS)]))
+    stored = mart.read()
+    arrived = measured(arrived.select(*SALE_COLUMNS))
+    new = measured(arrived.join(narrow_to(stored, arrived, ["sale_key"]), "sale_key", "left_anti"))
+    touched = new.select("shoe_key").distinct()
+    old = join_lookup(stored, touched, ["shoe_key"], "left_semi", spread_by=["sale_key"])
+    sales = union_all([old.select(*SALE_COLUMNS, F.struct(*CONTEXT_COLUMNS).alias("before")), new])
     changes = (
-        after.join(before, "sale_key", "left")
-        .where(~F.struct(*CONTEXT_COLUMNS).eqNullSafe(F.col("before")))
+        _with_context(sales, sales)
+        .where(f"before IS DISTINCT FROM struct({', '.join(CONTEXT_COLUMNS)})")
         .withColumn("change", F.expr("IF(before IS NULL, 'inserted', 'updated')"))
     )
     return mart.upsert(changes.drop("before"))
 
 
-def _by_day():
-    return Window.partitionBy("shoe_key").orderBy(F.unix_date("sold_date"))
+def _with_context(sales: DataFrame, profile: DataFrame) -> DataFrame:
+    best_sellers = hot_keys(profile, ["shoe_key"])
+    if best_sellers is None:
+        placed = _from_windows(sales)
+    else:
+        ordinary = sales.join(F.broadcast(best_sellers), "shoe_key", "left_anti")
+        heavy = sales.join(F.broadcast(best_sellers), "shoe_key", "left_semi")
+        placed = _from_windows(ordinary).unionByName(_from_totals(heavy))
+    delta = F.expr("pct_premium - previous_premium").cast(FRACTION)
+    return placed.withColumn("premium_delta_vs_prev_sale", delta).select(*sales.columns, *CONTEXT_COLUMNS)
 
 
 def _from_windows(sales: DataFrame) -> DataFrame:
+    shoe = Window.partitionBy("shoe_key")
+
     def over_week(aggregate: Column) -> Column:
         # A sliding frame would add up the whole week again each day; running totals do not.
-        up_to_today = _by_day().rangeBetween(Window.unboundedPreceding, Window.currentRow)
-        before_week = _by_day().rangeBetween(Window.unboundedPreceding, -ROLLING_DAYS)
-        return aggregate.over(up_to_today) - F.zeroifnull(aggregate.over(before_week))
+        until_today = shoe.orderBy("day").rangeBetween(Window.unboundedPreceding, 0)
+        before_week = shoe.orderBy("day").rangeBetween(Window.unboundedPreceding, -ROLLING_DAYS)
+        return aggregate.over(until_today) - F.zeroifnull(aggregate.over(before_week))
 
-    shoe = Window.partitionBy("shoe_key")
     rolling = quotient(over_week(F.sum("pct_premium")), over_week(F.count("pct_premium")))
-    return sales.withColumns(
-        {
-            "previous_premium": F.lag("pct_premium").over(shoe.orderBy(*_SALE_ORDER)),
-            "rolling_7d_avg_pct_premium": rolling.cast(FRACTION),
-            "premium_rank_in_shoe": F.rank().over(shoe.orderBy(F.desc("pct_premium"))).cast("long"),
-        }
+    # In this order the last two windows share one sort.
+    return (
+        sales.withColumn("premium_rank_in_shoe", F.rank().over(shoe.orderBy(F.desc("pct_premium"))).cast("long"))
+        .withColumn("day", F.unix_date("sold_date"))
+        .withColumn("previous_premium", F.lag("pct_premium").over(shoe.orderBy("day", "sale_key")))
+        .withColumn("rolling_7d_avg_pct_premium", rolling.cast(FRACTION))
+        .drop("day")
     )
 
 

@@ -60,5 +60,5 @@ def listing_shoe_match(spark: SparkSession, data_dir: str, cutoff: date = HOLDOU
     matched = match_titles(listings.where(~is_past), phrases)
     return backtest.report(
         matched.select("sale_key", "shoe_key", "predicted_shoe_key"),
-        accuracy=F.expr("avg(int(predicted_shoe_key <=> shoe_key))"),
+        accuracy="avg(int(predicted_shoe_key <=> shoe_key))",
     )

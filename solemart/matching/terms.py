@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from solemart.functions.columns import named
 from solemart.functions.text import slug_of
 from solemart.operators.components import connected_components
-from solemart.operators.joins import join_lookup, measured
+from solemart.operators.joins import join_lookup
+from solemart.operators.sizes import measured
 from solemart.sources.scratch import materialize
 from solemart.warehouse.dimensions import with_row_counts
 
@@ -36,7 +37,7 @@ def groups_by_shared_listings(listings: DataFrame) -> DataFrame:
     found = materialize(listings.select("source_item_id", "search_term").distinct(), "found-listings")
     finders = (
         found.groupBy("source_item_id")
-        .agg(*named(terms=F.count("*"), first_term=F.min("search_term")))
+        .agg(*named(terms="count(*)", first_term="min(search_term)"))
         .where("terms > 1")
     )
     links = materialize(

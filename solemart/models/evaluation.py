@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solemart.functions.columns import named
+from solemart.functions.columns import ColumnOrName, named
 from solemart.sources.scratch import scratch_folder
 from solemart.sources.tables import Table
 
@@ -33,10 +33,10 @@ class Backtest:
         """Store rows as a table of this trial, and return them as written."""
         return Table(self.spark, f"{self.folder}/{name}").replace(rows)
 
-    def report(self, predictions: DataFrame, **scores: Column) -> DataFrame:
+    def report(self, predictions: DataFrame, **scores: ColumnOrName) -> DataFrame:
         """Store the predictions, store and log aggregate ``scores`` of them, and return them."""
         predictions = self.save_table("predictions", predictions)
-        scored = self.save_table("scores", predictions.agg(*named(row_count=F.count("*"), **scores)))
+        scored = self.save_table("scores", predictions.agg(*named(row_count="count(*)", **scores)))
         log.info("Held-out scores of %s: %s", self.name, scored.first().asDict())
         return predictions
 

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solemart.models.features import category, fit_regression, hype
-from solemart.operators.joins import join_lookup, measured
+from solemart.operators.joins import join_lookup
+from solemart.operators.sizes import measured
 from solemart.operators.quantiles import median, value_counts
 from solemart.schemas import PRICE
 from solemart.sources.scratch import materialize

@@ -85,7 +85,7 @@ def below_retail_risk(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT
         risks.withColumn("label", F.expr("double(fell_below)"))
     )
     return backtest.report(
-        risks, area_under_roc=F.lit(ranking), mean_risk=F.avg("risk"), share_fell=F.expr("avg(int(fell_below))")
+        risks, area_under_roc=F.lit(ranking), mean_risk="avg(risk)", share_fell=F.expr("avg(int(fell_below))")
     )
 
 

@@ -45,7 +45,7 @@ def segment_shoes(performance: DataFrame, segments: int = 5, min_sales: int = 10
 def segment_centres(segmented: DataFrame) -> DataFrame:
     """Each segment's size and centre, in standard scores and in the figures themselves."""
     means = {name: F.avg(name) for name in (*_AXES, *FIGURES)}
-    return segmented.groupBy("segment").agg(*named(shoe_count=F.count("*"), **means))
+    return segmented.groupBy("segment").agg(*named(shoe_count="count(*)", **means))
 
 
 def _standardized(shoes: DataFrame) -> DataFrame:

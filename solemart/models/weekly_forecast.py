@@ -117,11 +117,11 @@ def _sale_weeks_with_demand(enriched: DataFrame, posts: DataFrame, interest: Dat
     weeks = activity.groupBy("shoe_key", week_of("day").alias("week_start")).agg(
         *named(
             actual_premium=mean("pct_premium").cast(FRACTION),
-            sales=F.count("pct_premium"),
-            release_date=F.max("release_date"),
-            general=F.max("general"),
-            posts=F.count("post_key"),
-            interest=F.avg("interest"),
+            sales="count(pct_premium)",
+            release_date="max(release_date)",
+            general="max(general)",
+            posts="count(post_key)",
+            interest="avg(interest)",
         )
     )
     calendar = Window.partitionBy("shoe_key").orderBy(F.unix_date("week_start"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from solemart.functions.columns import ColumnOrName
-from solemart.operators.joins import fits_broadcast
+from solemart.operators.sizes import fits_broadcast
 
 
 def top_per_key(

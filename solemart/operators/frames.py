@@ -7,11 +7,11 @@ from functools import reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from solemart.functions.columns import named
+from solemart.functions.columns import ColumnOrName, named
 
 Result = TypeVar("Result")
 
@@ -39,7 +39,7 @@ def with_placeholders(frame: DataFrame, column: str, labels: Iterable[str]) -> D
     return union_all([frame, placeholders])
 
 
-def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
+def compute_once(frame: DataFrame, **columns: ColumnOrName) -> DataFrame:
     """Add costly columns so that later filters use their values.
 
     A filter pushed below a projection gets its own copy of each expression, which would parse

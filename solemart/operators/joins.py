@@ -5,33 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from solemart.sources.scratch import checkpoint, materialize
+from solemart.operators.sizes import fits_broadcast, shuffle_partitions
+from solemart.sources.scratch import checkpoint
 
 # A key with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS_SETTING = "spark.solemart.minHotKeyRows"
 DEFAULT_MIN_HOT_ROWS = 100_000
 
 
-def input_bytes(frame: DataFrame) -> int:
-    """The stored size of everything that a frame reads, from metadata alone."""
-    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
-
-
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether all of a frame's inputs together are within the session's broadcast limit.
-
-    Spark multiplies sizes to estimate a join, so on its own it would shuffle a fact table to
-    meet two tiny dimensions. A frame with one row per key is bounded by its inputs instead.
-    """
-    return input_bytes(frame) <= _sql_settings(frame).autoBroadcastJoinThreshold()
-
-
-def measured(summary: DataFrame) -> DataFrame:
-    """Write out a summary of large inputs, so that joins go by its own size, not by theirs."""
-    return summary if fits_broadcast(summary) else materialize(summary, "summary")
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that alone outweigh an average shuffle partition, or None if no key does.
 
@@ -41,7 +22,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     if fits_broadcast(rows):
         return None
     minimum = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-    partitions = _sql_settings(rows).numShufflePartitions()
+    partitions = shuffle_partitions(rows)
     counts = rows.groupBy(*keys).count()
     average = counts.agg(F.sum("count") / partitions).scalar()
     hot = checkpoint(
@@ -95,7 +76,3 @@ def _with_ways(frame: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
         .drop("_hot_key")
         .fillna({"_ways": 1})
     )
-
-
-def _sql_settings(frame: DataFrame):
-    return frame.sparkSession._jsparkSession.sessionState().conf()

@@ -6,24 +6,22 @@ grow with the size of a group.
 """
 
 from collections.abc import Sequence
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def cumulate(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Prepare rows of ``value`` and ``count`` for the aggregates below; nulls are skipped."""
+def cumulate(counts: DataFrame, keys: Sequence[str], value: str, **totals: str) -> DataFrame:
+    """Prepare rows of ``value`` and ``count`` for the aggregates below; nulls are skipped.
+
+    Every row also gets its group's ``group_count`` and any further aggregate ``totals``.
+    """
     ascending = Window.partitionBy(*keys).orderBy(value)
-    present = F.sum(F.when(F.isnotnull(value), F.col("count")))
-    return counts.withColumns(
-        {
-            "_up_to": present.over(ascending.rowsBetween(Window.unboundedPreceding, 0)),
-            "_total": present.over(
-                ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            ),
-        }
-    )
+    so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    present = f"sum(nvl2({value}, count, NULL))"
+    group_totals = {name: F.expr(total).over(whole) for name, total in {"group_count": present, **totals}.items()}
+    return counts.withColumns({"running_count": F.expr(present).over(so_far), **group_totals})
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -33,11 +31,11 @@ def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 def quantile(value: str, percent: int) -> Column:
     """Aggregate: the linearly interpolated quantile, in decimal arithmetic and not rounded."""
-    hundredths = f"(_total - 1) * {percent}"
-    below = _first_past(value, f"{hundredths} div 100")
-    above = _first_past(value, f"({hundredths} + 99) div 100")
-    share = F.expr(f"tinyint(max({hundredths} % 100))") * F.lit(Decimal("0.01"))
-    return below + (above - below) * share
+    hundredths = f"(group_count - 1) * {percent}"
+    below = _value_at(value, f"{hundredths} div 100")
+    above = _value_at(value, f"({hundredths} + 99) div 100")
+    share = f"tinyint(max({hundredths} % 100)) * 0.01"
+    return F.expr(f"{below} + ({above} - {below}) * {share}")
 
 
 def median(value: str) -> Column:
@@ -47,8 +45,9 @@ def median(value: str) -> Column:
 
 def discrete_quantile(value: str, percent: int) -> Column:
     """Aggregate: the smallest value that at least ``percent`` of the rows do not exceed."""
-    return _first_past(value, f"(_total * {percent} + 99) div 100 - 1")
+    return F.expr(_value_at(value, f"(group_count * {percent} + 99) div 100 - 1"))
 
 
-def _first_past(value: str, index: str) -> Column:
-    return F.expr(f"min(`{value}`) FILTER (WHERE _up_to > {index})")
+def _value_at(value: str, index: str) -> str:
+    """The value of the row with this index, counting a group's sorted rows from 0."""
+    return f"min(IF(running_count > {index}, {value}, NULL))"

@@ -10,7 +10,8 @@ from solemart.functions.columns import named
 from solemart.functions.dates import month_of, utc_date
 from solemart.market import HOME_CURRENCY, INTEREST_SOURCE, POST_SOURCE
 from solemart.operators.frames import union_all
-from solemart.operators.joins import join_lookup, measured
+from solemart.operators.joins import join_lookup
+from solemart.operators.sizes import measured
 from solemart.operators.quantiles import discrete_quantile, quantile, value_counts
 from solemart.quality.violations import repeated_keys
 from solemart.sources.landing import parse_envelopes
@@ -69,7 +70,7 @@ def coverage(fact_sales: DataFrame, catalog: DataFrame) -> DataFrame:
     return (
         groups.join(catalog, "shoe_key", "left")
         .groupBy("source", outcome)
-        .agg(*named(sales_count=F.sum("count"), shoe_count=F.count_distinct("shoe_key")))
+        .agg(*named(sales_count="sum(count)", shoe_count="count(DISTINCT shoe_key)"))
     )
 
 
@@ -97,11 +98,11 @@ def arrival_delays(facts: Mapping[str, DataFrame], late_after_days: int = 7) ->
         .groupBy(*group)
         .agg(
             *named(
-                row_count=F.sum("count"),
-                late_count=F.expr(f"sum(IF(delay > {late_after_days}, count, 0))"),
+                row_count="sum(count)",
+                late_count=f"sum(IF(delay > {late_after_days}, count, 0))",
                 median_delay_days=discrete_quantile("delay", 50),
                 p99_delay_days=discrete_quantile("delay", 99),
-                max_delay_days=F.max("delay"),
+                max_delay_days="max(delay)",
             )
         )
     )
@@ -117,7 +118,7 @@ def outlying_sales(sales: DataFrame, min_sales: int = 20, fence: int = 3) -> Dat
         .groupBy("shoe_key")
         .agg(
             *named(
-                sales_count=F.sum("count"),
+                sales_count="sum(count)",
                 q1_price=quantile("sold_price", 25).cast(_QUARTILE),
                 q3_price=quantile("sold_price", 75).cast(_QUARTILE),
             )

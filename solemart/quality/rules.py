@@ -43,29 +43,29 @@ _BROKEN_WHEN = {
     },
 }
 
-BREAKS_NO_RULE = "array_size(broken_rules) = 0"
-BREAKS_A_RULE = "array_size(broken_rules) > 0"
+BREAKS_NO_RULE = "broken_rules = ''"
+BREAKS_A_RULE = "broken_rules <> ''"
 
 
-def _broken_rules(input_name: str) -> Column:
+def _broken_rules(input_name: str) -> str:
     tests = (f"IF({broken}, '{rule}', NULL)" for rule, broken in _BROKEN_WHEN[input_name].items())
-    return F.expr(f"array_except(array({', '.join(tests)}), array(NULL))")
+    return f"concat_ws(',', {', '.join(tests)})"
 
 
 def judge(rows: DataFrame, input_name: str) -> DataFrame:
-    """Add ``broken_rules``, the list of rules that each row of one kind of input breaks."""
-    return rows.withColumn("broken_rules", _broken_rules(input_name))
+    """Add ``broken_rules``: the rules that each row of one kind of input breaks, with commas."""
+    return rows.withColumn("broken_rules", F.expr(_broken_rules(input_name)))
 
 
 def judge_landed(records: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
     """``judge`` landed records, each by the rules of its own source."""
-    by_source = (F.when(F.col("source") == source, _broken_rules(source)) for source in sources)
-    return records.withColumn("broken_rules", F.coalesce(*by_source))
+    by_source = " ".join(f"WHEN '{source}' THEN {_broken_rules(source)}" for source in sources)
+    return records.withColumn("broken_rules", F.expr(f"CASE source {by_source} END"))
 
 
 def breaks_each_rule() -> dict[str, Column]:
     """For every rule, the condition that a judged row breaks it."""
-    return {rule: F.array_contains("broken_rules", rule) for rule in RULES}
+    return {rule: F.expr(f"contains(broken_rules, '{rule}')") for rule in RULES}
 
 
 def violation_counts(landed: DataFrame, others: Mapping[str, DataFrame]) -> DataFrame:

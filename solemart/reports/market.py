@@ -16,9 +16,9 @@ def shoe_summaries(sales: DataFrame) -> DataFrame:
     """The part of the performance mart that needs no sorting, and each shoe's span of sales."""
     return sales.groupBy("shoe_key").agg(
         *named(
-            sales_count=F.count("*"),
+            sales_count="count(*)",
             avg_pct_premium=mean("pct_premium").cast(FRACTION),
-            peak_pct_premium=F.max("pct_premium"),
+            peak_pct_premium="max(pct_premium)",
         ),
         *_date_span("sold_date", "sold_date"),
     )
@@ -47,7 +47,7 @@ def term_premiums(sales: DataFrame, start: date | None = None, end: date | None
         sales = sales.where(F.col("sold_date") <= end)
     return sales.groupBy("search_term").agg(
         *named(
-            sales_count=F.count("*"),
+            sales_count="count(*)",
             avg_premium=as_percent(mean("pct_premium")),
             peak_premium=as_percent(F.max("pct_premium")),
             volatility=volatility("pct_premium"),
@@ -94,10 +94,10 @@ def release_calendar(drops: DataFrame, performance: DataFrame) -> DataFrame:
 
 def _headlines() -> list[Column]:
     return named(
-        shoes_tracked=F.count("*"),
+        shoes_tracked="count(*)",
         mean_premium=mean("avg_pct_premium").cast(FRACTION),
-        highest_peak_premium=F.max("peak_pct_premium"),
-        total_sales=F.sum("sales_count"),
+        highest_peak_premium="max(peak_pct_premium)",
+        total_sales="sum(sales_count)",
     )
 
 

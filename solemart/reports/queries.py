@@ -88,7 +88,6 @@ def shoe_deep_dive(spark: SparkSession, data_dir: str) -> DataFrame:
     models = Models.of_dataset(spark, data_dir)
     panels = shoe.write_panels(
         models.int_sales_enriched,
-        models.mart_price_trajectory,
         label_interest(models.stg_search_interest, models.stg_shoes),
         scratch_folder(spark, "panels"),
     )

@@ -9,7 +9,8 @@ from solemart.functions.columns import named
 from solemart.functions.figures import as_percent, mean, quotient
 from solemart.marts.trajectory import daily_totals, with_rolling_premium
 from solemart.operators.frames import run_together, union_all
-from solemart.operators.joins import join_lookup, measured
+from solemart.operators.joins import join_lookup
+from solemart.operators.sizes import measured
 from solemart.operators.ordering import number_rows
 from solemart.schemas import FRACTION
 from solemart.sources.tables import Table
@@ -77,12 +78,12 @@ def size_curves(sales: DataFrame) -> DataFrame:
     return (
         sales.where("size IS NOT NULL")
         .groupBy("search_term", "size")
-        .agg(*named(sales_count=F.count("*"), avg_pct_premium=mean("pct_premium").cast(FRACTION)))
+        .agg(*named(sales_count="count(*)", avg_pct_premium=mean("pct_premium").cast(FRACTION)))
     )
 
 
 def write_panels(
-    enriched: DataFrame, trajectory: DataFrame, labelled_interest: DataFrame, panels_dir: str
+    enriched: DataFrame, labelled_interest: DataFrame, panels_dir: str
 ) -> dict[str, DataFrame]:
     """Store the four panels of every shoe with a sale, and return them as written.
 
@@ -91,7 +92,7 @@ def write_panels(
     sold = measured(enriched.select("shoe_key").distinct())
     interest = join_lookup(labelled_interest, sold, ["shoe_key"], "left_semi", spread_by=["interest_key"])
     panels = {
-        "trajectory": trajectory.select("search_term", "sale_key", *_CHARTED),
+        "trajectory": with_rolling_premium(enriched).select("search_term", "sale_key", *_CHARTED),
         "recent_vs_baseline": recent_against_baseline(enriched),
         "size_curve": size_curves(enriched),
         "interest": interest.select("search_term", "interest_key", "point_date", "interest"),
@@ -127,11 +128,11 @@ def panel_index(panels: dict[str, DataFrame]) -> DataFrame:
     )
     sizes = rows.groupBy("search_term").agg(
         *named(
-            trajectory_rows=F.count("sold_date"),
-            first_sale_date=F.min("sold_date"),
-            last_sale_date=F.max("sold_date"),
-            size_rows=F.count("size"),
-            interest_rows=F.count("point_date"),
+            trajectory_rows="count(sold_date)",
+            first_sale_date="min(sold_date)",
+            last_sale_date="max(sold_date)",
+            size_rows="count(size)",
+            interest_rows="count(point_date)",
         )
     )
     return number_rows(sizes, ["search_term"])

@@ -25,6 +25,7 @@ from solemart.functions.numbers import parse_decimal, parse_integer
 from solemart.functions.text import null_if_empty, slug_of
 from solemart.market import SOURCES
 from solemart.operators.frames import compute_once, union_all
+from solemart.operators.sizes import spread
 from solemart.schemas import DATE, INSTANT, INT, LANDED_RECORDS, PRICE, RAW_INPUTS, SIZE, TEXT
 from solemart.sources import filesystem
 from solemart.sources.tables import NumberedFolders
@@ -39,8 +40,7 @@ _ENVELOPE = """struct<
     search_term: string, ingested_at: string, part: bigint, record_count: bigint,
     records: array<{item}>
 >"""
-_PARSERS: dict[DataType, Callable[[Column], Column]] = {
-    TEXT: lambda text: text,
+_PARSERS: dict[DataType, Callable[[str], Column]] = {
     PRICE: lambda text: parse_decimal(text, PRICE),
     SIZE: lambda text: parse_decimal(text, SIZE),
     INT: parse_integer,
@@ -180,7 +180,7 @@ def _run_documents(lines: DataFrame) -> DataFrame:
 def parse_envelopes(documents: DataFrame) -> DataFrame:
     """Add ``envelope``, null for a stray or unreadable document, and its ``records``, if any."""
     body = F.when(F.isnotnull("source"), F.col("body"))
-    parsed = compute_once(documents, envelope=parse_object(body, _ENVELOPE.format(item=_RECORD)))
+    parsed = compute_once(spread(documents, "body"), envelope=parse_object(body, _ENVELOPE.format(item=_RECORD)))
     singly = parse_items_singly("body", _ENVELOPE, _RECORD, lambda envelope: envelope["records"])
     records = F.coalesce("envelope.records", F.when(F.isnotnull("envelope"), singly))
     return parsed.withColumn("records", records)
@@ -206,8 +206,9 @@ def scan_documents(documents: DataFrame, sources: Sequence[str] = SOURCES) -> Da
         .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (position, record)")
         .where("position IS NOT NULL OR unreadable_body IS NOT NULL")
     )
-    typed = {name: _PARSERS[kind](F.col(f"record.{name}")) for name, kind in fields.items()}
-    return compute_once(rows, **typed).drop("record")
+    texts = [f"record.{name}" for name, kind in fields.items() if kind == TEXT]
+    typed = {name: _PARSERS[kind](f"record.{name}") for name, kind in fields.items() if kind != TEXT}
+    return compute_once(rows.selectExpr("*", *texts), **typed).drop("record")
 
 
 def landed_records(documents: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
@@ -217,21 +218,19 @@ def landed_records(documents: DataFrame, sources: Sequence[str] = SOURCES) -> Da
 
 def summarize_batches(documents: DataFrame) -> DataFrame:
     """One row per landed batch, however many envelopes it took: its size and span of dates."""
-    dates = F.transform("records", lambda r: parse_iso_date(F.coalesce(r["sold_date"], r["point_date"])))
     return (
         parse_envelopes(documents)
         .where("envelope IS NOT NULL")
+        .selectExpr("source", "envelope.search_term", "envelope.ingested_at", "posexplode_outer(records)")
+        .withColumn("day", parse_iso_date("coalesce(col.sold_date, col.point_date)"))
+        .groupBy("source", "search_term", "ingested_at")
+        .agg(*named(record_count="count(pos)", first_date="min(day)", last_date="max(day)"))
         .select(
             "source",
-            "envelope.search_term",
-            slug_of("envelope.search_term").alias("slug"),
-            parse_iso_instant("envelope.ingested_at").alias("ingested_at"),
-            dates.alias("dates"),
-        )
-        .groupBy("source", "search_term", "slug", "ingested_at")
-        .agg(
-            F.expr("sum(coalesce(array_size(dates), 0)) AS record_count"),
-            F.expr("min(array_min(dates)) AS first_date"),
-            F.expr("max(array_max(dates)) AS last_date"),
+            "search_term",
+            *named(slug=slug_of("search_term"), ingested_at=parse_iso_instant("ingested_at")),
+            "record_count",
+            "first_date",
+            "last_date",
         )
     )

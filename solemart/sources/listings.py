@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from solemart.functions.columns import named
 from solemart.functions.dates import parse_iso_date
 from solemart.functions.documents import parse_items_singly, parse_object
 from solemart.functions.numbers import parse_decimal
 from solemart.functions.text import size_in_title
 from solemart.market import HOME_CURRENCY, LISTING_SOURCE
 from solemart.operators.frames import compute_once
+from solemart.operators.sizes import spread
 from solemart.schemas import LANDED_RECORDS, PRICE
 
 # The marketplace's response format, in which every value is wrapped in a list.
@@ -25,6 +25,9 @@ _ITEM = """struct<
     listingInfo: array<struct<endTime: array<string>>>,
     condition: array<struct<conditionDisplayName: array<string>>>
 >"""
+_PRICE = "get(get(item.sellingStatus, 0).currentPrice, 0)"
+_END_TIME = "get(get(item.listingInfo, 0).endTime, 0)"
+_CONDITIONS = "get(item.condition, 0).conditionDisplayName"
 
 SKIP_REASONS = ("no_items", "bad_item")
 LISTING_COLUMNS = ("response_id", "position", *LANDED_RECORDS[LISTING_SOURCE].names)
@@ -34,53 +37,39 @@ def _items_of(response: Column) -> Column:
     return F.get(F.get(response["findCompletedItemsResponse"], 0)["searchResult"], 0)["item"]
 
 
-def _typed_item(item: Column) -> Column:
-    """An item's fields, typed, and whether one of its optional lists is there but empty."""
-    price = F.get(F.get(item["sellingStatus"], 0)["currentPrice"], 0)
-    end_time = F.get(F.get(item["listingInfo"], 0)["endTime"], 0)
-    conditions = F.get(item["condition"], 0)["conditionDisplayName"]
-    return F.struct(
-        *named(
-            source_item_id=F.get(item["itemId"], 0),
-            title=F.get(item["title"], 0),
-            sold_price=parse_decimal(price["__value__"], PRICE),
-            currency=F.coalesce(price["@currencyId"], F.lit(HOME_CURRENCY)),
-            sold_date=parse_iso_date(F.substring(end_time, 1, 10)),
-            condition=F.get(conditions, 0),
-            has_empty_list=(F.array_size(item["condition"]) == 0) | (F.array_size(conditions) == 0),
-        )
-    )
-
-
 def flatten_responses(responses: DataFrame) -> DataFrame:
     """One typed row per item, or one for a response without items; works on a stream too.
 
     ``skip_reason`` is null for a usable listing, ``no_items`` for a response that is empty or
-    unreadable, and ``bad_item`` otherwise. Copies of a response count once. Where one response
-    has a usable id several times, ``first_in_response`` marks the first.
+    unreadable, and ``bad_item`` otherwise. Copies of a response count once.
     """
     items = F.coalesce(
         _items_of(parse_object("body", _RESPONSE.format(item=_ITEM))),
         parse_items_singly("body", _RESPONSE, _ITEM, _items_of),
     )
-    usable_ids = F.expr(
-        """transform(items, item -> IF(
-               item.title IS NULL OR item.sold_price IS NULL OR item.sold_date IS NULL
-               OR item.has_empty_list, NULL, item.source_item_id))"""
+    exploded = (
+        spread(responses, "response_id")
+        .dropDuplicates(["response_id"])
+        .select("*", F.posexplode_outer(items).alias("position", "item"))
+    )
+    typed = compute_once(
+        exploded,
+        source_item_id="get(item.itemId, 0)",
+        title="get(item.title, 0)",
+        sold_price=parse_decimal(f"{_PRICE}.__value__", PRICE),
+        currency=f"nvl2(position, coalesce({_PRICE}.`@currencyId`, '{HOME_CURRENCY}'), NULL)",
+        sold_date=parse_iso_date(f"left({_END_TIME}, 10)"),
+        condition=f"get({_CONDITIONS}, 0)",
     )
-    return (
-        compute_once(responses.dropDuplicates(["response_id"]), items=F.transform(items, _typed_item))
-        .withColumn("usable_ids", usable_ids)
-        .selectExpr("*", "posexplode_outer(items) AS (position, item)")
-        .select("*", "item.*", size_in_title("item.title").alias("size"))
-        .selectExpr(
-            *LISTING_COLUMNS,
-            "fetched_at",
-            "array_position(usable_ids, source_item_id) = position + 1 AS first_in_response",
-            """CASE WHEN position IS NULL THEN 'no_items'
-                    WHEN usable_ids[position] IS NULL THEN 'bad_item'
-               END AS skip_reason""",
-        )
+    return typed.withColumn("size", size_in_title("title")).selectExpr(
+        *LISTING_COLUMNS,
+        "fetched_at",
+        f"""CASE WHEN position IS NULL THEN 'no_items'
+                 WHEN source_item_id IS NULL OR title IS NULL
+                   OR sold_price IS NULL OR sold_date IS NULL
+                   OR array_size(item.condition) = 0 OR array_size({_CONDITIONS}) = 0
+                 THEN 'bad_item'
+            END AS skip_reason""",
     )
 
 

@@ -25,11 +25,11 @@ class PostBursts(RunningTotals):
         slot = micros - F.pmod(micros, F.lit(self.gap_micros))
         slots = posts.groupBy("shoe_key", slot.alias("slot")).agg(
             *named(
-                first_post=F.min("created_utc"),
-                last_post=F.max("created_utc"),
-                posts=F.count("*"),
-                score=F.sum("score"),
-                comments=F.sum("num_comments"),
+                first_post="min(created_utc)",
+                last_post="max(created_utc)",
+                posts="count(*)",
+                score="sum(score)",
+                comments="sum(num_comments)",
             )
         )
         super().__init__(slots, ["shoe_key", "slot"], folder)
@@ -52,11 +52,11 @@ class PostBursts(RunningTotals):
             .groupBy("shoe_key", "run")
             .agg(
                 *named(
-                    burst_start=F.min("first_post"),
-                    burst_end=F.max("last_post"),
-                    post_count=F.sum("posts"),
-                    total_score=F.sum("score"),
-                    total_comments=F.sum("comments"),
+                    burst_start="min(first_post)",
+                    burst_end="max(last_post)",
+                    post_count="sum(posts)",
+                    total_score="sum(score)",
+                    total_comments="sum(comments)",
                 )
             )
             .where(F.col("post_count") >= self.min_posts)

@@ -6,9 +6,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from solemart.cleansing.export import judge_rows
 from solemart.cleansing.watchlist import count_by_term, most_sold
+from solemart.functions.columns import named
 from solemart.market import WATCHLIST_SIZE
+from solemart.operators.dedup import narrow_to
+from solemart.operators.frames import union_all
 from solemart.sources.listings import usable_listings
-from solemart.sources.tables import Table
+from solemart.sources.scratch import materialize
+from solemart.sources.tables import KeyedTable, Table
 from solemart.streaming.job import RunningTotals, StreamJob
 from solemart.warehouse.loading import ENRICH, STEPS, load_documents
 from solemart.warehouse.store import Warehouse
@@ -67,19 +71,55 @@ class Watchlist(RunningTotals):
         return most_sold(self._terms(), self.size)
 
 
-class DistinctListings(RunningTotals):
-    """Keep one row per listing across overlapping responses: its earliest sighting, and a count."""
+class DistinctListings(StreamJob):
+    """Keep one row per listing across overlapping responses: its earliest sighting, and a count.
+
+    Spark's state holds only the response ids, to drop copies. The listings, which are far
+    more, live in a table that each batch is merged into. A row remembers the batch that last
+    wrote it, so a replayed batch is not added again.
+    """
 
     def __init__(self, responses: DataFrame, folder: str):
-        listings = (
-            usable_listings(responses)
-            .where("first_in_response")
-            .groupBy("source_item_id")
-            .agg(
-                F.expr("min(struct(response_id, search_term, sold_price, currency, sold_date)) AS earliest"),
-                F.expr("count(*) AS responses_seen"),
-                F.expr("max(fetched_at) AS last_seen_at"),
-            )
+        super().__init__(usable_listings(responses), folder)
+        schema = _sightings(self.stream).schema.add("batch_id", "long")
+        self.listings = KeyedTable(self.spark, f"{folder}/listings", ["source_item_id"], schema)
+
+    def writer(self) -> DataStreamWriter:
+        return self.stream.writeStream.foreachBatch(self._merge)
+
+    def result(self) -> DataFrame:
+        """The listings as of the last batch."""
+        return (
+            self.listings.read()
             .select("source_item_id", "earliest.*", "responses_seen", "last_seen_at")
+            .drop("position")
+        )
+
+    def _merge(self, batch: DataFrame, batch_id: int) -> None:
+        key, seen = self.listings.key, _sightings(batch)
+        if self.listings.exists():
+            seen = materialize(seen, "sightings")
+            known = narrow_to(self.listings.read(), seen, key).join(seen, key, "left_semi")
+            counted_already = f"max(responses_seen) FILTER (WHERE batch_id = {batch_id})"
+            seen = (
+                union_all([known, seen])
+                .groupBy(*key)
+                .agg(
+                    *named(
+                        earliest="min(earliest)",
+                        responses_seen=f"coalesce({counted_already}, sum(responses_seen))",
+                        last_seen_at="max(last_seen_at)",
+                    )
+                )
+            )
+        self.listings.upsert(seen.withColumn("batch_id", F.lit(batch_id).cast("long")))
+
+
+def _sightings(listings: DataFrame) -> DataFrame:
+    return listings.groupBy("source_item_id").agg(
+        *named(
+            earliest="min(struct(response_id, position, search_term, sold_price, currency, sold_date))",
+            responses_seen="count(DISTINCT response_id)",
+            last_seen_at="max(fetched_at)",
         )
-        super().__init__(listings, ["source_item_id"], folder)
+    )

@@ -19,9 +19,9 @@ class ShoePerformance(RunningTotals):
         last_sale = F.max(F.struct("sold_date", "sale_key", "sold_price"))
         figures = enriched.groupBy("shoe_key", "search_term").agg(
             *named(
-                sales_count=F.count("*"),
+                sales_count="count(*)",
                 avg_pct_premium=mean("pct_premium").cast(FRACTION),
-                peak_pct_premium=F.max("pct_premium"),
+                peak_pct_premium="max(pct_premium)",
                 premium_volatility=volatility("pct_premium"),
                 last_sold_date=last_sale["sold_date"],
                 last_sold_price=last_sale["sold_price"],

@@ -25,10 +25,10 @@ def month_totals(by_month: DataFrame) -> DataFrame:
     """Control totals of each month's folder, to reconcile the copy with its source."""
     return by_month.groupBy("sale_month").agg(
         *named(
-            row_count=F.count("*"),
-            shoe_count=F.count_distinct("shoe_key"),
+            row_count="count(*)",
+            shoe_count="count(DISTINCT shoe_key)",
             total_price=F.sum("sold_price").cast(PRICE_TOTAL),
-            first_sold_date=F.min("sold_date"),
-            last_sold_date=F.max("sold_date"),
+            first_sold_date="min(sold_date)",
+            last_sold_date="max(sold_date)",
         )
     )

@@ -103,7 +103,7 @@ def load_report(warehouse: Warehouse, written: Mapping[str, DataFrame]) -> DataF
 
 def _loadable_records(documents: DataFrame, quarantine_dir: str | None) -> DataFrame:
     judged = judge_landed(scan_documents(documents)).withColumn(
-        "broken_rules", F.expr(f"nvl2(unreadable_body, array('{_UNREADABLE}'), broken_rules)")
+        "broken_rules", F.expr(f"nvl2(unreadable_body, '{_UNREADABLE}', broken_rules)")
     )
     problems = {**breaks_each_rule(), _UNREADABLE: F.isnotnull("unreadable_body")}
     judged, counts = materialize_counting(judged, "landed-records", problems)

@@ -24,20 +24,24 @@ _ORIGIN_MARKER = "_copied_from"
 
 @dataclass(frozen=True)
 class TableKeys:
-    """What identifies a table's rows, and what a new row gets where it brings nothing."""
+    """What identifies a table's rows, and what a new row gets where it brings nothing.
+
+    ``ordered`` makes new surrogate keys rise in arrival order, at the cost of a sort.
+    """
 
     surrogate: str
     natural: tuple[str, ...]
     defaults: Mapping[str, object] = field(default_factory=dict)
+    ordered: bool = False
 
 
 KEYS = {
-    "dim_shoes": TableKeys("shoe_key", ("search_term",)),
+    "dim_shoes": TableKeys("shoe_key", ("search_term",), ordered=True),
     "dim_drops": TableKeys(
         "drop_key", ("shoe_key", "release_date"), {"release_type": "general", "region": HOME_GEO}
     ),
     "fact_sales": TableKeys(
-        "sale_key", ("source_item_id",), {"source": LISTING_SOURCE, "currency": HOME_CURRENCY}
+        "sale_key", ("source_item_id",), {"source": LISTING_SOURCE, "currency": HOME_CURRENCY}, ordered=True
     ),
     "fact_social_posts": TableKeys("post_key", ("source_post_id",), {"score": 0, "num_comments": 0}),
     "fact_search_interest": TableKeys(
@@ -101,26 +105,8 @@ class Warehouse:
         """
         stored, keys = self.read(name), KEYS[name]
         unseen = unseen_rows(rows, stored, keys.natural, order)
-        return self.tables[name].append(self.complete(name, unseen, order))
-
-    def complete(self, name: str, rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-        """Shape rows for a table: keys, the load time, and defaults for the absent columns.
-
-        Keys lie above all stored ones and rise in ``order``. They have gaps, which lets every
-        task number its own rows without knowing how many the others have.
-        """
-        keys, now = KEYS[name], utc_or_now(self.clock)
-        highest = self.read(name).agg(F.max(keys.surrogate)).first()[0] or 0
-        values = {column: F.lit(default) for column, default in keys.defaults.items()}
-        values |= {column: rows[column] for column in rows.columns}
-        values |= {
-            keys.surrogate: F.monotonically_increasing_id() + (highest + 1),
-            "created_at": F.lit(now),
-            "ingested_at": F.lit(now),
-        }
-        schema = WAREHOUSE_TABLES[name]
-        present = [values[column].alias(column) for column in schema.names if column in values]
-        return rows.orderBy(*order).select(*present).to(schema)
+        placed = unseen.orderBy(*order) if keys.ordered else unseen.sortWithinPartitions(*keys.natural)
+        return self.tables[name].append(self._complete(name, placed))
 
     def update(self, name: str, rows: DataFrame) -> None:
         """Put ``rows`` in the place of the stored rows with their keys.
@@ -133,6 +119,19 @@ class Warehouse:
             kept = stored.join(rows, KEYS[name].surrogate, "left_anti")
             self.tables[name].replace(kept.unionByName(rows))
 
+    def _complete(self, name: str, rows: DataFrame) -> DataFrame:
+        """Shape rows for a table: keys, the load time, and defaults for the absent columns.
+
+        Keys lie above all stored ones and rise in row order. They have gaps, which lets every
+        task number its own rows without knowing how many the others have.
+        """
+        keys, schema, now = KEYS[name], WAREHOUSE_TABLES[name], utc_or_now(self.clock)
+        highest = self.read(name).agg(F.max(keys.surrogate)).first()[0] or 0
+        defaults = {**keys.defaults, "created_at": now, "ingested_at": now}
+        absent = {column: F.lit(defaults.get(column)) for column in schema.names if column not in rows.columns}
+        keyed = rows.withColumns(absent | {keys.surrogate: F.monotonically_increasing_id() + (highest + 1)})
+        return keyed.selectExpr(*(f"cast({f.name} AS {f.dataType.simpleString()})" for f in schema))
+
 
 def trial_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A copy of a dataset's warehouse in scratch space, with a fixed clock."""
