@@ -112,13 +112,25 @@ def realized_premiums(sales: DataFrame, drops: DataFrame) -> DataFrame:
     """
     day = ["shoe_key", "sold_date"]
     timeline = (
-        union_all([sales.select(*day), drops.select("shoe_key", F.col("release_date").alias("sold_date"), "drop_key", "retail_price")])
+        union_all(
+            [
+                sales.select(*day),
+                drops.select(
+                    "shoe_key", F.col("release_date").alias("sold_date"), "drop_key", "retail_price"
+                ),
+            ]
+        )
         .groupBy(*day)
-        .agg(F.max("drop_key").alias("drop_key"), F.max_by("retail_price", "drop_key").alias("retail_price"))
+        .agg(
+            F.max("drop_key").alias("drop_key"),
+            F.max_by("retail_price", "drop_key").alias("retail_price"),
+        )
     )
     release = F.expr("IF(drop_key IS NULL, NULL, struct(drop_key, retail_price))")
     so_far = Window.partitionBy("shoe_key").orderBy("sold_date")
-    in_force = timeline.select(*day, F.last(release, ignorenulls=True).over(so_far).alias("release"))
+    in_force = timeline.select(
+        *day, F.last(release, ignorenulls=True).over(so_far).alias("release")
+    )
 
     figures = (
         join_lookup(sales, in_force.select(*day, "release.*"), day, spread_by=["sale_key"])
@@ -147,16 +159,29 @@ def restock_effects(sales: DataFrame, drops: DataFrame, days: int = 30) -> DataF
         .where("number > 1")
         .select("drop_key", "shoe_key", "release_date", F.unix_date("release_date").alias("day"))
     )
-    restocked = join_lookup(sales, restocks.select("shoe_key").distinct(), ["shoe_key"], "left_semi", spread_by=["sale_key"])
+    restocked = join_lookup(
+        sales,
+        restocks.select("shoe_key").distinct(),
+        ["shoe_key"],
+        "left_semi",
+        spread_by=["sale_key"],
+    )
     daily = restocked.groupBy("shoe_key", F.unix_date("sold_date").alias("day")).agg(
         F.count("*").alias("sales"), F.sum("sold_price").alias("turnover")
     )
 
     calendar = Window.partitionBy("shoe_key").orderBy("day")
-    sides = {"before": calendar.rangeBetween(-days, -1), "after": calendar.rangeBetween(0, days - 1)}
-    counts = {f"sales_{side}": F.zeroifnull(F.sum("sales").over(frame)) for side, frame in sides.items()}
+    sides = {
+        "before": calendar.rangeBetween(-days, -1),
+        "after": calendar.rangeBetween(0, days - 1),
+    }
+    counts = {
+        f"sales_{side}": F.zeroifnull(F.sum("sales").over(frame)) for side, frame in sides.items()
+    }
     prices = {
-        f"price_{side}": quotient(F.sum("turnover").over(frame), F.sum("sales").over(frame)).cast(PRICE)
+        f"price_{side}": quotient(
+            F.sum("turnover").over(frame), F.sum("sales").over(frame)
+        ).cast(PRICE)
         for side, frame in sides.items()
     }
     return (

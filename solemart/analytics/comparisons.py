@@ -9,8 +9,8 @@ from solemart.functions.figures import mean, quotient, relative_change, weighted
 from solemart.market import EXPORT_SOURCE, LISTING_SOURCE, WATCHLIST_SIZE
 from solemart.operators.dedup import first_per_key, top_per_key
 from solemart.operators.joins import join_lookup
-from solemart.operators.sizes import measured
 from solemart.operators.quantiles import cumulate, median, value_counts
+from solemart.operators.sizes import measured
 from solemart.schemas import FRACTION, PRICE, PRICE_TOTAL
 from solemart.sources.scratch import materialize
 
@@ -39,7 +39,9 @@ def colorway_gaps(enriched: DataFrame) -> DataFrame:
     peer_premium = quotient(F.expr("group_sum - avg_pct_premium"), "peer_count").cast(FRACTION)
     return (
         join_lookup(monthly, totals, group, spread_by=["shoe_key"])
-        .select("shoe_key", *group, "avg_pct_premium", "peer_count", peer_premium.alias("peer_premium"))
+        .select(
+            "shoe_key", *group, "avg_pct_premium", "peer_count", peer_premium.alias("peer_premium")
+        )
         .withColumn("divergence", F.expr("avg_pct_premium - peer_premium").cast(FRACTION))
     )
 
@@ -54,9 +56,9 @@ def listing_price_gaps(sales: DataFrame) -> DataFrame:
         .agg(mean("sold_price").cast(PRICE).alias("benchmark"))
     )
     listings = sales.where(F.col("source") == LISTING_SOURCE)
-    gaps = join_lookup(listings, measured(benchmarks), shoe_month, "left", spread_by=["sale_key"]).withColumn(
-        "gap", relative_change("sold_price", "benchmark")
-    )
+    gaps = join_lookup(
+        listings, measured(benchmarks), shoe_month, "left", spread_by=["sale_key"]
+    ).withColumn("gap", relative_change("sold_price", "benchmark"))
     return (
         value_counts(gaps, group, "gap")
         .groupBy(*group)
@@ -80,11 +82,15 @@ def regional_premiums(export_sales: DataFrame) -> DataFrame:
     cells = materialize(
         export_sales.where("sold_price > 0")
         .fillna({"buyer_region": "Unknown"})
-        .groupBy(*region, "search_term", relative_change("sold_price", "retail_price").alias("premium"))
+        .groupBy(
+            *region, "search_term", relative_change("sold_price", "retail_price").alias("premium")
+        )
         .agg(F.count("*").alias("count"), F.sum("sold_price").alias("turnover")),
         "region-cells",
     )
-    by_premium = cells.groupBy(*region, "premium").agg(*named(count="sum(count)", turnover="sum(turnover)"))
+    by_premium = cells.groupBy(*region, "premium").agg(
+        *named(count="sum(count)", turnover="sum(turnover)")
+    )
     figures = (
         cumulate(by_premium, region, "premium")
         .groupBy(*region)
@@ -97,8 +103,12 @@ def regional_premiums(export_sales: DataFrame) -> DataFrame:
             )
         )
     )
-    by_term = cells.groupBy(*region, F.col("search_term").alias("top_term")).agg(F.sum("count").alias("sold"))
-    return figures.join(first_per_key(by_term, region, [F.desc("sold"), "top_term"]).drop("sold"), region)
+    by_term = cells.groupBy(*region, F.col("search_term").alias("top_term")).agg(
+        F.sum("count").alias("sold")
+    )
+    return figures.join(
+        first_per_key(by_term, region, [F.desc("sold"), "top_term"]).drop("sold"), region
+    )
 
 
 def brand_month_totals(enriched: DataFrame) -> DataFrame:
@@ -129,7 +139,9 @@ def brand_month_totals(enriched: DataFrame) -> DataFrame:
                 shoe_count="count(DISTINCT shoe_key)",
                 below_retail_count="sum(below_retail)",
                 total_price=F.sum("turnover").cast(PRICE_TOTAL),
-                avg_pct_premium=quotient(F.sum("premium_sum"), F.sum("premium_count")).cast(FRACTION),
+                avg_pct_premium=quotient(
+                    F.sum("premium_sum"), F.sum("premium_count")
+                ).cast(FRACTION),
             )
         )
         .selectExpr("level", "* EXCEPT (level)")

@@ -75,7 +75,9 @@ def with_prior_demand(sales: DataFrame, posts: DataFrame, interest: DataFrame) -
         "posts_7d": F.zeroifnull(F.sum("posts").over(last_week)),
         "score_7d": F.zeroifnull(F.sum("score").over(last_week)),
     }
-    sale_days = days.select("shoe_key", "sales", *named(sold_date="day", **signals)).where("sales > 0")
+    sale_days = days.select(
+        "shoe_key", "sales", *named(sold_date="day", **signals)
+    ).where("sales > 0")
     return join_lookup(sales, sale_days, ["shoe_key", "sold_date"], spread_by=["sale_key"]).select(
         "sale_key", "shoe_key", "sold_date", "sold_price", *signals
     )
@@ -95,7 +97,11 @@ def lagged_correlations(
     calendar = Window.partitionBy("shoe_key").orderBy(F.unix_date("day"))
     shifted = F.array(
         *(
-            F.struct(*named(lag_days=F.lit(lag), volume=F.sum("count").over(calendar.rangeBetween(lag, lag))))
+            F.struct(
+                *named(
+                    lag_days=F.lit(lag), volume=F.sum("count").over(calendar.rangeBetween(lag, lag))
+                )
+            )
             for lag in lags
         )
     )

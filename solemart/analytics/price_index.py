@@ -56,14 +56,17 @@ def _month_equations(cells: DataFrame, months: list[date]) -> tuple[np.ndarray,
         F.expr("sum(log_prices) / sum(n) AS shoe_mean"),
     )
     shares = F.transform(
-        F.lit(months), lambda month: F.zeroifnull(F.col("by_month")[month]["n"]) / F.col("shoe_sales")
+        F.lit(months),
+        lambda month: F.zeroifnull(F.col("by_month")[month]["n"]) / F.col("shoe_sales"),
     )
     equations = (
         shoes.select("shoe_mean", "by_month", array_to_vector(shares).alias("shares"))
         .select("shoe_mean", "shares", F.explode("by_month").alias("month", "cell"))
         .groupBy("month")
         .agg(
-            vector_to_array(Summarizer.sum(F.col("shares"), F.expr("double(cell.n)"))).alias("links"),
+            vector_to_array(
+                Summarizer.sum(F.col("shares"), F.expr("double(cell.n)"))
+            ).alias("links"),
             F.expr("sum(cell.log_prices - cell.n * shoe_mean) AS excess"),
         )
     )

@@ -23,7 +23,9 @@ def weekly_candles(sales: DataFrame) -> DataFrame:
         daily.repartition("shoe_key")
         .groupBy("shoe_key", week_of("sold_date").alias("week"))
         .agg(F.sum("sales_count").alias("sales_count"), *_candle("sold_date", *prices))
-        .withColumn("next_week", F.lead("week").over(Window.partitionBy("shoe_key").orderBy("week")))
+        .withColumn(
+            "next_week", F.lead("week").over(Window.partitionBy("shoe_key").orderBy("week"))
+        )
     )
     weeks_on = F.expr("explode(sequence(0, coalesce(int(datediff(next_week, week) / 7), 1) - 1))")
     return weekly.withColumn("weeks_on", weeks_on).selectExpr(

@@ -35,7 +35,9 @@ def _home_interest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _activity(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return stg_sales(spark, data_dir), stg_social_posts(spark, data_dir), _home_interest(spark, data_dir)
+    return stg_sales(spark, data_dir), stg_social_posts(spark, data_dir), _home_interest(
+        spark, data_dir
+    )
 
 
 def premium_decay_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +77,9 @@ def source_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def premium_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and premium by buyer region, which only the export carries."""
-    return comparisons.regional_premiums(accepted_sales(read_table(spark, data_dir, "sales_export")))
+    return comparisons.regional_premiums(
+        accepted_sales(read_table(spark, data_dir, "sales_export"))
+    )
 
 
 def brand_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +109,9 @@ def market_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_vs_sales_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, forum activity and search interest side by side, per shoe and week."""
-    return demand.weekly_activity(demand.stack_activity(*_activity(spark, data_dir)), stg_shoes(spark, data_dir))
+    return demand.weekly_activity(
+        demand.stack_activity(*_activity(spark, data_dir)), stg_shoes(spark, data_dir)
+    )
 
 
 def sales_with_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,17 +22,28 @@ def chain_pulls(points: DataFrame) -> DataFrame:
     points = materialize(first_per_key(valid, ["pull_id", "point_date"], ["position"]), "points")
     earliest = first_per_key(points, [*_SERIES, "point_date"], _PULL_ORDER)
     return earliest.join(_scales(_links(points)), "pull_id").selectExpr(
-        *_SERIES, "point_date", "pull_id", "int(segment)", "interest", "interest * factor AS scaled_interest"
+        *_SERIES,
+        "point_date",
+        "pull_id",
+        "int(segment)",
+        "interest",
+        "interest * factor AS scaled_interest",
     )
 
 
 def _links(points: DataFrame) -> DataFrame:
     """Per pull: whether it starts a segment, and the log of its scale relative to the last."""
     pulls = with_previous(
-        points.select(*_SERIES, *_PULL_ORDER).distinct(), _SERIES, _PULL_ORDER, "pull_id", "previous_id"
+        points.select(*_SERIES, *_PULL_ORDER).distinct(),
+        _SERIES,
+        _PULL_ORDER,
+        "pull_id",
+        "previous_id",
     )
     own = points.select("pull_id", "point_date", "interest")
-    before = points.selectExpr("pull_id AS previous_id", "point_date", "interest AS previous_interest")
+    before = points.selectExpr(
+        "pull_id AS previous_id", "point_date", "interest AS previous_interest"
+    )
     steps = (
         own.join(pulls, "pull_id")
         .join(before, ["previous_id", "point_date"])

@@ -17,7 +17,11 @@ def premium_bands(enriched: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Percentiles of each shoe's premium, off by at most ``1 / accuracy`` in rank."""
     estimates = F.percentile_approx("pct_premium", [p / 100 for p in PERCENTILES], accuracy)
     bands = {f"p{percent}": estimates[index] for index, percent in enumerate(PERCENTILES)}
-    return enriched.where("retail_price <> 0").groupBy("shoe_key").agg(*named(sales_count="count(*)", **bands))
+    return (
+        enriched.where("retail_price <> 0")
+        .groupBy("shoe_key")
+        .agg(*named(sales_count="count(*)", **bands))
+    )
 
 
 def market_breadth(sales: DataFrame, precision: int = 14) -> DataFrame:
@@ -33,7 +37,9 @@ def market_breadth(sales: DataFrame, precision: int = 14) -> DataFrame:
     own_block = F.floor(F.unix_date("sold_date") / max(BREADTH_DAYS))
     calendar = Window.partitionBy("block").orderBy(F.unix_date("sold_date"))
     breadth = {
-        f"shoes_{days}d": F.hll_sketch_estimate(F.hll_union_agg("sketch").over(calendar.rangeBetween(1 - days, 0)))
+        f"shoes_{days}d": F.hll_sketch_estimate(
+            F.hll_union_agg("sketch").over(calendar.rangeBetween(1 - days, 0))
+        )
         for days in BREADTH_DAYS
     }
     return (
@@ -44,16 +50,21 @@ def market_breadth(sales: DataFrame, precision: int = 14) -> DataFrame:
     )
 
 
-def heavy_sellers(sales: DataFrame, shoes: DataFrame, share: float = 0.005, error: float = 0.001) -> DataFrame:
+def heavy_sellers(
+    sales: DataFrame, shoes: DataFrame, share: float = 0.005, error: float = 0.001
+) -> DataFrame:
     """The known shoes with at least ``share`` of their sales, from one frequent-items sketch.
 
     Every such shoe is found, none below ``share - error`` is, and counts are within ``error``
     of the total. The sketch errs by less than 3.5 over the number of items that it tracks.
     """
-    known = join_lookup(sales, shoes.select("shoe_key"), ["shoe_key"], "left_semi", spread_by=["sale_key"])
+    known = join_lookup(
+        sales, shoes.select("shoe_key"), ["shoe_key"], "left_semi", spread_by=["sale_key"]
+    )
     tracked, candidates = math.ceil(7 / error), math.ceil(1 / (share - error))
     top = known.agg(
-        F.count("*").alias("total_sales"), F.expr(f"approx_top_k(shoe_key, {candidates}, {tracked}) AS top")
+        F.count("*").alias("total_sales"),
+        F.expr(f"approx_top_k(shoe_key, {candidates}, {tracked}) AS top"),
     )
     heavy = top.selectExpr("total_sales", "inline(top) AS (shoe_key, estimated_sales)").where(
         F.col("estimated_sales") >= F.col("total_sales") * (share - error / 2)
@@ -72,4 +83,6 @@ def sample_per_shoe(sales: DataFrame, size: int = 200, seed: int = 0) -> DataFra
     draw = [F.xxhash64("sale_key", F.lit(seed)), "sale_key"]
     sample = top_per_key(sales, ["shoe_key"], draw, size)
     totals = sales.groupBy("shoe_key").agg(F.count("*").alias("shoe_sales"))
-    return sample.join(totals, "shoe_key").select("sale_key", "shoe_key", "sold_date", "sold_price", "shoe_sales")
+    return sample.join(totals, "shoe_key").select(
+        "sale_key", "shoe_key", "sold_date", "sold_price", "shoe_sales"
+    )

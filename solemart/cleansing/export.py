@@ -69,7 +69,11 @@ def judge_rows(export: DataFrame) -> DataFrame:
 
 def accepted_sales(export: DataFrame) -> DataFrame:
     """The usable rows as typed sales. Apply ``with_sale_ids`` first if they need ids."""
-    return judge_rows(export).where("reject_reason IS NULL").drop("reject_reason", *_RAW_NAMES.values())
+    return (
+        judge_rows(export)
+        .where("reject_reason IS NULL")
+        .drop("reject_reason", *_RAW_NAMES.values())
+    )
 
 
 def rejected_rows(export: DataFrame) -> DataFrame:

@@ -18,14 +18,16 @@ def name_spellings(export: DataFrame) -> DataFrame:
         .withColumn("search_term", null_if_empty(search_term_of("sneaker_name")))
     )
     spellings = names.groupBy("search_term").agg(F.count("*").alias("spellings"))
-    return join_lookup(names, spellings, ["search_term"], "left", spread_by=["sneaker_name"]).select(
-        "sneaker_name", "search_term", "row_count", "spellings"
-    )
+    return join_lookup(
+        names, spellings, ["search_term"], "left", spread_by=["sneaker_name"]
+    ).select("sneaker_name", "search_term", "row_count", "spellings")
 
 
 def typed_prices(export: DataFrame) -> DataFrame:
     """Each row's sale and retail price, with a status of ok, blank, malformed or overflow."""
-    typed = export.withColumns({"sold": parse_money("sale_price"), "retail": parse_money("retail_price")})
+    typed = export.withColumns(
+        {"sold": parse_money("sale_price"), "retail": parse_money("retail_price")}
+    )
     return typed.select(
         "row_id",
         F.col("sold").alias("sold_price"),

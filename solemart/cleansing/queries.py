@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solemart.cleansing.export import SALE_COLUMNS, accepted_sales, quarantine_rejects, with_sale_ids
+from solemart.cleansing.export import (
+    SALE_COLUMNS,
+    accepted_sales,
+    quarantine_rejects,
+    with_sale_ids,
+)
 from solemart.cleansing.profiles import name_spellings, typed_dates, typed_prices
 from solemart.cleansing.watchlist import choose_watchlist
 from solemart.functions.numbers import parse_decimal
@@ -41,9 +46,9 @@ def clean_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sale_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank and the stable sale id of every export row."""
-    return with_sale_ids(_export(spark, data_dir).select("row_id", "order_date", "sneaker_name")).select(
-        "row_id", "row_index", "source_item_id"
-    )
+    return with_sale_ids(
+        _export(spark, data_dir).select("row_id", "order_date", "sneaker_name")
+    ).select("row_id", "row_index", "source_item_id")
 
 
 def sales_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,9 @@ SMALLEST_SIZE, LARGEST_SIZE = 3, 18
 def trimmed(text: str) -> Column:
     """The text without white space at either end; Spark's ``trim`` knows only the ASCII space."""
     # Trimming a set of characters is slow, and most values visibly need none of it.
-    plain_ends = F.expr(f"ascii({text}) BETWEEN 33 AND 126 AND ascii(substr({text}, -1)) BETWEEN 33 AND 126")
+    plain_ends = F.expr(
+        f"ascii({text}) BETWEEN 33 AND 126 AND ascii(substr({text}, -1)) BETWEEN 33 AND 126"
+    )
     return F.when(plain_ends, F.expr(text)).otherwise(F.btrim(F.expr(text), F.lit(WHITE_SPACE)))
 
 

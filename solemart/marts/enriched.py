@@ -56,7 +56,9 @@ def with_premiums(priced: DataFrame) -> DataFrame:
     )
 
 
-def enrich_sales(sales: DataFrame, catalog: DataFrame, profile: DataFrame | None = None) -> DataFrame:
+def enrich_sales(
+    sales: DataFrame, catalog: DataFrame, profile: DataFrame | None = None
+) -> DataFrame:
     """Staged sales of known shoes, with the catalog's columns, their age and their premiums.
 
     For a stream of sales, ``profile`` is a static frame of sales that shows the best-sellers.

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from solemart.marts.enriched import enrich_sales, first_releases
 from solemart.marts.models import Models
-from solemart.marts.trajectory import daily_totals, price_trajectory, refresh_trajectory, rolling_figures, with_premium_rank
+from solemart.marts.trajectory import (
+    daily_totals,
+    price_trajectory,
+    refresh_trajectory,
+    rolling_figures,
+    with_premium_rank,
+)
 from solemart.sources.scratch import scratch_folder
 from solemart.sources.tables import KeyedTable
 
@@ -52,14 +58,27 @@ def sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_with_shoes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale of a known shoe, with the shoe's description."""
     return sales_enriched(spark, data_dir).select(
-        "sale_key", "shoe_key", "sold_date", "sold_price", "search_term", "brand", "silhouette", "model_name"
+        "sale_key",
+        "shoe_key",
+        "sold_date",
+        "sold_price",
+        "search_term",
+        "brand",
+        "silhouette",
+        "model_name",
     )
 
 
 def sales_with_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale of a known shoe, with the shoe's first release if it has one."""
     return sales_enriched(spark, data_dir).select(
-        "sale_key", "shoe_key", "sold_date", "sold_price", "release_date", "retail_price", "release_type"
+        "sale_key",
+        "shoe_key",
+        "sold_date",
+        "sold_price",
+        "release_date",
+        "retail_price",
+        "release_type",
     )
 
 
@@ -70,12 +89,16 @@ def mart_shoe_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shoe's exact median premium."""
-    return mart_shoe_performance(spark, data_dir).select("shoe_key", "sales_count", "median_pct_premium")
+    return mart_shoe_performance(spark, data_dir).select(
+        "shoe_key", "sales_count", "median_pct_premium"
+    )
 
 
 def premium_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The population standard deviation of each shoe's premium."""
-    return mart_shoe_performance(spark, data_dir).select("shoe_key", "sales_count", "premium_volatility")
+    return mart_shoe_performance(spark, data_dir).select(
+        "shoe_key", "sales_count", "premium_volatility"
+    )
 
 
 def mart_price_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from solemart.functions.figures import quotient
 from solemart.operators.dedup import narrow_to
 from solemart.operators.frames import union_all
 from solemart.operators.joins import hot_keys, join_lookup
-from solemart.operators.sizes import measured
 from solemart.operators.ordering import with_previous
+from solemart.operators.sizes import measured
 from solemart.schemas import FRACTION
 from solemart.sources.tables import KeyedTable
 
@@ -25,7 +25,11 @@ SALE_COLUMNS = (
     "sold_price",
     "pct_premium",
 )
-CONTEXT_COLUMNS = ("rolling_7d_avg_pct_premium", "premium_rank_in_shoe", "premium_delta_vs_prev_sale")
+CONTEXT_COLUMNS = (
+    "rolling_7d_avg_pct_premium",
+    "premium_rank_in_shoe",
+    "premium_delta_vs_prev_sale",
+)
 
 _SALE_ORDER = ("sold_date", "sale_key")
 
@@ -116,7 +120,9 @@ def _with_context(sales: DataFrame, profile: DataFrame) -> DataFrame:
         heavy = sales.join(F.broadcast(best_sellers), "shoe_key", "left_semi")
         placed = _from_windows(ordinary).unionByName(_from_totals(heavy))
     delta = F.expr("pct_premium - previous_premium").cast(FRACTION)
-    return placed.withColumn("premium_delta_vs_prev_sale", delta).select(*sales.columns, *CONTEXT_COLUMNS)
+    return placed.withColumn("premium_delta_vs_prev_sale", delta).select(
+        *sales.columns, *CONTEXT_COLUMNS
+    )
 
 
 def _from_windows(sales: DataFrame) -> DataFrame:
@@ -131,7 +137,9 @@ def _from_windows(sales: DataFrame) -> DataFrame:
     rolling = quotient(over_week(F.sum("pct_premium")), over_week(F.count("pct_premium")))
     # In this order the last two windows share one sort.
     return (
-        sales.withColumn("premium_rank_in_shoe", F.rank().over(shoe.orderBy(F.desc("pct_premium"))).cast("long"))
+        sales.withColumn(
+            "premium_rank_in_shoe", F.rank().over(shoe.orderBy(F.desc("pct_premium"))).cast("long")
+        )
         .withColumn("day", F.unix_date("sold_date"))
         .withColumn("previous_premium", F.lag("pct_premium").over(shoe.orderBy("day", "sale_key")))
         .withColumn("rolling_7d_avg_pct_premium", rolling.cast(FRACTION))

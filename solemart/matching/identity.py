@@ -39,7 +39,10 @@ ABBREVIATIONS = {
 
 
 def find_identities(
-    shoes: DataFrame, drops: DataFrame, fact_sales: DataFrame, abbreviations: Mapping[str, str] = ABBREVIATIONS
+    shoes: DataFrame,
+    drops: DataFrame,
+    fact_sales: DataFrame,
+    abbreviations: Mapping[str, str] = ABBREVIATIONS,
 ) -> DataFrame:
     """Every shoe with ``main_shoe_key``, the best-selling of the shoes that are one product.
 
@@ -52,11 +55,15 @@ def find_identities(
         keyed.groupBy("match_key")
         .agg(
             F.expr("min(shoe_key) AS first_shoe"),
-            F.expr("min(shoe_key) < max(shoe_key) AND min(release_date) <=> max(release_date) AS links"),
+            F.expr(
+                "min(shoe_key) < max(shoe_key) AND min(release_date) <=> max(release_date) AS links"
+            ),
         )
         .where("links")
     )
-    edges = join_lookup(keyed, shared, ["match_key"], spread_by=["shoe_key"]).select("shoe_key", "first_shoe")
+    edges = join_lookup(keyed, shared, ["match_key"], spread_by=["shoe_key"]).select(
+        "shoe_key", "first_shoe"
+    )
     products = (
         with_row_counts(shoes, sales_count=fact_sales)
         .join(connected_components(edges).withColumnRenamed("node", "shoe_key"), "shoe_key", "left")
@@ -65,7 +72,9 @@ def find_identities(
     return with_main_shoe(products, "component").drop("component")
 
 
-def merge_shoes(warehouse: Warehouse, abbreviations: Mapping[str, str] = ABBREVIATIONS) -> DataFrame:
+def merge_shoes(
+    warehouse: Warehouse, abbreviations: Mapping[str, str] = ABBREVIATIONS
+) -> DataFrame:
     """Fold each product's shoes into its main one, and return ``find_identities``' rows.
 
     Releases and facts are repointed before any shoe is removed, so a stop leaves no orphan.
@@ -75,7 +84,10 @@ def merge_shoes(warehouse: Warehouse, abbreviations: Mapping[str, str] = ABBREVI
     variants = materialize(identities.where("variant_count > 1"), "variants")
     if not variants.isEmpty():
         dependants = [name for name in warehouse.tables if name != "dim_shoes"]
-        run_together(warehouse.spark, {name: partial(_repoint, warehouse, name, variants) for name in dependants})
+        run_together(
+            warehouse.spark,
+            {name: partial(_repoint, warehouse, name, variants) for name in dependants},
+        )
         shoes = warehouse.read("dim_shoes")
         unaffected = shoes.join(variants, "shoe_key", "left_anti")
         warehouse.tables["dim_shoes"].replace(unaffected.unionByName(_survivors(variants)))
@@ -95,13 +107,17 @@ def _match_keys(catalog: DataFrame, abbreviations: Mapping[str, str]) -> DataFra
         "array_size(words) > 0"
     )
     same_text = terms.selectExpr("shoe_key", "concat('text:', plain) AS match_key")
-    same_words = terms.selectExpr("shoe_key", "concat_ws(' ', 'words:', words) AS match_key", "release_date")
+    same_words = terms.selectExpr(
+        "shoe_key", "concat_ws(' ', 'words:', words) AS match_key", "release_date"
+    )
     one_slip = (
         terms.selectExpr("shoe_key", "release_date", "words", "posexplode(words) AS (place, word)")
         .where(may_be_misspelt(F.col("word")))
         .withColumn("others", F.expr("filter(words, (word, index) -> index <> place)"))
         .withColumn("spelling", F.explode(near_spellings(F.col("word"))))
-        .selectExpr("shoe_key", "concat_ws(' ', 'slip:', spelling, others) AS match_key", "release_date")
+        .selectExpr(
+            "shoe_key", "concat_ws(' ', 'slip:', spelling, others) AS match_key", "release_date"
+        )
     )
     return union_all([same_text, same_words, one_slip])
 
@@ -111,10 +127,15 @@ def _repoint(warehouse: Warehouse, name: str, variants: DataFrame) -> None:
     stored, keys = warehouse.read(name), KEYS[name]
     mains = variants.select("shoe_key", "main_shoe_key")
     rows = join_lookup(stored, mains, ["shoe_key"], "left", spread_by=[keys.surrogate]).withColumns(
-        {"moved": F.expr("shoe_key <> main_shoe_key"), "shoe_key": F.coalesce("main_shoe_key", "shoe_key")}
+        {
+            "moved": F.expr("shoe_key <> main_shoe_key"),
+            "shoe_key": F.coalesce("main_shoe_key", "shoe_key"),
+        }
     )
     if "shoe_key" in keys.natural:
-        merged = first_per_key(rows.where("moved IS NOT NULL"), keys.natural, ["moved", keys.surrogate])
+        merged = first_per_key(
+            rows.where("moved IS NOT NULL"), keys.natural, ["moved", keys.surrogate]
+        )
         rows = rows.where("moved IS NULL").unionByName(merged)
     warehouse.tables[name].replace(rows.select(*stored.columns))
 
@@ -123,5 +144,12 @@ def _survivors(variants: DataFrame) -> DataFrame:
     """Each main shoe, its missing attributes filled from the best-selling variant having them."""
     standing = "struct(sales_count, ~shoe_key)"
     columns = ("search_term", *SHOE_ATTRIBUTES, "created_at")
-    best_known = (F.expr(f"max_by({name}, {standing}) FILTER (WHERE {name} IS NOT NULL) AS {name}") for name in columns)
-    return variants.groupBy("main_shoe_key").agg(*best_known).withColumnRenamed("main_shoe_key", "shoe_key")
+    best_known = (
+        F.expr(f"max_by({name}, {standing}) FILTER (WHERE {name} IS NOT NULL) AS {name}")
+        for name in columns
+    )
+    return (
+        variants.groupBy("main_shoe_key")
+        .agg(*best_known)
+        .withColumnRenamed("main_shoe_key", "shoe_key")
+    )

@@ -19,12 +19,16 @@ from solemart.warehouse.store import trial_warehouse
 
 def term_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shoes stored under several spellings of one term, whose facts therefore never join."""
-    return slug_variants(read_table(spark, data_dir, "dim_shoes"), read_table(spark, data_dir, "fact_sales"))
+    return slug_variants(
+        read_table(spark, data_dir, "dim_shoes"), read_table(spark, data_dir, "fact_sales")
+    )
 
 
 def overlapping_term_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of terms whose searches return the same listings, and so split those sales."""
-    return groups_by_shared_listings(usable_listings(read_table(spark, data_dir, "listing_responses")))
+    return groups_by_shared_listings(
+        usable_listings(read_table(spark, data_dir, "listing_responses"))
+    )
 
 
 def shoe_identity_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +39,11 @@ def shoe_identity_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = trial_warehouse(spark, data_dir)
     identities = merge_shoes(warehouse).selectExpr(
-        "shoe_key", "search_term", "main_shoe_key", "variant_count", "shoe_key <> main_shoe_key AS merged"
+        "shoe_key",
+        "search_term",
+        "main_shoe_key",
+        "variant_count",
+        "shoe_key <> main_shoe_key AS merged",
     )
     return with_row_counts(
         identities,
@@ -46,13 +54,17 @@ def shoe_identity_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def listing_shoe_match(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START) -> DataFrame:
+def listing_shoe_match(
+    spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START
+) -> DataFrame:
     """Learn titles from listings sold before ``cutoff``, and name the shoe of each later one."""
     shoes = read_table(spark, data_dir, "dim_shoes")
     titled = read_table(spark, data_dir, "fact_sales").where(
         (F.col("source") == LISTING_SOURCE) & F.isnotnull("title")
     )
-    listings = join_lookup(titled, shoes.select("shoe_key"), ["shoe_key"], "left_semi", spread_by=["sale_key"])
+    listings = join_lookup(
+        titled, shoes.select("shoe_key"), ["shoe_key"], "left_semi", spread_by=["sale_key"]
+    )
     is_past = F.col("sold_date") < cutoff
 
     backtest = Backtest(spark, "listing-shoe-match")

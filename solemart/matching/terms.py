@@ -24,7 +24,9 @@ def with_main_shoe(shoes: DataFrame, group: str) -> DataFrame:
 
 def slug_variants(shoes: DataFrame, fact_sales: DataFrame) -> DataFrame:
     """The shoes whose terms differ from another's only in what a slug leaves out."""
-    slugged = with_row_counts(shoes.withColumn("slug", slug_of("search_term")), sales_count=fact_sales)
+    slugged = with_row_counts(
+        shoes.withColumn("slug", slug_of("search_term")), sales_count=fact_sales
+    )
     return (
         with_main_shoe(slugged.select("shoe_key", "search_term", "slug", "sales_count"), "slug")
         .where("variant_count > 1")
@@ -34,7 +36,9 @@ def slug_variants(shoes: DataFrame, fact_sales: DataFrame) -> DataFrame:
 
 def groups_by_shared_listings(listings: DataFrame) -> DataFrame:
     """Each term with the group of terms that chains of shared listings link it to."""
-    found = materialize(listings.select("source_item_id", "search_term").distinct(), "found-listings")
+    found = materialize(
+        listings.select("source_item_id", "search_term").distinct(), "found-listings"
+    )
     finders = (
         found.groupBy("source_item_id")
         .agg(*named(terms="count(*)", first_term="min(search_term)"))
@@ -49,11 +53,18 @@ def groups_by_shared_listings(listings: DataFrame) -> DataFrame:
     groups = connected_components(links.select("search_term", "first_term"))
     terms = (
         links.groupBy("search_term")
-        .agg(F.expr("sum(count) AS listing_count"), F.expr("sum(nvl2(first_term, count, 0)) AS shared_count"))
+        .agg(
+            F.expr("sum(count) AS listing_count"),
+            F.expr("sum(nvl2(first_term, count, 0)) AS shared_count"),
+        )
         .join(groups.withColumnRenamed("node", "search_term"), "search_term", "left")
         .withColumn("group_term", F.coalesce("component", "search_term"))
     )
     others = groups.groupBy(F.col("component").alias("group_term")).count()
     return join_lookup(terms, others, ["group_term"], "left", spread_by=["search_term"]).selectExpr(
-        "search_term", "group_term", "coalesce(count, 0) + 1 AS group_size", "listing_count", "shared_count"
+        "search_term",
+        "group_term",
+        "coalesce(count, 0) + 1 AS group_size",
+        "listing_count",
+        "shared_count",
     )

@@ -19,7 +19,9 @@ MIN_SUPPORT = 5
 def learn_phrases(listings: DataFrame, shoes: DataFrame) -> DataFrame:
     """The model, from listings with a ``title`` and a ``shoe_key`` and from the shoes' terms."""
     from_titles = _phrases(listings, "title", forgiving=False).withColumn("weight", F.lit(1))
-    from_terms = _phrases(shoes, "search_term", forgiving=True).withColumn("weight", F.lit(MIN_SUPPORT))
+    from_terms = _phrases(shoes, "search_term", forgiving=True).withColumn(
+        "weight", F.lit(MIN_SUPPORT)
+    )
     columns = ("phrase", "shoe_key", "weight")
     return (
         from_titles.select(*columns)
@@ -42,7 +44,11 @@ def match_titles(listings: DataFrame, phrases: DataFrame) -> DataFrame:
     guesses = (
         join_lookup(wording, phrases, ["phrase"], spread_by=["sale_key"])
         .groupBy("sale_key")
-        .agg(F.expr("min(struct(shoe_count, -support, usual_shoe_key)).usual_shoe_key AS predicted_shoe_key"))
+        .agg(
+            F.expr(
+                "min(struct(shoe_count, -support, usual_shoe_key)).usual_shoe_key AS predicted_shoe_key"
+            )
+        )
     )
     return listings.join(guesses, "sale_key", "left")
 

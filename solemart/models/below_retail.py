@@ -28,7 +28,12 @@ FEATURES = (
 
 
 def quarter_snapshots(
-    enriched: DataFrame, drops: DataFrame, posts: DataFrame, interest: DataFrame, start: date, history: int = 8
+    enriched: DataFrame,
+    drops: DataFrame,
+    posts: DataFrame,
+    interest: DataFrame,
+    start: date,
+    history: int = 8,
 ) -> DataFrame:
     """One row per shoe and ``quarter``, for the one from ``start`` and ``history`` before it.
 
@@ -37,17 +42,26 @@ def quarter_snapshots(
     """
     if start.day != 1:
         raise ValueError(f"A quarter starts on the first day of a month, not on {start}")
-    quarters = F.transform(F.sequence(F.lit(0), F.lit(history)), lambda back: F.add_months(F.lit(start), back * -3))
+    quarters = F.transform(
+        F.sequence(F.lit(0), F.lit(history)), lambda back: F.add_months(F.lit(start), back * -3)
+    )
     last_quarter = "FILTER (WHERE age BETWEEN 1 AND 3)"
     this_quarter = "FILTER (WHERE age BETWEEN -2 AND 0)"
     return (
         _shoe_months(enriched, drops, posts, interest)
         .withColumn("quarter", F.explode(quarters))
-        .withColumn("age", F.expr("12 * (year(quarter) - year(month)) + month(quarter) - month(month)"))
-        .withColumn("weight", F.expr("IF(age > 0 AND sales > 0, (pow(0.5, age) + 1e-6) / sqrt(sales), NULL)"))
+        .withColumn(
+            "age", F.expr("12 * (year(quarter) - year(month)) + month(quarter) - month(month)")
+        )
+        .withColumn(
+            "weight",
+            F.expr("IF(age > 0 AND sales > 0, (pow(0.5, age) + 1e-6) / sqrt(sales), NULL)"),
+        )
         .groupBy("shoe_key", "quarter")
         .agg(
-            F.expr(f"2 * sum(below) {this_quarter} > nullif(sum(sales) {this_quarter}, 0) AS fell_below"),
+            F.expr(
+                f"2 * sum(below) {this_quarter} > nullif(sum(sales) {this_quarter}, 0) AS fell_below"
+            ),
             F.expr("tanh(sum(weight * multiples) / sum(weight * sales)) AS level"),
             F.expr("sum(weight * below) / sum(weight * sales) AS below_share"),
             F.expr("sum(weight * hype) / sum(weight * sales) AS past_hype"),
@@ -58,8 +72,15 @@ def quarter_snapshots(
             F.expr(f"avg(interest) {last_quarter} / 100 AS recent_interest"),
         )
         .where("evidence IS NOT NULL")
-        .withColumn("hype_to_lose", F.col("past_hype") - hype(F.expr("datediff(quarter, first_release) + 45")))
-        .selectExpr("*", "level * evidence / (evidence + 1) AS settled_level", "level * hype_to_lose AS level_at_risk")
+        .withColumn(
+            "hype_to_lose",
+            F.col("past_hype") - hype(F.expr("datediff(quarter, first_release) + 45")),
+        )
+        .selectExpr(
+            "*",
+            "level * evidence / (evidence + 1) AS settled_level",
+            "level * hype_to_lose AS level_at_risk",
+        )
         .fillna(0, list(FEATURES))
         .select("shoe_key", "quarter", "fell_below", *FEATURES)
     )
@@ -67,7 +88,9 @@ def quarter_snapshots(
 
 def fit_risk(snapshots: DataFrame) -> PipelineModel:
     """Learn from the snapshots of finished quarters."""
-    known = snapshots.where("fell_below IS NOT NULL").withColumn("label", F.expr("double(fell_below)"))
+    known = snapshots.where("fell_below IS NOT NULL").withColumn(
+        "label", F.expr("double(fell_below)")
+    )
     return fit_regression(known, FEATURES, family="binomial")
 
 
@@ -76,7 +99,9 @@ def score_risk(model: PipelineModel, snapshots: DataFrame) -> DataFrame:
     return model.transform(snapshots).selectExpr("shoe_key", "fell_below", "prediction AS risk")
 
 
-def _shoe_months(enriched: DataFrame, drops: DataFrame, posts: DataFrame, interest: DataFrame) -> DataFrame:
+def _shoe_months(
+    enriched: DataFrame, drops: DataFrame, posts: DataFrame, interest: DataFrame
+) -> DataFrame:
     sales = enriched.where("retail_price <> 0").select(
         "shoe_key",
         "pct_premium",

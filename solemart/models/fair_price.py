@@ -14,13 +14,20 @@ from pyspark.sql import functions as F
 
 from solemart.models.features import category, fit_regression, hype
 from solemart.operators.joins import join_lookup
-from solemart.operators.sizes import measured
 from solemart.operators.quantiles import median, value_counts
+from solemart.operators.sizes import measured
 from solemart.schemas import PRICE
 from solemart.sources.scratch import materialize
 from solemart.sources.tables import Table
 
-_NUMBERS = ("size_offset", "size_offset_squared", "hype", "limited_hype", "collab_hype", "lacks_retail")
+_NUMBERS = (
+    "size_offset",
+    "size_offset_squared",
+    "hype",
+    "limited_hype",
+    "collab_hype",
+    "lacks_retail",
+)
 _CATEGORIES = {"channel": "source", "wear": "condition", "release_kind": "release_type"}
 
 _MIDDLE_SIZE = 9.5
@@ -40,7 +47,9 @@ class FairPriceModel:
         """Learn from enriched sales in one currency, all of them sold before ``as_of``."""
         sales = _with_features(enriched).withColumn("label", F.expr("ln(sold_price) - log_retail"))
         # Sales with equal features enter as one weighted row, which gives the same fit.
-        cells = sales.groupBy(*_NUMBERS, *_CATEGORIES).agg(F.expr("avg(label) AS label"), F.expr("count(*) AS weight"))
+        cells = sales.groupBy(*_NUMBERS, *_CATEGORIES).agg(
+            F.expr("avg(label) AS label"), F.expr("count(*) AS weight")
+        )
         effects = fit_regression(cells, _NUMBERS, list(_CATEGORIES))
 
         # The floor keeps a long-quiet shoe's old sales as evidence.
@@ -49,11 +58,18 @@ class FairPriceModel:
             effects.transform(sales)
             .withColumn("recency", recency)
             .groupBy("shoe_key", "maker")
-            .agg(F.expr("sum(recency * (label - prediction)) / sum(recency) AS level"), F.expr("count(*) AS sales")),
+            .agg(
+                F.expr("sum(recency * (label - prediction)) / sum(recency) AS level"),
+                F.expr("count(*) AS sales"),
+            ),
             "shoe-levels",
         )
         brands = shoes.groupBy("maker").agg(F.expr("sum(level) / (count(*) + 1) AS brand_level"))
-        return cls(effects, brands, shoes.selectExpr("shoe_key", "level", "sales / (sales + 0.5D) AS trust"))
+        return cls(
+            effects,
+            brands,
+            shoes.selectExpr("shoe_key", "level", "sales / (sales + 0.5D) AS trust"),
+        )
 
     def save(self, folder: str) -> None:
         """Store the model in a new folder."""
@@ -65,7 +81,9 @@ class FairPriceModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FairPriceModel":
         """Read a model that ``save`` stored."""
-        levels = (Table(spark, f"{folder}/{name}").read() for name in ("brand_levels", "shoe_levels"))
+        levels = (
+            Table(spark, f"{folder}/{name}").read() for name in ("brand_levels", "shoe_levels")
+        )
         return cls(PipelineModel.load(f"{folder}/effects"), *levels)
 
     def predict(self, enriched: DataFrame) -> DataFrame:

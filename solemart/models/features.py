@@ -35,7 +35,10 @@ def category(text: ColumnOrName) -> Column:
 
 
 def fit_regression(
-    examples: DataFrame, numbers: Sequence[str], categories: Sequence[str] = (), family: str = "gaussian"
+    examples: DataFrame,
+    numbers: Sequence[str],
+    categories: Sequence[str] = (),
+    family: str = "gaussian",
 ) -> PipelineModel:
     """Fit ``label`` by a ridge regression that writes ``prediction``; logistic if "binomial".
 
@@ -45,12 +48,19 @@ def fit_regression(
     if "weight" not in examples.columns:
         examples = examples.withColumn("weight", F.lit(1.0))
     labels = (0, 1) if family == "binomial" else (-1, 1)
-    neutral = literal_frame(
-        examples.sparkSession, ({"label": label, "weight": 1e-6} for label in labels), "label double, weight double"
-    ).withColumns({name: F.lit(0.0) for name in numbers} | {name: F.lit(_NO_CATEGORY) for name in categories})
-    training = union_all([examples.select("label", "weight", *numbers, *categories), neutral]).cache()
+    neutral = (
+        literal_frame(examples.sparkSession, ({"label": label, "weight": 1e-6} for label in labels), "label double, weight double").withColumns(
+            {name: F.lit(0.0) for name in numbers}
+            | {name: F.lit(_NO_CATEGORY) for name in categories}
+        )
+    )
+    training = union_all(
+        [examples.select("label", "weight", *numbers, *categories), neutral]
+    ).cache()
 
-    indexes, indicators = ([f"{name}_{form}" for name in categories] for form in ("index", "indicator"))
+    indexes, indicators = (
+        [f"{name}_{form}" for name in categories] for form in ("index", "indicator")
+    )
     encoders = [
         StringIndexer(inputCols=list(categories), outputCols=indexes, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexes, outputCols=indicators),

@@ -19,7 +19,9 @@ _CATEGORIES = ("maker", "release_type")
 
 def launch_premiums(enriched: DataFrame) -> DataFrame:
     """Each shoe's ``actual_premium``: the median over its first 30 days."""
-    launch = enriched.where(f"retail_price <> 0 AND days_since_release BETWEEN 0 AND {LAUNCH_DAYS - 1}")
+    launch = enriched.where(
+        f"retail_price <> 0 AND days_since_release BETWEEN 0 AND {LAUNCH_DAYS - 1}"
+    )
     return (
         value_counts(launch, ["shoe_key"], "pct_premium")
         .groupBy("shoe_key")
@@ -37,10 +39,18 @@ def launch_features(catalog: DataFrame, posts: DataFrame, interest: DataFrame) -
         ]
     )
     early = (
-        join_lookup(signals, released.select("shoe_key", "release_date"), ["shoe_key"], spread_by=["day", "post_key"])
+        join_lookup(
+            signals,
+            released.select("shoe_key", "release_date"),
+            ["shoe_key"],
+            spread_by=["day", "post_key"],
+        )
         .where("day < release_date")
         .groupBy("shoe_key")
-        .agg(F.expr("log1p(count(post_key)) AS early_posts"), F.expr("avg(interest) / 100 AS early_interest"))
+        .agg(
+            F.expr("log1p(count(post_key)) AS early_posts"),
+            F.expr("avg(interest) / 100 AS early_interest"),
+        )
     )
     return (
         released.select(
@@ -59,9 +69,13 @@ def launch_features(catalog: DataFrame, posts: DataFrame, interest: DataFrame) -
 
 def fit_launch(launched: DataFrame) -> PipelineModel:
     """Learn from rows of ``launch_features`` that have their ``actual_premium``."""
-    return fit_regression(launched.withColumn("label", log_multiple("actual_premium")), _NUMBERS, _CATEGORIES)
+    return fit_regression(
+        launched.withColumn("label", log_multiple("actual_premium")), _NUMBERS, _CATEGORIES
+    )
 
 
 def predict_launch(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Add ``predicted_premium`` to rows of ``launch_features``."""
-    return model.transform(features).selectExpr(*features.columns, "expm1(least(prediction, 25)) AS predicted_premium")
+    return model.transform(features).selectExpr(
+        *features.columns, "expm1(least(prediction, 25)) AS predicted_premium"
+    )

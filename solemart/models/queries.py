@@ -41,7 +41,9 @@ def sale_price_model(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_
     """Estimate a fair price for each dollar sale from ``cutoff`` on, beside a median baseline."""
     models, backtest = Models.of_dataset(spark, data_dir), Backtest(spark, "sale-price-model")
     sales = enrich_sales(in_home_currency(models.stg_sales), models.catalog)
-    past, later = sales.where(F.col("sold_date") < cutoff), sales.where(F.col("sold_date") >= cutoff)
+    past, later = sales.where(F.col("sold_date") < cutoff), sales.where(
+        F.col("sold_date") >= cutoff
+    )
     model = FairPriceModel.fit(past, cutoff)
     model.save(backtest.model_dir)
     priced = with_median_baseline(model.predict(later), past)
@@ -52,14 +54,20 @@ def sale_price_model(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_
     )
 
 
-def launch_premium_forecast(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 1, 1)) -> DataFrame:
+def launch_premium_forecast(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 1, 1)
+) -> DataFrame:
     """Predict the first-month premium of the shoes released from ``cutoff`` on.
 
     It learns from the shoes whose first month was over before the eve of ``cutoff``.
     """
-    models, backtest = Models.of_dataset(spark, data_dir), Backtest(spark, "launch-premium-forecast")
+    models, backtest = Models.of_dataset(spark, data_dir), Backtest(
+        spark, "launch-premium-forecast"
+    )
     features = launch.launch_features(models.catalog, *_signals(models))
-    shoes = materialize(features.join(launch.launch_premiums(models.int_sales_enriched), "shoe_key"), "launches")
+    shoes = materialize(
+        features.join(launch.launch_premiums(models.int_sales_enriched), "shoe_key"), "launches"
+    )
     past = shoes.where(F.col("release_date") < cutoff - timedelta(days=launch.LAUNCH_DAYS))
     typical = value_counts(past, [], "actual_premium").agg(median("actual_premium")).first()[0]
     predicted = (
@@ -68,16 +76,22 @@ def launch_premium_forecast(spark: SparkSession, data_dir: str, cutoff: date = d
         .where("baseline_premium IS NOT NULL")
     )
     return backtest.report(
-        predicted.select("shoe_key", "release_date", "actual_premium", "baseline_premium", "predicted_premium"),
+        predicted.select(
+            "shoe_key", "release_date", "actual_premium", "baseline_premium", "predicted_premium"
+        ),
         model_error=median_error("predicted_premium - actual_premium"),
         baseline_error=median_error("baseline_premium - actual_premium"),
     )
 
 
-def below_retail_risk(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START) -> DataFrame:
+def below_retail_risk(
+    spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START
+) -> DataFrame:
     """The chance that each shoe trades mostly below retail in the quarter from ``cutoff``."""
     models, backtest = Models.of_dataset(spark, data_dir), Backtest(spark, "below-retail-risk")
-    snapshots = below_retail.quarter_snapshots(models.int_sales_enriched, models.stg_drops, *_signals(models), cutoff)
+    snapshots = below_retail.quarter_snapshots(
+        models.int_sales_enriched, models.stg_drops, *_signals(models), cutoff
+    )
     snapshots = materialize(snapshots.where("fell_below IS NOT NULL"), "quarter-snapshots")
     model = below_retail.fit_risk(snapshots.where(F.col("quarter") < cutoff))
     risks = below_retail.score_risk(model, snapshots.where(F.col("quarter") == cutoff))
@@ -85,7 +99,10 @@ def below_retail_risk(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT
         risks.withColumn("label", F.expr("double(fell_below)"))
     )
     return backtest.report(
-        risks, area_under_roc=F.lit(ranking), mean_risk="avg(risk)", share_fell=F.expr("avg(int(fell_below))")
+        risks,
+        area_under_roc=F.lit(ranking),
+        mean_risk="avg(risk)",
+        share_fell=F.expr("avg(int(fell_below))"),
     )
 
 

@@ -104,11 +104,17 @@ def forecast(model: PipelineModel, features: DataFrame) -> DataFrame:
     )
 
 
-def _sale_weeks_with_demand(enriched: DataFrame, posts: DataFrame, interest: DataFrame) -> DataFrame:
+def _sale_weeks_with_demand(
+    enriched: DataFrame, posts: DataFrame, interest: DataFrame
+) -> DataFrame:
     activity = union_all(
         [
             enriched.where("retail_price <> 0").selectExpr(
-                "shoe_key", "sold_date AS day", "pct_premium", "release_date", "release_type = 'general' AS general"
+                "shoe_key",
+                "sold_date AS day",
+                "pct_premium",
+                "release_date",
+                "release_type = 'general' AS general",
             ),
             posts.selectExpr("shoe_key", "created_date AS day", "post_key"),
             interest.selectExpr("shoe_key", "point_date AS day", "interest"),

@@ -35,7 +35,9 @@ def literal_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str) ->
 
 def with_placeholders(frame: DataFrame, column: str, labels: Iterable[str]) -> DataFrame:
     """Add a row of nulls per label, so that grouping gives every label a row, if only of 0."""
-    placeholders = literal_frame(frame.sparkSession, ({column: label} for label in labels), f"{column} string")
+    placeholders = literal_frame(
+        frame.sparkSession, ({column: label} for label in labels), f"{column} string"
+    )
     return union_all([frame, placeholders])
 
 

@@ -75,7 +75,9 @@ def with_running_sums(
     """
     sliced = _sorted_slices(rows, [*keys, *order])
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = {f"_carried_{name}": F.sum(F.sum(value)).over(earlier) for name, value in values.items()}
+    carried = {
+        f"_carried_{name}": F.sum(F.sum(value)).over(earlier) for name, value in values.items()
+    }
     # Only a slice's first key can have begun earlier, so at most one row per slice remains.
     carries = (
         sliced.groupBy(*keys, "_slice")

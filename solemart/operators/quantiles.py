@@ -20,7 +20,10 @@ def cumulate(counts: DataFrame, keys: Sequence[str], value: str, **totals: str)
     so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     present = f"sum(nvl2({value}, count, NULL))"
-    group_totals = {name: F.expr(total).over(whole) for name, total in {"group_count": present, **totals}.items()}
+    group_totals = {
+        name: F.expr(total).over(whole)
+        for name, total in {"group_count": present, **totals}.items()
+    }
     return counts.withColumns({"running_count": F.expr(present).over(so_far), **group_totals})
 
 

@@ -52,7 +52,9 @@ class Build:
             for name, outcome in self.outcomes.items()
         )
         return literal_frame(
-            spark, rows, "model string, materialized string, status string, row_count bigint, failed_checks int"
+            spark,
+            rows,
+            "model string, materialized string, status string, row_count bigint, failed_checks int",
         )
 
 
@@ -92,7 +94,9 @@ def mart_table(spark: SparkSession, analytics_dir: str, name: str) -> Table:
 
 def _check(published: Mapping[str, DataFrame], shoes: DataFrame) -> dict[str, Outcome]:
     """Run the models' declared checks in one query, which also counts their rows."""
-    checked = {column.model: published[column.model] for column in DECLARED if column.model in published}
+    checked = {
+        column.model: published[column.model] for column in DECLARED if column.model in published
+    }
     results = evaluate_checks(checked, shoes).collect() if checked else []
     outcomes = {}
     for name, rows in published.items():
@@ -100,7 +104,11 @@ def _check(published: Mapping[str, DataFrame], shoes: DataFrame) -> dict[str, Ou
         failed = [result for result in own if not result.passed]
         for result in failed:
             log.warning(
-                "%s.%s fails %s %d times", name, result.column_name, result.check_name, result.failures
+                "%s.%s fails %s %d times",
+                name,
+                result.column_name,
+                result.check_name,
+                result.failures,
             )
         row_count = own[0].rows_checked if own else rows.count()
         outcomes[name] = Outcome(FAILED if failed else OK, row_count, len(failed))

@@ -87,7 +87,9 @@ def ingest_listing_responses(
     landing: LandingZone, responses: DataFrame, *, run_time: datetime | None = None
 ) -> Ingested:
     """Land one batch of sold listings for every term that was searched, even an empty one."""
-    flattened = listings.flatten_responses(responses).select(*listings.LISTING_COLUMNS, "skip_reason")
+    flattened = listings.flatten_responses(responses).select(
+        *listings.LISTING_COLUMNS, "skip_reason"
+    )
     ingested = _keep_usable(flattened, LISTING_SOURCE, "skip_reason", listings.SKIP_REASONS)
     envelopes = wrap_records(ingested.records, LISTING_SOURCE, expected_terms=responses)
     landing.land(LISTING_SOURCE, envelopes, utc_or_now(run_time))

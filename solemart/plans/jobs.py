@@ -72,7 +72,9 @@ def load_warehouse(
     """Add to the warehouse whatever in the landing zone it lacks; see ``load_documents``."""
     warehouse = Warehouse(spark, locations.warehouse, run_time)
     documents = locations.landing_zone(spark).documents()
-    return Load(warehouse, load_documents(warehouse, documents, steps=steps, quarantine_dir=quarantine_dir))
+    return Load(
+        warehouse, load_documents(warehouse, documents, steps=steps, quarantine_dir=quarantine_dir)
+    )
 
 
 def refresh(
@@ -89,7 +91,9 @@ def refresh(
     A refused load raises ``LoadRefused`` and leaves the warehouse and the marts as they were.
     """
     landing = locations.landing_zone(spark)
-    ingest_sales_and_interest(landing, sales, interest_pulls, run_time=run_time, **watchlist_options)
+    ingest_sales_and_interest(
+        landing, sales, interest_pulls, run_time=run_time, **watchlist_options
+    )
     load = load_warehouse(spark, locations, run_time=run_time)
     return load, build_marts(spark, locations.warehouse, locations.analytics)
 
@@ -106,5 +110,7 @@ def rebuild(
     **watchlist_options,
 ) -> tuple[Load, Build]:
     """Reset the warehouse to the curated lists, then ``refresh`` it."""
-    initialize_warehouse(spark, locations.warehouse, curated_shoes, curated_drops, run_time=run_time)
+    initialize_warehouse(
+        spark, locations.warehouse, curated_shoes, curated_drops, run_time=run_time
+    )
     return refresh(spark, locations, sales, interest_pulls, run_time=run_time, **watchlist_options)

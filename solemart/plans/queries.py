@@ -11,7 +11,14 @@ from solemart.operators.frames import empty_frame, union_all
 from solemart.operators.joins import join_lookup
 from solemart.plans import ingest
 from solemart.plans.build import Build, build_marts
-from solemart.plans.jobs import Load, Locations, initialize_warehouse, load_warehouse, rebuild, refresh
+from solemart.plans.jobs import (
+    Load,
+    Locations,
+    initialize_warehouse,
+    load_warehouse,
+    rebuild,
+    refresh,
+)
 from solemart.schemas import WAREHOUSE_TABLES
 from solemart.sources.dataset import read_table, read_tables, table_path
 from solemart.sources.landing import LandingZone, summarize_batches
@@ -29,7 +36,9 @@ def _new_installation(spark: SparkSession) -> Locations:
 
 def _copied_installation(spark: SparkSession, data_dir: str) -> Locations:
     """An installation that starts with the dataset's landed files and stored warehouse."""
-    locations = Locations.under(scratch_folder(spark, "trial"), table_path(data_dir, "landing_files"))
+    locations = Locations.under(
+        scratch_folder(spark, "trial"), table_path(data_dir, "landing_files")
+    )
     Warehouse.copy_of(spark, data_dir, locations.warehouse)
     return locations
 
@@ -47,16 +56,23 @@ def _load_unless_refused(spark: SparkSession, locations: Locations, steps=STEPS)
 
 
 def _performance_after(
-    spark: SparkSession, run: Callable[[], tuple[Load, Build]], name: str, counted: Callable[[Load, Build], DataFrame]
+    spark: SparkSession,
+    run: Callable[[], tuple[Load, Build]],
+    name: str,
+    counted: Callable[[Load, Build], DataFrame],
 ) -> DataFrame:
     """The performance mart that a run wrote, with one more count per shoe; none if it wrote none."""
     try:
         load, build = run()
         if "mart_shoe_performance" in build.published:
-            return with_row_counts(build.published["mart_shoe_performance"], **{name: counted(load, build)})
+            return with_row_counts(
+                build.published["mart_shoe_performance"], **{name: counted(load, build)}
+            )
     except LoadRefused as refusal:
         log.error("%s", refusal)
-    nothing = Models(lambda table: empty_frame(spark, WAREHOUSE_TABLES[table])).mart_shoe_performance
+    nothing = (
+        Models(lambda table: empty_frame(spark, WAREHOUSE_TABLES[table])).mart_shoe_performance
+    )
     return with_row_counts(nothing, **{name: nothing})
 
 
@@ -83,13 +99,21 @@ def ingest_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the usable listings of the stored responses per term, and return them."""
     responses = read_table(spark, data_dir, "listing_responses")
-    return ingest.ingest_listing_responses(_new_landing_zone(spark), responses, run_time=TRIAL_RUN_TIME).records
+    return (
+        ingest.ingest_listing_responses(
+            _new_landing_zone(spark), responses, run_time=TRIAL_RUN_TIME
+        ).records
+    )
 
 
 def ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the usable posts of the stored forum searches per term, and return them."""
     results = read_table(spark, data_dir, "post_results")
-    return ingest.ingest_post_results(_new_landing_zone(spark), results, run_time=TRIAL_RUN_TIME).records
+    return (
+        ingest.ingest_post_results(
+            _new_landing_zone(spark), results, run_time=TRIAL_RUN_TIME
+        ).records
+    )
 
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +158,9 @@ def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``interest_points`` is the shoe's number of rows in the search interest mart.
     """
-    inputs = read_tables(spark, data_dir, "curated_shoes", "curated_drops", "sales_export", "interest_pulls")
+    inputs = read_tables(
+        spark, data_dir, "curated_shoes", "curated_drops", "sales_export", "interest_pulls"
+    )
     return _performance_after(
         spark,
         lambda: rebuild(spark, _new_installation(spark), *inputs.values(), run_time=TRIAL_RUN_TIME),

@@ -11,8 +11,8 @@ from solemart.functions.dates import month_of, utc_date
 from solemart.market import HOME_CURRENCY, INTEREST_SOURCE, POST_SOURCE
 from solemart.operators.frames import union_all
 from solemart.operators.joins import join_lookup
-from solemart.operators.sizes import measured
 from solemart.operators.quantiles import discrete_quantile, quantile, value_counts
+from solemart.operators.sizes import measured
 from solemart.quality.violations import repeated_keys
 from solemart.sources.landing import parse_envelopes
 
@@ -41,8 +41,12 @@ def repeated_landed_keys(records: DataFrame) -> DataFrame:
     is_post, is_interest = F.col("source") == POST_SOURCE, F.col("source") == INTEREST_SOURCE
     whole_point = F.expr("IF(point_date IS NOT NULL AND geo IS NOT NULL, search_term, NULL)")
     keys = {
-        "target": F.when(is_interest, "fact_search_interest").when(is_post, "fact_social_posts").otherwise("fact_sales"),
-        "key_value": F.when(is_interest, whole_point).when(is_post, F.col("source_post_id")).otherwise(F.col("source_item_id")),
+        "target": F.when(is_interest, "fact_search_interest")
+        .when(is_post, "fact_social_posts")
+        .otherwise("fact_sales"),
+        "key_value": F.when(is_interest, whole_point)
+        .when(is_post, F.col("source_post_id"))
+        .otherwise(F.col("source_item_id")),
         "point_date": F.when(is_interest, F.col("point_date")),
         "geo": F.when(is_interest, F.col("geo")),
     }

@@ -100,7 +100,14 @@ def evaluate_checks(
     return (
         checks.join(F.broadcast(totals), ["slot", "check_name"], "left")
         .fillna(0)
-        .selectExpr("model", "column_name", "check_name", "rows_checked", "failures", "failures = 0 AS passed")
+        .selectExpr(
+            "model",
+            "column_name",
+            "check_name",
+            "rows_checked",
+            "failures",
+            "failures = 0 AS passed",
+        )
     )
 
 
@@ -113,17 +120,24 @@ def _cells(rows: DataFrame, model: str, columns: Mapping[int, CheckedColumn]) ->
         for slot, column in columns.items()
         if column.model == model
     ]
-    return rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (slot, value)", "true AS is_cell")
+    return rows.selectExpr(
+        f"stack({len(cells)}, {', '.join(cells)}) AS (slot, value)", "true AS is_cell"
+    )
 
 
 def _allowed_values(shoes: DataFrame, columns: Mapping[int, CheckedColumn]) -> list[DataFrame]:
     related = [slot for slot, column in columns.items() if RELATIONSHIPS in column.checks]
     shoe_keys = shoes.select(
-        F.explode(F.lit(related).cast("array<int>")).alias("slot"), F.expr("string(shoe_key) AS value")
+        F.explode(F.lit(related).cast("array<int>")).alias("slot"),
+        F.expr("string(shoe_key) AS value"),
     )
     listed = literal_frame(
         shoes.sparkSession,
-        ({"slot": slot, "value": value} for slot, column in columns.items() for value in column.accepted),
+        (
+            {"slot": slot, "value": value}
+            for slot, column in columns.items()
+            for value in column.accepted
+        ),
         "slot int, value string",
     )
     return [values.withColumn("is_cell", F.lit(False)) for values in (shoe_keys, listed)]

@@ -57,7 +57,9 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that lack a value which their job needs."""
     return union_all(
-        _labelled(violations.null_cells(rows, rows.columns[0], NEEDED_COLUMNS[name]), table_name=name)
+        _labelled(
+            violations.null_cells(rows, rows.columns[0], NEEDED_COLUMNS[name]), table_name=name
+        )
         for name, rows in read_tables(spark, data_dir, *NEEDED_COLUMNS).items()
     )
 

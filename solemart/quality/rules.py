@@ -71,7 +71,9 @@ def breaks_each_rule() -> dict[str, Column]:
 def violation_counts(landed: DataFrame, others: Mapping[str, DataFrame]) -> DataFrame:
     """One row per landed source and other input: its rows, and how many break each rule."""
     judged = [judge_landed(landed).withColumn("input_name", F.col("source"))]
-    judged += [judge(rows, name).withColumn("input_name", F.lit(name)) for name, rows in others.items()]
+    judged += [
+        judge(rows, name).withColumn("input_name", F.lit(name)) for name, rows in others.items()
+    ]
     verdicts = union_all(rows.select("input_name", "broken_rules") for rows in judged)
     return (
         with_placeholders(verdicts, "input_name", [*SOURCES, *others])

@@ -36,10 +36,14 @@ def date_bounds(sales: DataFrame) -> DataFrame:
 
 def overview(sales: DataFrame) -> DataFrame:
     """The headline figures and the date bounds together, from one pass over the sales."""
-    return shoe_summaries(sales).agg(*_headlines(), *_date_span("first_sale_date", "last_sale_date"))
+    return shoe_summaries(sales).agg(
+        *_headlines(), *_date_span("first_sale_date", "last_sale_date")
+    )
 
 
-def term_premiums(sales: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
+def term_premiums(
+    sales: DataFrame, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """Per term, over the sales from ``start`` to ``end``: premiums in percent, and volatility."""
     if start is not None:
         sales = sales.where(F.col("sold_date") >= start)

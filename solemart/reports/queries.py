@@ -29,7 +29,10 @@ def sale_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def premium_ranking(
-    spark: SparkSession, data_dir: str, start: date = date(2023, 1, 1), end: date = date(2024, 6, 30)
+    spark: SparkSession,
+    data_dir: str,
+    start: date = date(2023, 1, 1),
+    end: date = date(2024, 6, 30),
 ) -> DataFrame:
     """All shoes ranked by their mean premium from ``start`` to ``end``, both included."""
     return market.rank_terms(market.term_premiums(sales_enriched(spark, data_dir), start, end))
@@ -40,7 +43,9 @@ def top_premium_shoes(spark: SparkSession, data_dir: str, limit: int = 10) -> Da
     premiums = market.term_premiums(sales_enriched(spark, data_dir))
     premiums = premiums.select("search_term", "avg_premium", "sales_count")
     return union_all(
-        market.top_terms(premiums, limit, nulls_last).select(F.lit(nulls_last).alias("nulls_last"), "*")
+        market.top_terms(premiums, limit, nulls_last).select(
+            F.lit(nulls_last).alias("nulls_last"), "*"
+        )
         for nulls_last in (False, True)
     )
 
@@ -48,7 +53,9 @@ def top_premium_shoes(spark: SparkSession, data_dir: str, limit: int = 10) -> Da
 def drop_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The release history, newest first, with each shoe's all-time resale figures."""
     models = Models.of_dataset(spark, data_dir)
-    performance = market.shoe_summaries(models.int_sales_enriched).join(models.stg_shoes, "shoe_key")
+    performance = market.shoe_summaries(models.int_sales_enriched).join(
+        models.stg_shoes, "shoe_key"
+    )
     return market.release_calendar(models.stg_drops, performance)
 
 

@@ -10,8 +10,8 @@ from solemart.functions.figures import as_percent, mean, quotient
 from solemart.marts.trajectory import daily_totals, with_rolling_premium
 from solemart.operators.frames import run_together, union_all
 from solemart.operators.joins import join_lookup
-from solemart.operators.sizes import measured
 from solemart.operators.ordering import number_rows
+from solemart.operators.sizes import measured
 from solemart.schemas import FRACTION
 from solemart.sources.tables import Table
 
@@ -90,7 +90,9 @@ def write_panels(
     The files are sorted by term, so ``read_panels`` skips all but a shoe's own row groups.
     """
     sold = measured(enriched.select("shoe_key").distinct())
-    interest = join_lookup(labelled_interest, sold, ["shoe_key"], "left_semi", spread_by=["interest_key"])
+    interest = join_lookup(
+        labelled_interest, sold, ["shoe_key"], "left_semi", spread_by=["interest_key"]
+    )
     panels = {
         "trajectory": with_rolling_premium(enriched).select("search_term", "sale_key", *_CHARTED),
         "recent_vs_baseline": recent_against_baseline(enriched),

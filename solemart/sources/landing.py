@@ -70,7 +70,12 @@ class LandingZone:
         self.archive = archive
 
     def land(
-        self, source: str, envelopes: DataFrame, run_time: datetime, *, folder_per_slug: bool = False
+        self,
+        source: str,
+        envelopes: DataFrame,
+        run_time: datetime,
+        *,
+        folder_per_slug: bool = False,
     ) -> None:
         """Write the result of ``wrap_records`` as a new run, leaving all earlier files alone.
 
@@ -112,11 +117,17 @@ class LandingZone:
         """The same documents as a stream, read with the given file-source options."""
         filesystem.make_folder(self.spark, self.folder)
         return self._read(
-            lambda: self.spark.readStream.options(**options), self.folder, f"{self.folder}/_runs/*/*"
+            lambda: self.spark.readStream.options(**options),
+            self.folder,
+            f"{self.folder}/_runs/*/*",
         )
 
     def _read(self, reader: Callable, loose: str | list[str], runs: str | list[str]) -> DataFrame:
-        files = reader().text(loose, wholetext=True).select("_metadata.file_name", F.col("value").alias("body"))
+        files = (
+            reader()
+            .text(loose, wholetext=True)
+            .select("_metadata.file_name", F.col("value").alias("body"))
+        )
         if self.archive:
             archived = reader().schema(RAW_INPUTS["landing_files"]).parquet(self.archive)
             files = files.unionByName(archived)
@@ -173,14 +184,18 @@ def _run_documents(lines: DataFrame) -> DataFrame:
         return F.regexp_extract("_metadata.file_path", _RUN_FILE, group)
 
     return lines.select(
-        *named(source=path_part(2), file_name=path_part(1), run=path_part(3).cast("int"), body="value")
+        *named(
+            source=path_part(2), file_name=path_part(1), run=path_part(3).cast("int"), body="value"
+        )
     )
 
 
 def parse_envelopes(documents: DataFrame) -> DataFrame:
     """Add ``envelope``, null for a stray or unreadable document, and its ``records``, if any."""
     body = F.when(F.isnotnull("source"), F.col("body"))
-    parsed = compute_once(spread(documents, "body"), envelope=parse_object(body, _ENVELOPE.format(item=_RECORD)))
+    parsed = compute_once(
+        spread(documents, "body"), envelope=parse_object(body, _ENVELOPE.format(item=_RECORD))
+    )
     singly = parse_items_singly("body", _ENVELOPE, _RECORD, lambda envelope: envelope["records"])
     records = F.coalesce("envelope.records", F.when(F.isnotnull("envelope"), singly))
     return parsed.withColumn("records", records)
@@ -207,7 +222,9 @@ def scan_documents(documents: DataFrame, sources: Sequence[str] = SOURCES) -> Da
         .where("position IS NOT NULL OR unreadable_body IS NOT NULL")
     )
     texts = [f"record.{name}" for name, kind in fields.items() if kind == TEXT]
-    typed = {name: _PARSERS[kind](f"record.{name}") for name, kind in fields.items() if kind != TEXT}
+    typed = {
+        name: _PARSERS[kind](f"record.{name}") for name, kind in fields.items() if kind != TEXT
+    }
     return compute_once(rows.selectExpr("*", *texts), **typed).drop("record")
 
 
@@ -221,7 +238,9 @@ def summarize_batches(documents: DataFrame) -> DataFrame:
     return (
         parse_envelopes(documents)
         .where("envelope IS NOT NULL")
-        .selectExpr("source", "envelope.search_term", "envelope.ingested_at", "posexplode_outer(records)")
+        .selectExpr(
+            "source", "envelope.search_term", "envelope.ingested_at", "posexplode_outer(records)"
+        )
         .withColumn("day", parse_iso_date("coalesce(col.sold_date, col.point_date)"))
         .groupBy("source", "search_term", "ingested_at")
         .agg(*named(record_count="count(pos)", first_date="min(day)", last_date="max(day)"))

@@ -34,7 +34,9 @@ class LandingLoad(StreamJob):
     def writer(self) -> DataStreamWriter:
         def load_batch(documents: DataFrame, _: int) -> None:
             steps = set(STEPS) - {ENRICH}
-            load_documents(self.warehouse, documents, steps=steps, quarantine_dir=self.quarantine_dir)
+            load_documents(
+                self.warehouse, documents, steps=steps, quarantine_dir=self.quarantine_dir
+            )
 
         return self.stream.writeStream.foreachBatch(load_batch)
 
@@ -46,7 +48,9 @@ class Watchlist(RunningTotals):
     """
 
     def __init__(self, export: DataFrame, folder: str, size: int = WATCHLIST_SIZE):
-        rows = judge_rows(export).withColumn("search_term", F.expr("nvl2(reject_reason, '', search_term)"))
+        rows = judge_rows(export).withColumn(
+            "search_term", F.expr("nvl2(reject_reason, '', search_term)")
+        )
         super().__init__(count_by_term(rows), ["search_term"], folder)
         self.size = size
         self.published = Table(self.spark, f"{folder}/watchlist", self._current_list().schema)
@@ -62,7 +66,11 @@ class Watchlist(RunningTotals):
     def result(self) -> DataFrame:
         """Every term's totals, and whether it is on the published watchlist."""
         listed = self.published.read().selectExpr("search_term", "true AS on_watchlist")
-        return self._terms().join(F.broadcast(listed), "search_term", "left").fillna({"on_watchlist": False})
+        return (
+            self._terms()
+            .join(F.broadcast(listed), "search_term", "left")
+            .fillna({"on_watchlist": False})
+        )
 
     def _terms(self) -> DataFrame:
         return self.totals.read().where("search_term <> ''")

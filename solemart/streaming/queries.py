@@ -32,19 +32,25 @@ def stream_watchlist(spark: SparkSession, data_dir: str, folder: str | None = No
     return Watchlist(export, _folder(spark, folder)).catch_up().result()
 
 
-def stream_listing_dedup(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_listing_dedup(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Flatten listing responses as they arrive, keeping one record per listing."""
     responses = stream_table(spark, data_dir, "listing_responses")
     return DistinctListings(responses, _folder(spark, folder)).catch_up().result()
 
 
-def stream_rolling_premium(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_rolling_premium(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Keep each shoe's daily and seven-day premium current, correcting it for late sales."""
     sales = _arriving_enriched_sales(spark, data_dir)
     return RollingPremium(sales, _folder(spark, folder)).catch_up().result()
 
 
-def stream_shoe_performance(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_shoe_performance(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Keep each shoe's running premium figures and last price current as sales arrive."""
     sales = _arriving_enriched_sales(spark, data_dir)
     return ShoePerformance(sales, _folder(spark, folder)).catch_up().result()
@@ -56,7 +62,9 @@ def stream_post_bursts(spark: SparkSession, data_dir: str, folder: str | None =
     return PostBursts(posts, _folder(spark, folder)).catch_up().result()
 
 
-def stream_sales_with_interest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_sales_with_interest(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Pair arriving sales with the same day's search interest, whichever comes first."""
     interest = from_home_geo(stream_table(spark, data_dir, "fact_search_interest"))
     job = SalesWithInterest(_arriving_sales(spark, data_dir), interest, _folder(spark, folder))

@@ -46,7 +46,8 @@ class RollingPremium(RunningTotals):
     def after_batch(self, changed: DataFrame) -> None:
         reach = ROLLING_DAYS - 1
         stretches = changed.groupBy("shoe_key").agg(
-            F.expr("min(sold_date) AS first_stale"), F.expr(f"max(sold_date) + {reach} AS last_stale")
+            F.expr("min(sold_date) AS first_stale"),
+            F.expr(f"max(sold_date) + {reach} AS last_stale"),
         )
         needed = (
             self.totals.read()

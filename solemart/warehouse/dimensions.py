@@ -30,14 +30,20 @@ def with_shoe_keys(rows: DataFrame, shoes: DataFrame, spread_by: Sequence[str])
 
 def with_row_counts(shoes: DataFrame, **counted: DataFrame) -> DataFrame:
     """Add to one row per shoe, for each ``name=rows``, how many of those rows carry its key."""
-    tagged = union_all(rows.selectExpr("shoe_key", f"1 AS {name}") for name, rows in counted.items())
+    tagged = union_all(
+        rows.selectExpr("shoe_key", f"1 AS {name}") for name, rows in counted.items()
+    )
     counts = tagged.groupBy("shoe_key").agg(*(F.count(name).alias(name) for name in counted))
     return shoes.join(counts, "shoe_key", "left").fillna(0, list(counted))
 
 
-def insert_by_term(warehouse: Warehouse, name: str, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def insert_by_term(
+    warehouse: Warehouse, name: str, rows: DataFrame, order: Sequence[str]
+) -> DataFrame:
     """``Warehouse.insert_new`` for rows that name their shoe by a registered term."""
-    return warehouse.insert_new(name, with_shoe_keys(rows, warehouse.read("dim_shoes"), order), order)
+    return warehouse.insert_new(
+        name, with_shoe_keys(rows, warehouse.read("dim_shoes"), order), order
+    )
 
 
 def register_shoes(warehouse: Warehouse, records: DataFrame) -> DataFrame:

@@ -29,7 +29,10 @@ _COMPARED = ("source", "search_term", "sold_price", "sold_date")
 def incoming_sales(records: DataFrame) -> DataFrame:
     """The landed records of both sale sources, ready to be sorted by ``SALE_ORDER``."""
     is_export = F.col("source") == EXPORT_SOURCE
-    implied = {name: F.when(is_export, value).otherwise(F.col(name)) for name, value in _EXPORT_VALUES.items()}
+    implied = {
+        name: F.when(is_export, value).otherwise(F.col(name))
+        for name, value in _EXPORT_VALUES.items()
+    }
     source_rank = F.array_position(F.lit(list(SALE_SOURCES)), F.col("source"))
     return records.where(F.col("source").isin(*SALE_SOURCES)).withColumns(
         {**implied, "source_rank": source_rank}

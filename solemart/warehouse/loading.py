@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from solemart.market import SALE_SOURCES
 from solemart.operators.frames import run_together, union_all, with_placeholders
-from solemart.quality.rules import BREAKS_A_RULE, BREAKS_NO_RULE, breaks_each_rule, judge, judge_landed
+from solemart.quality.rules import (
+    BREAKS_A_RULE,
+    BREAKS_NO_RULE,
+    breaks_each_rule,
+    judge,
+    judge_landed,
+)
 from solemart.sources.landing import scan_documents
 from solemart.sources.listings import usable_listings
 from solemart.sources.scratch import materialize, materialize_counting
@@ -64,7 +70,11 @@ def load_documents(
     written = {}
     if REGISTER in steps:
         written[REGISTER] = dimensions.register_shoes(warehouse, records)
-    later = {name: partial(step, warehouse, records) for name, step in _AFTER_REGISTER.items() if name in steps}
+    later = {
+        name: partial(step, warehouse, records)
+        for name, step in _AFTER_REGISTER.items()
+        if name in steps
+    }
     return written | run_together(warehouse.spark, later)
 
 
@@ -96,7 +106,10 @@ def load_report(warehouse: Warehouse, written: Mapping[str, DataFrame]) -> DataF
     return (
         with_placeholders(union_all(rows), "target", targets)
         .groupBy("target")
-        .agg(F.expr("count_if(is_insert) AS inserted"), F.expr("count_if(NOT is_insert) AS total_rows"))
+        .agg(
+            F.expr("count_if(is_insert) AS inserted"),
+            F.expr("count_if(NOT is_insert) AS total_rows"),
+        )
         .where(F.col("target").isin(targets))
     )
 

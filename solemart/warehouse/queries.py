@@ -145,7 +145,9 @@ def drops_seed(spark: SparkSession, data_dir: str) -> DataFrame:
 def drops_derive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the releases that landed export sales state, and return them."""
     releases = _with_terms(*_trial_load(spark, data_dir, [EXPORT_SOURCE], REGISTER, "dim_drops"))
-    return releases.select("drop_key", "search_term", "release_date", "retail_price", "release_type", "region")
+    return releases.select(
+        "drop_key", "search_term", "release_date", "retail_price", "release_type", "region"
+    )
 
 
 def multi_source_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,14 +175,23 @@ def posts_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed forum posts, each once, and return the new posts."""
     posts = _with_terms(*_trial_load(spark, data_dir, [POST_SOURCE], REGISTER, "fact_social_posts"))
     return posts.select(
-        "post_key", "source_post_id", "search_term", "subreddit", "title", "score", "num_comments", "created_utc"
+        "post_key",
+        "source_post_id",
+        "search_term",
+        "subreddit",
+        "title",
+        "score",
+        "num_comments",
+        "created_utc",
     )
 
 
 def interest_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed interest points without revising stored ones, and return the new points."""
     loaded = _trial_load(spark, data_dir, [INTEREST_SOURCE], REGISTER, "fact_search_interest")
-    return _with_terms(*loaded).select("interest_key", "search_term", "point_date", "geo", "interest")
+    return _with_terms(*loaded).select(
+        "interest_key", "search_term", "point_date", "geo", "interest"
+    )
 
 
 def load_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,4 +205,6 @@ def load_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_monthly_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales in folders by month, and return each month's totals from the copy."""
     sales = read_table(spark, data_dir, "fact_sales")
-    return layout.month_totals(layout.write_by_month(sales, scratch_folder(spark, "sales-by-month")))
+    return layout.month_totals(
+        layout.write_by_month(sales, scratch_folder(spark, "sales-by-month"))
+    )

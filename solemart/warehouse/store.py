@@ -41,9 +41,14 @@ KEYS = {
         "drop_key", ("shoe_key", "release_date"), {"release_type": "general", "region": HOME_GEO}
     ),
     "fact_sales": TableKeys(
-        "sale_key", ("source_item_id",), {"source": LISTING_SOURCE, "currency": HOME_CURRENCY}, ordered=True
+        "sale_key",
+        ("source_item_id",),
+        {"source": LISTING_SOURCE, "currency": HOME_CURRENCY},
+        ordered=True,
+    ),
+    "fact_social_posts": TableKeys(
+        "post_key", ("source_post_id",), {"score": 0, "num_comments": 0}
     ),
-    "fact_social_posts": TableKeys("post_key", ("source_post_id",), {"score": 0, "num_comments": 0}),
     "fact_search_interest": TableKeys(
         "interest_key", ("shoe_key", "point_date", "geo"), {"geo": HOME_GEO}
     ),
@@ -62,7 +67,9 @@ class Warehouse:
         self.clock = clock
         origin = filesystem.read_marker(spark, f"{location}/{_ORIGIN_MARKER}")
         self.tables = {
-            name: Table(spark, f"{location}/{name}", schema, table_path(origin, name) if origin else None)
+            name: Table(
+                spark, f"{location}/{name}", schema, table_path(origin, name) if origin else None
+            )
             for name, schema in WAREHOUSE_TABLES.items()
         }
 
@@ -105,7 +112,9 @@ class Warehouse:
         """
         stored, keys = self.read(name), KEYS[name]
         unseen = unseen_rows(rows, stored, keys.natural, order)
-        placed = unseen.orderBy(*order) if keys.ordered else unseen.sortWithinPartitions(*keys.natural)
+        placed = (
+            unseen.orderBy(*order) if keys.ordered else unseen.sortWithinPartitions(*keys.natural)
+        )
         return self.tables[name].append(self._complete(name, placed))
 
     def update(self, name: str, rows: DataFrame) -> None:
@@ -128,8 +137,14 @@ class Warehouse:
         keys, schema, now = KEYS[name], WAREHOUSE_TABLES[name], utc_or_now(self.clock)
         highest = self.read(name).agg(F.max(keys.surrogate)).first()[0] or 0
         defaults = {**keys.defaults, "created_at": now, "ingested_at": now}
-        absent = {column: F.lit(defaults.get(column)) for column in schema.names if column not in rows.columns}
-        keyed = rows.withColumns(absent | {keys.surrogate: F.monotonically_increasing_id() + (highest + 1)})
+        absent = {
+            column: F.lit(defaults.get(column))
+            for column in schema.names
+            if column not in rows.columns
+        }
+        keyed = rows.withColumns(
+            absent | {keys.surrogate: F.monotonically_increasing_id() + (highest + 1)}
+        )
         return keyed.selectExpr(*(f"cast({f.name} AS {f.dataType.simpleString()})" for f in schema))
 
 

@@ -12,15 +12,10 @@ def pytest_addoption(parser):
     parser.addoption(
         "--dataset", default="sf0.01", help="the folder under TEST_DATA_DIR to run the queries on"
     )
-    parser.addoption(
-        "--cluster-like",
-        action="store_true",
-        help="run every test with the plans that large, skewed tables get",
-    )
 
 
 @pytest.fixture(scope="session")
-def spark(request, tmp_path_factory):
+def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
@@ -32,8 +27,9 @@ def spark(request, tmp_path_factory):
             "spark.log.level": "ERROR",
             "spark.driver.memory": "4g",
             # Short runs on small data are over before the optimizing compiler pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            **(CLUSTER_LIKE if request.config.getoption("--cluster-like") else {}),
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
         },
     )
     yield session

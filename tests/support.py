@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import json
 import math
 from contextlib import contextmanager
 from datetime import date, datetime, timezone
@@ -93,6 +94,32 @@ def write_dataset(folder, **tables):
     return str(folder)
 
 
+def envelope(source, landed, term="any"):
+    """The text of a landed file."""
+    header = {"source": source, "search_term": term, "ingested_at": "2024-12-01T00:00:00+00:00"}
+    return json.dumps({**header, "record_count": len(landed), "records": landed}, indent=2)
+
+
+def listing_item(
+    item_id, title="Gale", price="100", currency=None, end_time="2024-11-12T10:00:00Z", conditions=None
+):
+    """One item of a listing response; a field that is None is left out."""
+    amount = {"__value__": price} | ({"@currencyId": currency} if currency else {})
+    item = {
+        "itemId": [item_id],
+        "title": None if title is None else [title],
+        "sellingStatus": [{"currentPrice": [amount]}],
+        "listingInfo": [{"endTime": [end_time]}],
+        "condition": None if conditions is None else [{"conditionDisplayName": conditions}],
+    }
+    return {name: value for name, value in item.items() if value is not None}
+
+
+def listing_response(items):
+    """The body of a listing response."""
+    return json.dumps({"findCompletedItemsResponse": [{"searchResult": [{"item": items}]}]})
+
+
 def records(result):
     """A DataFrame's or Arrow table's rows as dicts."""
     return (result if isinstance(result, pa.Table) else result.toArrow()).to_pylist()
@@ -115,9 +142,13 @@ def _sort_key(row):
 def assert_same_rows(actual, expected, ignore=()):
     """Equal column names, types and rows, in any row order; doubles may differ by rounding."""
     actual, expected = (t if isinstance(t, pa.Table) else t.toArrow() for t in (actual, expected))
-    actual, expected = (t.select([c for c in t.column_names if c not in ignore]) for t in (actual, expected))
+    actual, expected = (
+        t.select([c for c in t.column_names if c not in ignore]) for t in (actual, expected)
+    )
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    found, wanted = (sorted((tuple(r.values()) for r in records(t)), key=_sort_key) for t in (actual, expected))
+    found, wanted = (
+        sorted((tuple(r.values()) for r in records(t)), key=_sort_key) for t in (actual, expected)
+    )
     for found_row, wanted_row in zip(found, wanted, strict=False):
         assert all(map(_same_value, found_row, wanted_row)), f"{found_row} != {wanted_row}"
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"

@@ -1,12 +1,15 @@
-"""Every query that plain SQL can state returns what its SQL definition does."""
+"""Every query returns what its SQL definition does, on ordinary, awkward and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from solemart.definitions import defined_names, definition
 from solemart.registry import ready_made_queries
-from tests.support import assert_same_rows, sql_result
+from tests.awkward import AwkwardData
+from tests.support import CLUSTER_LIKE, assert_same_rows, open_dataset, settings, sql_result, write_dataset
 
-QUERIES = {name: query for name, query in ready_made_queries().items() if name in defined_names()}
+QUERIES = ready_made_queries()
 
 # New surrogate keys may take any value, so the definitions leave them out.
 NEW_KEYS = {
@@ -25,7 +28,30 @@ NEW_KEYS = {
 }
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_definition(spark, data_dir, duck, name):
-    result = QUERIES[name](spark, data_dir)
-    assert_same_rows(result, sql_result(duck, definition(name)), ignore=[NEW_KEYS.get(name)])
+@pytest.fixture(scope="module", params=["ordinary", "awkward", "empty"])
+def trial(request, spark, data_dir, tmp_path_factory):
+    """DuckDB on one dataset, and the selected queries' results, which are computed side by side.
+
+    The awkward dataset is planned as on a cluster, so that the salted joins run too.
+    """
+    kind = request.param
+    if kind != "ordinary":
+        tables = AwkwardData().tables() if kind == "awkward" else {}
+        data_dir = write_dataset(tmp_path_factory.mktemp(kind), **tables)
+    cases = (test.callspec.params for test in request.session.items if test.module is request.module)
+    names = [case["name"] for case in cases if case["trial"] == kind]
+
+    def run(name):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with settings(spark, CLUSTER_LIKE if kind == "awkward" else {}), open_dataset(data_dir) as duck:
+        pool = ThreadPoolExecutor(6)
+        yield duck, {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name in defined_names()])
+def test_query_matches_its_definition(trial, name):
+    duck, results = trial
+    expected = sql_result(duck, definition(name))
+    assert_same_rows(results[name].result(), expected, ignore=[NEW_KEYS.get(name)])
