@@ -11,6 +11,12 @@ from solemart.marts.enriched import ENRICHED_COLUMNS, enrich_sales, search_inter
 from solemart.marts.performance import shoe_performance
 from solemart.marts.trajectory import price_trajectory
 from solemart.sources.dataset import read_table
+from solemart.sources.tables import Table
+
+
+def mart_table(spark: SparkSession, analytics_dir: str, name: str) -> Table:
+    """Where a built mart is stored."""
+    return Table(spark, f"{analytics_dir}/{name}")
 
 
 class Models:

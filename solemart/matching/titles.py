@@ -8,64 +8,59 @@ one row per phrase, matching costs one lookup per phrase however many shoes ther
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from solemart.functions.columns import named
 from solemart.matching.words import may_be_misspelt, near_spellings, plain_text, words_of
-from solemart.operators.frames import compute_once
+from solemart.operators.frames import compute_once, union_all
 from solemart.operators.joins import join_lookup
 
-# A phrase counts once it has this much support, which a shoe's own term gives at once.
+# A phrase that is not in a shoe's own term counts once this many of its listings have used it.
 MIN_SUPPORT = 5
 
 
 def learn_phrases(listings: DataFrame, shoes: DataFrame) -> DataFrame:
     """The model, from listings with a ``title`` and a ``shoe_key`` and from the shoes' terms."""
-    from_titles = _phrases(listings, "title", forgiving=False).withColumn("weight", F.lit(1))
-    from_terms = _phrases(shoes, "search_term", forgiving=True).withColumn(
-        "weight", F.lit(MIN_SUPPORT)
-    )
-    columns = ("phrase", "shoe_key", "weight")
+    from_titles = _phrases(listings, "shoe_key", "title", forgiving=False)
+    from_terms = _phrases(shoes, "shoe_key", "search_term", forgiving=True)
     return (
-        from_titles.select(*columns)
-        .unionByName(from_terms.select(*columns))
+        union_all([from_titles, from_terms.withColumn("in_term", F.lit(True))])
         .groupBy("phrase", "shoe_key")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(*named(in_term="count(in_term) > 0", support="count(*)"))
         .groupBy("phrase")
-        .agg(
-            F.expr("count(*) AS shoe_count"),
-            F.expr("max(weight) AS support"),
-            F.expr("max_by(shoe_key, struct(weight, ~shoe_key)) AS usual_shoe_key"),
-        )
-        .where(F.col("support") >= MIN_SUPPORT)
+        .agg(*named(shoe_count="count(*)", usual="max(struct(in_term, support, shoe_key))"))
+        .where(f"usual.in_term OR usual.support >= {MIN_SUPPORT}")
     )
 
 
 def match_titles(listings: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Add ``predicted_shoe_key``, from each listing's title alone; null if no phrase is known."""
-    wording = _phrases(listings.select("sale_key", "title"), "title", forgiving=True)
+    """Add ``predicted_shoe_key``, from each listing's title alone; null if no phrase is known.
+
+    Between equally specific phrases, one from a shoe's own term wins, and then the commoner.
+    """
+    wording = _phrases(listings, "sale_key", "title", forgiving=True)
     guesses = (
         join_lookup(wording, phrases, ["phrase"], spread_by=["sale_key"])
         .groupBy("sale_key")
-        .agg(
-            F.expr(
-                "min(struct(shoe_count, -support, usual_shoe_key)).usual_shoe_key AS predicted_shoe_key"
-            )
-        )
+        .agg(*named(predicted_shoe_key="max(struct(-shoe_count, usual)).usual.shoe_key"))
     )
     return listings.join(guesses, "sale_key", "left")
 
 
-def _phrases(rows: DataFrame, text: str, forgiving: bool) -> DataFrame:
-    """One row per hashed ``phrase`` of the whole text; ``forgiving`` adds near spellings."""
-    parts: list[Column] = [
-        F.col("words"),
-        F.expr(
-            """transform(slice(words, 1, greatest(array_size(words) - 2, 0)),
-                         (word, place) -> concat_ws(' ', word, words[place + 1], words[place + 2]))"""
-        ),
-    ]
+def _phrases(rows: DataFrame, key: str, text: str, forgiving: bool) -> DataFrame:
+    """Each row's ``key`` with every hashed ``phrase`` of its whole text.
+
+    ``forgiving`` adds the near spellings of long words.
+    """
+    words = F.col("words")
+
+    def three_words(first: Column, place: Column) -> Column:
+        return F.concat_ws(" ", first, words[place + 1], words[place + 2])
+
+    starts = F.slice(words, 1, F.greatest(F.array_size(words) - 2, F.lit(0)))
+    parts = [words, F.transform(starts, three_words)]
     if forgiving:
-        parts.append(F.flatten(F.transform(F.filter("words", may_be_misspelt), near_spellings)))
+        parts.append(F.flatten(F.transform(F.filter(words, may_be_misspelt), near_spellings)))
     return (
         compute_once(rows, words=words_of(plain_text(text)))
-        .withColumn("phrase", F.explode(F.concat(*parts)))
-        .withColumn("phrase", F.xxhash64("phrase"))
+        .select(key, F.explode(F.concat(*parts)).alias("wording"))
+        .select(key, F.xxhash64("wording").alias("phrase"))
     )

@@ -7,10 +7,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from solemart.marts.models import Models
+from solemart.marts.models import Models, mart_table
 from solemart.operators.frames import literal_frame, run_together
 from solemart.quality.declared import DECLARED, evaluate_checks
-from solemart.sources.tables import Table
 from solemart.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -45,6 +44,11 @@ class Build:
     outcomes: dict[str, Outcome]
     published: dict[str, DataFrame]
 
+    @property
+    def passed(self) -> bool:
+        """Whether every model was built and met all of its checks."""
+        return all(outcome.status == OK for outcome in self.outcomes.values())
+
     def report(self, spark: SparkSession) -> DataFrame:
         """The outcomes as one row per model."""
         rows = (
@@ -87,9 +91,16 @@ def build_marts(spark: SparkSession, warehouse_dir: str, analytics_dir: str) ->
     return build
 
 
-def mart_table(spark: SparkSession, analytics_dir: str, name: str) -> Table:
-    """A stored mart, for reading in any session."""
-    return Table(spark, f"{analytics_dir}/{name}")
+def publish_stored(spark: SparkSession, warehouse_dir: str, analytics_dir: str) -> None:
+    """Let a new session's SQL query the tables, the views and the built marts by name."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse.publish_views()
+    models = Models(warehouse.read)
+    for name in (*_STAGING, *_INTERMEDIATE):
+        getattr(models, name).createOrReplaceTempView(name)
+    for name in MARTS:
+        if (mart := mart_table(spark, analytics_dir, name)).exists():
+            mart.read().createOrReplaceTempView(name)
 
 
 def _check(published: Mapping[str, DataFrame], shoes: DataFrame) -> dict[str, Outcome]:

@@ -23,8 +23,9 @@ from solemart.market import (
 )
 from solemart.operators.frames import run_together
 from solemart.sources import listings, posts
+from solemart.sources.envelopes import wrap_records
 from solemart.sources.interest import complete_points
-from solemart.sources.landing import LandingZone, wrap_records
+from solemart.sources.landing import LandingZone
 from solemart.sources.sales_csv import read_sales_csv
 from solemart.sources.scratch import materialize_counting
 

@@ -21,7 +21,8 @@ from solemart.plans.jobs import (
 )
 from solemart.schemas import WAREHOUSE_TABLES
 from solemart.sources.dataset import read_table, read_tables, table_path
-from solemart.sources.landing import LandingZone, summarize_batches
+from solemart.sources.envelopes import summarize_batches
+from solemart.sources.landing import LandingZone
 from solemart.sources.scratch import scratch_folder
 from solemart.warehouse.dimensions import with_row_counts
 from solemart.warehouse.loading import REGISTER, STEPS, LoadRefused

@@ -14,14 +14,14 @@ from solemart.operators.joins import join_lookup
 from solemart.operators.quantiles import discrete_quantile, quantile, value_counts
 from solemart.operators.sizes import measured
 from solemart.quality.violations import repeated_keys
-from solemart.sources.landing import parse_envelopes
+from solemart.sources.envelopes import parse_envelopes
 
 _QUARTILE = DecimalType(12, 4)
 
 
 def audit_documents(documents: DataFrame) -> DataFrame:
     """Each landed document's status: stray, unreadable, no_records, miscounted, empty or ok."""
-    return parse_envelopes(documents).selectExpr(
+    return parse_envelopes(documents, ["search_term"]).selectExpr(
         "file_name",
         "source",
         """CASE WHEN source IS NULL THEN 'stray'

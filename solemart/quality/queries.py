@@ -11,7 +11,7 @@ from solemart.quality import audits, violations
 from solemart.quality.declared import DECLARED, evaluate_checks
 from solemart.quality.rules import violation_counts
 from solemart.sources.dataset import landed_documents, read_table, read_tables
-from solemart.sources.landing import landed_records
+from solemart.sources.envelopes import landed_records
 from solemart.sources.listings import usable_listings
 
 _FACTS = ("fact_sales", "fact_social_posts", "fact_search_interest")

@@ -26,7 +26,7 @@ PANEL_ORDER = {
     "interest": ("point_date", "interest_key"),
 }
 
-_CHARTED = ("sold_date", "sold_price", "pct_premium", "rolling_7d_avg_pct_premium", "size")
+CHARTED = ("sold_date", "sold_price", "pct_premium", "rolling_7d_avg_pct_premium", "size")
 
 
 def busiest_shoe(facts: DataFrame, shoes: DataFrame) -> str | None:
@@ -43,7 +43,7 @@ def listed_terms(sales: DataFrame) -> DataFrame:
 
 def sales_chart(enriched: DataFrame) -> DataFrame:
     """One shoe's enriched sales (see ``Models.for_term``) in order, with the rolling premium."""
-    sales = with_rolling_premium(enriched).select("sale_key", *_CHARTED)
+    sales = with_rolling_premium(enriched).select("sale_key", *CHARTED)
     return number_rows(sales, PANEL_ORDER["trajectory"]).drop("sale_key")
 
 
@@ -94,7 +94,7 @@ def write_panels(
         labelled_interest, sold, ["shoe_key"], "left_semi", spread_by=["interest_key"]
     )
     panels = {
-        "trajectory": with_rolling_premium(enriched).select("search_term", "sale_key", *_CHARTED),
+        "trajectory": with_rolling_premium(enriched).select("search_term", "sale_key", *CHARTED),
         "recent_vs_baseline": recent_against_baseline(enriched),
         "size_curve": size_curves(enriched),
         "interest": interest.select("search_term", "interest_key", "point_date", "interest"),

@@ -1,21 +1,31 @@
-"""A dataset: one folder that holds ``NAME.parquet`` for the raw inputs and stored tables."""
+"""A dataset: the folder that the ready-made queries read.
+
+It holds ``NAME.parquet``, as one file or as a folder of files, for each raw input and stored
+table. The location of a ``Warehouse`` also serves as a dataset of its five tables.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from solemart.schemas import RAW_INPUTS, WAREHOUSE_TABLES
 from solemart.sources.landing import file_documents
+from solemart.sources.tables import Table
 
 SCHEMAS = RAW_INPUTS | WAREHOUSE_TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where a dataset keeps a table, as one file or as a folder of files."""
+    """Where a dataset keeps a plain Parquet table."""
     return f"{data_dir}/{name}.parquet"
 
 
+def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The Parquet paths of a table in either kind of dataset."""
+    return Table(spark, f"{data_dir}/{name}").current_paths() or [table_path(data_dir, name)]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a dataset, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(*table_paths(spark, data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:

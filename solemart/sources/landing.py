@@ -1,7 +1,6 @@
-"""The landing zone: JSON envelopes of records, kept between ingestion and loading.
+"""The landing zone, where JSON envelopes of records wait between ingestion and loading.
 
-An envelope holds ``source``, ``search_term``, ``ingested_at``, ``record_count`` and
-``records``. Envelopes arrive in three forms, all read as *documents*:
+Envelopes arrive in three forms, all of which are read as *documents*:
 
 * loose files, ``SOURCE_slug_stamp.json``, of one envelope each, from any outside fetcher;
 * an archive, which is a Parquet table of such files' ``file_name`` and ``body``;
@@ -11,55 +10,29 @@ An envelope holds ``source``, ``search_term``, ``ingested_at``, ``record_count``
 Loose and archived files come first, by name, and then the runs, in the order they were made.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.streaming import DataStreamReader
 
-from solemart.functions.columns import ColumnOrName, as_column, named
-from solemart.functions.dates import parse_iso_date, parse_iso_instant
-from solemart.functions.documents import parse_items_singly, parse_object
-from solemart.functions.numbers import parse_decimal, parse_integer
+from solemart.functions.columns import named
 from solemart.functions.text import null_if_empty, slug_of
 from solemart.market import SOURCES
-from solemart.operators.frames import compute_once, union_all
-from solemart.operators.sizes import spread
-from solemart.schemas import DATE, INSTANT, INT, LANDED_RECORDS, PRICE, RAW_INPUTS, SIZE, TEXT
+from solemart.schemas import RAW_INPUTS
 from solemart.sources import filesystem
 from solemart.sources.tables import NumberedFolders
 
-# Sorting one source's records by these columns puts them in the order they arrived.
-ARRIVAL = ("run", "part", "file_name", "position")
-
-# Fields are read as text and typed one by one, so that a bad value costs only itself.
-_FIELDS = dict.fromkeys(name for schema in LANDED_RECORDS.values() for name in schema.names)
-_RECORD = f"struct<{', '.join(f'{name}: string' for name in _FIELDS)}>"
-_ENVELOPE = """struct<
-    search_term: string, ingested_at: string, part: bigint, record_count: bigint,
-    records: array<{item}>
->"""
-_PARSERS: dict[DataType, Callable[[str], Column]] = {
-    PRICE: lambda text: parse_decimal(text, PRICE),
-    SIZE: lambda text: parse_decimal(text, SIZE),
-    INT: parse_integer,
-    DATE: parse_iso_date,
-    INSTANT: parse_iso_instant,
-}
+_FILE_NAME = rf"(?s)^({'|'.join(SOURCES)})_.*\.json\z"
 
-# Per source: the columns that order its records, and how many values of the first one an
-# envelope may cover. One fetch brings up to about a hundred records.
-_PACKING = {
-    "stockx": (("row_id",), 2000),
-    "ebay": (("response_id", "position"), 32),
-    "reddit": (("result_id",), 2000),
-    "trends": (("pull_id", "position"), 32),
+# Explicit nulls, and ISO times in UTC to the microsecond.
+_JSON_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-_FILE_NAME = rf"(?s)^({'|'.join(SOURCES)})_.*\.json\z"
-_RUN_FILE = r".*/_runs/(([a-z]+)/([0-9]+)-.*)"
-
 
 class LandingZone:
     """A landing folder and, optionally, an archive of files landed earlier."""
@@ -82,26 +55,21 @@ class LandingZone:
         ``folder_per_slug`` suits a few terms. Without it many terms share a file, which keeps
         a run over millions of terms from making millions of tiny files.
         """
+        # Cut to what a file system takes as a name; the envelope holds the whole term.
+        folders = {"slug": slug_of("search_term").substr(1, 200)} if folder_per_slug else {}
         lines = envelopes.select(
-            F.lit(source).alias("source"),
-            "search_term",
-            F.lit(run_time).alias("ingested_at"),
-            "part",
-            F.array_size("records").alias("record_count"),
-            "records",
-        )
-        folders = {"slug": slug_of("search_term")} if folder_per_slug else {}
-        writer = (
-            lines.withColumns(folders)
-            .sortWithinPartitions(*folders, "search_term", "part")
-            .write.format("json")
-            .partitionBy(*folders)
-            .options(
-                ignoreNullFields=False,
-                timeZone="UTC",
-                timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+            *named(
+                source=F.lit(source),
+                search_term="search_term",
+                ingested_at=F.lit(run_time),
+                record_count="array_size(records)",
+                records="records",
+                feed_ids="feed_ids",
+                **folders,
             )
         )
+        ordered = lines.sortWithinPartitions(*folders, "search_term", F.get("feed_ids", 0))
+        writer = ordered.write.format("json").partitionBy(*folders).options(**_JSON_OPTIONS)
         self._runs(source).write(writer, f"{run_time:%Y%m%dT%H%M%SZ}")
 
     def documents(self) -> DataFrame:
@@ -116,140 +84,40 @@ class LandingZone:
     def stream(self, options: Mapping[str, str]) -> DataFrame:
         """The same documents as a stream, read with the given file-source options."""
         filesystem.make_folder(self.spark, self.folder)
-        return self._read(
-            lambda: self.spark.readStream.options(**options),
-            self.folder,
-            f"{self.folder}/_runs/*/*",
-        )
+        runs = f"{self.folder}/_runs/*/*"
+        return self._read(lambda: self.spark.readStream.options(**options), self.folder, runs)
 
-    def _read(self, reader: Callable, loose: str | list[str], runs: str | list[str]) -> DataFrame:
-        files = (
-            reader()
-            .text(loose, wholetext=True)
-            .select("_metadata.file_name", F.col("value").alias("body"))
-        )
+    def _read(
+        self,
+        reader: Callable[[], DataFrameReader | DataStreamReader],
+        loose: str | list[str],
+        runs: str | list[str],
+    ) -> DataFrame:
+        whole_texts = reader().text(loose, wholetext=True)
+        files = whole_texts.selectExpr("_metadata.file_name", "value AS body")
         if self.archive:
             archived = reader().schema(RAW_INPUTS["landing_files"]).parquet(self.archive)
             files = files.unionByName(archived)
-        documents = [file_documents(files)]
-        if runs:
-            documents.append(_run_documents(reader().text(runs, recursiveFileLookup=True)))
-        return union_all(documents)
+        if not runs:
+            return file_documents(files)
+        lines = reader().text(runs, recursiveFileLookup=True)
+        return file_documents(files).unionByName(_run_documents(lines))
 
     def _runs(self, source: str) -> NumberedFolders:
         return NumberedFolders(self.spark, f"{self.folder}/_runs/{source}")
 
 
-def wrap_records(
-    records: DataFrame,
-    source: str,
-    *,
-    term: ColumnOrName = "search_term",
-    expected_terms: DataFrame | None = None,
-) -> DataFrame:
-    """Pack a source's records into envelopes of ``search_term``, ``part`` and ``records``.
-
-    An envelope covers a bounded range of the feed's ids, so a term of any size is spread over
-    many envelopes, and ``part``, an envelope's first id, keeps them in order. Each of
-    ``expected_terms`` that has no records gets one empty envelope.
-    """
-    order, ids_per_envelope = _PACKING[source]
-    record = F.struct(*LANDED_RECORDS[source].names).alias("record")
-    envelopes = (
-        records.groupBy(
-            as_column(term).alias("batch"), F.expr(f"{order[0]} div {ids_per_envelope} AS block")
-        )
-        .agg(
-            F.min(order[0]).alias("part"),
-            F.sort_array(F.collect_list(F.struct(*order, record)))["record"].alias("records"),
-        )
-        .select(F.col("batch").alias("search_term"), "part", "records")
-    )
-    if expected_terms is None:
-        return envelopes
-    filled = records.select(as_column(term).alias("search_term")).distinct()
-    no_records = F.array().cast(envelopes.schema["records"].dataType)
-    empty = expected_terms.select("search_term").distinct().join(filled, "search_term", "left_anti")
-    return envelopes.unionByName(empty.withColumns({"part": F.lit(0), "records": no_records}))
-
-
 def file_documents(files: DataFrame) -> DataFrame:
     """Documents from rows of ``file_name`` and ``body``; the name gives the source."""
     source = null_if_empty(F.regexp_extract("file_name", _FILE_NAME, 1))
-    return files.select(source.alias("source"), "file_name", F.lit(0).alias("run"), "body")
+    return files.select(*named(source=source, file_name="file_name", run="0", body="body"))
 
 
 def _run_documents(lines: DataFrame) -> DataFrame:
-    def path_part(group: int) -> Column:
-        return F.regexp_extract("_metadata.file_path", _RUN_FILE, group)
-
-    return lines.select(
-        *named(
-            source=path_part(2), file_name=path_part(1), run=path_part(3).cast("int"), body="value"
-        )
-    )
-
-
-def parse_envelopes(documents: DataFrame) -> DataFrame:
-    """Add ``envelope``, null for a stray or unreadable document, and its ``records``, if any."""
-    body = F.when(F.isnotnull("source"), F.col("body"))
-    parsed = compute_once(
-        spread(documents, "body"), envelope=parse_object(body, _ENVELOPE.format(item=_RECORD))
-    )
-    singly = parse_items_singly("body", _ENVELOPE, _RECORD, lambda envelope: envelope["records"])
-    records = F.coalesce("envelope.records", F.when(F.isnotnull("envelope"), singly))
-    return parsed.withColumn("records", records)
-
-
-def scan_documents(documents: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
-    """One row per record of the given sources, and one per document that cannot be read.
-
-    A record has ``source``, the ``ARRIVAL`` columns and those sources' fields, typed. A document
-    that is not one complete JSON object has its text in ``unreadable_body`` instead.
-    """
-    fields = {field.name: field.dataType for source in sources for field in LANDED_RECORDS[source]}
-    rows = (
-        parse_envelopes(documents.where(F.col("source").isin(*sources)))
-        .selectExpr(
-            "source",
-            "run",
-            "IF(run = 0, 0L, envelope.part) AS part",
-            "file_name",
-            "IF(envelope IS NULL, body, NULL) AS unreadable_body",
-            "records",
-        )
-        .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (position, record)")
-        .where("position IS NOT NULL OR unreadable_body IS NOT NULL")
-    )
-    texts = [f"record.{name}" for name, kind in fields.items() if kind == TEXT]
-    typed = {
-        name: _PARSERS[kind](f"record.{name}") for name, kind in fields.items() if kind != TEXT
-    }
-    return compute_once(rows.selectExpr("*", *texts), **typed).drop("record")
-
-
-def landed_records(documents: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
-    """The records alone of ``scan_documents``."""
-    return scan_documents(documents, sources).where("position IS NOT NULL").drop("unreadable_body")
-
-
-def summarize_batches(documents: DataFrame) -> DataFrame:
-    """One row per landed batch, however many envelopes it took: its size and span of dates."""
-    return (
-        parse_envelopes(documents)
-        .where("envelope IS NOT NULL")
-        .selectExpr(
-            "source", "envelope.search_term", "envelope.ingested_at", "posexplode_outer(records)"
-        )
-        .withColumn("day", parse_iso_date("coalesce(col.sold_date, col.point_date)"))
-        .groupBy("source", "search_term", "ingested_at")
-        .agg(*named(record_count="count(pos)", first_date="min(day)", last_date="max(day)"))
-        .select(
-            "source",
-            "search_term",
-            *named(slug=slug_of("search_term"), ingested_at=parse_iso_instant("ingested_at")),
-            "record_count",
-            "first_date",
-            "last_date",
-        )
+    path = "substring_index(_metadata.file_path, '/_runs/', -1)"
+    return lines.selectExpr(
+        f"substring_index({path}, '/', 1) AS source",
+        f"{path} AS file_name",
+        f"int(regexp_extract({path}, '/([0-9]+)-')) AS run",
+        "value AS body",
     )

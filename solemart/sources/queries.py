@@ -4,13 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from solemart.market import INTEREST_SOURCE, TRIAL_RUN_TIME
 from solemart.sources.dataset import landed_documents, read_table
+from solemart.sources.envelopes import landed_records, summarize_batches, wrap_records
 from solemart.sources.interest import complete_points
-from solemart.sources.landing import (
-    LandingZone,
-    landed_records,
-    summarize_batches,
-    wrap_records,
-)
+from solemart.sources.landing import LandingZone
 from solemart.sources.listings import LISTING_COLUMNS, flatten_responses
 from solemart.sources.posts import type_posts
 from solemart.sources.scratch import scratch_folder

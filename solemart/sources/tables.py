@@ -48,32 +48,27 @@ class NumberedFolders:
 
 
 class Table:
-    """A table that is replaced or appended to.
+    """A table that is replaced or appended to. Without a ``schema`` its files supply one."""
 
-    ``origin`` names Parquet data that the table starts from and never changes, which makes a
-    copy of any size free. Without a ``schema`` the written files supply it.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: StructType | None = None,
-        origin: str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, location: str, schema: StructType | None = None):
         self.spark = spark
         self.location = location
         self.schema = schema
-        self._origin = origin
         self._folders = NumberedFolders(spark, location)
+        self._origin_marker = f"{location}/_starts_from"
+
+    def start_from(self, paths: Sequence[str]) -> None:
+        """Begin a new table as a copy of other Parquet data, sharing its files unchanged."""
+        shared = [filesystem.absolute(self.spark, path) for path in paths]
+        filesystem.write_marker(self.spark, self._origin_marker, "\n".join(shared))
 
     def exists(self) -> bool:
-        """Whether the table has an origin or a finished write."""
-        return bool(self._current_paths())
+        """Whether the table has been copied or written."""
+        return bool(self.current_paths())
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not show through."""
-        return self._scan(self._current_paths())
+        return self._scan(self.current_paths())
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table and return them as written."""
@@ -85,11 +80,12 @@ class Table:
 
     def superseded_paths(self) -> list[str]:
         """Folders that new readers no longer use, for a retention policy to remove."""
-        current = set(self._current_paths())
+        current = set(self.current_paths())
         return [path for path in self._folders.finished() if path not in current]
 
-    def _current_paths(self) -> list[str]:
-        paths = [self._origin] if self._origin else []
+    def current_paths(self) -> list[str]:
+        """The Parquet paths that make up the table now, for other tools to read."""
+        paths = (filesystem.read_marker(self.spark, self._origin_marker) or "").splitlines()
         for path in self._folders.finished():
             paths = [path] if path.endswith(_FULL) else [*paths, path]
         return paths
@@ -129,7 +125,7 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         """The latest rows of every key."""
-        paths = self._current_paths()
+        paths = self.current_paths()
         base = self._scan(paths[:1])
         if len(paths) <= 1:
             return base
@@ -138,12 +134,12 @@ class KeyedTable(Table):
             for number, path in enumerate(paths[1:])
         )
         latest = updates.groupBy(*self.key).agg(F.max("_update").alias("_update"))
-        return base.join(updates, self.key, "left_anti").unionByName(
-            updates.join(latest, [*self.key, "_update"], "left_semi").drop("_update")
-        ).select(*base.columns)
+        newest = updates.join(latest, [*self.key, "_update"], "left_semi")
+        untouched = base.join(latest, self.key, "left_anti")
+        return untouched.unionByName(newest.drop("_update")).select(*base.columns)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace the keys in ``rows`` and return them as written."""
-        if len(self._current_paths()) > self.max_updates:
+        if len(self.current_paths()) > self.max_updates:
             self.replace(self.read())
         return self.append(rows)

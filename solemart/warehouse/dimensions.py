@@ -12,7 +12,7 @@ from solemart.operators.frames import union_all
 from solemart.operators.joins import join_lookup
 from solemart.quality.rules import BREAKS_NO_RULE, judge
 from solemart.schemas import SHOE_ATTRIBUTES
-from solemart.sources.landing import ARRIVAL
+from solemart.sources.envelopes import ARRIVAL
 from solemart.sources.scratch import materialize
 from solemart.warehouse.store import Warehouse
 

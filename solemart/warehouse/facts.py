@@ -14,7 +14,7 @@ from solemart.operators.dedup import first_per_key, narrow_to
 from solemart.operators.frames import union_all
 from solemart.operators.joins import join_lookup
 from solemart.operators.sizes import measured
-from solemart.sources.landing import ARRIVAL
+from solemart.sources.envelopes import ARRIVAL
 from solemart.warehouse.dimensions import insert_by_term
 from solemart.warehouse.store import Warehouse
 

@@ -19,7 +19,7 @@ from solemart.quality.rules import (
     judge,
     judge_landed,
 )
-from solemart.sources.landing import scan_documents
+from solemart.sources.envelopes import scan_documents
 from solemart.sources.listings import usable_listings
 from solemart.sources.scratch import materialize, materialize_counting
 from solemart.sources.tables import KeyedTable

@@ -19,7 +19,7 @@ from solemart.operators.joins import join_lookup
 from solemart.quality.rules import BREAKS_NO_RULE, judge_landed
 from solemart.schemas import SHOE_ATTRIBUTES
 from solemart.sources.dataset import landed_documents, read_table
-from solemart.sources.landing import ARRIVAL, landed_records
+from solemart.sources.envelopes import ARRIVAL, landed_records
 from solemart.sources.scratch import materialize, scratch_folder
 from solemart.warehouse import dimensions, facts, layout
 from solemart.warehouse.loading import ENRICH, REGISTER, load_documents, load_listings

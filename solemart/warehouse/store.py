@@ -14,13 +14,10 @@ from solemart.market import HOME_CURRENCY, HOME_GEO, LISTING_SOURCE, TRIAL_RUN_T
 from solemart.operators.dedup import unseen_rows
 from solemart.operators.frames import empty_frame, run_together
 from solemart.schemas import WAREHOUSE_TABLES
-from solemart.sources import filesystem
-from solemart.sources.dataset import table_path
+from solemart.sources.dataset import table_paths
 from solemart.sources.scratch import scratch_folder
 from solemart.sources.tables import Table
 
-_ORIGIN_MARKER = "_copied_from"
-
 
 @dataclass(frozen=True)
 class TableKeys:
@@ -65,11 +62,8 @@ class Warehouse:
         self.spark = spark
         self.location = location
         self.clock = clock
-        origin = filesystem.read_marker(spark, f"{location}/{_ORIGIN_MARKER}")
         self.tables = {
-            name: Table(
-                spark, f"{location}/{name}", schema, table_path(origin, name) if origin else None
-            )
+            name: Table(spark, f"{location}/{name}", schema)
             for name, schema in WAREHOUSE_TABLES.items()
         }
 
@@ -82,9 +76,10 @@ class Warehouse:
         The copy shares the dataset's files and writes only its own changes to ``location``,
         so it costs nothing and the dataset is never touched.
         """
-        marker = f"{location}/{_ORIGIN_MARKER}"
-        filesystem.write_marker(spark, marker, filesystem.absolute(spark, data_dir))
-        return cls(spark, location, clock)
+        copy = cls(spark, location, clock)
+        for name, table in copy.tables.items():
+            table.start_from(table_paths(spark, data_dir, name))
+        return copy
 
     def reset(self) -> None:
         """Make all five tables empty, the shoes last so that no fact is ever without its shoe."""

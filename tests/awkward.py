@@ -49,12 +49,16 @@ class AwkwardData:
     def day(self):
         if self.random.random() < 0.004:
             return self.pick([date(1969, 12, 31), date(2068, 3, 4)])
-        start = self.pick([date(2023, 1, 1), date(2023, 3, 1), date(2024, 6, 10), date(2024, 8, 20)])
+        start = self.pick(
+            [date(2023, 1, 1), date(2023, 3, 1), date(2024, 6, 10), date(2024, 8, 20)]
+        )
         return start + timedelta(days=self.random.randrange(-5, 40))
 
     def moment(self):
         hours = 3 * self.random.randrange(-60, 60)
-        return instant("2024-09-01T00:00:00") + timedelta(hours=hours, microseconds=self.pick([0, 0, 0, 1]))
+        return instant("2024-09-01T00:00:00") + timedelta(
+            hours=hours, microseconds=self.pick([0, 0, 0, 1])
+        )
 
     def attributes(self):
         brand = self.pick(["Aldo", "Aldo", "aldo", "Unknown", "", None])
@@ -67,7 +71,9 @@ class AwkwardData:
     def dim_drops(self):
         releases = sorted({(self.skewed(KEYS[:-2]), self.day()) for _ in range(45)})
         for key, (shoe, day) in zip(self.ids(len(releases)), releases, strict=True):
-            retail = 160 if shoe == KEYS[0] else self.pick([160, 160, 80, 0.01, 0, None, 99999999.99])
+            retail = (
+                160 if shoe == KEYS[0] else self.pick([160, 160, 80, 0.01, 0, None, 99999999.99])
+            )
             yield key, shoe, day, retail, self.pick(["general", "limited", "collab"]), "US"
 
     def fact_sales(self):
@@ -95,13 +101,38 @@ class AwkwardData:
 
     def fact_search_interest(self):
         shoes = [*KEYS[:3], KEYS[-1], UNKNOWN_SHOE]
-        points = sorted({(self.skewed(shoes), self.day(), self.pick(["US", "US", "us"])) for _ in range(900)})
+        points = sorted(
+            {(self.skewed(shoes), self.day(), self.pick(["US", "US", "us"])) for _ in range(900)}
+        )
         for key, (shoe, day, geo) in zip(self.ids(len(points)), points, strict=True):
-            yield key, shoe, day, 50 if shoe == KEYS[1] else self.pick([0, 33, 100]), geo, self.moment()
+            yield key, shoe, day, 50 if shoe == KEYS[1] else self.pick(
+                [0, 33, 100]
+            ), geo, self.moment()
 
     def sales_export(self):
-        dates = ["2023-1-5", "1/5/2023", "3/4/68", "3/4/69", "\t2024-02-29\xa0", "2/30/2023", "", None]
-        money = ["$1,097.00", "160.045", "-50", "1.240,00", ".5", "7.", "0", "160", "1.2.3", "n/a", None]
+        dates = [
+            "2023-1-5",
+            "1/5/2023",
+            "3/4/68",
+            "3/4/69",
+            "\t2024-02-29\xa0",
+            "2/30/2023",
+            "",
+            None,
+        ]
+        money = [
+            "$1,097.00",
+            "160.045",
+            "-50",
+            "1.240,00",
+            ".5",
+            "7.",
+            "0",
+            "160",
+            "1.2.3",
+            "n/a",
+            None,
+        ]
         for row_id in self.ids(400):
             name = self.skewed(TERMS + ["Unheard Of"]).replace(" ", self.pick(["-", "--", "　"]))
             yield (
@@ -123,7 +154,9 @@ class AwkwardData:
         for response_id in self.ids(40):
             items = [
                 listing_item(
-                    f"sale-{self.random.randrange(1450, 1900)}" if place % 3 else f"twice-{response_id}",
+                    f"sale-{self.random.randrange(1450, 1900)}"
+                    if place % 3
+                    else f"twice-{response_id}",
                     title=self.pick(["Gale US 10.5", "Gale", None]),
                     price=self.pick(["1.005", " 2e2 ", "160", "160", "-4", "1,000", "1e9"]),
                     currency=self.pick(["USD", "EURO", None]),
@@ -133,14 +166,30 @@ class AwkwardData:
                 for place in range(self.random.randrange(12))
             ]
             body = listing_response(items)
-            row = response_id, self.skewed(TERMS + ["Unheard Of"]), self.moment(), self.pick([body] * 8 + [body[:-2], None])
+            row = response_id, self.skewed(TERMS + ["Unheard Of"]), self.moment(), self.pick(
+                [body] * 8 + [body[:-2], None]
+            )
             yield from [row] * self.pick([1, 1, 2])
 
     def post_results(self):
         for result_id in self.ids(700):
-            search = self.skewed(TERMS[:2]), self.pick(["sneakers", "sneakers", "SNEAKERS"]), "2024-10-01"
-            seconds = self.pick([0.0, 1730093780.25, 1730093780.25, 1.7e12, -1.0, float("nan"), None])
-            row = result_id, *search, self.pick(["a", "b", None]), None, self.pick([-1, None]), 1, seconds
+            search = (
+                self.skewed(TERMS[:2]),
+                self.pick(["sneakers", "sneakers", "SNEAKERS"]),
+                "2024-10-01",
+            )
+            seconds = self.pick(
+                [0.0, 1730093780.25, 1730093780.25, 1.7e12, -1.0, float("nan"), None]
+            )
+            row = (
+                result_id,
+                *search,
+                self.pick(["a", "b", None]),
+                None,
+                self.pick([-1, None]),
+                1,
+                seconds,
+            )
             yield from [row] * self.pick([1, 1, 2])
 
     def interest_pulls(self):
@@ -155,15 +204,28 @@ class AwkwardData:
                 for offset in range(self.random.randrange(14))
             ]
             pulled = self.pick([points, points, [None, *points], None])
-            row = pull_id, self.skewed(TERMS[:7]), self.pick(["US", None, "DE"]), self.moment(), pulled
+            row = (
+                pull_id,
+                self.skewed(TERMS[:7]),
+                self.pick(["US", None, "DE"]),
+                self.moment(),
+                pulled,
+            )
             yield from [row] * self.pick([1, 1, 2])
 
     def landed_record(self, source):
         record = {"search_term": self.skewed(TERMS + ["Unheard Of", " Gale 1", ""])}
         if source == "trends":
-            return record | {"point_date": str(self.day()), "interest": self.pick([0, 9]), "geo": "US"}
+            return record | {
+                "point_date": str(self.day()),
+                "interest": self.pick([0, 9]),
+                "geo": "US",
+            }
         if source == "reddit":
-            post = {"source_post_id": f"post-{self.random.randrange(280, 330)}", "score": self.pick([-1, 4])}
+            post = {
+                "source_post_id": f"post-{self.random.randrange(280, 330)}",
+                "score": self.pick([-1, 4]),
+            }
             return record | post | {"num_comments": 0, "created_utc": "2024-12-03T19:53:02+05:30"}
         return record | {
             "source_item_id": self.sale_id(),

@@ -5,7 +5,9 @@ import os
 import pytest
 
 from solemart.session import build_session
-from tests.support import CLUSTER_LIKE, open_dataset, settings
+from tests import golden
+from tests.awkward import AwkwardData
+from tests.support import CLUSTER_LIKE, open_dataset, settings, write_dataset
 
 
 def pytest_addoption(parser):
@@ -53,3 +55,18 @@ def duck(data_dir):
     """DuckDB with a view of each of the dataset's tables."""
     with open_dataset(data_dir) as connection:
         yield connection
+
+
+@pytest.fixture(scope="session")
+def golden_dir(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("golden"), **golden.TABLES)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("awkward"), **AwkwardData().tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("empty"))

@@ -101,7 +101,12 @@ def envelope(source, landed, term="any"):
 
 
 def listing_item(
-    item_id, title="Gale", price="100", currency=None, end_time="2024-11-12T10:00:00Z", conditions=None
+    item_id,
+    title="Gale",
+    price="100",
+    currency=None,
+    end_time="2024-11-12T10:00:00Z",
+    conditions=None,
 ):
     """One item of a listing response; a field that is None is left out."""
     amount = {"__value__": price} | ({"@currencyId": currency} if currency else {})

@@ -6,8 +6,7 @@ import pytest
 
 from solemart.definitions import defined_names, definition
 from solemart.registry import ready_made_queries
-from tests.awkward import AwkwardData
-from tests.support import CLUSTER_LIKE, assert_same_rows, open_dataset, settings, sql_result, write_dataset
+from tests.support import CLUSTER_LIKE, assert_same_rows, open_dataset, settings, sql_result
 
 QUERIES = ready_made_queries()
 
@@ -29,16 +28,16 @@ NEW_KEYS = {
 
 
 @pytest.fixture(scope="module", params=["ordinary", "awkward", "empty"])
-def trial(request, spark, data_dir, tmp_path_factory):
+def trial(request, spark):
     """DuckDB on one dataset, and the selected queries' results, which are computed side by side.
 
     The awkward dataset is planned as on a cluster, so that the salted joins run too.
     """
     kind = request.param
-    if kind != "ordinary":
-        tables = AwkwardData().tables() if kind == "awkward" else {}
-        data_dir = write_dataset(tmp_path_factory.mktemp(kind), **tables)
-    cases = (test.callspec.params for test in request.session.items if test.module is request.module)
+    data_dir = request.getfixturevalue("data_dir" if kind == "ordinary" else f"{kind}_dir")
+    cases = (
+        test.callspec.params for test in request.session.items if test.module is request.module
+    )
     names = [case["name"] for case in cases if case["trial"] == kind]
 
     def run(name):
