@@ -1,15 +1,14 @@
-"""How premiums change with the time since a release."""
+"""How premiums change with the time since a shoe's first release."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from solemart.functions.columns import named
-from solemart.functions.figures import mean, quotient, relative_change, weighted_mean
-from solemart.operators.frames import union_all
-from solemart.operators.joins import join_lookup
+from solemart.functions.figures import mean, weighted_mean
+from solemart.marts.enriched import having_premium
 from solemart.operators.ordering import rank_rows
 from solemart.operators.quantiles import median, value_counts
-from solemart.schemas import FRACTION, PRICE
+from solemart.schemas import FRACTION
 
 LAUNCH_DAYS = 90
 MATURE_AFTER_DAYS = 365
@@ -21,21 +20,15 @@ def decay_curve(enriched: DataFrame) -> DataFrame:
     The day before a release falls in week -1.
     """
     group = ["release_type", "week_since_release"]
-    sales = enriched.where("retail_price <> 0").withColumn(
-        "week_since_release", F.expr("int(floor(days_since_release / 7))")
+    week = F.expr("int(floor(days_since_release / 7))")
+    sales = having_premium(enriched).withColumn("week_since_release", week)
+    figures = named(
+        sales_count="sum(count)",
+        avg_pct_premium=weighted_mean("pct_premium", "count").cast(FRACTION),
+        median_pct_premium=median("pct_premium").cast(FRACTION),
     )
+    premiums = value_counts(sales, group, "pct_premium").groupBy(*group).agg(*figures)
     shoes = sales.groupBy(*group).agg(F.count_distinct("shoe_key").alias("shoe_count"))
-    premiums = (
-        value_counts(sales, group, "pct_premium")
-        .groupBy(*group)
-        .agg(
-            *named(
-                sales_count="sum(count)",
-                avg_pct_premium=weighted_mean("pct_premium", "count").cast(FRACTION),
-                median_pct_premium=median("pct_premium").cast(FRACTION),
-            )
-        )
-    )
     return premiums.join(shoes, group).select(
         *group, "sales_count", "shoe_count", "avg_pct_premium", "median_pct_premium"
     )
@@ -45,17 +38,16 @@ def value_retention(enriched: DataFrame) -> DataFrame:
     """Silhouettes ranked by how their premium a year on compares with that at launch."""
     launch = f"IF(days_since_release BETWEEN 0 AND {LAUNCH_DAYS - 1}, pct_premium, NULL)"
     mature = f"IF(days_since_release >= {MATURE_AFTER_DAYS}, pct_premium, NULL)"
+    figures = named(
+        launch_sales=f"count({launch})",
+        mature_sales=f"count({mature})",
+        launch_premium=mean(launch).cast(FRACTION),
+        mature_premium=mean(mature).cast(FRACTION),
+    )
     silhouettes = (
         enriched.where("brand IS NOT NULL AND silhouette IS NOT NULL")
         .groupBy("brand", "silhouette")
-        .agg(
-            *named(
-                launch_sales=f"count({launch})",
-                mature_sales=f"count({mature})",
-                launch_premium=mean(launch).cast(FRACTION),
-                mature_premium=mean(mature).cast(FRACTION),
-            )
-        )
+        .agg(*figures)
         .where("launch_sales > 0 AND mature_sales > 0")
         .withColumn("premium_change", F.expr("mature_premium - launch_premium").cast(FRACTION))
     )
@@ -72,7 +64,7 @@ def decay_fits(
     """
     days = (
         sales.groupBy("shoe_key", "sold_date")
-        .agg(F.count("*").alias("n"), F.sum(F.log("sold_price")).alias("log_prices"))
+        .agg(*named(n="count(*)", log_prices="sum(ln(sold_price))"))
         .join(releases.where("retail_price > 0"), "shoe_key")
         .where("sold_date >= release_date")
         .selectExpr(
@@ -83,16 +75,17 @@ def decay_fits(
         )
     )
     shoe = Window.partitionBy("shoe_key")
+    line = named(
+        sales_count="sum(n)",
+        day_count="count(*)",
+        x_mean="max(x_mean)",
+        y_mean="sum(y_sum) / sum(n)",
+        slope="try_divide(sum((x - x_mean) * y_sum), sum(n * pow(x - x_mean, 2)))",
+    )
     return (
         days.withColumn("x_mean", F.expr("sum(n * x)").over(shoe) / F.sum("n").over(shoe))
         .groupBy("shoe_key")
-        .agg(
-            F.expr("sum(n) AS sales_count"),
-            F.expr("count(*) AS day_count"),
-            F.expr("max(x_mean) AS x_mean"),
-            F.expr("sum(y_sum) / sum(n) AS y_mean"),
-            F.expr("try_divide(sum((x - x_mean) * y_sum), sum(n * pow(x - x_mean, 2))) AS slope"),
-        )
+        .agg(*line)
         .where(f"sales_count >= {min_sales} AND day_count >= {min_days}")
         .selectExpr(
             "shoe_key",
@@ -102,95 +95,3 @@ def decay_fits(
             "exp(y_mean + slope * (log1p(365) - x_mean)) AS year_multiple",
         )
     )
-
-
-def realized_premiums(sales: DataFrame, drops: DataFrame) -> DataFrame:
-    """Each release with the premium, over its own price, of the sales until the next release.
-
-    Sales are matched to releases on a timeline of days, so a shoe with many of both is never
-    joined pair by pair.
-    """
-    day = ["shoe_key", "sold_date"]
-    timeline = (
-        union_all(
-            [
-                sales.select(*day),
-                drops.select(
-                    "shoe_key", F.col("release_date").alias("sold_date"), "drop_key", "retail_price"
-                ),
-            ]
-        )
-        .groupBy(*day)
-        .agg(
-            F.max("drop_key").alias("drop_key"),
-            F.max_by("retail_price", "drop_key").alias("retail_price"),
-        )
-    )
-    release = F.expr("IF(drop_key IS NULL, NULL, struct(drop_key, retail_price))")
-    so_far = Window.partitionBy("shoe_key").orderBy("sold_date")
-    in_force = timeline.select(
-        *day, F.last(release, ignorenulls=True).over(so_far).alias("release")
-    )
-
-    figures = (
-        join_lookup(sales, in_force.select(*day, "release.*"), day, spread_by=["sale_key"])
-        .withColumn("premium", relative_change("sold_price", "retail_price"))
-        .groupBy("drop_key")
-        .agg(
-            *named(
-                sales_count="count(*)",
-                avg_pct_premium=mean("premium").cast(FRACTION),
-                peak_pct_premium="max(premium)",
-            )
-        )
-    )
-    next_date = F.lead("release_date").over(_release_order()).alias("next_release_date")
-    return (
-        drops.select("drop_key", "shoe_key", "release_date", next_date, "retail_price")
-        .join(figures, "drop_key", "left")
-        .fillna({"sales_count": 0})
-    )
-
-
-def restock_effects(sales: DataFrame, drops: DataFrame, days: int = 30) -> DataFrame:
-    """Each release but a shoe's first, with volume and mean price in the ``days`` either side."""
-    restocks = (
-        drops.withColumn("number", F.row_number().over(_release_order()))
-        .where("number > 1")
-        .select("drop_key", "shoe_key", "release_date", F.unix_date("release_date").alias("day"))
-    )
-    restocked = join_lookup(
-        sales,
-        restocks.select("shoe_key").distinct(),
-        ["shoe_key"],
-        "left_semi",
-        spread_by=["sale_key"],
-    )
-    daily = restocked.groupBy("shoe_key", F.unix_date("sold_date").alias("day")).agg(
-        F.count("*").alias("sales"), F.sum("sold_price").alias("turnover")
-    )
-
-    calendar = Window.partitionBy("shoe_key").orderBy("day")
-    sides = {
-        "before": calendar.rangeBetween(-days, -1),
-        "after": calendar.rangeBetween(0, days - 1),
-    }
-    counts = {
-        f"sales_{side}": F.zeroifnull(F.sum("sales").over(frame)) for side, frame in sides.items()
-    }
-    prices = {
-        f"price_{side}": quotient(
-            F.sum("turnover").over(frame), F.sum("sales").over(frame)
-        ).cast(PRICE)
-        for side, frame in sides.items()
-    }
-    return (
-        union_all([restocks, daily])
-        .select("drop_key", "shoe_key", "release_date", *named(**counts, **prices))
-        .where("drop_key IS NOT NULL")
-        .withColumn("price_change", relative_change("price_after", "price_before"))
-    )
-
-
-def _release_order():
-    return Window.partitionBy("shoe_key").orderBy("release_date", "drop_key")

@@ -1,4 +1,6 @@
-"""Premiums and prices compared across colorways, sources, regions, brands and months."""
+"""Premiums and prices compared across colorways, sources, currencies, regions and brands."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,7 +8,8 @@ from pyspark.sql import functions as F
 from solemart.functions.columns import named
 from solemart.functions.dates import month_of
 from solemart.functions.figures import mean, quotient, relative_change, weighted_mean
-from solemart.market import EXPORT_SOURCE, LISTING_SOURCE, WATCHLIST_SIZE
+from solemart.market import EXPORT_SOURCE, HOME_CURRENCY, LISTING_SOURCE, WATCHLIST_SIZE
+from solemart.marts.enriched import having_premium, with_premiums
 from solemart.operators.dedup import first_per_key, top_per_key
 from solemart.operators.joins import join_lookup
 from solemart.operators.quantiles import cumulate, median, value_counts
@@ -15,10 +18,6 @@ from solemart.schemas import FRACTION, PRICE, PRICE_TOTAL
 from solemart.sources.scratch import materialize
 
 
-def _with_month(sales: DataFrame) -> DataFrame:
-    return sales.withColumn("sale_month", month_of("sold_date"))
-
-
 def colorway_gaps(enriched: DataFrame) -> DataFrame:
     """Each shoe's monthly mean premium against the other shoes of its brand and silhouette.
 
@@ -26,89 +25,81 @@ def colorway_gaps(enriched: DataFrame) -> DataFrame:
     """
     group = ["sale_month", "brand", "silhouette"]
     monthly = measured(
-        _with_month(enriched)
-        .where("retail_price <> 0 AND brand IS NOT NULL AND silhouette IS NOT NULL")
+        _with_month(having_premium(enriched))
+        .where("brand IS NOT NULL AND silhouette IS NOT NULL")
         .groupBy("shoe_key", *group)
         .agg(mean("pct_premium").cast(FRACTION).alias("avg_pct_premium"))
     )
     totals = (
         monthly.groupBy(*group)
-        .agg(F.expr("count(*) - 1 AS peer_count"), F.expr("sum(avg_pct_premium) AS group_sum"))
+        .agg(*named(peer_count="count(*) - 1", group_sum="sum(avg_pct_premium)"))
         .where("peer_count > 0")
     )
-    peer_premium = quotient(F.expr("group_sum - avg_pct_premium"), "peer_count").cast(FRACTION)
+    peer_premium = quotient("group_sum - avg_pct_premium", "peer_count")
     return (
         join_lookup(monthly, totals, group, spread_by=["shoe_key"])
-        .select(
-            "shoe_key", *group, "avg_pct_premium", "peer_count", peer_premium.alias("peer_premium")
-        )
+        .withColumn("peer_premium", peer_premium.cast(FRACTION))
         .withColumn("divergence", F.expr("avg_pct_premium - peer_premium").cast(FRACTION))
+        .select("shoe_key", *group, "avg_pct_premium", "peer_count", "peer_premium", "divergence")
     )
 
 
 def listing_price_gaps(sales: DataFrame) -> DataFrame:
     """Per month and condition, how listing prices compare with the shoe's mean export price."""
-    shoe_month, group = ["shoe_key", "sale_month"], ["sale_month", "condition"]
-    sales = _with_month(sales)
-    benchmarks = (
-        sales.where(F.col("source") == EXPORT_SOURCE)
-        .groupBy(*shoe_month)
-        .agg(mean("sold_price").cast(PRICE).alias("benchmark"))
-    )
+    group = ["sale_month", "condition"]
     listings = sales.where(F.col("source") == LISTING_SOURCE)
-    gaps = join_lookup(
-        listings, measured(benchmarks), shoe_month, "left", spread_by=["sale_key"]
-    ).withColumn("gap", relative_change("sold_price", "benchmark"))
-    return (
-        value_counts(gaps, group, "gap")
-        .groupBy(*group)
-        .agg(
-            *named(
-                listing_count="sum(count)",
-                matched_count="sum(nvl2(gap, count, 0))",
-                avg_gap=weighted_mean("gap", "count").cast(FRACTION),
-                median_gap=median("gap").cast(FRACTION),
-            )
-        )
+    gaps = _with_price_gap(listings, sales.where(F.col("source") == EXPORT_SOURCE), ["shoe_key"])
+    figures = named(
+        listing_count="sum(count)",
+        matched_count="sum(nvl2(gap, count, 0))",
+        avg_gap=weighted_mean("gap", "count").cast(FRACTION),
+        median_gap=median("gap").cast(FRACTION),
     )
+    return value_counts(gaps, group, "gap").groupBy(*group).agg(*figures)
+
+
+def exchange_rates(sales: DataFrame) -> DataFrame:
+    """Per foreign currency and month, the rate that its prices imply.
+
+    That is the median ratio of a price to the mean dollar price of the same shoe, condition and
+    month. Premiums convert nothing, so it is also the factor by which those sales are off.
+    """
+    group = ["currency", "sale_month"]
+    is_home = F.col("currency") == HOME_CURRENCY
+    gaps = _with_price_gap(sales.where(~is_home), sales.where(is_home), ["shoe_key", "condition"])
+    figures = named(
+        sales_count="sum(count)",
+        matched_count="sum(nvl2(gap, count, 0))",
+        units_per_dollar=(1 + median("gap")).cast(FRACTION),
+    )
+    return value_counts(gaps, group, "gap").groupBy(*group).agg(*figures)
 
 
 def regional_premiums(export_sales: DataFrame) -> DataFrame:
     """Per buyer region of the cleansed export: volume, premiums, and the most-sold term.
 
-    Each sale is measured against the retail price on its own row.
+    Each sale is measured against the retail price on its own row. The counts per premium and
+    per term are two grouping sets of one pass, so the export is parsed once.
     """
-    region = ["buyer_region"]
-    cells = materialize(
-        export_sales.where("sold_price > 0")
-        .fillna({"buyer_region": "Unknown"})
-        .groupBy(
-            *region, "search_term", relative_change("sold_price", "retail_price").alias("premium")
-        )
-        .agg(F.count("*").alias("count"), F.sum("sold_price").alias("turnover")),
-        "region-cells",
-    )
-    by_premium = cells.groupBy(*region, "premium").agg(
-        *named(count="sum(count)", turnover="sum(turnover)")
+    region = "buyer_region"
+    counts = materialize(
+        with_premiums(export_sales.where("sold_price > 0"))
+        .fillna({region: "Unknown"})
+        .selectExpr(region, "search_term AS term", "pct_premium AS premium", "sold_price")
+        .groupingSets([(region, "premium"), (region, "term")], region, "premium", "term")
+        .agg(*named(count="count(*)", turnover="sum(sold_price)")),
+        "region-counts",
     )
-    figures = (
-        cumulate(by_premium, region, "premium")
-        .groupBy(*region)
-        .agg(
-            *named(
-                sales_count="sum(count)",
-                total_price=F.sum("turnover").cast(PRICE_TOTAL),
-                avg_pct_premium=weighted_mean("premium", "count").cast(FRACTION),
-                median_pct_premium=median("premium").cast(FRACTION),
-            )
-        )
-    )
-    by_term = cells.groupBy(*region, F.col("search_term").alias("top_term")).agg(
-        F.sum("count").alias("sold")
-    )
-    return figures.join(
-        first_per_key(by_term, region, [F.desc("sold"), "top_term"]).drop("sold"), region
+    figures = named(
+        sales_count="sum(count)",
+        total_price=F.sum("turnover").cast(PRICE_TOTAL),
+        avg_pct_premium=weighted_mean("premium", "count").cast(FRACTION),
+        median_pct_premium=median("premium").cast(FRACTION),
     )
+    premiums = cumulate(counts.where("term IS NULL"), [region], "premium")
+    best = first_per_key(counts.where("term IS NOT NULL"), [region], [F.desc("count"), "term"])
+    top_terms = best.selectExpr(region, "term AS top_term")
+    return premiums.groupBy(region).agg(*figures).join(top_terms, region)
 
 
 def brand_month_totals(enriched: DataFrame) -> DataFrame:
@@ -116,34 +107,28 @@ def brand_month_totals(enriched: DataFrame) -> DataFrame:
 
     The four levels are expanded from one row per shoe and month, not from the sales.
     """
-    shoe_months = (
+    per_shoe = named(
+        sales="count(*)",
+        below_retail="count_if(pct_premium < 0)",
+        turnover="sum(sold_price)",
+        premium_sum="sum(pct_premium)",
+        premium_count="count(pct_premium)",
+    )
+    per_level = named(
+        level="elt(int(grouping_id()) + 1, 'brand_month', 'brand', 'month', 'total')",
+        sales_count="sum(sales)",
+        shoe_count="count(DISTINCT shoe_key)",
+        below_retail_count="sum(below_retail)",
+        total_price=F.sum("turnover").cast(PRICE_TOTAL),
+        avg_pct_premium=quotient("sum(premium_sum)", "sum(premium_count)").cast(FRACTION),
+    )
+    return (
         _with_month(enriched)
         .fillna({"brand": "Unknown"})
         .groupBy("shoe_key", "brand", "sale_month")
-        .agg(
-            *named(
-                sales="count(*)",
-                below_retail=F.count_if(F.col("pct_premium") < 0),
-                turnover="sum(sold_price)",
-                premium_sum="sum(pct_premium)",
-                premium_count="count(pct_premium)",
-            )
-        )
-    )
-    return (
-        shoe_months.cube("brand", "sale_month")
-        .agg(
-            *named(
-                level="elt(int(grouping_id()) + 1, 'brand_month', 'brand', 'month', 'total')",
-                sales_count="sum(sales)",
-                shoe_count="count(DISTINCT shoe_key)",
-                below_retail_count="sum(below_retail)",
-                total_price=F.sum("turnover").cast(PRICE_TOTAL),
-                avg_pct_premium=quotient(
-                    F.sum("premium_sum"), F.sum("premium_count")
-                ).cast(FRACTION),
-            )
-        )
+        .agg(*per_shoe)
+        .cube("brand", "sale_month")
+        .agg(*per_level)
         .selectExpr("level", "* EXCEPT (level)")
     )
 
@@ -167,3 +152,15 @@ def watchlist_history(sales: DataFrame, shoes: DataFrame, size: int = WATCHLIST_
         F.when(listed_last_month, F.lag("position").over(history)).alias("previous_position"),
         F.row_number().over(history).alias("months_listed"),
     )
+
+
+def _with_month(sales: DataFrame) -> DataFrame:
+    return sales.withColumn("sale_month", month_of("sold_date"))
+
+
+def _with_price_gap(sales: DataFrame, standard: DataFrame, alike: Sequence[str]) -> DataFrame:
+    """Add ``gap``: how far a price is from the month's mean in ``standard`` for ``alike`` sales."""
+    keys = [*alike, "sale_month"]
+    means = _with_month(standard).groupBy(*keys).agg(*named(usual=mean("sold_price").cast(PRICE)))
+    matched = join_lookup(_with_month(sales), measured(means), keys, "left", spread_by=["sale_key"])
+    return matched.withColumn("gap", relative_change("sold_price", "usual"))

@@ -23,11 +23,11 @@ POST_MEMORY_DAYS = 7
 
 
 def stack_activity(sales: DataFrame, posts: DataFrame, interest: DataFrame) -> DataFrame:
-    """Staged sales, posts and interest points as rows of ``shoe_key``, ``day`` and their values."""
+    """Sales with all their columns, staged posts and interest points, each row with its ``day``."""
     return union_all(
         [
-            sales.selectExpr("shoe_key", "sold_date AS day", "sold_price"),
-            posts.selectExpr("shoe_key", "created_date AS day", "score"),
+            sales.withColumnRenamed("sold_date", "day"),
+            posts.selectExpr("shoe_key", "created_date AS day", "post_key", "score"),
             interest.selectExpr("shoe_key", "point_date AS day", "interest_key", "interest"),
         ]
     )
@@ -36,10 +36,10 @@ def stack_activity(sales: DataFrame, posts: DataFrame, interest: DataFrame) -> D
 def weekly_activity(activity: DataFrame, shoes: DataFrame) -> DataFrame:
     """From ``stack_activity``: sales, posts and interest per known shoe and week with any."""
     figures = {
-        "sales_count": F.count("sold_price"),
+        "sales_count": "count(sale_key)",
         "avg_sold_price": mean("sold_price").cast(PRICE),
-        "post_count": F.count("score"),
-        "total_score": F.zeroifnull(F.sum("score")),
+        "post_count": "count(post_key)",
+        "total_score": "zeroifnull(sum(score))",
         "avg_interest": mean("interest").cast(DecimalType(7, 2)),
     }
     return (
@@ -52,22 +52,18 @@ def weekly_activity(activity: DataFrame, shoes: DataFrame) -> DataFrame:
 
 def with_prior_demand(sales: DataFrame, posts: DataFrame, interest: DataFrame) -> DataFrame:
     """Each sale with the latest interest of the 14 days, and the posts of the 7 days, before it."""
-    days = (
-        stack_activity(sales, posts, interest)
-        .groupBy("shoe_key", "day")
-        .agg(
-            *named(
-                sales="count(sold_price)",
-                posts="count(score)",
-                score="sum(score)",
-                interest=F.min_by("interest", "interest_key"),
-            )
-        )
+    totals = named(
+        sales="count(sale_key)",
+        posts="count(post_key)",
+        score="sum(score)",
+        interest="min_by(interest, interest_key)",
     )
+    days = stack_activity(sales, posts, interest).groupBy("shoe_key", "day").agg(*totals)
+
     calendar = Window.partitionBy("shoe_key").orderBy(F.unix_date("day"))
     earlier = calendar.rangeBetween(Window.unboundedPreceding, -1)
     last_week = calendar.rangeBetween(-POST_MEMORY_DAYS, -1)
-    point_date = F.max(F.when(F.isnotnull("interest"), F.col("day"))).over(earlier)
+    point_date = F.expr("max(nvl2(interest, day, NULL))").over(earlier)
     is_fresh = F.datediff("day", point_date) <= INTEREST_MEMORY_DAYS
     signals = {
         "interest_date": F.when(is_fresh, point_date),
@@ -75,12 +71,9 @@ def with_prior_demand(sales: DataFrame, posts: DataFrame, interest: DataFrame) -
         "posts_7d": F.zeroifnull(F.sum("posts").over(last_week)),
         "score_7d": F.zeroifnull(F.sum("score").over(last_week)),
     }
-    sale_days = days.select(
-        "shoe_key", "sales", *named(sold_date="day", **signals)
-    ).where("sales > 0")
-    return join_lookup(sales, sale_days, ["shoe_key", "sold_date"], spread_by=["sale_key"]).select(
-        "sale_key", "shoe_key", "sold_date", "sold_price", *signals
-    )
+    demand = days.select("shoe_key", "sales", *named(sold_date="day", **signals)).where("sales > 0")
+    joined = join_lookup(sales, demand, ["shoe_key", "sold_date"], spread_by=["sale_key"])
+    return joined.select("sale_key", "shoe_key", "sold_date", "sold_price", *signals)
 
 
 def lagged_correlations(
@@ -89,50 +82,52 @@ def lagged_correlations(
     """Per shoe and lag, the Pearson correlation of interest with the sales that many days later.
 
     A day without sales counts as 0, but only inside the span of all sales: outside it nothing
-    was observed.
+    was observed. Below, x is the interest and y the number of sales. Their sums are whole
+    numbers, so a constant side is recognized exactly.
     """
     first_day, last_day = sales.agg(F.min("sold_date"), F.max("sold_date")).first()
-    volumes = sales.groupBy("shoe_key", F.col("sold_date").alias("day")).count()
-    points = interest.selectExpr("shoe_key", "point_date AS day", "interest")
-    calendar = Window.partitionBy("shoe_key").orderBy(F.unix_date("day"))
-    shifted = F.array(
-        *(
-            F.struct(
-                *named(
-                    lag_days=F.lit(lag), volume=F.sum("count").over(calendar.rangeBetween(lag, lag))
-                )
-            )
-            for lag in lags
-        )
+    sold = sales.selectExpr("shoe_key", "sold_date AS day", "1 AS sale")
+    points = interest.selectExpr("shoe_key", "point_date AS day", "bigint(interest) AS x")
+    days = (
+        union_all([sold, points])
+        .groupBy("shoe_key", "day")
+        .agg(*named(sales="count(sale)", points="count(x)", x="sum(x)", xx="sum(x * x)"))
     )
+
+    calendar = Window.partitionBy("shoe_key").orderBy(F.unix_date("day"))
+    volumes = (F.zeroifnull(F.sum("sales").over(calendar.rangeBetween(lag, lag))) for lag in lags)
     pairs = (
-        union_all([volumes, points])
-        .withColumn("shifted", shifted)
-        .where("interest IS NOT NULL")
-        .select("shoe_key", "day", "interest", F.inline("shifted"))
+        days.withColumn("by_lag", F.map_from_arrays(F.lit(list(lags)), F.array(*volumes)))
+        .where("points > 0")
+        .selectExpr("*", "explode(by_lag) AS (lag_days, y)")
         .where(F.date_add("day", "lag_days").between(first_day, last_day))
-        .fillna({"volume": 0})
     )
-    spread = F.stddev_pop("interest") * F.stddev_pop("volume")
-    correlation = F.try_divide(F.covar_pop("interest", "volume"), spread).cast(DecimalType(5, 4))
+
+    terms = {"n": "points", "x": "x", "xx": "xx", "y": "points * y", "xy": "x * y"}
+    sums = {name: f"double(sum({term}))" for name, term in terms.items()}
+    correlation = F.expr("try_divide(n * xy - x * y, sqrt((n * xx - x * x) * (n * yy - y * y)))")
     return (
         pairs.groupBy("shoe_key", "lag_days")
-        .agg(*named(pair_count="count(*)", correlation=correlation))
-        .where(F.col("pair_count") >= min_pairs)
+        .agg(*named(**sums, yy="sum(points * pow(y, 2))"))
+        .where(F.col("n") >= min_pairs)
+        .select(
+            "shoe_key",
+            "lag_days",
+            *named(pair_count="bigint(n)", correlation=correlation.cast(DecimalType(5, 4))),
+        )
     )
 
 
 def monthly_buzz(posts: DataFrame, shoes: DataFrame) -> DataFrame:
     """Engagement per known shoe, month and forum, with the best-received post."""
-    days_as_bits = F.expr("bit_or(shiftleft(1L, dayofmonth(created_date)))")
-    # Flipping a key's bits reverses its order, so the lowest key wins the last tie.
-    reception = F.expr("struct(score, num_comments, ~post_key)")
     figures = {
-        "post_count": F.count("*"),
-        "total_score": F.sum("score"),
-        "total_comments": F.sum("num_comments"),
-        "active_days": F.bit_count(days_as_bits),
-        "top_post_id": F.max_by("source_post_id", reception),
+        "post_count": "count(*)",
+        "total_score": "sum(score)",
+        "total_comments": "sum(num_comments)",
+        # One bit per day of the month counts distinct days without a second shuffle.
+        "active_days": "bit_count(bit_or(shiftleft(1L, dayofmonth(created_date))))",
+        # Flipping a key's bits reverses its order, so the lowest key wins the last tie.
+        "top_post_id": "max_by(source_post_id, struct(score, num_comments, ~post_key))",
     }
     return (
         posts.fillna({"subreddit": "unknown"})

@@ -11,9 +11,10 @@ from datetime import date
 import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from solemart.functions.columns import named
 from solemart.functions.dates import month_of
 from solemart.operators.frames import literal_frame
 from solemart.sources.scratch import materialize
@@ -26,12 +27,9 @@ def monthly_price_index(sales: DataFrame) -> DataFrame:
 
     A month that no chain of shared shoes links to that base has no index.
     """
-    cells = materialize(
-        sales.groupBy("shoe_key", month_of("sold_date").alias("month")).agg(
-            F.count("*").alias("n"), F.sum(F.log("sold_price")).alias("log_prices")
-        ),
-        "shoe-months",
-    )
+    totals = named(n="count(*)", log_prices="sum(ln(sold_price))")
+    cells = sales.groupBy("shoe_key", month_of("sold_date").alias("month")).agg(*totals)
+    cells = materialize(cells, "shoe-months")
     volumes = dict(sorted(cells.groupBy("month").agg(F.sum("n")).collect()))
     months, effects = list(volumes), {}
     if months:
@@ -51,24 +49,22 @@ def monthly_price_index(sales: DataFrame) -> DataFrame:
 def _month_equations(cells: DataFrame, months: list[date]) -> tuple[np.ndarray, np.ndarray]:
     """How strongly shoes link each two months, and each month's excess over its shoes' means."""
     shoes = cells.groupBy("shoe_key").agg(
-        F.expr("map_from_entries(collect_list(struct(month, struct(n, log_prices)))) AS by_month"),
-        F.expr("sum(n) AS shoe_sales"),
-        F.expr("sum(log_prices) / sum(n) AS shoe_mean"),
-    )
-    shares = F.transform(
-        F.lit(months),
-        lambda month: F.zeroifnull(F.col("by_month")[month]["n"]) / F.col("shoe_sales"),
+        *named(
+            by_month="map_from_entries(collect_list(struct(month, struct(n, log_prices))))",
+            shoe_sales="sum(n)",
+            shoe_mean="sum(log_prices) / sum(n)",
+        )
     )
+
+    def share_sold_in(month: Column) -> Column:
+        return F.zeroifnull(F.col("by_month")[month]["n"]) / F.col("shoe_sales")
+
+    links = vector_to_array(Summarizer.sum(F.col("shares"), F.expr("double(cell.n)")))
     equations = (
-        shoes.select("shoe_mean", "by_month", array_to_vector(shares).alias("shares"))
+        shoes.withColumn("shares", array_to_vector(F.transform(F.lit(months), share_sold_in)))
         .select("shoe_mean", "shares", F.explode("by_month").alias("month", "cell"))
         .groupBy("month")
-        .agg(
-            vector_to_array(
-                Summarizer.sum(F.col("shares"), F.expr("double(cell.n)"))
-            ).alias("links"),
-            F.expr("sum(cell.log_prices - cell.n * shoe_mean) AS excess"),
-        )
+        .agg(*named(links=links, excess="sum(cell.log_prices - cell.n * shoe_mean)"))
     )
     rows = sorted(equations.collect())
     return np.array([row.links for row in rows]), np.array([row.excess for row in rows])

@@ -15,35 +15,33 @@ def weekly_candles(sales: DataFrame) -> DataFrame:
 
     A week without sales carries the last close and has no other price.
     """
-    daily = sales.groupBy("shoe_key", "sold_date").agg(
-        F.count("*").alias("sales_count"), *_candle("sale_key", *["sold_price"] * 4)
+    candle = named(
+        sales_count="count(*)",
+        open_price="min_by(sold_price, place)",
+        high_price="max(sold_price)",
+        low_price="min(sold_price)",
+        close_price="max_by(sold_price, place)",
     )
-    prices = ("open_price", "high_price", "low_price", "close_price")
-    weekly = (
-        daily.repartition("shoe_key")
+    # Date, then key, as one number: ordering by a struct would make Spark sort all the sales.
+    place = F.expr(f"decimal(unix_date(sold_date)) * {2**64} + sale_key")
+    next_week = F.lead("week").over(Window.partitionBy("shoe_key").orderBy("week"))
+    weeks_on = F.expr("explode(sequence(0, coalesce(int(datediff(next_week, week) / 7), 1) - 1))")
+    return (
+        sales.withColumn("place", place)
         .groupBy("shoe_key", week_of("sold_date").alias("week"))
-        .agg(F.sum("sales_count").alias("sales_count"), *_candle("sold_date", *prices))
-        .withColumn(
-            "next_week", F.lead("week").over(Window.partitionBy("shoe_key").orderBy("week"))
+        .agg(*candle)
+        .withColumn("next_week", next_week)
+        .withColumn("weeks_on", weeks_on)
+        .selectExpr(
+            "shoe_key",
+            "date_add(week, 7 * weeks_on) AS week_start",
+            "IF(weeks_on = 0, sales_count, 0) AS sales_count",
+            "IF(weeks_on = 0, open_price, NULL) AS open_price",
+            "IF(weeks_on = 0, high_price, NULL) AS high_price",
+            "IF(weeks_on = 0, low_price, NULL) AS low_price",
+            "close_price",
         )
     )
-    weeks_on = F.expr("explode(sequence(0, coalesce(int(datediff(next_week, week) / 7), 1) - 1))")
-    return weekly.withColumn("weeks_on", weeks_on).selectExpr(
-        "shoe_key",
-        "date_add(week, 7 * weeks_on) AS week_start",
-        "IF(weeks_on = 0, sales_count, 0) AS sales_count",
-        *(f"IF(weeks_on = 0, {price}, NULL) AS {price}" for price in prices[:3]),
-        "close_price",
-    )
-
-
-def _candle(order: str, opens: str, highs: str, lows: str, closes: str) -> list[Column]:
-    return named(
-        open_price=F.min_by(opens, order),
-        high_price=F.max(highs),
-        low_price=F.min(lows),
-        close_price=F.max_by(closes, order),
-    )
 
 
 def fading_average(sales: DataFrame, half_life_days: int = 14) -> DataFrame:

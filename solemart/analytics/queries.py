@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solemart.analytics import ageing, comparisons, demand, prices, sketches
+from solemart.analytics import ageing, comparisons, demand, prices, restocks, sketches
 from solemart.analytics.price_index import monthly_price_index
 from solemart.analytics.rescale import chain_pulls
 from solemart.cleansing.export import accepted_sales
@@ -35,9 +35,8 @@ def _home_interest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _activity(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return stg_sales(spark, data_dir), stg_social_posts(spark, data_dir), _home_interest(
-        spark, data_dir
-    )
+    posts = stg_social_posts(spark, data_dir)
+    return stg_sales(spark, data_dir), posts, _home_interest(spark, data_dir)
 
 
 def premium_decay_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,12 +56,12 @@ def silhouette_value_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_realized_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """The premium that each release, restocks included, commanded over its own retail price."""
-    return ageing.realized_premiums(stg_sales(spark, data_dir), stg_drops(spark, data_dir))
+    return restocks.realized_premiums(stg_sales(spark, data_dir), stg_drops(spark, data_dir))
 
 
 def restock_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each restock did to its shoe's resale price and volume within 30 days."""
-    return ageing.restock_effects(stg_sales(spark, data_dir), stg_drops(spark, data_dir))
+    return restocks.restock_effects(stg_sales(spark, data_dir), stg_drops(spark, data_dir))
 
 
 def colorway_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,11 +74,15 @@ def source_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.listing_price_gaps(_dollar_sales(spark, data_dir))
 
 
+def implied_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly rate that each foreign currency's prices imply, and so its premiums' bias."""
+    return comparisons.exchange_rates(stg_sales(spark, data_dir))
+
+
 def premium_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and premium by buyer region, which only the export carries."""
-    return comparisons.regional_premiums(
-        accepted_sales(read_table(spark, data_dir, "sales_export"))
-    )
+    sales = accepted_sales(read_table(spark, data_dir, "sales_export"))
+    return comparisons.regional_premiums(sales)
 
 
 def brand_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,9 +112,8 @@ def market_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_vs_sales_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, forum activity and search interest side by side, per shoe and week."""
-    return demand.weekly_activity(
-        demand.stack_activity(*_activity(spark, data_dir)), stg_shoes(spark, data_dir)
-    )
+    activity = demand.stack_activity(*_activity(spark, data_dir))
+    return demand.weekly_activity(activity, stg_shoes(spark, data_dir))
 
 
 def sales_with_demand(spark: SparkSession, data_dir: str) -> DataFrame:

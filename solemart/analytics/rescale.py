@@ -16,52 +16,42 @@ def chain_pulls(points: DataFrame) -> DataFrame:
     """Each term, place and date once, from the first pull that has it, on a common scale.
 
     A pull is scaled so that it agrees in total with the one before it on the dates they share.
-    Without such an overlap it starts a new ``segment`` at its own scale.
+    Without such an overlap it starts a new ``segment`` at its own scale. The chain of factors
+    is a running sum of logs, which is split over tasks like any other.
     """
     valid = points.where("interest BETWEEN 0 AND 100")
     points = materialize(first_per_key(valid, ["pull_id", "point_date"], ["position"]), "points")
-    earliest = first_per_key(points, [*_SERIES, "point_date"], _PULL_ORDER)
-    return earliest.join(_scales(_links(points)), "pull_id").selectExpr(
-        *_SERIES,
-        "point_date",
-        "pull_id",
-        "int(segment)",
-        "interest",
-        "interest * factor AS scaled_interest",
+    return (
+        first_per_key(points, [*_SERIES, "point_date"], _PULL_ORDER)
+        .join(_scales(_links(points)), "pull_id")
+        .withColumn("scaled_interest", F.expr("interest * factor"))
+        .select(*_SERIES, "point_date", "pull_id", "segment", "interest", "scaled_interest")
     )
 
 
 def _links(points: DataFrame) -> DataFrame:
     """Per pull: whether it starts a segment, and the log of its scale relative to the last."""
-    pulls = with_previous(
-        points.select(*_SERIES, *_PULL_ORDER).distinct(),
-        _SERIES,
-        _PULL_ORDER,
-        "pull_id",
-        "previous_id",
-    )
-    own = points.select("pull_id", "point_date", "interest")
-    before = points.selectExpr(
-        "pull_id AS previous_id", "point_date", "interest AS previous_interest"
-    )
+    pulls = points.select(*_SERIES, *_PULL_ORDER).distinct()
+    pulls = with_previous(pulls, _SERIES, _PULL_ORDER, "pull_id", "last_id")
+    last = points.selectExpr("pull_id AS last_id", "point_date", "interest AS last_interest")
     steps = (
-        own.join(pulls, "pull_id")
-        .join(before, ["previous_id", "point_date"])
+        points.join(pulls.select("pull_id", "last_id"), "pull_id")
+        .join(last, ["last_id", "point_date"])
         .groupBy("pull_id")
-        .agg(F.expr("ln(try_divide(sum(previous_interest), sum(interest))) AS step"))
+        .agg(F.expr("ln(try_divide(sum(last_interest), sum(interest))) AS step"))
     )
     links = pulls.join(steps, "pull_id", "left").selectExpr(
-        *_SERIES, *_PULL_ORDER, "int(step IS NULL) AS starts_segment", "coalesce(step, 0) AS step"
+        *_SERIES, *_PULL_ORDER, "int(step IS NULL) AS starts", "zeroifnull(step) AS step"
     )
     return materialize(links, "pull-links")
 
 
 def _scales(links: DataFrame) -> DataFrame:
     """Per pull: its segment, and the product of the steps since that segment began."""
-    chained = with_running_sums(links, _SERIES, _PULL_ORDER, segment="starts_segment", level="step")
+    chained = with_running_sums(links, _SERIES, _PULL_ORDER, segment="starts", level="step")
     chained = materialize(chained, "pull-levels")
     segment = [*_SERIES, "segment"]
-    starts = chained.where("starts_segment = 1").selectExpr(*segment, "level AS start_level")
+    starts = chained.where("starts = 1").selectExpr(*segment, "level AS start_level")
     return join_lookup(chained, starts, segment, spread_by=["pull_id"]).selectExpr(
-        "pull_id", "segment", "exp(level - start_level) AS factor"
+        "pull_id", "int(segment)", "exp(level - start_level) AS factor"
     )

@@ -2,10 +2,11 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from solemart.functions.columns import named
+from solemart.marts.enriched import having_premium
 from solemart.operators.dedup import top_per_key
 from solemart.operators.joins import join_lookup
 
@@ -15,13 +16,10 @@ BREADTH_DAYS = (1, 30, 90)
 
 def premium_bands(enriched: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Percentiles of each shoe's premium, off by at most ``1 / accuracy`` in rank."""
-    estimates = F.percentile_approx("pct_premium", [p / 100 for p in PERCENTILES], accuracy)
+    shares = [percent / 100 for percent in PERCENTILES]
+    estimates = F.percentile_approx("pct_premium", shares, accuracy)
     bands = {f"p{percent}": estimates[index] for index, percent in enumerate(PERCENTILES)}
-    return (
-        enriched.where("retail_price <> 0")
-        .groupBy("shoe_key")
-        .agg(*named(sales_count="count(*)", **bands))
-    )
+    return having_premium(enriched).groupBy("shoe_key").agg(*named(sales_count="count(*)", **bands))
 
 
 def market_breadth(sales: DataFrame, precision: int = 14) -> DataFrame:
@@ -31,19 +29,18 @@ def market_breadth(sales: DataFrame, precision: int = 14) -> DataFrame:
     default), and windows merge those. The calendar is cut into blocks that are merged in
     parallel; a day also goes to the next block, whose first windows reach back to it.
     """
-    daily = sales.groupBy("sold_date").agg(
-        *named(sales_count="count(*)", sketch=F.hll_sketch_agg("shoe_key", precision))
-    )
     own_block = F.floor(F.unix_date("sold_date") / max(BREADTH_DAYS))
     calendar = Window.partitionBy("block").orderBy(F.unix_date("sold_date"))
-    breadth = {
-        f"shoes_{days}d": F.hll_sketch_estimate(
-            F.hll_union_agg("sketch").over(calendar.rangeBetween(1 - days, 0))
-        )
-        for days in BREADTH_DAYS
-    }
+
+    def distinct_within(days: int) -> Column:
+        merged = F.hll_union_agg("sketch").over(calendar.rangeBetween(1 - days, 0))
+        return F.hll_sketch_estimate(merged)
+
+    breadth = {f"shoes_{days}d": distinct_within(days) for days in BREADTH_DAYS}
     return (
-        daily.withColumn("block", F.explode(F.array(own_block, own_block + 1)))
+        sales.groupBy("sold_date")
+        .agg(*named(sales_count="count(*)", sketch=F.hll_sketch_agg("shoe_key", precision)))
+        .withColumn("block", F.explode(F.array(own_block, own_block + 1)))
         .withColumns(breadth)
         .where(F.col("block") == own_block)
         .select("sold_date", "sales_count", *breadth)
@@ -58,20 +55,15 @@ def heavy_sellers(
     Every such shoe is found, none below ``share - error`` is, and counts are within ``error``
     of the total. The sketch errs by less than 3.5 over the number of items that it tracks.
     """
-    known = join_lookup(
-        sales, shoes.select("shoe_key"), ["shoe_key"], "left_semi", spread_by=["sale_key"]
-    )
     tracked, candidates = math.ceil(7 / error), math.ceil(1 / (share - error))
-    top = known.agg(
-        F.count("*").alias("total_sales"),
-        F.expr(f"approx_top_k(shoe_key, {candidates}, {tracked}) AS top"),
-    )
-    heavy = top.selectExpr("total_sales", "inline(top) AS (shoe_key, estimated_sales)").where(
-        F.col("estimated_sales") >= F.col("total_sales") * (share - error / 2)
-    )
-    return shoes.join(F.broadcast(heavy), "shoe_key").select(
-        "shoe_key", "search_term", "estimated_sales", "total_sales"
+    top = f"approx_top_k(shoe_key, {candidates}, {tracked})"
+    heavy = (
+        join_lookup(sales, shoes, ["shoe_key"], "left_semi", spread_by=["sale_key"])
+        .agg(*named(total_sales="count(*)", top=top))
+        .selectExpr("inline(top) AS (shoe_key, estimated_sales)", "total_sales")
+        .where(F.col("estimated_sales") >= F.col("total_sales") * (share - error / 2))
     )
+    return shoes.select("shoe_key", "search_term").join(F.broadcast(heavy), "shoe_key")
 
 
 def sample_per_shoe(sales: DataFrame, size: int = 200, seed: int = 0) -> DataFrame:
@@ -81,8 +73,9 @@ def sample_per_shoe(sales: DataFrame, size: int = 200, seed: int = 0) -> DataFra
     row order, on the division into files or on which tasks were retried.
     """
     draw = [F.xxhash64("sale_key", F.lit(seed)), "sale_key"]
-    sample = top_per_key(sales, ["shoe_key"], draw, size)
     totals = sales.groupBy("shoe_key").agg(F.count("*").alias("shoe_sales"))
-    return sample.join(totals, "shoe_key").select(
-        "sale_key", "shoe_key", "sold_date", "sold_price", "shoe_sales"
+    return (
+        top_per_key(sales, ["shoe_key"], draw, size)
+        .join(totals, "shoe_key")
+        .select("sale_key", "shoe_key", "sold_date", "sold_price", "shoe_sales")
     )

@@ -7,20 +7,20 @@ from solemart.functions.dates import export_date_format, parse_export_date
 from solemart.functions.numbers import money_status, parse_money
 from solemart.functions.text import null_if_empty, search_term_of
 from solemart.operators.joins import join_lookup
+from solemart.operators.sizes import measured
 
 
 def name_spellings(export: DataFrame) -> DataFrame:
     """Each distinct raw name with its term, its rows, and how many names share that term."""
-    names = (
+    names = measured(
         export.where("sneaker_name IS NOT NULL")
         .groupBy("sneaker_name")
         .agg(F.count("*").alias("row_count"))
         .withColumn("search_term", null_if_empty(search_term_of("sneaker_name")))
     )
     spellings = names.groupBy("search_term").agg(F.count("*").alias("spellings"))
-    return join_lookup(
-        names, spellings, ["search_term"], "left", spread_by=["sneaker_name"]
-    ).select("sneaker_name", "search_term", "row_count", "spellings")
+    counted = join_lookup(names, spellings, ["search_term"], "left", spread_by=["sneaker_name"])
+    return counted.select("sneaker_name", "search_term", "row_count", "spellings")
 
 
 def typed_prices(export: DataFrame) -> DataFrame:

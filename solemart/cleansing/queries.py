@@ -46,9 +46,8 @@ def clean_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sale_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank and the stable sale id of every export row."""
-    return with_sale_ids(
-        _export(spark, data_dir).select("row_id", "order_date", "sneaker_name")
-    ).select("row_id", "row_index", "source_item_id")
+    identifying = _export(spark, data_dir).select("row_id", "order_date", "sneaker_name")
+    return with_sale_ids(identifying).select("row_id", "row_index", "source_item_id")
 
 
 def sales_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:

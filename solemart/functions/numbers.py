@@ -8,6 +8,7 @@ from solemart.functions.text import WHITE_SPACE
 from solemart.schemas import PRICE
 
 _UNSIGNED = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_NUMBER = rf"^[+-]?{_UNSIGNED}(?:[eE][+-]?[0-9]+)?\z"
 _NOT_DIGIT_OR_DOT = "[^0-9.]+"
 
 
@@ -37,12 +38,14 @@ def parse_decimal(text: str, kind: DecimalType) -> Column:
     number = f"btrim({text}, '{WHITE_SPACE}')"
     return F.expr(
         rf"""CASE WHEN {text} RLIKE r'^{_UNSIGNED}\z' THEN {text}
-                  WHEN {number} RLIKE r'^[+-]?{_UNSIGNED}(?:[eE][+-]?[0-9]+)?\z'
+                  WHEN {number} RLIKE r'{_NUMBER}'
                   THEN IF(try_cast({number} AS double) = 0, '0', {number})
              END"""
     ).try_cast(kind)
 
 
 def parse_integer(text: str) -> Column:
-    """A 32-bit whole number; "3.0" is one and "3.5" is not."""
-    return F.expr(rf"try_cast(regexp_replace({text}, r'\.0+\z', '') AS int)")
+    """A 32-bit whole number; "3.0" and "1e3" are whole and "3.5" is not."""
+    number = f"try_cast({text} AS double)"
+    is_whole = f"trim({text}) RLIKE r'{_NUMBER}' AND {number} = rint({number})"
+    return F.expr(f"try_cast(IF({is_whole}, {number}, NULL) AS int)")

@@ -43,6 +43,11 @@ def slug_of(term: ColumnOrName) -> Column:
     return F.coalesce(null_if_empty(slug), F.lit("untitled"))
 
 
+def from_uri(path: str) -> Column:
+    """A file's name or path as the file system has it; Spark reports it percent-encoded."""
+    return F.expr(f"url_decode(replace({path}, '+', '%2B'))")
+
+
 def size_in_title(title: ColumnOrName) -> Column:
     """The first free-standing number of a listing title, if it is a plausible shoe size.
 

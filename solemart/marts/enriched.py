@@ -69,6 +69,11 @@ def enrich_sales(
     )
 
 
+def having_premium(enriched: DataFrame) -> DataFrame:
+    """The sales that have a premium. Testing the retail price lets Spark filter the shoes."""
+    return enriched.where("retail_price <> 0")
+
+
 def label_interest(interest: DataFrame, shoes: DataFrame) -> DataFrame:
     """The interest points of known shoes, each with its shoe's term."""
     terms = shoes.select("shoe_key", "search_term")

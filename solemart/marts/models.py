@@ -32,10 +32,8 @@ class Models:
 
     def for_term(self, term: str | None) -> "Models":
         """The models of one shoe. Its key is looked up first, so that the scans filter on it."""
-        found = (
-            self.read("dim_shoes").where(F.col("search_term") == term).select("shoe_key").first()
-        )
-        is_shoe = F.col("shoe_key") == (found["shoe_key"] if found else None)
+        shoe = self.read("dim_shoes").where(F.col("search_term") == term).first()
+        is_shoe = F.col("shoe_key") == (shoe["shoe_key"] if shoe else None)
         return Models(lambda name: self.read(name).where(is_shoe))
 
     @cached_property

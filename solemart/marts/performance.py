@@ -6,6 +6,7 @@ from solemart.functions.columns import named
 from solemart.functions.figures import from_basis_points, in_basis_points, weighted_mean
 from solemart.marts.enriched import with_premiums
 from solemart.operators.quantiles import cumulate, median
+from solemart.operators.sizes import broadcast_if_small
 from solemart.schemas import FRACTION, PRICE, PRICE_DIFFERENCE
 
 
@@ -17,9 +18,8 @@ def shoe_performance(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     distinct prices rather than its sales.
     """
     prices = sales.groupBy("shoe_key", "sold_price").count()
-    premiums = with_premiums(prices.join(catalog, "shoe_key")).withColumn(
-        "points", in_basis_points("pct_premium")
-    )
+    premiums = with_premiums(prices.join(broadcast_if_small(catalog), "shoe_key"))
+    premiums = premiums.withColumn("points", in_basis_points("pct_premium"))
     distribution = cumulate(premiums, ["shoe_key"], "pct_premium", point_sum="sum(points * count)")
     variance = "sum(count * pow(points - point_sum / group_count, 2)) / sum(count)"
     return distribution.groupBy("shoe_key", "search_term", "brand", "model_name").agg(

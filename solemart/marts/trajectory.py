@@ -120,12 +120,12 @@ def _with_context(sales: DataFrame, profile: DataFrame) -> DataFrame:
         heavy = sales.join(F.broadcast(best_sellers), "shoe_key", "left_semi")
         placed = _from_windows(ordinary).unionByName(_from_totals(heavy))
     delta = F.expr("pct_premium - previous_premium").cast(FRACTION)
-    return placed.withColumn("premium_delta_vs_prev_sale", delta).select(
-        *sales.columns, *CONTEXT_COLUMNS
-    )
+    placed = placed.withColumn("premium_delta_vs_prev_sale", delta)
+    return placed.select(*sales.columns, *CONTEXT_COLUMNS)
 
 
 def _from_windows(sales: DataFrame) -> DataFrame:
+    """For shoes that fit one task."""
     shoe = Window.partitionBy("shoe_key")
 
     def over_week(aggregate: Column) -> Column:
@@ -135,11 +135,10 @@ def _from_windows(sales: DataFrame) -> DataFrame:
         return aggregate.over(until_today) - F.zeroifnull(aggregate.over(before_week))
 
     rolling = quotient(over_week(F.sum("pct_premium")), over_week(F.count("pct_premium")))
+    rank = F.rank().over(shoe.orderBy(F.desc("pct_premium")))
     # In this order the last two windows share one sort.
     return (
-        sales.withColumn(
-            "premium_rank_in_shoe", F.rank().over(shoe.orderBy(F.desc("pct_premium"))).cast("long")
-        )
+        sales.withColumn("premium_rank_in_shoe", rank.cast("long"))
         .withColumn("day", F.unix_date("sold_date"))
         .withColumn("previous_premium", F.lag("pct_premium").over(shoe.orderBy("day", "sale_key")))
         .withColumn("rolling_7d_avg_pct_premium", rolling.cast(FRACTION))
@@ -148,5 +147,6 @@ def _from_windows(sales: DataFrame) -> DataFrame:
 
 
 def _from_totals(sales: DataFrame) -> DataFrame:
+    """For shoes of any size."""
     sales = with_previous(sales, ["shoe_key"], _SALE_ORDER, "pct_premium", "previous_premium")
     return with_premium_rank(with_rolling_premium(sales))

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from solemart.functions.columns import named
 from solemart.marts.enriched import shoe_catalog
 from solemart.matching.terms import with_main_shoe
 from solemart.matching.words import may_be_misspelt, near_spellings, plain_text, words_of
@@ -17,10 +18,11 @@ from solemart.operators.components import connected_components
 from solemart.operators.dedup import first_per_key
 from solemart.operators.frames import compute_once, run_together, union_all
 from solemart.operators.joins import join_lookup
+from solemart.operators.sizes import measured
 from solemart.schemas import SHOE_ATTRIBUTES
 from solemart.sources.scratch import materialize
 from solemart.warehouse.dimensions import with_row_counts
-from solemart.warehouse.store import KEYS, Warehouse
+from solemart.warehouse.store import KEYS, SHOE_DEPENDANTS, Warehouse
 
 # Sellers' short forms, with the words they stand for.
 ABBREVIATIONS = {
@@ -51,25 +53,16 @@ def find_identities(
     the shoes concerned do not have different first release dates.
     """
     keyed = materialize(_match_keys(shoe_catalog(shoes, drops), abbreviations), "match-keys")
-    shared = (
-        keyed.groupBy("match_key")
-        .agg(
-            F.expr("min(shoe_key) AS first_shoe"),
-            F.expr(
-                "min(shoe_key) < max(shoe_key) AND min(release_date) <=> max(release_date) AS links"
-            ),
-        )
-        .where("links")
-    )
-    edges = join_lookup(keyed, shared, ["match_key"], spread_by=["shoe_key"]).select(
-        "shoe_key", "first_shoe"
-    )
-    products = (
+    agreeing = "min(shoe_key) < max(shoe_key) AND min(release_date) <=> max(release_date)"
+    shared = keyed.groupBy("match_key").agg(*named(first_shoe="min(shoe_key)", links=agreeing))
+    linked = join_lookup(keyed, shared.where("links"), ["match_key"], spread_by=["shoe_key"])
+    products = connected_components(linked.select("shoe_key", "first_shoe"))
+    grouped = (
         with_row_counts(shoes, sales_count=fact_sales)
-        .join(connected_components(edges).withColumnRenamed("node", "shoe_key"), "shoe_key", "left")
-        .withColumn("component", F.coalesce("component", "shoe_key"))
+        .join(products.toDF("shoe_key", "product"), "shoe_key", "left")
+        .withColumn("product", F.coalesce("product", "shoe_key"))
     )
-    return with_main_shoe(products, "component").drop("component")
+    return with_main_shoe(grouped, "product").drop("product")
 
 
 def merge_shoes(
@@ -79,16 +72,13 @@ def merge_shoes(
 
     Releases and facts are repointed before any shoe is removed, so a stop leaves no orphan.
     """
-    tables = map(warehouse.read, ("dim_shoes", "dim_drops", "fact_sales"))
-    identities = materialize(find_identities(*tables, abbreviations), "identities")
-    variants = materialize(identities.where("variant_count > 1"), "variants")
+    shoes, drops, sales = map(warehouse.read, ("dim_shoes", "dim_drops", "fact_sales"))
+    identities = materialize(find_identities(shoes, drops, sales, abbreviations), "identities")
+    variants = measured(identities.where("variant_count > 1"))
     if not variants.isEmpty():
-        dependants = [name for name in warehouse.tables if name != "dim_shoes"]
-        run_together(
-            warehouse.spark,
-            {name: partial(_repoint, warehouse, name, variants) for name in dependants},
-        )
-        shoes = warehouse.read("dim_shoes")
+        tables = SHOE_DEPENDANTS.values()
+        rewrites = {name: partial(_repoint, warehouse, name, variants) for name in tables}
+        run_together(warehouse.spark, rewrites)
         unaffected = shoes.join(variants, "shoe_key", "left_anti")
         warehouse.tables["dim_shoes"].replace(unaffected.unionByName(_survivors(variants)))
     return identities
@@ -101,55 +91,48 @@ def _match_keys(catalog: DataFrame, abbreviations: Mapping[str, str]) -> DataFra
     def written_out(word: Column) -> Column:
         return F.coalesce(long_forms[word], word) if abbreviations else word
 
+    def keys(rows: DataFrame, kind: str, parts: str, *kept: str) -> DataFrame:
+        return rows.selectExpr("shoe_key", f"concat_ws(' ', '{kind}', {parts}) AS match_key", *kept)
+
     # "&" vanishes as punctuation, so "and" has to go too.
     words = F.sort_array(F.transform(F.array_remove(words_of("plain"), "and"), written_out))
-    terms = compute_once(catalog.withColumn("plain", plain_text("search_term")), words=words).where(
-        "array_size(words) > 0"
-    )
-    same_text = terms.selectExpr("shoe_key", "concat('text:', plain) AS match_key")
-    same_words = terms.selectExpr(
-        "shoe_key", "concat_ws(' ', 'words:', words) AS match_key", "release_date"
-    )
-    one_slip = (
-        terms.selectExpr("shoe_key", "release_date", "words", "posexplode(words) AS (place, word)")
+    terms = catalog.withColumn("plain", plain_text("search_term")).where("plain <> ''")
+    worded = compute_once(terms, words=words)
+    slips = (
+        worded.selectExpr("*", "posexplode(words) AS (place, word)")
         .where(may_be_misspelt(F.col("word")))
         .withColumn("others", F.expr("filter(words, (word, index) -> index <> place)"))
         .withColumn("spelling", F.explode(near_spellings(F.col("word"))))
-        .selectExpr(
-            "shoe_key", "concat_ws(' ', 'slip:', spelling, others) AS match_key", "release_date"
-        )
     )
-    return union_all([same_text, same_words, one_slip])
+    return union_all(
+        [
+            keys(terms, "same text:", "plain"),
+            keys(worded, "same words:", "words", "release_date"),
+            keys(slips, "one slip:", "spelling, others", "release_date"),
+        ]
+    )
 
 
 def _repoint(warehouse: Warehouse, name: str, variants: DataFrame) -> None:
     """Rewrite a table. Where two rows come to share a natural key, the main shoe's stays."""
     stored, keys = warehouse.read(name), KEYS[name]
     mains = variants.select("shoe_key", "main_shoe_key")
-    rows = join_lookup(stored, mains, ["shoe_key"], "left", spread_by=[keys.surrogate]).withColumns(
-        {
-            "moved": F.expr("shoe_key <> main_shoe_key"),
-            "shoe_key": F.coalesce("main_shoe_key", "shoe_key"),
-        }
+    rows = (
+        join_lookup(stored, mains, ["shoe_key"], "left", spread_by=[keys.surrogate])
+        .withColumn("moved", F.expr("shoe_key <> main_shoe_key"))
+        .withColumn("shoe_key", F.coalesce("main_shoe_key", "shoe_key"))
     )
     if "shoe_key" in keys.natural:
-        merged = first_per_key(
-            rows.where("moved IS NOT NULL"), keys.natural, ["moved", keys.surrogate]
-        )
-        rows = rows.where("moved IS NULL").unionByName(merged)
+        merged, others = rows.where("moved IS NOT NULL"), rows.where("moved IS NULL")
+        rows = others.unionByName(first_per_key(merged, keys.natural, ["moved", keys.surrogate]))
     warehouse.tables[name].replace(rows.select(*stored.columns))
 
 
 def _survivors(variants: DataFrame) -> DataFrame:
     """Each main shoe, its missing attributes filled from the best-selling variant having them."""
-    standing = "struct(sales_count, ~shoe_key)"
-    columns = ("search_term", *SHOE_ATTRIBUTES, "created_at")
-    best_known = (
-        F.expr(f"max_by({name}, {standing}) FILTER (WHERE {name} IS NOT NULL) AS {name}")
-        for name in columns
-    )
-    return (
-        variants.groupBy("main_shoe_key")
-        .agg(*best_known)
-        .withColumnRenamed("main_shoe_key", "shoe_key")
-    )
+    best_known = {
+        name: f"max_by({name}, struct(sales_count, ~shoe_key)) FILTER (WHERE {name} IS NOT NULL)"
+        for name in ("search_term", *SHOE_ATTRIBUTES, "created_at")
+    }
+    mains = variants.groupBy("main_shoe_key").agg(*named(**best_known))
+    return mains.withColumnRenamed("main_shoe_key", "shoe_key")

@@ -11,24 +11,22 @@ from solemart.matching.terms import groups_by_shared_listings, slug_variants
 from solemart.matching.titles import learn_phrases, match_titles
 from solemart.models.evaluation import HOLDOUT_START, Backtest
 from solemart.operators.joins import join_lookup
-from solemart.sources.dataset import read_table
+from solemart.sources.dataset import read_table, read_tables
 from solemart.sources.listings import usable_listings
 from solemart.warehouse.dimensions import with_row_counts
-from solemart.warehouse.store import trial_warehouse
+from solemart.warehouse.store import SHOE_DEPENDANTS, trial_warehouse
 
 
 def term_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shoes stored under several spellings of one term, whose facts therefore never join."""
-    return slug_variants(
-        read_table(spark, data_dir, "dim_shoes"), read_table(spark, data_dir, "fact_sales")
-    )
+    shoes = read_table(spark, data_dir, "dim_shoes")
+    return slug_variants(shoes, read_table(spark, data_dir, "fact_sales"))
 
 
 def overlapping_term_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of terms whose searches return the same listings, and so split those sales."""
-    return groups_by_shared_listings(
-        usable_listings(read_table(spark, data_dir, "listing_responses"))
-    )
+    responses = read_table(spark, data_dir, "listing_responses")
+    return groups_by_shared_listings(usable_listings(responses))
 
 
 def shoe_identity_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,36 +36,28 @@ def shoe_identity_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     own key in the rewritten tables, which are none if it was merged away.
     """
     warehouse = trial_warehouse(spark, data_dir)
-    identities = merge_shoes(warehouse).selectExpr(
-        "shoe_key",
-        "search_term",
-        "main_shoe_key",
-        "variant_count",
-        "shoe_key <> main_shoe_key AS merged",
-    )
-    return with_row_counts(
-        identities,
-        release_count=warehouse.read("dim_drops"),
-        sale_count=warehouse.read("fact_sales"),
-        post_count=warehouse.read("fact_social_posts"),
-        interest_count=warehouse.read("fact_search_interest"),
+    identities = (
+        merge_shoes(warehouse)
+        .select("shoe_key", "search_term", "main_shoe_key", "variant_count")
+        .withColumn("merged", F.expr("shoe_key <> main_shoe_key"))
     )
+    rewritten = {count: warehouse.read(name) for count, name in SHOE_DEPENDANTS.items()}
+    return with_row_counts(identities, **rewritten)
 
 
 def listing_shoe_match(
-    spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START
+    spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START, folder: str | None = None
 ) -> DataFrame:
-    """Learn titles from listings sold before ``cutoff``, and name the shoe of each later one."""
-    shoes = read_table(spark, data_dir, "dim_shoes")
-    titled = read_table(spark, data_dir, "fact_sales").where(
-        (F.col("source") == LISTING_SOURCE) & F.isnotnull("title")
-    )
-    listings = join_lookup(
-        titled, shoes.select("shoe_key"), ["shoe_key"], "left_semi", spread_by=["sale_key"]
-    )
+    """Learn titles from listings sold before ``cutoff``, and name the shoe of each later one.
+
+    The model, the predictions and their accuracy go to ``folder``, by default in scratch space.
+    """
+    shoes, sales = read_tables(spark, data_dir, "dim_shoes", "fact_sales").values()
+    titled = sales.where((F.col("source") == LISTING_SOURCE) & F.isnotnull("title"))
+    listings = join_lookup(titled, shoes, ["shoe_key"], "left_semi", spread_by=["sale_key"])
     is_past = F.col("sold_date") < cutoff
 
-    backtest = Backtest(spark, "listing-shoe-match")
+    backtest = Backtest(spark, "listing-shoe-match", folder)
     phrases = backtest.save_table("phrases", learn_phrases(listings.where(is_past), shoes))
     matched = match_titles(listings.where(~is_past), phrases)
     return backtest.report(

@@ -15,56 +15,50 @@ from solemart.warehouse.dimensions import with_row_counts
 def with_main_shoe(shoes: DataFrame, group: str) -> DataFrame:
     """Add the size of each shoe's ``group`` and its best-selling shoe, the lowest key on ties."""
     shoes = measured(shoes)
-    groups = shoes.groupBy(group).agg(
-        F.count("*").alias("variant_count"),
-        F.expr("min(struct(-sales_count, shoe_key)).shoe_key AS main_shoe_key"),
-    )
+    best_seller = "min(struct(-sales_count, shoe_key)).shoe_key"
+    groups = shoes.groupBy(group).agg(*named(variant_count="count(*)", main_shoe_key=best_seller))
     return join_lookup(shoes, groups, [group], spread_by=["shoe_key"])
 
 
 def slug_variants(shoes: DataFrame, fact_sales: DataFrame) -> DataFrame:
     """The shoes whose terms differ from another's only in what a slug leaves out."""
-    slugged = with_row_counts(
-        shoes.withColumn("slug", slug_of("search_term")), sales_count=fact_sales
-    )
+    slugged = shoes.select("shoe_key", "search_term", slug_of("search_term").alias("slug"))
     return (
-        with_main_shoe(slugged.select("shoe_key", "search_term", "slug", "sales_count"), "slug")
+        with_main_shoe(with_row_counts(slugged, sales_count=fact_sales), "slug")
         .where("variant_count > 1")
-        .select("shoe_key", "search_term", "slug", "variant_count", "sales_count", "main_shoe_key")
+        .select(*slugged.columns, "variant_count", "sales_count", "main_shoe_key")
     )
 
 
 def groups_by_shared_listings(listings: DataFrame) -> DataFrame:
     """Each term with the group of terms that chains of shared listings link it to."""
-    found = materialize(
-        listings.select("source_item_id", "search_term").distinct(), "found-listings"
-    )
-    finders = (
-        found.groupBy("source_item_id")
-        .agg(*named(terms="count(*)", first_term="min(search_term)"))
-        .where("terms > 1")
-    )
-    links = materialize(
-        join_lookup(found, finders, ["source_item_id"], "left", spread_by=["search_term"])
-        .groupBy("search_term", "first_term")
-        .count(),
-        "term-links",
-    )
+    links = materialize(_term_links(listings), "term-links")
     groups = connected_components(links.select("search_term", "first_term"))
+    groups = groups.toDF("search_term", "group_term")
     terms = (
         links.groupBy("search_term")
-        .agg(
-            F.expr("sum(count) AS listing_count"),
-            F.expr("sum(nvl2(first_term, count, 0)) AS shared_count"),
-        )
-        .join(groups.withColumnRenamed("node", "search_term"), "search_term", "left")
-        .withColumn("group_term", F.coalesce("component", "search_term"))
+        .agg(*named(listing_count="sum(count)", shared_count="sum(nvl2(first_term, count, 0))"))
+        .join(groups, "search_term", "left")
+        .withColumn("group_term", F.coalesce("group_term", "search_term"))
     )
-    others = groups.groupBy(F.col("component").alias("group_term")).count()
-    return join_lookup(terms, others, ["group_term"], "left", spread_by=["search_term"]).selectExpr(
-        "search_term",
-        "group_term",
-        "coalesce(count, 0) + 1 AS group_size",
-        "listing_count",
-        "shared_count",
+    sizes = groups.groupBy("group_term").agg(*named(group_size="count(*) + 1"))
+    return (
+        join_lookup(terms, sizes, ["group_term"], "left", spread_by=["search_term"])
+        .fillna({"group_size": 1})
+        .select("search_term", "group_term", "group_size", "listing_count", "shared_count")
+    )
+
+
+def _term_links(listings: DataFrame) -> DataFrame:
+    """Each term's listings, counted by the first term that found them, or null if unshared.
+
+    Linking every finder of a listing to the first one connects them all without pairing them.
+    """
+    found = materialize(listings.select("source_item_id", "search_term").distinct(), "found")
+    shared = (
+        found.groupBy("source_item_id")
+        .agg(*named(finders="count(*)", first_term="min(search_term)"))
+        .where("finders > 1")
     )
+    marked = join_lookup(found, shared, ["source_item_id"], "left", spread_by=["search_term"])
+    return marked.groupBy("search_term", "first_term").count()

@@ -20,9 +20,9 @@ _PLAIN_LETTERS = {
 
 def plain_text(text: ColumnOrName) -> Column:
     """Lower-case words without accents or apostrophes, separated by single spaces."""
-    letters = F.translate(
-        F.lower(text), "".join(_PLAIN_LETTERS) + "'’", "".join(_PLAIN_LETTERS.values())
-    )
+    # Characters past the end of the replacements, here the apostrophes, are deleted.
+    accented, plain = "".join(_PLAIN_LETTERS) + "'’", "".join(_PLAIN_LETTERS.values())
+    letters = F.translate(F.lower(text), accented, plain)
     return F.trim(F.regexp_replace(letters, r"[^\p{L}\p{M}\p{N}]+", " "))
 
 

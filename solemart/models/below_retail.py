@@ -12,121 +12,85 @@ from pyspark.sql import functions as F
 
 from solemart.functions.columns import named
 from solemart.functions.dates import month_of
-from solemart.models.features import fit_regression, hype, log_multiple
+from solemart.models.features import hype, log_multiple
+from solemart.models.regression import fit_regression
 from solemart.operators.frames import union_all
 
-FEATURES = (
-    "level",
-    "below_share",
-    "settled_level",
-    "hype_to_lose",
-    "level_at_risk",
-    "recent_releases",
-    "recent_posts",
-    "recent_interest",
-)
+_FEATURES = {
+    "level": "level",
+    "below_share": "below_share",
+    "settled_level": "level * evidence / (evidence + 1)",
+    "hype_to_lose": "past_hype - coming_hype",
+    "level_at_risk": "level * (past_hype - coming_hype)",
+    "recent_releases": "zeroifnull(releases)",
+    "recent_posts": "log1p(zeroifnull(posts))",
+    "recent_interest": "zeroifnull(interest) / 100",
+}
 
 
 def quarter_snapshots(
-    enriched: DataFrame,
-    drops: DataFrame,
-    posts: DataFrame,
-    interest: DataFrame,
-    start: date,
-    history: int = 8,
+    activity: DataFrame, drops: DataFrame, start: date, history: int = 8
 ) -> DataFrame:
     """One row per shoe and ``quarter``, for the one from ``start`` and ``history`` before it.
 
-    ``start`` is the first day of a month. The features use only what is dated before the
-    quarter. ``fell_below`` is the outcome, and null if the shoe did not sell in the quarter.
+    ``activity`` is ``stack_activity`` over enriched sales that have a premium. The features use
+    only what is dated before the quarter, and a shoe without a sale by then has no row.
+    ``fell_below`` is the outcome, and null if the shoe did not sell in the quarter.
     """
     if start.day != 1:
         raise ValueError(f"A quarter starts on the first day of a month, not on {start}")
-    quarters = F.transform(
-        F.sequence(F.lit(0), F.lit(history)), lambda back: F.add_months(F.lit(start), back * -3)
+    quarters = f"transform(sequence(0, {history}), back -> add_months(date'{start}', -3 * back))"
+    months_before = "12 * (year(quarter) - year(month)) + month(quarter) - month(month)"
+    # A month weighs half of the next, and grows with the root of its sales, not with them.
+    weight = "IF(age > 0 AND sales > 0, (pow(0.5, age) + 1e-6) / sqrt(sales), NULL)"
+    coming, last = "FILTER (WHERE age BETWEEN -2 AND 0)", "FILTER (WHERE age BETWEEN 1 AND 3)"
+    standing = named(
+        fell_below=f"2 * sum(below) {coming} > nullif(sum(sales) {coming}, 0)",
+        evidence="sum(weight * sales)",
+        level="tanh(sum(weight * multiples) / sum(weight * sales))",
+        below_share="sum(weight * below) / sum(weight * sales)",
+        past_hype="sum(weight * hype) / sum(weight * sales)",
+        coming_hype=hype("datediff(quarter, max(first_release)) + 45"),
+        releases=f"sum(releases) {last}",
+        posts=f"sum(posts) {last}",
+        interest=f"avg(interest) {last}",
     )
-    last_quarter = "FILTER (WHERE age BETWEEN 1 AND 3)"
-    this_quarter = "FILTER (WHERE age BETWEEN -2 AND 0)"
     return (
-        _shoe_months(enriched, drops, posts, interest)
-        .withColumn("quarter", F.explode(quarters))
-        .withColumn(
-            "age", F.expr("12 * (year(quarter) - year(month)) + month(quarter) - month(month)")
-        )
-        .withColumn(
-            "weight",
-            F.expr("IF(age > 0 AND sales > 0, (pow(0.5, age) + 1e-6) / sqrt(sales), NULL)"),
-        )
+        _shoe_months(activity, drops)
+        .withColumn("quarter", F.explode(F.expr(quarters)))
+        .withColumn("age", F.expr(months_before))
+        .withColumn("weight", F.expr(weight))
         .groupBy("shoe_key", "quarter")
-        .agg(
-            F.expr(
-                f"2 * sum(below) {this_quarter} > nullif(sum(sales) {this_quarter}, 0) AS fell_below"
-            ),
-            F.expr("tanh(sum(weight * multiples) / sum(weight * sales)) AS level"),
-            F.expr("sum(weight * below) / sum(weight * sales) AS below_share"),
-            F.expr("sum(weight * hype) / sum(weight * sales) AS past_hype"),
-            F.expr("sum(weight * sales) AS evidence"),
-            F.expr("max(first_release) AS first_release"),
-            F.expr(f"double(sum(releases) {last_quarter}) AS recent_releases"),
-            F.expr(f"log1p(sum(posts) {last_quarter}) AS recent_posts"),
-            F.expr(f"avg(interest) {last_quarter} / 100 AS recent_interest"),
-        )
+        .agg(*standing)
         .where("evidence IS NOT NULL")
-        .withColumn(
-            "hype_to_lose",
-            F.col("past_hype") - hype(F.expr("datediff(quarter, first_release) + 45")),
-        )
-        .selectExpr(
-            "*",
-            "level * evidence / (evidence + 1) AS settled_level",
-            "level * hype_to_lose AS level_at_risk",
-        )
-        .fillna(0, list(FEATURES))
-        .select("shoe_key", "quarter", "fell_below", *FEATURES)
+        .select("shoe_key", "quarter", "fell_below", *named(**_FEATURES))
     )
 
 
 def fit_risk(snapshots: DataFrame) -> PipelineModel:
     """Learn from the snapshots of finished quarters."""
-    known = snapshots.where("fell_below IS NOT NULL").withColumn(
-        "label", F.expr("double(fell_below)")
-    )
-    return fit_regression(known, FEATURES, family="binomial")
+    examples = snapshots.withColumn("label", F.expr("double(fell_below)")).dropna(subset="label")
+    return fit_regression(examples, list(_FEATURES), family="binomial")
 
 
 def score_risk(model: PipelineModel, snapshots: DataFrame) -> DataFrame:
     """Each snapshot's ``risk``, from 0 to 1, beside its outcome."""
-    return model.transform(snapshots).selectExpr("shoe_key", "fell_below", "prediction AS risk")
+    risk = F.round("prediction", 6).alias("risk")
+    return model.transform(snapshots).select("shoe_key", "fell_below", risk)
 
 
-def _shoe_months(
-    enriched: DataFrame, drops: DataFrame, posts: DataFrame, interest: DataFrame
-) -> DataFrame:
-    sales = enriched.where("retail_price <> 0").select(
-        "shoe_key",
-        "pct_premium",
-        *named(
-            day="sold_date",
-            first_release="release_date",
-            multiple=log_multiple("pct_premium"),
-            hype=hype("days_since_release"),
-        ),
-    )
-    activity = union_all(
-        [
-            sales,
-            drops.selectExpr("shoe_key", "release_date AS day", "drop_key"),
-            posts.selectExpr("shoe_key", "created_date AS day", "post_key"),
-            interest.selectExpr("shoe_key", "point_date AS day", "interest"),
-        ]
-    )
-    return activity.groupBy("shoe_key", month_of("day").alias("month")).agg(
-        F.expr("count(pct_premium) AS sales"),
-        F.expr("count_if(pct_premium < 0) AS below"),
-        F.expr("sum(multiple) AS multiples"),
-        F.expr("sum(hype) AS hype"),
-        F.expr("max(first_release) AS first_release"),
-        F.expr("count(drop_key) AS releases"),
-        F.expr("count(post_key) AS posts"),
-        F.expr("avg(interest) AS interest"),
+def _shoe_months(activity: DataFrame, drops: DataFrame) -> DataFrame:
+    is_sale = F.isnotnull("sale_key")
+    totals = named(
+        sales="count(sale_key)",
+        below="count_if(pct_premium < 0)",
+        multiples=F.sum(F.when(is_sale, log_multiple("pct_premium"))),
+        hype=F.sum(F.when(is_sale, hype("days_since_release"))),
+        first_release="max(release_date)",
+        releases="count(drop_key)",
+        posts="count(post_key)",
+        interest="avg(interest)",
     )
+    releases = drops.selectExpr("shoe_key", "release_date AS day", "drop_key")
+    month = month_of("day").alias("month")
+    return union_all([activity, releases]).groupBy("shoe_key", month).agg(*totals)

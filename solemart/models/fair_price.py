@@ -12,7 +12,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solemart.models.features import category, fit_regression, hype
+from solemart.functions.columns import named
+from solemart.models.features import hype
+from solemart.models.regression import fit_regression
 from solemart.operators.joins import join_lookup
 from solemart.operators.quantiles import median, value_counts
 from solemart.operators.sizes import measured
@@ -20,80 +22,72 @@ from solemart.schemas import PRICE
 from solemart.sources.scratch import materialize
 from solemart.sources.tables import Table
 
-_NUMBERS = (
-    "size_offset",
-    "size_offset_squared",
-    "hype",
-    "limited_hype",
-    "collab_hype",
-    "lacks_retail",
-)
-_CATEGORIES = {"channel": "source", "wear": "condition", "release_kind": "release_type"}
+_SIZE_OFFSET = "nvl2(size, least(greatest(double(size), 3), 18) - 9.5, 0)"
+_NUMBERS = {
+    "size_offset": _SIZE_OFFSET,
+    "size_rarity": f"pow({_SIZE_OFFSET}, 2)",
+    "any_hype": "nvl2(release_date, hype, 0)",
+    "limited_hype": "IF(release_type = 'limited', hype, 0)",
+    "collab_hype": "IF(release_type = 'collab', hype, 0)",
+    "lacks_retail": "IF(retail_price > 0, 0, 1)",
+}
+_CATEGORIES = ("source", "condition", "release_type")
+_LOG_RETAIL = "zeroifnull(ln(retail_price))"
 
-_MIDDLE_SIZE = 9.5
-_LEVEL_HALF_LIFE_DAYS = 45
+# A sale's weight in its shoe's level halves in this many days, down to a floor that keeps a
+# long-quiet shoe's old sales as evidence.
+_HALF_LIFE_DAYS = 45
+_MIN_WEIGHT = 1e-3
 
 
 @dataclass(frozen=True)
 class FairPriceModel:
-    """The market-wide regression, and the levels of brands and of shoes."""
+    """The market-wide regression, and each shoe's ``level`` with its number of ``sales``."""
 
     effects: PipelineModel
-    brand_levels: DataFrame
-    shoe_levels: DataFrame
+    levels: DataFrame
 
     @classmethod
     def fit(cls, enriched: DataFrame, as_of: date) -> "FairPriceModel":
         """Learn from enriched sales in one currency, all of them sold before ``as_of``."""
-        sales = _with_features(enriched).withColumn("label", F.expr("ln(sold_price) - log_retail"))
+        label = F.expr(f"ln(sold_price) - {_LOG_RETAIL}")
+        sales = _with_features(enriched).withColumn("label", label)
         # Sales with equal features enter as one weighted row, which gives the same fit.
-        cells = sales.groupBy(*_NUMBERS, *_CATEGORIES).agg(
-            F.expr("avg(label) AS label"), F.expr("count(*) AS weight")
-        )
-        effects = fit_regression(cells, _NUMBERS, list(_CATEGORIES))
+        cells = sales.groupBy(*_NUMBERS, *_CATEGORIES)
+        examples = cells.agg(*named(label="avg(label)", weight="count(*)"))
+        effects = fit_regression(examples, list(_NUMBERS), _CATEGORIES)
 
-        # The floor keeps a long-quiet shoe's old sales as evidence.
-        recency = F.pow(0.5, F.datediff(F.lit(as_of), "sold_date") / _LEVEL_HALF_LIFE_DAYS) + 1e-3
-        shoes = materialize(
+        half_lives = F.datediff(F.lit(as_of), "sold_date") / _HALF_LIFE_DAYS
+        levels = (
             effects.transform(sales)
-            .withColumn("recency", recency)
+            .withColumn("weight", F.pow(0.5, half_lives) + _MIN_WEIGHT)
             .groupBy("shoe_key", "maker")
-            .agg(
-                F.expr("sum(recency * (label - prediction)) / sum(recency) AS level"),
-                F.expr("count(*) AS sales"),
-            ),
-            "shoe-levels",
-        )
-        brands = shoes.groupBy("maker").agg(F.expr("sum(level) / (count(*) + 1) AS brand_level"))
-        return cls(
-            effects,
-            brands,
-            shoes.selectExpr("shoe_key", "level", "sales / (sales + 0.5D) AS trust"),
+            .agg(*named(level="sum(weight * (label - prediction)) / sum(weight)", sales="count(*)"))
         )
+        return cls(effects, materialize(levels, "shoe-levels"))
 
     def save(self, folder: str) -> None:
         """Store the model in a new folder."""
-        spark = self.shoe_levels.sparkSession
         self.effects.save(f"{folder}/effects")
-        Table(spark, f"{folder}/brand_levels").replace(self.brand_levels)
-        Table(spark, f"{folder}/shoe_levels").replace(self.shoe_levels)
+        Table(self.levels.sparkSession, f"{folder}/levels").replace(self.levels)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FairPriceModel":
         """Read a model that ``save`` stored."""
-        levels = (
-            Table(spark, f"{folder}/{name}").read() for name in ("brand_levels", "shoe_levels")
-        )
-        return cls(PipelineModel.load(f"{folder}/effects"), *levels)
+        return cls(PipelineModel.load(f"{folder}/effects"), Table(spark, f"{folder}/levels").read())
 
     def predict(self, enriched: DataFrame) -> DataFrame:
-        """Add ``predicted_price`` to enriched sales, without looking at their prices."""
+        """Add ``predicted_price``, to the cent, to enriched sales without reading their prices."""
+        brands = self.levels.groupBy("maker").agg(*named(brand_level="sum(level) / (count(*) + 1)"))
+        shoes = self.levels.selectExpr("shoe_key", "level", "sales / (sales + 0.5D) AS trust")
         sales = self.effects.transform(_with_features(enriched))
-        sales = join_lookup(sales, self.brand_levels, ["maker"], "left", spread_by=["sale_key"])
-        sales = join_lookup(sales, self.shoe_levels, ["shoe_key"], "left", spread_by=["sale_key"])
-        return sales.fillna(0, ["brand_level", "level", "trust"]).selectExpr(
-            *enriched.columns,
-            "exp(log_retail + prediction + trust * level + (1 - trust) * brand_level) AS predicted_price",
+        sales = join_lookup(sales, measured(brands), ["maker"], "left", spread_by=["sale_key"])
+        log_price = f"{_LOG_RETAIL} + prediction + trust * level + (1 - trust) * brand_level"
+        return (
+            join_lookup(sales, shoes, ["shoe_key"], "left", spread_by=["sale_key"])
+            .fillna(0, ["brand_level", "level", "trust"])
+            .withColumn("predicted_price", F.expr(f"greatest(round(exp({log_price}), 2), 0.01D)"))
+            .select(*enriched.columns, "predicted_price")
         )
 
 
@@ -113,18 +107,6 @@ def with_median_baseline(sales: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _with_features(enriched: DataFrame) -> DataFrame:
-    whole_weeks = F.expr("days_since_release div 7 * 7")
-    size_offset = f"coalesce(least(greatest(double(size), 3), 18) - {_MIDDLE_SIZE}, 0)"
-    described = {name: category(column) for name, column in _CATEGORIES.items()} | {
-        "maker": category("brand"),
-        "hype": F.nvl2("release_date", hype(whole_weeks), F.lit(0.0)),
-    }
-    return enriched.withColumns(described).selectExpr(
-        "*",
-        "coalesce(ln(retail_price), 0) AS log_retail",
-        "IF(retail_price > 0, 0D, 1D) AS lacks_retail",
-        f"{size_offset} AS size_offset",
-        f"pow({size_offset}, 2) AS size_offset_squared",
-        "IF(release_type = 'limited', hype, 0) AS limited_hype",
-        "IF(release_type = 'collab', hype, 0) AS collab_hype",
-    )
+    # Counting age in whole weeks leaves far fewer distinct combinations of features.
+    described = {"hype": hype("days_since_release div 7 * 7"), "maker": F.lower("brand")}
+    return enriched.withColumns(described).select("*", *named(**_NUMBERS))

@@ -1,76 +1,22 @@
-"""What the models share: the shape of a premium's decay, and small regressions."""
+"""Features that several models use."""
 
-from collections.abc import Sequence
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from solemart.functions.columns import ColumnOrName, as_column
-from solemart.functions.text import null_if_empty
-from solemart.operators.frames import literal_frame, union_all
-
 # Launch excitement falls to about a third in this many days.
 HYPE_DAYS = 150
 
-_RIDGE = 1e-3
-_NO_CATEGORY = "none"
 
-
-def hype(days_since_release: ColumnOrName) -> Column:
+def hype(days_since_release: str) -> Column:
     """The share of a launch's excitement that is left: 1 until release, then fading to 0."""
-    return F.exp(-F.greatest(as_column(days_since_release), F.lit(0)) / HYPE_DAYS)
+    return F.expr(f"exp(-greatest({days_since_release}, 0) / {HYPE_DAYS})")
 
 
-def log_multiple(premium: ColumnOrName) -> Column:
+def log_multiple(premium: str) -> Column:
     """The log of price over retail. It is floored, as a premium can round to exactly -1."""
-    return F.log(F.greatest(as_column(premium).cast("double") + 1, F.lit(1e-4)))
-
-
-def category(text: ColumnOrName) -> Column:
-    """Text as a feature: case does not count, and all blanks are one category."""
-    return F.coalesce(null_if_empty(F.lower(text)), F.lit(_NO_CATEGORY))
-
-
-def fit_regression(
-    examples: DataFrame,
-    numbers: Sequence[str],
-    categories: Sequence[str] = (),
-    family: str = "gaussian",
-) -> PipelineModel:
-    """Fit ``label`` by a ridge regression that writes ``prediction``; logistic if "binomial".
+    return F.expr(f"ln(greatest(1 + double({premium}), 1e-4))")
 
-    Rows may carry a ``weight``, and features must not be null. Two all but weightless neutral
-    rows are added, so that there is a model even with no examples or only one outcome.
-    """
-    if "weight" not in examples.columns:
-        examples = examples.withColumn("weight", F.lit(1.0))
-    labels = (0, 1) if family == "binomial" else (-1, 1)
-    neutral = (
-        literal_frame(examples.sparkSession, ({"label": label, "weight": 1e-6} for label in labels), "label double, weight double").withColumns(
-            {name: F.lit(0.0) for name in numbers}
-            | {name: F.lit(_NO_CATEGORY) for name in categories}
-        )
-    )
-    training = union_all(
-        [examples.select("label", "weight", *numbers, *categories), neutral]
-    ).cache()
 
-    indexes, indicators = (
-        [f"{name}_{form}" for name in categories] for form in ("index", "indicator")
-    )
-    encoders = [
-        StringIndexer(inputCols=list(categories), outputCols=indexes, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexes, outputCols=indicators),
-    ]
-    stages = [
-        *(encoders if categories else []),
-        VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features"),
-        GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE, tol=1e-4),
-    ]
-    try:
-        return Pipeline(stages=stages).fit(training)
-    finally:
-        training.unpersist()
+def clamp(value: Column, limit: float) -> Column:
+    """The value, held between ``-limit`` and ``limit``."""
+    return F.least(F.greatest(value, F.lit(-limit)), F.lit(limit))

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solemart.functions.columns import named
-from solemart.models.features import category, fit_regression, log_multiple
+from solemart.marts.enriched import having_premium
+from solemart.models.features import clamp, log_multiple
+from solemart.models.regression import fit_regression
 from solemart.operators.frames import union_all
 from solemart.operators.joins import join_lookup
 from solemart.operators.quantiles import median, value_counts
@@ -14,14 +16,15 @@ from solemart.schemas import FRACTION
 LAUNCH_DAYS = 30
 
 _NUMBERS = ("log_retail", "early_posts", "early_interest")
-_CATEGORIES = ("maker", "release_type")
+_CATEGORIES = ("brand", "release_type")
+
+# No ratio of two prices has a larger logarithm.
+_MAX_LOG_MULTIPLE = 24
 
 
 def launch_premiums(enriched: DataFrame) -> DataFrame:
     """Each shoe's ``actual_premium``: the median over its first 30 days."""
-    launch = enriched.where(
-        f"retail_price <> 0 AND days_since_release BETWEEN 0 AND {LAUNCH_DAYS - 1}"
-    )
+    launch = having_premium(enriched).where(F.col("days_since_release").between(0, LAUNCH_DAYS - 1))
     return (
         value_counts(launch, ["shoe_key"], "pct_premium")
         .groupBy("shoe_key")
@@ -31,7 +34,9 @@ def launch_premiums(enriched: DataFrame) -> DataFrame:
 
 def launch_features(catalog: DataFrame, posts: DataFrame, interest: DataFrame) -> DataFrame:
     """What is known of each released shoe on the eve of its first release."""
-    released = catalog.where("release_date IS NOT NULL")
+    released = catalog.where("release_date IS NOT NULL").selectExpr(
+        "shoe_key", "release_date", *_CATEGORIES, "ln(retail_price) AS log_retail"
+    )
     signals = union_all(
         [
             posts.selectExpr("shoe_key", "created_date AS day", "post_key"),
@@ -39,43 +44,21 @@ def launch_features(catalog: DataFrame, posts: DataFrame, interest: DataFrame) -
         ]
     )
     early = (
-        join_lookup(
-            signals,
-            released.select("shoe_key", "release_date"),
-            ["shoe_key"],
-            spread_by=["day", "post_key"],
-        )
+        join_lookup(signals, released, ["shoe_key"], spread_by=["day", "post_key"])
         .where("day < release_date")
         .groupBy("shoe_key")
-        .agg(
-            F.expr("log1p(count(post_key)) AS early_posts"),
-            F.expr("avg(interest) / 100 AS early_interest"),
-        )
-    )
-    return (
-        released.select(
-            "shoe_key",
-            "release_date",
-            *named(
-                release_type=category("release_type"),
-                maker=category("brand"),
-                log_retail=F.log("retail_price"),
-            ),
-        )
-        .join(early, "shoe_key", "left")
-        .fillna(0, list(_NUMBERS))
+        .agg(*named(early_posts="log1p(count(post_key))", early_interest="avg(interest) / 100"))
     )
+    return released.join(early, "shoe_key", "left").fillna(0, list(_NUMBERS))
 
 
 def fit_launch(launched: DataFrame) -> PipelineModel:
     """Learn from rows of ``launch_features`` that have their ``actual_premium``."""
-    return fit_regression(
-        launched.withColumn("label", log_multiple("actual_premium")), _NUMBERS, _CATEGORIES
-    )
+    examples = launched.withColumn("label", log_multiple("actual_premium"))
+    return fit_regression(examples, _NUMBERS, _CATEGORIES)
 
 
 def predict_launch(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Add ``predicted_premium`` to rows of ``launch_features``."""
-    return model.transform(features).selectExpr(
-        *features.columns, "expm1(least(prediction, 25)) AS predicted_premium"
-    )
+    predicted = F.round(F.expm1(clamp(F.col("prediction"), _MAX_LOG_MULTIPLE)), 6)
+    return model.transform(features).select(*features.columns, predicted.alias("predicted_premium"))

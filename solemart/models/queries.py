@@ -1,4 +1,7 @@
-"""Ready-made backtests: each learns from a dataset's past and predicts what came after."""
+"""Ready-made backtests: each learns from a dataset's past and predicts what came after.
+
+Models, predictions and scores go to a new ``folder``, by default in scratch space.
+"""
 
 from datetime import date, timedelta
 
@@ -7,7 +10,8 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solemart.marts.enriched import enrich_sales
+from solemart.analytics.demand import stack_activity
+from solemart.marts.enriched import enrich_sales, having_premium
 from solemart.marts.models import Models
 from solemart.marts.staging import from_home_geo, in_home_currency
 from solemart.models import below_retail, launch, segments, weekly_forecast
@@ -18,32 +22,34 @@ from solemart.schemas import FRACTION
 from solemart.sources.scratch import materialize
 
 
-def _signals(models: Models) -> tuple[DataFrame, DataFrame]:
-    return models.stg_social_posts, from_home_geo(models.stg_search_interest)
-
-
-def premium_forecast(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START) -> DataFrame:
+def premium_forecast(
+    spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START, folder: str | None = None
+) -> DataFrame:
     """Forecast each shoe's premium a week ahead, for its weeks from ``cutoff`` on."""
-    models, backtest = Models.of_dataset(spark, data_dir), Backtest(spark, "premium-forecast")
-    weeks = weekly_forecast.weekly_features(models.int_sales_enriched, *_signals(models))
-    weeks = materialize(weeks, "weekly-features")
-    finished_before = F.col("week_start") <= cutoff - timedelta(weeks=1)
-    weekly_forecast.fit_forecast(weeks.where(finished_before)).save(backtest.model_dir)
-    saved = PipelineModel.load(backtest.model_dir)
+    backtest = Backtest(spark, "premium-forecast", folder)
+    activity = _activity(Models.of_dataset(spark, data_dir))
+    weeks = materialize(weekly_forecast.weekly_features(activity), "weekly-features")
+    past = weeks.where(F.col("week_start") <= cutoff - timedelta(weeks=1))
+    later = weeks.where(F.col("week_start") >= cutoff)
+
+    weekly_forecast.fit_forecast(past).save(backtest.model_dir)
     return backtest.report(
-        weekly_forecast.forecast(saved, weeks.where(F.col("week_start") >= cutoff)),
+        weekly_forecast.forecast(PipelineModel.load(backtest.model_dir), later),
         model_error=median_error("predicted_premium - actual_premium"),
         naive_error=median_error("naive_premium - actual_premium"),
     )
 
 
-def sale_price_model(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START) -> DataFrame:
+def sale_price_model(
+    spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START, folder: str | None = None
+) -> DataFrame:
     """Estimate a fair price for each dollar sale from ``cutoff`` on, beside a median baseline."""
-    models, backtest = Models.of_dataset(spark, data_dir), Backtest(spark, "sale-price-model")
+    backtest = Backtest(spark, "sale-price-model", folder)
+    models = Models.of_dataset(spark, data_dir)
     sales = enrich_sales(in_home_currency(models.stg_sales), models.catalog)
-    past, later = sales.where(F.col("sold_date") < cutoff), sales.where(
-        F.col("sold_date") >= cutoff
-    )
+    past = sales.where(F.col("sold_date") < cutoff)
+    later = sales.where(F.col("sold_date") >= cutoff)
+
     model = FairPriceModel.fit(past, cutoff)
     model.save(backtest.model_dir)
     priced = with_median_baseline(model.predict(later), past)
@@ -55,59 +61,65 @@ def sale_price_model(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_
 
 
 def launch_premium_forecast(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 1, 1)
+    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 1, 1), folder: str | None = None
 ) -> DataFrame:
     """Predict the first-month premium of the shoes released from ``cutoff`` on.
 
-    It learns from the shoes whose first month was over before the eve of ``cutoff``.
+    It learns from the shoes whose first month was over before the eve of ``cutoff``, and their
+    median launch premium is the baseline. Without any such shoe there are no rows.
     """
-    models, backtest = Models.of_dataset(spark, data_dir), Backtest(
-        spark, "launch-premium-forecast"
-    )
+    models = Models.of_dataset(spark, data_dir)
     features = launch.launch_features(models.catalog, *_signals(models))
-    shoes = materialize(
-        features.join(launch.launch_premiums(models.int_sales_enriched), "shoe_key"), "launches"
-    )
+    outcomes = launch.launch_premiums(models.int_sales_enriched)
+    shoes = materialize(features.join(outcomes, "shoe_key"), "launches")
     past = shoes.where(F.col("release_date") < cutoff - timedelta(days=launch.LAUNCH_DAYS))
+    later = shoes.where(F.col("release_date") >= cutoff)
+
     typical = value_counts(past, [], "actual_premium").agg(median("actual_premium")).first()[0]
+    premiums = ("actual_premium", "baseline_premium", "predicted_premium")
     predicted = (
-        launch.predict_launch(launch.fit_launch(past), shoes.where(F.col("release_date") >= cutoff))
+        launch.predict_launch(launch.fit_launch(past), later)
         .withColumn("baseline_premium", F.lit(typical).cast(FRACTION))
         .where("baseline_premium IS NOT NULL")
+        .select("shoe_key", "release_date", *premiums)
     )
-    return backtest.report(
-        predicted.select(
-            "shoe_key", "release_date", "actual_premium", "baseline_premium", "predicted_premium"
-        ),
+    return Backtest(spark, "launch-premium-forecast", folder).report(
+        predicted,
         model_error=median_error("predicted_premium - actual_premium"),
         baseline_error=median_error("baseline_premium - actual_premium"),
     )
 
 
 def below_retail_risk(
-    spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START
+    spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START, folder: str | None = None
 ) -> DataFrame:
     """The chance that each shoe trades mostly below retail in the quarter from ``cutoff``."""
-    models, backtest = Models.of_dataset(spark, data_dir), Backtest(spark, "below-retail-risk")
-    snapshots = below_retail.quarter_snapshots(
-        models.int_sales_enriched, models.stg_drops, *_signals(models), cutoff
-    )
+    models = Models.of_dataset(spark, data_dir)
+    snapshots = below_retail.quarter_snapshots(_activity(models), models.stg_drops, cutoff)
     snapshots = materialize(snapshots.where("fell_below IS NOT NULL"), "quarter-snapshots")
+
     model = below_retail.fit_risk(snapshots.where(F.col("quarter") < cutoff))
     risks = below_retail.score_risk(model, snapshots.where(F.col("quarter") == cutoff))
-    ranking = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(
-        risks.withColumn("label", F.expr("double(fell_below)"))
-    )
-    return backtest.report(
+    labelled = risks.withColumn("label", F.expr("double(fell_below)"))
+    area_under_roc = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled)
+    return Backtest(spark, "below-retail-risk", folder).report(
         risks,
-        area_under_roc=F.lit(ranking),
+        area_under_roc=F.lit(area_under_roc),
         mean_risk="avg(risk)",
-        share_fell=F.expr("avg(int(fell_below))"),
+        share_fell="avg(int(fell_below))",
     )
 
 
-def shoe_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def shoe_segments(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Group the traded shoes into five kinds of asset, and store each kind's centre and size."""
-    segmented = segments.segment_shoes(Models.of_dataset(spark, data_dir).mart_shoe_performance)
-    Backtest(spark, "shoe-segments").save_table("centres", segments.segment_centres(segmented))
-    return segmented.select("shoe_key", *segments.FIGURES, "segment")
+    shoes = segments.segment_shoes(Models.of_dataset(spark, data_dir).mart_shoe_performance)
+    Backtest(spark, "shoe-segments", folder).save_table("centres", segments.segment_centres(shoes))
+    return shoes.select("shoe_key", *segments.FIGURES, "segment")
+
+
+def _signals(models: Models) -> tuple[DataFrame, DataFrame]:
+    return models.stg_social_posts, from_home_geo(models.stg_search_interest)
+
+
+def _activity(models: Models) -> DataFrame:
+    return stack_activity(having_premium(models.int_sales_enriched), *_signals(models))

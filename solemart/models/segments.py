@@ -33,9 +33,8 @@ def segment_shoes(performance: DataFrame, segments: int = 5, min_sales: int = 10
 
     # A start can leave a cluster empty, which the next seed almost surely mends.
     for seed in _SEEDS:
-        clustered = (
-            KMeans(k=distinct, seed=seed, maxIter=100, tol=0.01).fit(points).transform(points)
-        )
+        model = KMeans(k=distinct, seed=seed, maxIter=100, tol=0.01).fit(points)
+        clustered = model.transform(points)
         premiums = dict(clustered.groupBy("prediction").agg(F.avg("avg_pct_premium")).collect())
         if len(premiums) == distinct:
             break
@@ -51,12 +50,9 @@ def segment_centres(segmented: DataFrame) -> DataFrame:
 
 
 def _standardized(shoes: DataFrame) -> DataFrame:
-    moments = shoes.agg(
-        *(F.expr(f"array(avg({axis}), stddev_pop({axis}))") for axis in _AXES.values())
-    ).first()
-    return shoes.withColumns(
-        {
-            name: (F.expr(axis) - centre) / spread if spread else F.lit(0.0)
-            for (name, axis), (centre, spread) in zip(_AXES.items(), moments, strict=True)
-        }
-    )
+    moments = {name: f"array(avg({axis}), stddev_pop({axis}))" for name, axis in _AXES.items()}
+    scores = {
+        name: (F.expr(_AXES[name]) - centre) / spread if spread else F.lit(0.0)
+        for name, (centre, spread) in shoes.agg(*named(**moments)).first().asDict().items()
+    }
+    return shoes.withColumns(scores)

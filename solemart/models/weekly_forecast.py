@@ -12,20 +12,21 @@ from pyspark.sql import functions as F
 from solemart.functions.columns import named
 from solemart.functions.dates import week_of
 from solemart.functions.figures import mean
-from solemart.models.features import fit_regression, hype, log_multiple
-from solemart.operators.frames import union_all
+from solemart.models.features import clamp, hype, log_multiple
+from solemart.models.regression import fit_regression
 from solemart.schemas import FRACTION
 
-FEATURES = (
-    "last_gap",
-    "long_run_gap",
-    "hype_lost",
-    "scarce_hype_lost",
-    "level_at_risk",
-    "recent_posts",
-    "post_surge",
-    "interest_surge",
-)
+_FEATURES = {
+    "last_gap": "last_multiple - level",
+    "long_run_gap": "long_run - level",
+    "hype_lost": "hype_lost",
+    "scarce_hype_lost": "IF(is_scarce, hype_lost, 0)",
+    "level_at_risk": "level * hype_lost",
+    "recent_posts": "log1p(posts_last_week)",
+    "post_surge": "log1p(posts_last_week) - log1p(posts_last_month / 4)",
+    "interest_surge": "zeroifnull(interest_last_week - interest_last_month) / 100",
+}
+_WEEK = ("shoe_key", "week_start", "actual_premium", "naive_premium")
 
 # The level averages this many weeks with sales, each weighing this share of the next.
 _LEVEL_WEEKS = 8
@@ -34,111 +35,70 @@ _FADE = 0.7
 _MAX_SURPRISE = 0.2
 
 
-def weekly_features(enriched: DataFrame, posts: DataFrame, interest: DataFrame) -> DataFrame:
-    """One row per shoe and week with priced sales, after its first such week.
+def weekly_features(activity: DataFrame) -> DataFrame:
+    """One row per shoe and week with sales, after its first such week.
 
-    Apart from ``actual_premium``, everything in a row comes from before its week.
+    ``activity`` is ``stack_activity`` over enriched sales that have a premium. Apart from
+    ``actual_premium``, everything in a row comes from before its week.
     """
-    sale_weeks = _sale_weeks_with_demand(enriched, posts, interest).withColumns(
-        {
-            "multiple": log_multiple("actual_premium"),
-            "hype": hype(F.datediff("week_start", "release_date")),
-            "trust": F.sqrt("sales"),
-        }
-    )
     history = Window.partitionBy("shoe_key").orderBy("week_start")
-    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
 
     def faded(value: str) -> Column:
-        return F.expr(
-            " + ".join(
-                f"{_FADE**back}D * lag({value}, {back}, 0) OVER (PARTITION BY shoe_key ORDER BY week_start)"
-                for back in range(1, _LEVEL_WEEKS + 1)
-            )
-        )
-
+        weeks_back = range(1, _LEVEL_WEEKS + 1)
+        lagged = (F.expr(f"lag({value} * pow({_FADE}, {back}), {back}, 0)") for back in weeks_back)
+        return sum(week.over(history) for week in lagged)
+
+    this_week = {
+        "multiple": log_multiple("actual_premium"),
+        "hype": hype("datediff(week_start, release_date)"),
+        "trust": F.sqrt("sales"),
+    }
+    trust = faded("trust")
+    earlier_weeks = {
+        "naive_premium": F.lag("actual_premium").over(history),
+        "last_multiple": F.lag("multiple").over(history),
+        "long_run": F.avg("multiple").over(history.rowsBetween(Window.unboundedPreceding, -1)),
+        "level": F.try_divide(faded("trust * multiple"), trust),
+        "hype_lost": F.try_divide(faded("trust * hype"), trust) - F.col("hype"),
+    }
     return (
-        sale_weeks.withColumns(
-            {
-                "naive_premium": F.lag("actual_premium").over(history),
-                "last_multiple": F.lag("multiple").over(history),
-                "long_run": F.avg("multiple").over(earlier),
-                "level": F.try_divide(faded("trust * multiple"), faded("trust")),
-                "hype_lost": F.try_divide(faded("trust * hype"), faded("trust")) - F.col("hype"),
-            }
-        )
+        _weeks_with_demand(activity)
+        .where("sales > 0")
+        .withColumns(this_week)
+        .withColumns(earlier_weeks)
         .where("naive_premium IS NOT NULL")
-        .selectExpr(
-            "shoe_key",
-            "week_start",
-            "actual_premium",
-            "naive_premium",
-            "level",
-            "last_multiple - level AS last_gap",
-            "long_run - level AS long_run_gap",
-            "hype_lost",
-            "IF(general, 0, hype_lost) AS scarce_hype_lost",
-            "level * hype_lost AS level_at_risk",
-            "recent_posts",
-            "post_surge",
-            "interest_surge",
-        )
+        .select(*_WEEK, "level", *named(**_FEATURES))
     )
 
 
 def fit_forecast(features: DataFrame) -> PipelineModel:
     """Learn from past rows of ``weekly_features`` how a week departs from the recent level."""
-    surprise = log_multiple("actual_premium") - F.col("level")
-    label = F.least(F.greatest(surprise, F.lit(-_MAX_SURPRISE)), F.lit(_MAX_SURPRISE))
-    return fit_regression(features.withColumn("label", label), FEATURES)
+    surprise = clamp(log_multiple("actual_premium") - F.col("level"), _MAX_SURPRISE)
+    return fit_regression(features.withColumn("label", surprise), list(_FEATURES))
 
 
 def forecast(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Each week's predicted premium, beside the actual one and that of the last week with sales."""
-    return model.transform(features).selectExpr(
-        "shoe_key",
-        "week_start",
-        "actual_premium",
-        "naive_premium",
-        "expm1(level + least(greatest(prediction, -1), 1)) AS predicted_premium",
-    )
-
-
-def _sale_weeks_with_demand(
-    enriched: DataFrame, posts: DataFrame, interest: DataFrame
-) -> DataFrame:
-    activity = union_all(
-        [
-            enriched.where("retail_price <> 0").selectExpr(
-                "shoe_key",
-                "sold_date AS day",
-                "pct_premium",
-                "release_date",
-                "release_type = 'general' AS general",
-            ),
-            posts.selectExpr("shoe_key", "created_date AS day", "post_key"),
-            interest.selectExpr("shoe_key", "point_date AS day", "interest"),
-        ]
-    )
-    weeks = activity.groupBy("shoe_key", week_of("day").alias("week_start")).agg(
-        *named(
-            actual_premium=mean("pct_premium").cast(FRACTION),
-            sales="count(pct_premium)",
-            release_date="max(release_date)",
-            general="max(general)",
-            posts="count(post_key)",
-            interest="avg(interest)",
-        )
+    predicted = F.expm1(F.col("level") + clamp(F.col("prediction"), _MAX_SURPRISE))
+    return model.transform(features).select(*_WEEK, *named(predicted_premium=F.round(predicted, 6)))
+
+
+def _weeks_with_demand(activity: DataFrame) -> DataFrame:
+    totals = named(
+        actual_premium=mean("pct_premium").cast(FRACTION),
+        sales="count(sale_key)",
+        release_date="max(release_date)",
+        is_scarce="bool_or(release_type <> 'general')",
+        posts="count(post_key)",
+        interest="avg(interest)",
     )
     calendar = Window.partitionBy("shoe_key").orderBy(F.unix_date("week_start"))
     last_week, last_month = calendar.rangeBetween(-7, -1), calendar.rangeBetween(-28, -1)
-    recent_posts = F.log1p(F.zeroifnull(F.sum("posts").over(last_week)))
-    usual_posts = F.log1p(F.zeroifnull(F.sum("posts").over(last_month)) / 4)
-    interest_surge = F.avg("interest").over(last_week) - F.avg("interest").over(last_month)
-    return weeks.withColumns(
-        {
-            "recent_posts": recent_posts,
-            "post_surge": recent_posts - usual_posts,
-            "interest_surge": F.zeroifnull(interest_surge) / 100,
-        }
-    ).where("sales > 0")
+    demand = {
+        "posts_last_week": F.zeroifnull(F.sum("posts").over(last_week)),
+        "posts_last_month": F.zeroifnull(F.sum("posts").over(last_month)),
+        "interest_last_week": F.avg("interest").over(last_week),
+        "interest_last_month": F.avg("interest").over(last_month),
+    }
+    weeks = activity.groupBy("shoe_key", week_of("day").alias("week_start")).agg(*totals)
+    return weeks.withColumns(demand)

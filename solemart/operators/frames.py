@@ -7,7 +7,7 @@ from functools import reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,10 +35,8 @@ def literal_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str) ->
 
 def with_placeholders(frame: DataFrame, column: str, labels: Iterable[str]) -> DataFrame:
     """Add a row of nulls per label, so that grouping gives every label a row, if only of 0."""
-    placeholders = literal_frame(
-        frame.sparkSession, ({column: label} for label in labels), f"{column} string"
-    )
-    return union_all([frame, placeholders])
+    rows = ({column: label} for label in labels)
+    return union_all([frame, literal_frame(frame.sparkSession, rows, f"{column} string")])
 
 
 def compute_once(frame: DataFrame, **columns: ColumnOrName) -> DataFrame:
@@ -50,6 +48,13 @@ def compute_once(frame: DataFrame, **columns: ColumnOrName) -> DataFrame:
     return frame.select("*", F.inline(F.array(F.struct(*named(**columns)))))
 
 
+def counting(frame: DataFrame, conditions: Mapping[str, str]) -> tuple[DataFrame, Observation]:
+    """Have the frame's next action also count the rows that meet each named SQL condition."""
+    observation = Observation()
+    counts = {name: f"count_if({condition})" for name, condition in conditions.items()}
+    return frame.observe(observation, *named(**counts)), observation
+
+
 def run_together(
     spark: SparkSession, actions: Mapping[str, Callable[[], Result]]
 ) -> dict[str, Result]:

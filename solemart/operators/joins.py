@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solemart.operators.sizes import fits_broadcast, shuffle_partitions
@@ -12,23 +12,29 @@ from solemart.sources.scratch import checkpoint
 MIN_HOT_ROWS_SETTING = "spark.solemart.minHotKeyRows"
 DEFAULT_MIN_HOT_ROWS = 100_000
 
+# Key sizes are estimated from just enough rows to see the smallest hot key this often.
+_SIGHTINGS_NEEDED = 200
+# A hot key is cut finer than a partition, so that pieces which hash together still fit.
+_PIECES_PER_PARTITION = 4
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that alone outweigh an average shuffle partition, or None if no key does.
 
     Column ``_ways`` says into how many pieces to split each. There are fewer such keys than
-    shuffle partitions, so the result can always be broadcast.
+    shuffle partitions, so the result can always be broadcast. It is an estimate and only steers
+    how work is divided: every row is processed, with the same result, whichever keys it names.
     """
     if fits_broadcast(rows):
         return None
     minimum = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-    partitions = shuffle_partitions(rows)
-    counts = rows.groupBy(*keys).count()
-    average = counts.agg(F.sum("count") / partitions).scalar()
+    fraction = min(1.0, _SIGHTINGS_NEEDED / minimum)
+    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    average = counts.agg(F.sum("count") / shuffle_partitions(rows)).scalar()
     hot = checkpoint(
         counts.withColumn("_average", average)
-        .where(F.col("count") > F.greatest("_average", F.lit(minimum)))
-        .select(*keys, F.expr("int(ceil(4 * count / _average)) AS _ways"))
+        .where(f"count > _average AND count > {minimum * fraction}")
+        .selectExpr(*keys, f"int(ceil({_PIECES_PER_PARTITION} * count / _average)) AS _ways")
     )
     return None if hot.isEmpty() else hot
 
@@ -46,7 +52,9 @@ def join_lookup(
 
     A small lookup is broadcast. A large one is shuffled, with the rows of each hot key spread
     over several tasks by the hash of ``spread_by`` and its lookup row repeated for each.
-    Streams cannot be counted, so for them pass a static ``profile`` with similar keys.
+
+    Hot keys are looked for in ``profile`` if it is given: a frame with similar keys, for rows
+    that are costly to compute twice or, being a stream, cannot be counted.
     """
     on = list(on)
     if fits_broadcast(lookup):
@@ -55,24 +63,18 @@ def join_lookup(
     if hot is None:
         return rows.join(lookup, on, how)
 
-    salted_rows = _with_ways(rows, hot, on).withColumn(
-        "_salt", F.pmod(F.hash(*spread_by), F.col("_ways"))
-    )
-    repeated_lookup = _with_ways(lookup, hot, on).withColumn(
-        "_salt", F.expr("explode(sequence(0, _ways - 1))")
-    )
-    return (
-        salted_rows.drop("_ways")
-        .join(repeated_lookup.drop("_ways"), [*on, "_salt"], how)
-        .drop("_salt")
-    )
+    salted_rows = _salted(rows, hot, on, F.pmod(F.xxhash64(*spread_by), "_ways").cast("int"))
+    repeated_lookup = _salted(lookup, hot, on, F.expr("explode(sequence(0, _ways - 1))"))
+    return salted_rows.join(repeated_lookup, [*on, "_salt"], how).drop("_salt")
 
 
-def _with_ways(frame: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
-    """Add ``_ways``, which is 1 for ordinary keys. Comparing structs lets a null key be hot."""
+def _salted(frame: DataFrame, hot: DataFrame, keys: list[str], salt: Column) -> DataFrame:
+    """Add ``_salt``, computed from the key's ``_ways``, which is 1 for an ordinary key."""
+    # Comparing structs lets a null key be hot too.
     by_struct = hot.select(F.struct(*keys).alias("_hot_key"), "_ways")
     return (
         frame.join(F.broadcast(by_struct), F.struct(*keys) == F.col("_hot_key"), "left")
-        .drop("_hot_key")
         .fillna({"_ways": 1})
+        .withColumn("_salt", salt)
+        .drop("_hot_key", "_ways")
     )

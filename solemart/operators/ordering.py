@@ -8,11 +8,12 @@ before it.
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from solemart.functions.columns import ColumnOrName
 from solemart.operators.joins import join_lookup
+from solemart.operators.sizes import measured
 from solemart.sources.scratch import checkpoint
 
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
@@ -42,9 +43,11 @@ def rank_rows(rows: DataFrame, value: str, name: str, keys: Sequence[str]) -> Da
 
     ``keys`` tell tied rows apart, which lets a large tie span several slices.
     """
+    rows = measured(rows)
     numbered = number_rows(rows, [F.desc(value), *keys], "_number")
     ranks = numbered.groupBy(value).agg(F.min("_number").alias(name))
-    return join_lookup(numbered, ranks, [value], "left", spread_by=keys).select(*rows.columns, name)
+    ranked = join_lookup(numbered, ranks, [value], "left", spread_by=keys, profile=rows)
+    return ranked.select(*rows.columns, name)
 
 
 def with_previous(
@@ -107,5 +110,5 @@ def _sorted_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     )
 
 
-def _within_slice(keys: Sequence[str]):
+def _within_slice(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy("_slice", *keys).orderBy("_row")

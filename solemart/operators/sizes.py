@@ -1,6 +1,7 @@
 """What can be known of a frame's size before it is computed, and choices that follow from it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from solemart.sources.scratch import materialize
 
@@ -23,6 +24,11 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return input_bytes(frame) <= _sql_settings(frame).autoBroadcastJoinThreshold()
 
 
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """The frame, marked for broadcast if it fits. For joins whose other side is not skewed."""
+    return F.broadcast(frame) if fits_broadcast(frame) else frame
+
+
 def measured(summary: DataFrame) -> DataFrame:
     """Write out a summary of large inputs, so that joins go by its own size, not by theirs."""
     return summary if fits_broadcast(summary) else materialize(summary, "summary")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from solemart.marts.models import Models, mart_table
 from solemart.operators.frames import literal_frame, run_together
-from solemart.quality.declared import DECLARED, evaluate_checks
+from solemart.quality.declared import CHECKED_MODELS, evaluate_checks
 from solemart.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -68,7 +68,7 @@ def build_marts(spark: SparkSession, warehouse_dir: str, analytics_dir: str) ->
     A model that fails a check is still published, so that it can be inspected. The models
     that read it are skipped, and a skipped mart keeps its earlier contents.
     """
-    models = Models(Warehouse(spark, warehouse_dir).read)
+    models = Models.of_dataset(spark, warehouse_dir)
     build = Build({}, {})
 
     def publish(name: str) -> DataFrame:
@@ -105,22 +105,14 @@ def publish_stored(spark: SparkSession, warehouse_dir: str, analytics_dir: str)
 
 def _check(published: Mapping[str, DataFrame], shoes: DataFrame) -> dict[str, Outcome]:
     """Run the models' declared checks in one query, which also counts their rows."""
-    checked = {
-        column.model: published[column.model] for column in DECLARED if column.model in published
-    }
+    checked = {name: rows for name, rows in published.items() if name in CHECKED_MODELS}
     results = evaluate_checks(checked, shoes).collect() if checked else []
     outcomes = {}
     for name, rows in published.items():
         own = [result for result in results if result.model == name]
         failed = [result for result in own if not result.passed]
         for result in failed:
-            log.warning(
-                "%s.%s fails %s %d times",
-                name,
-                result.column_name,
-                result.check_name,
-                result.failures,
-            )
+            log.warning("Check failed: %s", result)
         row_count = own[0].rows_checked if own else rows.count()
         outcomes[name] = Outcome(FAILED if failed else OK, row_count, len(failed))
     return outcomes

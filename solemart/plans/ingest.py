@@ -21,13 +21,13 @@ from solemart.market import (
     SUBREDDITS,
     WATCHLIST_SIZE,
 )
-from solemart.operators.frames import run_together
+from solemart.operators.frames import counting, run_together
 from solemart.sources import listings, posts
 from solemart.sources.envelopes import wrap_records
 from solemart.sources.interest import complete_points
 from solemart.sources.landing import LandingZone
 from solemart.sources.sales_csv import read_sales_csv
-from solemart.sources.scratch import materialize_counting
+from solemart.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -115,7 +115,7 @@ def ingest_post_results(
 
 def _keep_usable(rows: DataFrame, source: str, verdict: str, reasons: Sequence[str]) -> Ingested:
     """Parse the feed once, counting on the way the rows whose ``verdict`` gives a reason."""
-    conditions = {reason: F.col(verdict) == reason for reason in reasons}
-    rows, skipped = materialize_counting(rows, f"{source}-records", conditions)
-    log.info("Skipped %s rows: %s", source, skipped)
-    return Ingested(rows.where(F.isnull(verdict)).drop(verdict), skipped)
+    rows, skipped = counting(rows, {reason: f"{verdict} = '{reason}'" for reason in reasons})
+    usable = materialize(rows.where(F.isnull(verdict)).drop(verdict), f"{source}-records")
+    log.info("Skipped %s rows: %s", source, skipped.get)
+    return Ingested(usable, skipped.get)

@@ -1,120 +1,60 @@
 """Ready-made trial runs of the jobs: each reads a dataset folder and writes to scratch space."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from solemart.market import TRIAL_RUN_TIME
 from solemart.marts.models import Models
 from solemart.operators.frames import empty_frame, union_all
-from solemart.operators.joins import join_lookup
-from solemart.plans import ingest
-from solemart.plans.build import Build, build_marts
-from solemart.plans.jobs import (
-    Load,
-    Locations,
-    initialize_warehouse,
-    load_warehouse,
-    rebuild,
-    refresh,
+from solemart.plans import jobs
+from solemart.plans.build import build_marts
+from solemart.plans.ingest import (
+    ingest_listing_responses,
+    ingest_post_results,
+    ingest_sales_and_interest,
 )
 from solemart.schemas import WAREHOUSE_TABLES
 from solemart.sources.dataset import read_table, read_tables, table_path
 from solemart.sources.envelopes import summarize_batches
-from solemart.sources.landing import LandingZone
 from solemart.sources.scratch import scratch_folder
 from solemart.warehouse.dimensions import with_row_counts
 from solemart.warehouse.loading import REGISTER, STEPS, LoadRefused
-from solemart.warehouse.store import Warehouse
+from solemart.warehouse.store import SHOE_DEPENDANTS, Warehouse
 
 log = logging.getLogger(__name__)
 
-
-def _new_installation(spark: SparkSession) -> Locations:
-    return Locations.under(scratch_folder(spark, "trial"))
-
-
-def _copied_installation(spark: SparkSession, data_dir: str) -> Locations:
-    """An installation that starts with the dataset's landed files and stored warehouse."""
-    locations = Locations.under(
-        scratch_folder(spark, "trial"), table_path(data_dir, "landing_files")
-    )
-    Warehouse.copy_of(spark, data_dir, locations.warehouse)
-    return locations
-
-
-def _new_landing_zone(spark: SparkSession) -> LandingZone:
-    return _new_installation(spark).landing_zone(spark)
-
-
-def _load_unless_refused(spark: SparkSession, locations: Locations, steps=STEPS) -> Load:
-    try:
-        return load_warehouse(spark, locations, run_time=TRIAL_RUN_TIME, steps=steps)
-    except LoadRefused as refusal:
-        log.error("%s", refusal)
-        return Load(Warehouse(spark, locations.warehouse), {})
-
-
-def _performance_after(
-    spark: SparkSession,
-    run: Callable[[], tuple[Load, Build]],
-    name: str,
-    counted: Callable[[Load, Build], DataFrame],
-) -> DataFrame:
-    """The performance mart that a run wrote, with one more count per shoe; none if it wrote none."""
-    try:
-        load, build = run()
-        if "mart_shoe_performance" in build.published:
-            return with_row_counts(
-                build.published["mart_shoe_performance"], **{name: counted(load, build)}
-            )
-    except LoadRefused as refusal:
-        log.error("%s", refusal)
-    nothing = (
-        Models(lambda table: empty_frame(spark, WAREHOUSE_TABLES[table])).mart_shoe_performance
-    )
-    return with_row_counts(nothing, **{name: nothing})
+_PERFORMANCE = "mart_shoe_performance"
 
 
 def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a warehouse from the curated lists, and return its shoes with their releases."""
-    curated = read_tables(spark, data_dir, "curated_shoes", "curated_drops")
-    warehouse = initialize_warehouse(
-        spark, _new_installation(spark).warehouse, **curated, run_time=TRIAL_RUN_TIME
-    )
-    shoes, drops = warehouse.read("dim_shoes").drop("created_at"), warehouse.read("dim_drops")
-    unreleased = shoes.join(drops.select("shoe_key").distinct(), "shoe_key", "left_anti")
-    released = join_lookup(drops, shoes, ["shoe_key"], spread_by=["drop_key"])
-    return union_all([unreleased, released]).drop("drop_key")
+    location, curated = _new_installation(spark).warehouse, _curated(spark, data_dir)
+    warehouse = jobs.initialize_warehouse(spark, location, **curated, run_time=TRIAL_RUN_TIME)
+    shoes, drops = warehouse.read("dim_shoes"), warehouse.read("dim_drops")
+    return shoes.join(drops, "shoe_key", "left").drop("created_at", "drop_key")
 
 
 def ingest_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the export and its watchlist's interest, and describe the batches as read back."""
-    landing = _new_landing_zone(spark)
-    inputs = read_tables(spark, data_dir, "sales_export", "interest_pulls")
-    ingest.ingest_sales_and_interest(landing, *inputs.values(), run_time=TRIAL_RUN_TIME)
+    landing = _new_installation(spark).landing_zone(spark)
+    ingest_sales_and_interest(landing, **_feeds(spark, data_dir), run_time=TRIAL_RUN_TIME)
     return summarize_batches(landing.documents())
 
 
 def ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the usable listings of the stored responses per term, and return them."""
+    landing = _new_installation(spark).landing_zone(spark)
     responses = read_table(spark, data_dir, "listing_responses")
-    return (
-        ingest.ingest_listing_responses(
-            _new_landing_zone(spark), responses, run_time=TRIAL_RUN_TIME
-        ).records
-    )
+    return ingest_listing_responses(landing, responses, run_time=TRIAL_RUN_TIME).records
 
 
 def ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the usable posts of the stored forum searches per term, and return them."""
+    landing = _new_installation(spark).landing_zone(spark)
     results = read_table(spark, data_dir, "post_results")
-    return (
-        ingest.ingest_post_results(
-            _new_landing_zone(spark), results, run_time=TRIAL_RUN_TIME
-        ).records
-    )
+    return ingest_post_results(landing, results, run_time=TRIAL_RUN_TIME).records
 
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,63 +63,96 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop a load after three of its tables, finish it, then repeat it.
+    """A recovery drill: stop a load after two of its tables, finish it, then repeat it.
 
     The three runs share nothing but storage. Returns every shoe with its number of rows in
     each table, and how many of those the repeat added, which must be 0.
     """
     locations = _copied_installation(spark, data_dir)
-    _load_unless_refused(spark, locations, steps=(REGISTER, "dim_drops", "fact_social_posts"))
+    _load_unless_refused(spark, locations, steps=(REGISTER, "fact_social_posts"))
     _load_unless_refused(spark, locations)
     repeat = _load_unless_refused(spark, locations)
 
     read = repeat.warehouse.read
-    counted = {
-        "release_count": "dim_drops",
-        "sale_count": "fact_sales",
-        "post_count": "fact_social_posts",
-        "interest_count": "fact_search_interest",
-    }
-    repeated = (repeat.written.get(table, read(table).limit(0)) for table in counted.values())
+    added = (repeat.written.get(name, read(name).limit(0)) for name in SHOE_DEPENDANTS.values())
     return with_row_counts(
         read("dim_shoes").select("shoe_key", "search_term", "brand"),
-        **{name: read(table) for name, table in counted.items()},
-        added_by_repeat=union_all(rows.select("shoe_key") for rows in repeated),
+        **{count: read(name) for count, name in SHOE_DEPENDANTS.items()},
+        added_by_repeat=union_all(rows.select("shoe_key") for rows in added),
     )
 
 
 def marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and check all nine models from the stored warehouse, and report on each."""
-    locations = _copied_installation(spark, data_dir)
-    return build_marts(spark, locations.warehouse, locations.analytics).report(spark)
+    return build_marts(spark, data_dir, _new_installation(spark).analytics).report(spark)
 
 
 def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a new warehouse from the raw inputs, and return its performance mart.
 
-    ``interest_points`` is the shoe's number of rows in the search interest mart.
+    ``interest_points`` is the shoe's number of rows in the search interest mart. A refused
+    load gives no rows.
     """
-    inputs = read_tables(
-        spark, data_dir, "curated_shoes", "curated_drops", "sales_export", "interest_pulls"
-    )
-    return _performance_after(
-        spark,
-        lambda: rebuild(spark, _new_installation(spark), *inputs.values(), run_time=TRIAL_RUN_TIME),
-        "interest_points",
-        lambda _, build: build.published["mart_search_interest"],
-    )
+    inputs = _curated(spark, data_dir) | _feeds(spark, data_dir)
+    try:
+        _, build = jobs.rebuild(spark, _new_installation(spark), **inputs, run_time=TRIAL_RUN_TIME)
+    except LoadRefused as refusal:
+        return _no_performance(spark, "interest_points", refusal)
+    marts = build.published
+    return with_row_counts(marts[_PERFORMANCE], interest_points=marts["mart_search_interest"])
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a copy of the stored warehouse, and return its rebuilt performance mart.
 
-    ``new_sales`` is how many of the shoe's sales this refresh inserted.
+    ``new_sales`` is how many of the shoe's sales this refresh inserted. A refused load or a
+    skipped mart gives no rows.
     """
-    locations = _copied_installation(spark, data_dir)
-    inputs = read_tables(spark, data_dir, "sales_export", "interest_pulls")
-    return _performance_after(
-        spark,
-        lambda: refresh(spark, locations, *inputs.values(), run_time=TRIAL_RUN_TIME),
-        "new_sales",
-        lambda load, _: load.written["fact_sales"].where("sold_price > 0"),
-    )
+    locations, feeds = _copied_installation(spark, data_dir), _feeds(spark, data_dir)
+    try:
+        load, build = jobs.refresh(spark, locations, **feeds, run_time=TRIAL_RUN_TIME)
+    except LoadRefused as refusal:
+        return _no_performance(spark, "new_sales", refusal)
+    if _PERFORMANCE not in build.published:
+        return _no_performance(spark, "new_sales", "A model that it reads failed its checks")
+    new_sales = load.written["fact_sales"].where("sold_price > 0")
+    return with_row_counts(build.published[_PERFORMANCE], new_sales=new_sales)
+
+
+def _curated(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return read_tables(spark, data_dir, "curated_shoes", "curated_drops")
+
+
+def _feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {
+        "sales": read_table(spark, data_dir, "sales_export"),
+        "interest_pulls": read_table(spark, data_dir, "interest_pulls"),
+    }
+
+
+def _new_installation(spark: SparkSession, archive: str | None = None) -> jobs.Locations:
+    return jobs.Locations.under(scratch_folder(spark, "trial"), archive)
+
+
+def _copied_installation(spark: SparkSession, data_dir: str) -> jobs.Locations:
+    """An installation that starts with the dataset's landed files and stored warehouse."""
+    locations = _new_installation(spark, table_path(data_dir, "landing_files"))
+    Warehouse.copy_of(spark, data_dir, locations.warehouse)
+    return locations
+
+
+def _load_unless_refused(
+    spark: SparkSession, locations: jobs.Locations, steps: Collection[str] = STEPS
+) -> jobs.Load:
+    try:
+        return jobs.load_warehouse(spark, locations, run_time=TRIAL_RUN_TIME, steps=steps)
+    except LoadRefused as refusal:
+        log.error("%s", refusal)
+        return jobs.Load(Warehouse(spark, locations.warehouse), {})
+
+
+def _no_performance(spark: SparkSession, count: str, reason: object) -> DataFrame:
+    """Say why the performance mart was not built, and return its columns without rows."""
+    log.error("No %s. %s", _PERFORMANCE, reason)
+    models = Models(lambda name: empty_frame(spark, WAREHOUSE_TABLES[name]))
+    return with_row_counts(models.mart_shoe_performance, **{count: models.stg_sales})

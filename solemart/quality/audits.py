@@ -1,66 +1,25 @@
-"""Audits that explain what the marts leave out or get wrong."""
+"""Audits of the stored facts, which explain what the marts leave out or get wrong."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from solemart.functions.columns import named
 from solemart.functions.dates import month_of, utc_date
-from solemart.market import HOME_CURRENCY, INTEREST_SOURCE, POST_SOURCE
+from solemart.market import HOME_CURRENCY
 from solemart.operators.frames import union_all
 from solemart.operators.joins import join_lookup
 from solemart.operators.quantiles import discrete_quantile, quantile, value_counts
-from solemart.operators.sizes import measured
-from solemart.quality.violations import repeated_keys
-from solemart.sources.envelopes import parse_envelopes
+from solemart.operators.sizes import broadcast_if_small, measured
 
 _QUARTILE = DecimalType(12, 4)
 
 
-def audit_documents(documents: DataFrame) -> DataFrame:
-    """Each landed document's status: stray, unreadable, no_records, miscounted, empty or ok."""
-    return parse_envelopes(documents, ["search_term"]).selectExpr(
-        "file_name",
-        "source",
-        """CASE WHEN source IS NULL THEN 'stray'
-                WHEN envelope IS NULL THEN 'unreadable'
-                WHEN records IS NULL THEN 'no_records'
-                WHEN envelope.record_count IS DISTINCT FROM array_size(records) THEN 'miscounted'
-                WHEN array_size(records) = 0 THEN 'empty'
-                ELSE 'ok'
-           END AS status""",
-        "envelope.record_count AS declared_count",
-        "nvl2(envelope, coalesce(array_size(records), 0L), NULL) AS actual_count",
-    )
-
-
-def repeated_landed_keys(records: DataFrame) -> DataFrame:
-    """The natural keys that several landed records share; incomplete keys are ignored."""
-    is_post, is_interest = F.col("source") == POST_SOURCE, F.col("source") == INTEREST_SOURCE
-    whole_point = F.expr("IF(point_date IS NOT NULL AND geo IS NOT NULL, search_term, NULL)")
-    keys = {
-        "target": F.when(is_interest, "fact_search_interest")
-        .when(is_post, "fact_social_posts")
-        .otherwise("fact_sales"),
-        "key_value": F.when(is_interest, whole_point)
-        .when(is_post, F.col("source_post_id"))
-        .otherwise(F.col("source_item_id")),
-        "point_date": F.when(is_interest, F.col("point_date")),
-        "geo": F.when(is_interest, F.col("geo")),
-    }
-    keyed = records.select("file_name", *named(**keys)).where("key_value IS NOT NULL")
-    return repeated_keys(keyed, list(keys), "file_name").withColumnRenamed("origins", "file_count")
-
-
 def coverage(fact_sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per source, how many stored sales get a premium and why the others do not."""
-    groups = fact_sales.groupBy(
-        "shoe_key",
-        "source",
-        *named(has_price=F.col("sold_price") > 0, is_foreign=F.col("currency") != HOME_CURRENCY),
-    ).count()
+    kind = named(has_price="sold_price > 0", is_foreign=f"currency <> '{HOME_CURRENCY}'")
     outcome = F.expr(
         """CASE WHEN NOT has_price THEN 'price_not_positive'
                 WHEN search_term IS NULL THEN 'unknown_shoe'
@@ -72,7 +31,9 @@ def coverage(fact_sales: DataFrame, catalog: DataFrame) -> DataFrame:
            END AS outcome"""
     )
     return (
-        groups.join(catalog, "shoe_key", "left")
+        fact_sales.groupBy("shoe_key", "source", *kind)
+        .count()
+        .join(broadcast_if_small(catalog), "shoe_key", "left")
         .groupBy("source", outcome)
         .agg(*named(sales_count="sum(count)", shoe_count="count(DISTINCT shoe_key)"))
     )
@@ -80,36 +41,29 @@ def coverage(fact_sales: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def arrival_delays(facts: Mapping[str, DataFrame], late_after_days: int = 7) -> DataFrame:
     """Per fact table and load month, how many days after the event its rows were loaded."""
-    event_dates = {
+    loaded_on = utc_date("ingested_at")
+    happened_on = {
         "fact_sales": F.col("sold_date"),
         "fact_social_posts": utc_date("created_utc"),
         "fact_search_interest": F.col("point_date"),
     }
-    loaded_on = utc_date("ingested_at")
     delays = union_all(
         rows.select(
-            *named(
-                table_name=F.lit(name),
-                load_month=month_of(loaded_on),
-                delay=F.datediff(loaded_on, event_dates[name]),
-            )
+            F.lit(name).alias("table_name"),
+            month_of(loaded_on).alias("load_month"),
+            F.datediff(loaded_on, happened_on[name]).alias("delay"),
         )
         for name, rows in facts.items()
     )
     group = ["table_name", "load_month"]
-    return (
-        value_counts(delays, group, "delay")
-        .groupBy(*group)
-        .agg(
-            *named(
-                row_count="sum(count)",
-                late_count=f"sum(IF(delay > {late_after_days}, count, 0))",
-                median_delay_days=discrete_quantile("delay", 50),
-                p99_delay_days=discrete_quantile("delay", 99),
-                max_delay_days="max(delay)",
-            )
-        )
+    figures = named(
+        row_count="sum(count)",
+        late_count=f"sum(IF(delay > {late_after_days}, count, 0))",
+        median_delay_days=discrete_quantile("delay", 50),
+        p99_delay_days=discrete_quantile("delay", 99),
+        max_delay_days="max(delay)",
     )
+    return value_counts(delays, group, "delay").groupBy(*group).agg(*figures)
 
 
 def outlying_sales(sales: DataFrame, min_sales: int = 20, fence: int = 3) -> DataFrame:
@@ -117,28 +71,35 @@ def outlying_sales(sales: DataFrame, min_sales: int = 20, fence: int = 3) -> Dat
 
     Shoes with fewer than ``min_sales`` sales have no usual range and are not judged.
     """
-    quartiles = (
-        value_counts(sales, ["shoe_key"], "sold_price")
-        .groupBy("shoe_key")
-        .agg(
-            *named(
-                sales_count="sum(count)",
-                q1_price=quantile("sold_price", 25).cast(_QUARTILE),
-                q3_price=quantile("sold_price", 75).cast(_QUARTILE),
-            )
-        )
-        .where(F.col("sales_count") >= min_sales)
+    figures = named(
+        sales_count="sum(count)",
+        q1_price=quantile("sold_price", 25).cast(_QUARTILE),
+        q3_price=quantile("sold_price", 75).cast(_QUARTILE),
     )
+    quartiles = value_counts(sales, ["shoe_key"], "sold_price").groupBy("shoe_key").agg(*figures)
+    usual_ranges = measured(quartiles.where(F.col("sales_count") >= min_sales))
     reach = f"{fence} * (q3_price - q1_price)"
     return (
-        join_lookup(sales, measured(quartiles), ["shoe_key"], spread_by=["sale_key"])
+        join_lookup(sales, usual_ranges, ["shoe_key"], spread_by=["sale_key"])
         .where(f"sold_price NOT BETWEEN q1_price - {reach} AND q3_price + {reach}")
-        .selectExpr(
-            "sale_key",
-            "shoe_key",
-            "sold_price",
-            "q1_price",
-            "q3_price",
-            "IF(sold_price < q1_price, 'low', 'high') AS direction",
-        )
+        .select("sale_key", "shoe_key", "sold_price", "q1_price", "q3_price")
+        .withColumn("direction", F.expr("IF(sold_price < q1_price, 'low', 'high')"))
+    )
+
+
+def missing_interest(interest: DataFrame) -> DataFrame:
+    """The stretches missing inside each shoe's interest series, which are worth fetching again.
+
+    A series is judged by its own shortest step, so a weekly one is not full of holes.
+    """
+    series = Window.partitionBy("shoe_key", "geo")
+    return (
+        interest.selectExpr("shoe_key", "geo", "point_date AS resumed_on")
+        .distinct()
+        .withColumn("last_seen_on", F.lag("resumed_on").over(series.orderBy("resumed_on")))
+        .withColumn("days", F.datediff("resumed_on", "last_seen_on"))
+        .withColumn("step_days", F.min("days").over(series))
+        .withColumn("missing_points", F.expr("days div step_days - 1"))
+        .where("missing_points > 0")
+        .select("shoe_key", "geo", "last_seen_on", "resumed_on", "step_days", "missing_points")
     )

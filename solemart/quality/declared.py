@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from solemart.functions.columns import named
 from solemart.market import RELEASE_TYPES
 from solemart.operators.frames import literal_frame, union_all
 
@@ -20,10 +21,16 @@ class CheckedColumn:
     """A model's column and its checks. ``relationships`` means that it must name a known shoe."""
 
     model: str
-    column: str
+    name: str
     checks: tuple[str, ...] = (NOT_NULL,)
     accepted: tuple[str, ...] = ()
 
+    @property
+    def cell(self) -> str:
+        """SQL for the column as text. Where only nulls matter, all other values count as one."""
+        only_nulls = self.checks == (NOT_NULL,)
+        return f"nvl2({self.name}, '', NULL)" if only_nulls else f"string({self.name})"
+
 
 _KEY = (NOT_NULL, UNIQUE)
 _SHOE = (NOT_NULL, RELATIONSHIPS)
@@ -54,6 +61,7 @@ DECLARED = (
     CheckedColumn("mart_search_interest", "point_date"),
     CheckedColumn("mart_search_interest", "interest"),
 )
+CHECKED_MODELS = tuple(dict.fromkeys(column.model for column in DECLARED))
 
 # Failures of each kind, from a column's values with their counts.
 _FAILURES = {
@@ -73,71 +81,43 @@ def evaluate_checks(
     scanned once, its checked cells are stacked with the values that they may take, and a
     single aggregation answers every check, without a join.
     """
-    spark = shoes.sparkSession
-    columns = dict(enumerate(column for column in declared if column.model in models))
-    stacked = [_cells(rows, name, columns) for name, rows in models.items()]
-    stacked += _allowed_values(shoes, columns)
+    slots = dict(enumerate(column for column in declared if column.model in models))
+    cells = [_cells(rows, name, slots) for name, rows in models.items()]
     totals = (
-        union_all(stacked)
+        union_all([*cells, _allowed_values(shoes, slots)])
         .groupBy("slot", "value")
-        .agg(F.expr("count_if(is_cell) AS occurrences"), F.expr("bool_or(NOT is_cell) AS allowed"))
+        .agg(*named(occurrences="count_if(is_cell)", allowed="bool_or(NOT is_cell)"))
         .groupBy("slot")
-        .agg(
-            F.expr("sum(occurrences) AS rows_checked"),
-            *(F.expr(failures).alias(kind) for kind, failures in _FAILURES.items()),
-        )
+        .agg(*named(rows_checked="sum(occurrences)", **_FAILURES))
         .unpivot(["slot", "rows_checked"], list(_FAILURES), "check_name", "failures")
     )
-    checks = literal_frame(
-        spark,
-        (
-            {"slot": slot, "model": column.model, "column_name": column.column, "check_name": kind}
-            for slot, column in columns.items()
-            for kind in column.checks
-        ),
-        "slot int, model string, column_name string, check_name string",
+    checks = (
+        {"slot": slot, "model": column.model, "column_name": column.name, "check_name": check}
+        for slot, column in slots.items()
+        for check in column.checks
     )
+    schema = "slot int, model string, column_name string, check_name string"
     return (
-        checks.join(F.broadcast(totals), ["slot", "check_name"], "left")
+        literal_frame(shoes.sparkSession, checks, schema)
+        .join(F.broadcast(totals), ["slot", "check_name"], "left")
+        .select("model", "column_name", "check_name", "rows_checked", "failures")
         .fillna(0)
-        .selectExpr(
-            "model",
-            "column_name",
-            "check_name",
-            "rows_checked",
-            "failures",
-            "failures = 0 AS passed",
-        )
+        .withColumn("passed", F.col("failures") == 0)
     )
 
 
-def _cells(rows: DataFrame, model: str, columns: Mapping[int, CheckedColumn]) -> DataFrame:
-    """A model's checked cells. Where only nulls matter, all other values count as one."""
-    cells = [
-        f"{slot}, nvl2({column.column}, '', NULL)"
-        if column.checks == (NOT_NULL,)
-        else f"{slot}, string({column.column})"
-        for slot, column in columns.items()
-        if column.model == model
-    ]
-    return rows.selectExpr(
-        f"stack({len(cells)}, {', '.join(cells)}) AS (slot, value)", "true AS is_cell"
-    )
+def _cells(rows: DataFrame, model: str, slots: Mapping[int, CheckedColumn]) -> DataFrame:
+    """A model's checked cells, each under its column's number."""
+    cells = [f"{slot}, {column.cell}" for slot, column in slots.items() if column.model == model]
+    stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (slot, value)"
+    return rows.selectExpr(stacked, "true AS is_cell")
 
 
-def _allowed_values(shoes: DataFrame, columns: Mapping[int, CheckedColumn]) -> list[DataFrame]:
-    related = [slot for slot, column in columns.items() if RELATIONSHIPS in column.checks]
-    shoe_keys = shoes.select(
-        F.explode(F.lit(related).cast("array<int>")).alias("slot"),
-        F.expr("string(shoe_key) AS value"),
-    )
-    listed = literal_frame(
-        shoes.sparkSession,
-        (
-            {"slot": slot, "value": value}
-            for slot, column in columns.items()
-            for value in column.accepted
-        ),
-        "slot int, value string",
-    )
-    return [values.withColumn("is_cell", F.lit(False)) for values in (shoe_keys, listed)]
+def _allowed_values(shoes: DataFrame, slots: Mapping[int, CheckedColumn]) -> DataFrame:
+    """The known shoe keys and the accepted values, under the columns that must keep to them."""
+    related = [slot for slot, column in slots.items() if RELATIONSHIPS in column.checks]
+    each_slot = F.explode(F.lit(related).cast("array<int>"))
+    shoe_keys = shoes.select(*named(slot=each_slot, value="string(shoe_key)"))
+    listed = ({"slot": slot, "value": value} for slot in slots for value in slots[slot].accepted)
+    accepted = literal_frame(shoes.sparkSession, listed, "slot int, value string")
+    return shoe_keys.unionByName(accepted).withColumn("is_cell", F.lit(False))

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from solemart.cleansing.export import accepted_sales
 from solemart.market import HOME_CURRENCY, RELEASE_TYPES, SALE_SOURCES, SUBREDDITS
 from solemart.marts.models import Models
 from solemart.marts.staging import in_home_currency
 from solemart.operators.frames import union_all
-from solemart.quality import audits, violations
-from solemart.quality.declared import DECLARED, evaluate_checks
+from solemart.quality import audits, feeds, violations
+from solemart.quality.declared import CHECKED_MODELS, evaluate_checks
 from solemart.quality.rules import violation_counts
 from solemart.sources.dataset import landed_documents, read_table, read_tables
 from solemart.sources.envelopes import landed_records
@@ -41,7 +42,7 @@ def _labelled(rows: DataFrame, **labels: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every declared check on the staging models and marts."""
     models = Models.of_dataset(spark, data_dir)
-    checked = {column.model: getattr(models, column.model) for column in DECLARED}
+    checked = {name: getattr(models, name) for name in CHECKED_MODELS}
     return evaluate_checks(checked, models.stg_shoes)
 
 
@@ -56,17 +57,17 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that lack a value which their job needs."""
-    return union_all(
-        _labelled(
-            violations.null_cells(rows, rows.columns[0], NEEDED_COLUMNS[name]), table_name=name
-        )
-        for name, rows in read_tables(spark, data_dir, *NEEDED_COLUMNS).items()
-    )
+    tables = read_tables(spark, data_dir, *NEEDED_COLUMNS)
+    found = {
+        name: violations.null_cells(rows, rows.columns[0], NEEDED_COLUMNS[name])
+        for name, rows in tables.items()
+    }
+    return union_all(_labelled(rows, table_name=name) for name, rows in found.items())
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The natural keys that repeat among landed records, which shows how far pulls overlap."""
-    return audits.repeated_landed_keys(landed_records(landed_documents(spark, data_dir)))
+    return feeds.repeated_landed_keys(landed_records(landed_documents(spark, data_dir)))
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +98,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file's status, with its declared and its actual number of records."""
-    return audits.audit_documents(landed_documents(spark, data_dir))
+    return feeds.audit_documents(landed_documents(spark, data_dir))
 
 
 def premium_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +115,13 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales priced far outside their shoe's usual range."""
     return audits.outlying_sales(in_home_currency(Models.of_dataset(spark, data_dir).stg_sales))
+
+
+def retail_price_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The releases whose export rows disagree on the retail price, with the price a load takes."""
+    return feeds.disputed_retail_prices(accepted_sales(read_table(spark, data_dir, "sales_export")))
+
+
+def interest_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holes in each shoe's stored search interest, as date ranges to fetch again."""
+    return audits.missing_interest(read_table(spark, data_dir, "fact_search_interest"))

@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from solemart.functions.columns import named
 from solemart.market import RELEASE_TYPES, SOURCES
 from solemart.operators.frames import union_all, with_placeholders
 
@@ -43,8 +44,10 @@ _BROKEN_WHEN = {
     },
 }
 
+# Conditions on judged rows.
 BREAKS_NO_RULE = "broken_rules = ''"
 BREAKS_A_RULE = "broken_rules <> ''"
+BREAKS_EACH_RULE = {rule: f"contains(broken_rules, '{rule}')" for rule in RULES}
 
 
 def _broken_rules(input_name: str) -> str:
@@ -63,24 +66,15 @@ def judge_landed(records: DataFrame, sources: Sequence[str] = SOURCES) -> DataFr
     return records.withColumn("broken_rules", F.expr(f"CASE source {by_source} END"))
 
 
-def breaks_each_rule() -> dict[str, Column]:
-    """For every rule, the condition that a judged row breaks it."""
-    return {rule: F.expr(f"contains(broken_rules, '{rule}')") for rule in RULES}
-
-
 def violation_counts(landed: DataFrame, others: Mapping[str, DataFrame]) -> DataFrame:
     """One row per landed source and other input: its rows, and how many break each rule."""
-    judged = [judge_landed(landed).withColumn("input_name", F.col("source"))]
-    judged += [
-        judge(rows, name).withColumn("input_name", F.lit(name)) for name, rows in others.items()
-    ]
-    verdicts = union_all(rows.select("input_name", "broken_rules") for rows in judged)
+    verdicts = [judge_landed(landed).selectExpr("source AS input_name", "broken_rules")]
+    for name, rows in others.items():
+        verdicts.append(judge(rows, name).selectExpr(f"'{name}' AS input_name", "broken_rules"))
+    counts = {rule: f"count_if({broken})" for rule, broken in BREAKS_EACH_RULE.items()}
+    loadable = f"count_if({BREAKS_A_RULE}) = 0"
     return (
-        with_placeholders(verdicts, "input_name", [*SOURCES, *others])
+        with_placeholders(union_all(verdicts), "input_name", [*SOURCES, *others])
         .groupBy("input_name")
-        .agg(
-            F.count("broken_rules").alias("rows_checked"),
-            *(F.count_if(broken).alias(rule) for rule, broken in breaks_each_rule().items()),
-            F.expr(f"count_if({BREAKS_A_RULE}) = 0 AS loadable"),
-        )
+        .agg(*named(rows_checked="count(broken_rules)", **counts, loadable=loadable))
     )

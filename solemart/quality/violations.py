@@ -31,9 +31,7 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str], origin: str) -> DataFram
 def orphans(rows: DataFrame, row_key: str, column: str, parents: DataFrame) -> DataFrame:
     """The ``row_key`` and ``column`` of rows whose non-null ``column`` no parent has."""
     children = rows.where(F.isnotnull(column)).select(F.col(row_key).alias("row_key"), column)
-    unmatched = join_lookup(
-        children, parents.select(column), [column], "left_anti", spread_by=["row_key"]
-    )
+    unmatched = join_lookup(children, parents, [column], "left_anti", spread_by=["row_key"])
     return unmatched.select("row_key", column)
 
 

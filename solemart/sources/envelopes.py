@@ -5,12 +5,11 @@ An envelope holds ``source``, ``search_term``, ``ingested_at``, ``record_count``
 restores the order of arrival across all the envelopes of a run.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from solemart.functions.columns import ColumnOrName, named
 from solemart.functions.dates import parse_iso_date, parse_iso_instant
@@ -39,13 +38,13 @@ _ENVELOPE = """struct<
     records: array<{item}>, feed_ids: array<bigint>
 >"""
 
-_PARSERS: dict[DataType, Callable[[str], Column]] = {
+# Applied in two steps: as one, the generated method is too large for the JVM to compile.
+_NUMBER_PARSERS = {
     PRICE: partial(parse_decimal, kind=PRICE),
     SIZE: partial(parse_decimal, kind=SIZE),
     INT: parse_integer,
-    DATE: parse_iso_date,
-    INSTANT: parse_iso_instant,
 }
+_TIME_PARSERS = {DATE: parse_iso_date, INSTANT: parse_iso_instant}
 
 
 def wrap_records(
@@ -91,8 +90,7 @@ def scan_documents(documents: DataFrame, sources: Sequence[str] = SOURCES) -> Da
     that is not one complete JSON object has its text in ``unreadable_body`` instead.
     """
     kinds = {field.name: field.dataType for source in sources for field in LANDED_RECORDS[source]}
-    texts = [f"record.{name}" for name, kind in kinds.items() if kind == TEXT]
-    typed = {name: _PARSERS[kind](f"record.{name}") for name, kind in kinds.items() if kind != TEXT}
+    fields = [f"record.{name}" if kind == TEXT else name for name, kind in kinds.items()]
     rows = (
         parse_envelopes(documents.where(F.col("source").isin(*sources)), list(kinds))
         .withColumn("unreadable_body", F.expr("IF(envelope IS NULL, body, NULL)"))
@@ -100,9 +98,12 @@ def scan_documents(documents: DataFrame, sources: Sequence[str] = SOURCES) -> Da
         .where("position IS NOT NULL OR unreadable_body IS NOT NULL")
         .withColumn("feed_id", F.expr("IF(run = 0, 0, get(envelope.feed_ids, position))"))
     )
-    return compute_once(rows, **typed).selectExpr(
-        "source", *ARRIVAL, *texts, *typed, "unreadable_body"
-    )
+    for parsers in (_NUMBER_PARSERS, _TIME_PARSERS):
+        typed = {
+            name: parsers[kind](f"record.{name}") for name, kind in kinds.items() if kind in parsers
+        }
+        rows = compute_once(rows, **typed)
+    return rows.select("source", *ARRIVAL, *fields, "unreadable_body")
 
 
 def landed_records(documents: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:

@@ -1,5 +1,9 @@
 """Folder listings and marker files, on any file system that Spark is configured for."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +32,17 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new, randomly named path for a block to write to, and removed when the block ends."""
+    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    system, location = _resolve(spark, folder)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file. An existing file is an error."""
     system, location = _resolve(spark, path)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from solemart.functions.columns import named
-from solemart.functions.text import null_if_empty, slug_of
+from solemart.functions.text import from_uri, null_if_empty, slug_of
 from solemart.market import SOURCES
 from solemart.schemas import RAW_INPUTS
 from solemart.sources import filesystem
@@ -94,7 +94,7 @@ class LandingZone:
         runs: str | list[str],
     ) -> DataFrame:
         whole_texts = reader().text(loose, wholetext=True)
-        files = whole_texts.selectExpr("_metadata.file_name", "value AS body")
+        files = whole_texts.select(*named(file_name=from_uri("_metadata.file_name"), body="value"))
         if self.archive:
             archived = reader().schema(RAW_INPUTS["landing_files"]).parquet(self.archive)
             files = files.unionByName(archived)

@@ -1,15 +1,23 @@
-"""The sales export as CSV files."""
+"""The sales export as CSV files.
+
+Spark's own header option takes the columns of all files from the first one. Here the files
+are read without it, and each file's first line then says where its columns are.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from solemart.functions.text import WHITE_SPACE, null_if_empty
+from solemart.functions.columns import named
+from solemart.functions.text import WHITE_SPACE, from_uri
 from solemart.operators.joins import join_lookup
+from solemart.operators.sizes import broadcast_if_small, measured
 from solemart.schemas import EXPORT_COLUMNS
 from solemart.sources.scratch import materialize
 
 # A quote survives parsing when a byte-order mark stands before it.
-_AROUND_A_HEADER = WHITE_SPACE + '\ufeff"'
+_AROUND_A_HEADER = WHITE_SPACE + '﻿"'
+
+# This many cells of a line are read at first, and more if some header fills them all.
 _USUAL_WIDTH = 12
 
 
@@ -20,29 +28,24 @@ def read_sales_csv(
 
     Every file has its own header, matched after trimming and lower-casing, so files may order
     their columns differently, add some or lack some. ``row_index`` counts data rows from 0 in
-    file name order, and ``limit`` keeps that many raw rows.
+    file name order, without a sort, and ``limit`` keeps that many raw rows.
 
     A file whose values may hold line breaks has to be read by one task. Pass
-    ``multiline=False`` for very large files without them, which are then split.
+    ``multiline=False`` for very large files without them, which are then split into pieces.
     """
     width = _USUAL_WIDTH
     while True:
-        lines = _scan_lines(spark, path, width, multiline)
-        pieces = _describe_pieces(lines)
+        lines = materialize(_scan_lines(spark, path, width, multiline), "csv-lines")
+        pieces = materialize(_describe_pieces(lines), "csv-pieces")
         if pieces.where("header_may_go_on").isEmpty():
             break
         width *= 4
 
+    values = {name: f"nullif(get(cells, int({name}) - 1), '')" for name in EXPORT_COLUMNS}
     rows = (
         join_lookup(lines, pieces, ["file", "piece"], spread_by=["line"])
         .where("line > first_line OR NOT starts_file")
-        .select(
-            F.expr("first_index + line - first_line AS row_index"),
-            *(
-                null_if_empty(F.get("cells", F.col(name))).alias(name)
-                for name in EXPORT_COLUMNS
-            ),
-        )
+        .select(*named(row_index="first_index + line - first_line", **values))
     )
     return rows if limit is None else rows.where(F.col("row_index") < limit)
 
@@ -51,44 +54,34 @@ def _scan_lines(spark: SparkSession, path: str, width: int, multiline: bool) ->
     """Every line, headers included. ``line`` rises by one within a piece of a file."""
     cells = [f"cell_{number}" for number in range(width)]
     schema = ", ".join(f"{cell} string" for cell in cells)
-    lines = spark.read.csv(path, schema=schema, escape='"', multiLine=multiline).selectExpr(
+    return spark.read.csv(path, schema=schema, escape='"', multiLine=multiline).selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS piece",
         "monotonically_increasing_id() AS line",
         f"array({', '.join(cells)}) AS cells",
     )
-    return materialize(lines, "csv-lines")
 
 
 def _describe_pieces(lines: DataFrame) -> DataFrame:
     """One row per piece: the index of its first line, and where its file keeps each column."""
+    spans = lines.groupBy("file", "piece").agg(*named(first_line="min(line)", lines="count(*)"))
+    first_lines = lines.selectExpr("line AS first_line", "cells")
     in_file = Window.partitionBy("file").orderBy("piece")
-    up_to_here = Window.orderBy("file", "piece").rowsBetween(Window.unboundedPreceding, 0)
-    pieces = (
-        lines.groupBy("file", "piece")
-        .agg(
-            F.min("line").alias("first_line"),
-            F.count("*").alias("lines"),
-            F.min_by("cells", "line").alias("first_cells"),
-        )
+    # This window spans the pieces, which are no more than the tasks that Spark itself lists.
+    rows_so_far = F.expr("sum(lines - int(starts_file))").over(
+        Window.orderBy(from_uri("file"), "piece")
+    )
+    description = named(
+        first_index=rows_so_far - F.col("lines"),
+        header_may_go_on="element_at(header, -1) IS NOT NULL",
+        **{name: f"array_position(header, '{name.replace('_', ' ')}')" for name in EXPORT_COLUMNS},
+    )
+    return (
+        first_lines.join(broadcast_if_small(measured(spans)), "first_line")
         .withColumn("starts_file", F.row_number().over(in_file) == 1)
-        .withColumn("header", F.transform(F.first("first_cells").over(in_file), _header_name))
-        .select(
-            "file",
-            "piece",
-            "first_line",
-            "starts_file",
-            (F.expr("sum(lines - int(starts_file))").over(up_to_here) - F.col("lines")).alias(
-                "first_index"
-            ),
-            F.element_at("header", -1).isNotNull().alias("header_may_go_on"),
-            *(
-                (F.array_position("header", name.replace("_", " ")) - 1).cast("int").alias(name)
-                for name in EXPORT_COLUMNS
-            ),
-        )
+        .withColumn("header", F.transform(F.first("cells").over(in_file), _header_name))
+        .select("file", "piece", "first_line", "starts_file", *description)
     )
-    return materialize(pieces, "csv-pieces")
 
 
 def _header_name(cell: Column) -> Column:

@@ -1,16 +1,17 @@
 """Intermediate results on shared storage, where they outlive any executor.
 
 Everything goes under the folder that the cluster names in ``spark.checkpoint.dir``. Only a
-local session without that setting falls back on a temporary folder. Returned frames read
-these files lazily, so they stay until the application has ended and its folder expires.
+local session without that setting falls back on a temporary folder.
 """
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+
+from solemart.sources import filesystem
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -36,16 +37,21 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
-    """Compute a frame now as Parquet, so that later reads are pruned and its size is known."""
-    folder = scratch_folder(frame.sparkSession, label)
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    """Compute a frame now as Parquet, so that later reads are pruned and its size is known.
+
+    The files stay, because results that are handed to the caller go on reading them.
+    """
+    return _write_and_read(frame, scratch_folder(frame.sparkSession, label))
 
 
-def materialize_counting(
-    frame: DataFrame, label: str, counts: Mapping[str, Column]
-) -> tuple[DataFrame, dict[str, int]]:
-    """``materialize``, counting in the same pass the rows that meet each named condition."""
-    observation = Observation()
-    metrics = (F.count_if(condition).alias(name) for name, condition in counts.items())
-    return materialize(frame.observe(observation, *metrics), label), observation.get
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, after which the files are removed."""
+    spark = frame.sparkSession
+    with filesystem.temporary_folder(spark, scratch_root(spark)) as folder:
+        yield _write_and_read(frame, folder)
+
+
+def _write_and_read(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)

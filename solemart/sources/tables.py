@@ -78,6 +78,11 @@ class Table:
         """Add ``rows`` to a table without partition folders and return them as written."""
         return self._write(rows, _ADDED)
 
+    def compact(self) -> None:
+        """Rewrite a table that has been appended to as a single folder."""
+        if len(self.current_paths()) > 1:
+            self.replace(self.read())
+
     def superseded_paths(self) -> list[str]:
         """Folders that new readers no longer use, for a retention policy to remove."""
         current = set(self.current_paths())
@@ -141,5 +146,5 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace the keys in ``rows`` and return them as written."""
         if len(self.current_paths()) > self.max_updates:
-            self.replace(self.read())
+            self.compact()
         return self.append(rows)

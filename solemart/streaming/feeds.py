@@ -11,7 +11,7 @@ from solemart.market import WATCHLIST_SIZE
 from solemart.operators.dedup import narrow_to
 from solemart.operators.frames import union_all
 from solemart.sources.listings import usable_listings
-from solemart.sources.scratch import materialize
+from solemart.sources.scratch import staged
 from solemart.sources.tables import KeyedTable, Table
 from solemart.streaming.job import RunningTotals, StreamJob
 from solemart.warehouse.loading import ENRICH, STEPS, load_documents
@@ -105,28 +105,28 @@ class DistinctListings(StreamJob):
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
         key, seen = self.listings.key, _sightings(batch)
-        if self.listings.exists():
-            seen = materialize(seen, "sightings")
+        if not self.listings.exists():
+            self._write(seen, batch_id)
+            return
+        counted_already = f"max(responses_seen) FILTER (WHERE batch_id = {batch_id})"
+        combined = named(
+            earliest="min(earliest)",
+            responses_seen=f"coalesce({counted_already}, sum(responses_seen))",
+            last_seen_at="max(last_seen_at)",
+        )
+        with staged(seen) as seen:
             known = narrow_to(self.listings.read(), seen, key).join(seen, key, "left_semi")
-            counted_already = f"max(responses_seen) FILTER (WHERE batch_id = {batch_id})"
-            seen = (
-                union_all([known, seen])
-                .groupBy(*key)
-                .agg(
-                    *named(
-                        earliest="min(earliest)",
-                        responses_seen=f"coalesce({counted_already}, sum(responses_seen))",
-                        last_seen_at="max(last_seen_at)",
-                    )
-                )
-            )
-        self.listings.upsert(seen.withColumn("batch_id", F.lit(batch_id).cast("long")))
+            self._write(union_all([known, seen]).groupBy(*key).agg(*combined), batch_id)
+
+    def _write(self, listings: DataFrame, batch_id: int) -> None:
+        self.listings.upsert(listings.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
 
 def _sightings(listings: DataFrame) -> DataFrame:
+    sighting = "struct(response_id, position, search_term, sold_price, currency, sold_date)"
     return listings.groupBy("source_item_id").agg(
         *named(
-            earliest="min(struct(response_id, position, search_term, sold_price, currency, sold_date))",
+            earliest=f"min({sighting})",
             responses_seen="count(DISTINCT response_id)",
             last_seen_at="max(fetched_at)",
         )

@@ -64,14 +64,20 @@ class RollingPremium(RunningTotals):
 class SalesWithInterest(StreamJob):
     """Append each sale with its shoe's interest on that day, as soon as both have arrived.
 
-    ``interest`` is a stream with one point per shoe and day. Both sides wait in Spark's state
-    for as long as it takes, spread by shoe and day.
+    ``interest`` is the stream of one place. Its first point for a shoe and day counts, so a
+    point that is delivered again pairs no sale twice. Both sides wait in Spark's state for as
+    long as it takes, spread by shoe and day.
     """
 
     def __init__(self, sales: DataFrame, interest: DataFrame, folder: str):
-        columns = ("sale_key", "shoe_key", "sold_date", "sold_price")
+        day, columns = ["shoe_key", "sold_date"], (
+            "sale_key",
+            "shoe_key",
+            "sold_date",
+            "sold_price",
+        )
         points = interest.selectExpr("shoe_key", "point_date AS sold_date", "interest")
-        pairs = sales.select(*columns).join(points, ["shoe_key", "sold_date"])
+        pairs = sales.select(*columns).join(points.dropDuplicates(day), day)
         super().__init__(pairs.select(*columns, "interest"), folder)
         self.output_dir = f"{folder}/matched"
 

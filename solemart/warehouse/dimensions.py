@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from solemart.functions.text import null_if_empty
 from solemart.market import EXPORT_SOURCE
 from solemart.operators.dedup import first_per_key
-from solemart.operators.frames import union_all
+from solemart.operators.frames import counting, union_all
 from solemart.operators.joins import join_lookup
 from solemart.quality.rules import BREAKS_NO_RULE, judge
 from solemart.schemas import SHOE_ATTRIBUTES
@@ -30,10 +30,9 @@ def with_shoe_keys(rows: DataFrame, shoes: DataFrame, spread_by: Sequence[str])
 
 def with_row_counts(shoes: DataFrame, **counted: DataFrame) -> DataFrame:
     """Add to one row per shoe, for each ``name=rows``, how many of those rows carry its key."""
-    tagged = union_all(
-        rows.selectExpr("shoe_key", f"1 AS {name}") for name, rows in counted.items()
-    )
-    counts = tagged.groupBy("shoe_key").agg(*(F.count(name).alias(name) for name in counted))
+    tagged = (rows.selectExpr("shoe_key", f"1 AS {name}") for name, rows in counted.items())
+    totals = (F.count(name).alias(name) for name in counted)
+    counts = union_all(tagged).groupBy("shoe_key").agg(*totals)
     return shoes.join(counts, "shoe_key", "left").fillna(0, list(counted))
 
 
@@ -41,9 +40,8 @@ def insert_by_term(
     warehouse: Warehouse, name: str, rows: DataFrame, order: Sequence[str]
 ) -> DataFrame:
     """``Warehouse.insert_new`` for rows that name their shoe by a registered term."""
-    return warehouse.insert_new(
-        name, with_shoe_keys(rows, warehouse.read("dim_shoes"), order), order
-    )
+    keyed = with_shoe_keys(rows, warehouse.read("dim_shoes"), spread_by=order)
+    return warehouse.insert_new(name, keyed, order)
 
 
 def register_shoes(warehouse: Warehouse, records: DataFrame) -> DataFrame:
@@ -90,8 +88,13 @@ def derive_releases(warehouse: Warehouse, records: DataFrame) -> DataFrame:
 
 
 def _overwrite_attributes(warehouse: Warehouse, attributes: DataFrame) -> DataFrame:
-    replaced = [name for name in attributes.columns if name != "search_term"]
-    shoes = warehouse.read("dim_shoes").drop(*replaced).join(attributes, "search_term")
-    shoes = materialize(shoes, "shoe-updates")
-    warehouse.update("dim_shoes", shoes)
+    """Update the stored shoes with these terms. The table is rewritten only if a value differs."""
+    names = [name for name in attributes.columns if name != "search_term"]
+    values = f"struct({', '.join(names)})"
+    stored = warehouse.read("dim_shoes").withColumn("before", F.expr(values)).drop(*names)
+    shoes = stored.join(attributes, "search_term")
+    shoes, counts = counting(shoes, {"changed": f"before <> {values}"})
+    shoes = materialize(shoes.drop("before"), "shoe-updates")
+    if counts.get["changed"]:
+        warehouse.update("dim_shoes", shoes)
     return shoes

@@ -34,9 +34,8 @@ def incoming_sales(records: DataFrame) -> DataFrame:
         for name, value in _EXPORT_VALUES.items()
     }
     source_rank = F.array_position(F.lit(list(SALE_SOURCES)), F.col("source"))
-    return records.where(F.col("source").isin(*SALE_SOURCES)).withColumns(
-        {**implied, "source_rank": source_rank}
-    )
+    sales = records.where(F.col("source").isin(*SALE_SOURCES))
+    return sales.withColumns({**implied, "source_rank": source_rank})
 
 
 def load_sales(warehouse: Warehouse, records: DataFrame) -> DataFrame:

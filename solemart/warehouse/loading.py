@@ -4,24 +4,25 @@ Every step adds only what is missing, so a load that stopped is finished by runn
 """
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from solemart.market import SALE_SOURCES
-from solemart.operators.frames import run_together, union_all, with_placeholders
+from solemart.functions.columns import named
+from solemart.market import SALE_SOURCES, SOURCES
+from solemart.operators.frames import counting, run_together, union_all, with_placeholders
 from solemart.quality.rules import (
     BREAKS_A_RULE,
+    BREAKS_EACH_RULE,
     BREAKS_NO_RULE,
-    breaks_each_rule,
     judge,
     judge_landed,
 )
 from solemart.sources.envelopes import scan_documents
 from solemart.sources.listings import usable_listings
-from solemart.sources.scratch import materialize, materialize_counting
+from solemart.sources.scratch import staged
 from solemart.sources.tables import KeyedTable
 from solemart.warehouse import dimensions, facts
 from solemart.warehouse.store import Warehouse
@@ -56,26 +57,32 @@ def load_documents(
     warehouse: Warehouse,
     documents: DataFrame,
     *,
+    sources: Sequence[str] = SOURCES,
     steps: Collection[str] = STEPS,
     quarantine_dir: str | None = None,
 ) -> dict[str, DataFrame]:
-    """Load landed documents and return, for each of ``steps``, the rows that it wrote.
+    """Load the landed documents of ``sources``; return, per step, the rows that it wrote.
 
     One record that breaks a rule raises ``LoadRefused``. With a ``quarantine_dir`` such records
     go there instead, along with unreadable files, and the rest load.
     """
     if unknown := set(steps) - set(STEPS):
         raise ValueError(f"Unknown load steps {sorted(unknown)}; choose from {STEPS}")
-    records = _loadable_records(documents, quarantine_dir)
-    written = {}
-    if REGISTER in steps:
-        written[REGISTER] = dimensions.register_shoes(warehouse, records)
-    later = {
-        name: partial(step, warehouse, records)
-        for name, step in _AFTER_REGISTER.items()
-        if name in steps
-    }
-    return written | run_together(warehouse.spark, later)
+    verdict = F.expr(f"nvl2(unreadable_body, '{_UNREADABLE}', broken_rules)")
+    scanned = scan_documents(documents.where(F.col("source").isin(*sources)))
+    judged, problems = counting(
+        judge_landed(scanned).withColumn("broken_rules", verdict),
+        {**BREAKS_EACH_RULE, _UNREADABLE: "unreadable_body IS NOT NULL"},
+    )
+    with staged(judged) as rows:
+        _refuse_or_set_aside(rows, problems.get, quarantine_dir)
+        records = rows.where(BREAKS_NO_RULE)
+        written = {}
+        if REGISTER in steps:
+            written[REGISTER] = dimensions.register_shoes(warehouse, records)
+        later = {name: _AFTER_REGISTER[name] for name in steps if name != REGISTER}
+        actions = {name: partial(step, warehouse, records) for name, step in later.items()}
+        return written | run_together(warehouse.spark, actions)
 
 
 def load_listings(warehouse: Warehouse, responses: DataFrame, quarantine_dir: str) -> DataFrame:
@@ -83,50 +90,43 @@ def load_listings(warehouse: Warehouse, responses: DataFrame, quarantine_dir: st
 
     Listings that break a rule are quarantined with it, and do not block a later good listing.
     """
-    judged = materialize(judge(usable_listings(responses), "listings"), "listings")
-    KeyedTable(warehouse.spark, quarantine_dir, ["response_id"]).upsert(judged.where(BREAKS_A_RULE))
-    listings = judged.where(BREAKS_NO_RULE)
-    dimensions.register_shoes(warehouse, listings)
-    return dimensions.insert_by_term(warehouse, "fact_sales", listings, ["response_id", "position"])
+    quarantine = KeyedTable(warehouse.spark, quarantine_dir, ["response_id"])
+    with staged(judge(usable_listings(responses), "listings")) as judged:
+        quarantine.upsert(judged.where(BREAKS_A_RULE))
+        listings = judged.where(BREAKS_NO_RULE)
+        dimensions.register_shoes(warehouse, listings)
+        order = ["response_id", "position"]
+        return dimensions.insert_by_term(warehouse, "fact_sales", listings, order)
 
 
 def load_report(warehouse: Warehouse, written: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, and for sales per source: the rows that a load inserted and the rows now."""
-    targets, rows = [], []
-    for name in warehouse.tables:
-        if name == "fact_sales":
-            targets += [f"{name}_{source}" for source in SALE_SOURCES]
-            target = f"concat('{name}_', source) AS target"
-        else:
-            targets.append(name)
-            target = f"'{name}' AS target"
-        rows.append(warehouse.read(name).selectExpr(target, "false AS is_insert"))
-        if name in written:
-            rows.append(written[name].selectExpr(target, "true AS is_insert"))
+
+    def marked(name: str, rows: DataFrame, is_new: bool) -> DataFrame:
+        target = f"'{name}_' || source" if name == "fact_sales" else f"'{name}'"
+        return rows.selectExpr(f"{target} AS target", f"{is_new} AS is_new")
+
+    targets = [name for name in warehouse.tables if name != "fact_sales"]
+    targets += [f"fact_sales_{source}" for source in SALE_SOURCES]
+    rows = [marked(name, warehouse.read(name), False) for name in warehouse.tables]
+    rows += [marked(name, written[name], True) for name in warehouse.tables if name in written]
     return (
         with_placeholders(union_all(rows), "target", targets)
-        .groupBy("target")
-        .agg(
-            F.expr("count_if(is_insert) AS inserted"),
-            F.expr("count_if(NOT is_insert) AS total_rows"),
-        )
         .where(F.col("target").isin(targets))
+        .groupBy("target")
+        .agg(*named(inserted="count_if(is_new)", total_rows="count_if(NOT is_new)"))
     )
 
 
-def _loadable_records(documents: DataFrame, quarantine_dir: str | None) -> DataFrame:
-    judged = judge_landed(scan_documents(documents)).withColumn(
-        "broken_rules", F.expr(f"nvl2(unreadable_body, '{_UNREADABLE}', broken_rules)")
-    )
-    problems = {**breaks_each_rule(), _UNREADABLE: F.isnotnull("unreadable_body")}
-    judged, counts = materialize_counting(judged, "landed-records", problems)
-    found = {problem: count for problem, count in counts.items() if count}
+def _refuse_or_set_aside(
+    judged: DataFrame, problems: Mapping[str, int], quarantine_dir: str | None
+) -> None:
+    found = {problem: count for problem, count in problems.items() if count}
     violations = {rule: count for rule, count in found.items() if rule != _UNREADABLE}
     if violations and quarantine_dir is None:
         raise LoadRefused(violations)
     if found:
         log.warning("Left out of the load: %s", found)
-        if quarantine_dir is not None:
-            quarantine = KeyedTable(documents.sparkSession, quarantine_dir, ["file_name"])
-            quarantine.upsert(judged.where(BREAKS_A_RULE))
-    return judged.where(BREAKS_NO_RULE).drop("broken_rules", "unreadable_body")
+    if found and quarantine_dir is not None:
+        quarantine = KeyedTable(judged.sparkSession, quarantine_dir, ["file_name"])
+        quarantine.upsert(judged.where(BREAKS_A_RULE))

@@ -46,9 +46,13 @@ def _trial_load(
 ) -> tuple[Warehouse, DataFrame]:
     """Run load steps on a copy. Returns the copy and the rows that the last step wrote."""
     warehouse = trial_warehouse(spark, data_dir)
-    documents = landed_documents(spark, data_dir).where(F.col("source").isin(*sources))
-    quarantine_dir = scratch_folder(spark, "quarantine")
-    written = load_documents(warehouse, documents, steps=steps, quarantine_dir=quarantine_dir)
+    written = load_documents(
+        warehouse,
+        landed_documents(spark, data_dir),
+        sources=sources,
+        steps=steps,
+        quarantine_dir=scratch_folder(spark, "quarantine"),
+    )
     return warehouse, written[steps[-1]]
 
 

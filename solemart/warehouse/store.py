@@ -8,11 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solemart.functions.columns import ColumnOrName
 from solemart.functions.dates import utc_or_now
 from solemart.market import HOME_CURRENCY, HOME_GEO, LISTING_SOURCE, TRIAL_RUN_TIME
 from solemart.operators.dedup import unseen_rows
-from solemart.operators.frames import empty_frame, run_together
+from solemart.operators.frames import empty_frame, run_together, union_all
 from solemart.schemas import WAREHOUSE_TABLES
 from solemart.sources.dataset import table_paths
 from solemart.sources.scratch import scratch_folder
@@ -33,24 +32,34 @@ class TableKeys:
 
 
 KEYS = {
-    "dim_shoes": TableKeys("shoe_key", ("search_term",), ordered=True),
+    "dim_shoes": TableKeys("shoe_key", natural=("search_term",), ordered=True),
     "dim_drops": TableKeys(
-        "drop_key", ("shoe_key", "release_date"), {"release_type": "general", "region": HOME_GEO}
+        "drop_key",
+        natural=("shoe_key", "release_date"),
+        defaults={"release_type": "general", "region": HOME_GEO},
     ),
     "fact_sales": TableKeys(
         "sale_key",
-        ("source_item_id",),
-        {"source": LISTING_SOURCE, "currency": HOME_CURRENCY},
+        natural=("source_item_id",),
+        defaults={"source": LISTING_SOURCE, "currency": HOME_CURRENCY},
         ordered=True,
     ),
     "fact_social_posts": TableKeys(
-        "post_key", ("source_post_id",), {"score": 0, "num_comments": 0}
+        "post_key", natural=("source_post_id",), defaults={"score": 0, "num_comments": 0}
     ),
     "fact_search_interest": TableKeys(
-        "interest_key", ("shoe_key", "point_date", "geo"), {"geo": HOME_GEO}
+        "interest_key", natural=("shoe_key", "point_date", "geo"), defaults={"geo": HOME_GEO}
     ),
 }
 
+# The tables that point to a shoe, by the name under which a shoe's rows in them are counted.
+SHOE_DEPENDANTS = {
+    "release_count": "dim_drops",
+    "sale_count": "fact_sales",
+    "post_count": "fact_social_posts",
+    "interest_count": "fact_search_interest",
+}
+
 
 class Warehouse:
     """A warehouse at a location. All of its state is on storage, none in this object.
@@ -87,8 +96,7 @@ class Warehouse:
         def clear(name: str) -> None:
             self.tables[name].replace(empty_frame(self.spark, WAREHOUSE_TABLES[name]))
 
-        dependants = [name for name in self.tables if name != "dim_shoes"]
-        run_together(self.spark, {name: partial(clear, name) for name in dependants})
+        run_together(self.spark, {name: partial(clear, name) for name in SHOE_DEPENDANTS.values()})
         clear("dim_shoes")
 
     def read(self, name: str) -> DataFrame:
@@ -100,47 +108,41 @@ class Warehouse:
         for name in self.tables:
             self.read(name).createOrReplaceTempView(name)
 
-    def insert_new(self, name: str, rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    def insert_new(self, name: str, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Append the first row of each natural key that the table lacks, and return them.
 
-        A stored row always wins, so inserting the same rows again adds nothing.
+        A stored row always wins, so inserting the same rows again adds nothing. New keys have
+        gaps, which lets every task number its rows without knowing how many the others have.
         """
-        stored, keys = self.read(name), KEYS[name]
-        unseen = unseen_rows(rows, stored, keys.natural, order)
-        placed = (
-            unseen.orderBy(*order) if keys.ordered else unseen.sortWithinPartitions(*keys.natural)
-        )
-        return self.tables[name].append(self._complete(name, placed))
+        keys = KEYS[name]
+        new = unseen_rows(rows, self.read(name), keys.natural, order)
+        new = new.orderBy(*order) if keys.ordered else new.sortWithinPartitions(*keys.natural)
+        key = F.monotonically_increasing_id() + self._first_free_key(keys.surrogate)
+        return self.tables[name].append(self._conform(name, new.withColumn(keys.surrogate, key)))
 
     def update(self, name: str, rows: DataFrame) -> None:
         """Put ``rows`` in the place of the stored rows with their keys.
 
-        This rewrites the table, so it is meant for dimensions, and skipped if nothing differs.
+        This rewrites the table, so it is meant for dimensions.
         """
         stored = self.read(name)
-        rows = rows.select(*stored.columns)
-        if not rows.subtract(stored).isEmpty():
-            kept = stored.join(rows, KEYS[name].surrogate, "left_anti")
-            self.tables[name].replace(kept.unionByName(rows))
-
-    def _complete(self, name: str, rows: DataFrame) -> DataFrame:
-        """Shape rows for a table: keys, the load time, and defaults for the absent columns.
-
-        Keys lie above all stored ones and rise in row order. They have gaps, which lets every
-        task number its own rows without knowing how many the others have.
-        """
-        keys, schema, now = KEYS[name], WAREHOUSE_TABLES[name], utc_or_now(self.clock)
-        highest = self.read(name).agg(F.max(keys.surrogate)).first()[0] or 0
-        defaults = {**keys.defaults, "created_at": now, "ingested_at": now}
-        absent = {
-            column: F.lit(defaults.get(column))
-            for column in schema.names
-            if column not in rows.columns
-        }
-        keyed = rows.withColumns(
-            absent | {keys.surrogate: F.monotonically_increasing_id() + (highest + 1)}
-        )
-        return keyed.selectExpr(*(f"cast({f.name} AS {f.dataType.simpleString()})" for f in schema))
+        kept = stored.join(rows, KEYS[name].surrogate, "left_anti")
+        self.tables[name].replace(kept.unionByName(rows.select(*stored.columns)))
+
+    def _first_free_key(self, column: str) -> int:
+        """A key above all in use in any table, so that a new shoe adopts no orphaned facts."""
+        holders = (name for name, schema in WAREHOUSE_TABLES.items() if column in schema.names)
+        in_use = union_all(self.read(name).select(column) for name in holders)
+        return (in_use.agg(F.max(column)).first()[0] or 0) + 1
+
+    def _conform(self, name: str, rows: DataFrame) -> DataFrame:
+        """The table's columns and types; absent ones get their default, the load time or null."""
+        schema, now = WAREHOUSE_TABLES[name], utc_or_now(self.clock)
+        defaults = {**KEYS[name].defaults, "created_at": now, "ingested_at": now}
+        absent = sorted(set(schema.names) - set(rows.columns))
+        casts = (f"cast({column.name} AS {column.dataType.simpleString()})" for column in schema)
+        filled = rows.withColumns({column: F.lit(defaults.get(column)) for column in absent})
+        return filled.selectExpr(*casts)
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:

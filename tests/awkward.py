@@ -144,7 +144,19 @@ class AwkwardData:
                 self.pick(money),
                 self.pick(dates),
                 self.pick(["9.55", " -9 ", "1e1", "8D", "1000", None]),
-                self.pick(['Old "Coast", North', "two\nlines", "\\", " Île ", "Unknown", "", None]),
+                self.pick(
+                    [
+                        'Old "Coast", North',
+                        "two\nlines",
+                        "cr\r\nlf\r",
+                        '""',
+                        "\\",
+                        " Île ",
+                        "Unknown",
+                        "",
+                        None,
+                    ]
+                ),
             )
 
     def sale_id(self):

@@ -112,7 +112,16 @@ def test_decimals(spark):
 
 
 def test_integers(spark):
-    cases = {"-3": -3, "3.0": 3, "3.5": None, "2147483648": None, "true": None}
+    cases = {
+        "-3": -3,
+        "3.0": 3,
+        "1.0E7": 10**7,
+        "1e999": None,
+        "3d": None,
+        "3.5": None,
+        "2147483648": None,
+        "true": None,
+    }
     assert apply(spark, numbers.parse_integer("x"), cases) == cases
 
 

@@ -4,7 +4,7 @@ import json
 
 from solemart.market import TRIAL_RUN_TIME
 from solemart.plans import ingest
-from solemart.quality.audits import audit_documents
+from solemart.quality.feeds import audit_documents
 from solemart.schemas import LANDED_RECORDS
 from solemart.sources.dataset import landed_documents, read_table
 from solemart.sources.envelopes import ARRIVAL, landed_records, summarize_batches
@@ -33,6 +33,13 @@ def test_a_folder_of_files_reads_like_its_archive(spark, data_dir, duck, tmp_pat
     assert_same_rows(from_folder, landed_records(landed_documents(spark, data_dir)))
 
 
+def test_a_file_keeps_its_name(spark, tmp_path):
+    (tmp_path / "ebay_50% a+b.json").write_text("{}")
+    assert texts(LandingZone(spark, str(tmp_path)).documents(), "file_name") == [
+        ("ebay_50% a+b.json",)
+    ]
+
+
 def test_a_missing_or_empty_folder_has_no_records(spark, tmp_path):
     for folder in (tmp_path, tmp_path / "missing"):
         assert landed_records(LandingZone(spark, str(folder)).documents()).isEmpty()

@@ -170,6 +170,14 @@ def test_new_keys_lie_above_stored_ones_and_rise_in_order(spark, warehouse, clus
     assert defaults == {("ebay", "USD", None, warehouse.clock)}
 
 
+def test_a_new_shoe_adopts_no_orphaned_facts(spark, warehouse):
+    warehouse.tables["fact_social_posts"].append(
+        frame(spark, "fact_social_posts", [{"shoe_key": 6}])
+    )
+    new = dimensions.register_shoes(warehouse, frame(spark, "search_term string", [("New",)]))
+    assert texts(new, "shoe_key") == [(7,)]
+
+
 def test_seeding_twice_changes_nothing(spark, warehouse):
     shoes = frame(
         spark, "curated_shoes", [{"search_term": "Alpha"}, {"search_term": "New", "brand": "B"}]
