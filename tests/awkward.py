@@ -134,7 +134,7 @@ class AwkwardData:
             None,
         ]
         for row_id in self.ids(400):
-            name = self.skewed(TERMS + ["Unheard Of"]).replace(" ", self.pick(["-", "--", "　"]))
+            name = self.skewed(TERMS + ["Unheard Of"]).replace(" ", self.pick(["-", "--", "\u3000"]))
             yield (
                 row_id,
                 self.pick(dates),

@@ -29,7 +29,7 @@ def test_names_become_terms(spark):
     cases = {
         "Gale-Boost-350-V2-Zebra": "Gale Boost 350 V2 Zebra",
         "-Air--Max  90-": "Air Max 90",
-        "\tÉcru\xa0 Trail　": "Écru Trail",
+        "\tÉcru\xa0\u2003Trail\u3000": "Écru Trail",
         "en–dash stays": "en–dash stays",
         " - ": "",
         None: None,
@@ -138,7 +138,7 @@ def test_export_dates(spark):
         "1/1/017": (None, "invalid"),
         "2017-09-01 10:00:00": (None, "invalid"),
         "2017-09": (None, "invalid"),
-        " ": (None, "blank"),
+        "\u2003": (None, "blank"),
         None: (None, "blank"),
     }
     rows = frame(spark, "x string", [(case,) for case in cases])
