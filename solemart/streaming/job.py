@@ -1,8 +1,10 @@
 """What all streaming jobs share: file sources, saved progress, and result tables."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,13 +16,14 @@ from solemart.sources.tables import KeyedTable
 BATCH_LIMIT = {"maxBytesPerTrigger": str(64 * 2**30)}
 
 # State is kept for every key ever seen, so it has to live on disk rather than on the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = {
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 def stream_table(
@@ -51,10 +54,10 @@ class StreamJob(ABC):
         """Run a batch at an interval such as "1 minute", or else until nothing is left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer().option("checkpointLocation", f"{self.folder}/progress")
-        with _default_settings(self.spark, _STATE_SETTINGS):
+        with _state_on_disk(self.spark):
             return writer.trigger(**trigger).start()
 
-    def catch_up(self):
+    def catch_up(self) -> Self:
         """Process everything that has arrived, stop, and return the job."""
         self.start().awaitTermination()
         return self
@@ -86,13 +89,15 @@ class RunningTotals(StreamJob):
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open; a starting query takes a copy of them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Choose RocksDB for queries started in the block, unless the session has its own choice."""
+    with _SETTINGS_LOCK:
+        unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+        ours = unset if _PROVIDER in unset else []
+        for name in ours:
+            spark.conf.set(name, _STATE_ON_DISK[name])
+        try:
+            yield
+        finally:
+            for name in ours:
+                spark.conf.unset(name)

@@ -8,6 +8,7 @@ import json
 import random
 from datetime import date, timedelta
 
+from solemart.sources.dataset import SCHEMAS
 from tests.support import envelope, instant, listing_item, listing_response
 
 TERMS = [
@@ -33,11 +34,8 @@ class AwkwardData:
         self.pick = self.random.choice
 
     def tables(self):
-        names = (
-            "dim_shoes dim_drops fact_sales fact_social_posts fact_search_interest sales_export "
-            "listing_responses post_results interest_pulls landing_files curated_shoes curated_drops"
-        )
-        return {name: list(getattr(self, name)()) for name in names.split()}
+        """The rows of every table, each from the method of its name."""
+        return {name: list(getattr(self, name)()) for name in SCHEMAS}
 
     def skewed(self, values):
         return values[0] if self.random.random() < 1 / 3 else self.pick(values)
@@ -134,7 +132,9 @@ class AwkwardData:
             None,
         ]
         for row_id in self.ids(400):
-            name = self.skewed(TERMS + ["Unheard Of"]).replace(" ", self.pick(["-", "--", "\u3000"]))
+            name = self.skewed(TERMS + ["Unheard Of"]).replace(
+                " ", self.pick(["-", "--", "\u3000"])
+            )
             yield (
                 row_id,
                 self.pick(dates),
