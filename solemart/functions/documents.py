@@ -7,18 +7,27 @@ from pyspark.sql import functions as F
 
 from solemart.functions.columns import ColumnOrName
 
-_OPTIONS = {"allowSingleQuotes": "false"}
+_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "troubled"}
 
 
 def parse_object(text: ColumnOrName, schema: str) -> Column:
     """A struct of the given DDL type; null unless the text is exactly one complete JSON object.
 
-    ``from_json`` alone keeps the start of a cut-off document and ignores trailing text. Here
-    the document is followed by a field that the parser reaches only if all before it was valid.
+    ``from_json`` alone ignores trailing text, so the document is followed here by a field that
+    is reached only if it ends where it should. ``from_json`` also carries on after an error in
+    a typed field. That is right for a value of the wrong type but not for bad syntax, so a
+    document that gave any trouble is read once more, untyped, where every error is fatal.
     """
     followed = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(followed, f"document {schema}, complete boolean", _OPTIONS)
-    return F.transform(F.array(parsed), lambda p: F.when(p["complete"], p["document"]))[0]
+    typed = F.from_json(followed, f"document {schema}, complete boolean, troubled string", _OPTIONS)
+    well_formed = F.from_json(followed, "complete boolean", _OPTIONS)["complete"]
+
+    def if_valid(parsed: Column) -> Column:
+        is_valid = F.nvl2(parsed["troubled"], well_formed, parsed["complete"])
+        return F.when(is_valid, parsed["document"])
+
+    # Passing the result through a function parses once, however often the function uses it.
+    return F.transform(F.array(typed), if_valid)[0]
 
 
 def parse_items_singly(

@@ -22,8 +22,16 @@ TERMS = [
     *(f"Gale {number}" for number in range(12)),
 ]
 KEYS = [2**40, -7, 0, *range(10, 10 + len(TERMS) - 3)]
+UNKNOWN_TERM = "Unheard Of"
 UNKNOWN_SHOE = 999
-PRICES = ["0", "0.01", "160.04", "160.00", "159.96", "80.00", "200.00", "333.33", "99999999.99"]
+
+BUSY_SEASONS = [date(2023, 1, 1), date(2023, 3, 1), date(2024, 6, 10), date(2024, 8, 20)]
+SALE_PRICES = [0, 0.01, 160.04, 160, 159.96, 80, 200, 333.33, 99999999.99]
+RETAIL_PRICES = [160, 160, 80, 0.01, 0, None, 99999999.99]
+
+DATE_TEXTS = ["2023-1-5", "1/5/2023", "3/4/68", "3/4/69", "\t2024-02-29\xa0", "2/30/2023", "", None]
+MONEY_TEXTS = ["$1,097.00", "160.045", "-50", "1.240,00", ".5", "7.", "0", "1.2.3", "n/a", None]
+REGIONS = ['Old "Coast", North', "two\nlines", "cr\r\nlf\r", '""', "\\", " Île ", "Unknown", ""]
 
 
 class AwkwardData:
@@ -32,6 +40,7 @@ class AwkwardData:
     def __init__(self, seed=7):
         self.random = random.Random(seed)
         self.pick = self.random.choice
+        self.number = self.random.randrange
 
     def tables(self):
         """The rows of every table, each from the method of its name."""
@@ -40,6 +49,12 @@ class AwkwardData:
     def skewed(self, values):
         return values[0] if self.random.random() < 1 / 3 else self.pick(values)
 
+    def mostly(self, usual, *rare):
+        return self.pick([*[usual] * 9, *rare])
+
+    def delivered(self, row):
+        return [row] * self.pick([1, 1, 2])
+
     def ids(self, count):
         """Unique ids in no order, some negative and most beyond 32 bits."""
         return [number * 2**31 + 5 for number in self.random.sample(range(-9, 2 * count), count)]
@@ -47,16 +62,11 @@ class AwkwardData:
     def day(self):
         if self.random.random() < 0.004:
             return self.pick([date(1969, 12, 31), date(2068, 3, 4)])
-        start = self.pick(
-            [date(2023, 1, 1), date(2023, 3, 1), date(2024, 6, 10), date(2024, 8, 20)]
-        )
-        return start + timedelta(days=self.random.randrange(-5, 40))
+        return self.pick(BUSY_SEASONS) + timedelta(days=self.number(-5, 40))
 
     def moment(self):
-        hours = 3 * self.random.randrange(-60, 60)
-        return instant("2024-09-01T00:00:00") + timedelta(
-            hours=hours, microseconds=self.pick([0, 0, 0, 1])
-        )
+        offset = timedelta(hours=3 * self.number(-60, 60), microseconds=self.pick([0, 0, 0, 1]))
+        return instant("2024-09-01T00:00:00") + offset
 
     def attributes(self):
         brand = self.pick(["Aldo", "Aldo", "aldo", "Unknown", "", None])
@@ -69,9 +79,7 @@ class AwkwardData:
     def dim_drops(self):
         releases = sorted({(self.skewed(KEYS[:-2]), self.day()) for _ in range(45)})
         for key, (shoe, day) in zip(self.ids(len(releases)), releases, strict=True):
-            retail = (
-                160 if shoe == KEYS[0] else self.pick([160, 160, 80, 0.01, 0, None, 99999999.99])
-            )
+            retail = 160 if shoe == KEYS[0] else self.pick(RETAIL_PRICES)
             yield key, shoe, day, retail, self.pick(["general", "limited", "collab"]), "US"
 
     def fact_sales(self):
@@ -82,7 +90,7 @@ class AwkwardData:
                 self.pick(["stockx", "stockx", "ebay", "ebay", "eBay"]),
                 f"sale-{number}",
                 self.pick(["Gale 410 V3 Size9.5", "9.5W", "sz9.5", "½9 _10 11", "", None]),
-                self.pick(PRICES) if number % 2 else self.random.randrange(15000, 17000) / 100,
+                self.pick(SALE_PRICES) if number % 2 else self.number(15000, 17000) / 100,
                 self.pick(["USD", "USD", "USD", "usd", "EUR"]),
                 self.day(),
                 self.pick(["New", "Worn", "Unknown", "", None]),
@@ -98,149 +106,69 @@ class AwkwardData:
             yield key, shoe, f"post-{number}", forum, None, *votes, self.moment(), self.moment()
 
     def fact_search_interest(self):
-        shoes = [*KEYS[:3], KEYS[-1], UNKNOWN_SHOE]
-        points = sorted(
-            {(self.skewed(shoes), self.day(), self.pick(["US", "US", "us"])) for _ in range(900)}
-        )
+        shoes, places = [*KEYS[:3], KEYS[-1], UNKNOWN_SHOE], ["US", "US", "us"]
+        points = sorted({(self.skewed(shoes), self.day(), self.pick(places)) for _ in range(900)})
         for key, (shoe, day, geo) in zip(self.ids(len(points)), points, strict=True):
-            yield key, shoe, day, 50 if shoe == KEYS[1] else self.pick(
-                [0, 33, 100]
-            ), geo, self.moment()
+            interest = 50 if shoe == KEYS[1] else self.pick([0, 33, 100])
+            yield key, shoe, day, interest, geo, self.moment()
 
     def sales_export(self):
-        dates = [
-            "2023-1-5",
-            "1/5/2023",
-            "3/4/68",
-            "3/4/69",
-            "\t2024-02-29\xa0",
-            "2/30/2023",
-            "",
-            None,
-        ]
-        money = [
-            "$1,097.00",
-            "160.045",
-            "-50",
-            "1.240,00",
-            ".5",
-            "7.",
-            "0",
-            "160",
-            "1.2.3",
-            "n/a",
-            None,
-        ]
         for row_id in self.ids(400):
-            name = self.skewed(TERMS + ["Unheard Of"]).replace(
-                " ", self.pick(["-", "--", "\u3000"])
-            )
+            name = self.pick(["-", "--", "　"]).join(self.skewed([*TERMS, UNKNOWN_TERM]).split())
             yield (
                 row_id,
-                self.pick(dates),
+                self.pick(DATE_TEXTS),
                 self.pick([" Aldo ", "", None]),
-                self.pick([name, name, name, f"-{name}\t", "--", None]),
-                self.pick([*money, "99999999.995"]),
-                self.pick(money),
-                self.pick(dates),
+                self.mostly(name, f"-{name}\t", "--", None),
+                self.pick([*MONEY_TEXTS, "99999999.995"]),
+                self.pick(MONEY_TEXTS),
+                self.pick(DATE_TEXTS),
                 self.pick(["9.55", " -9 ", "1e1", "8D", "1000", None]),
-                self.pick(
-                    [
-                        'Old "Coast", North',
-                        "two\nlines",
-                        "cr\r\nlf\r",
-                        '""',
-                        "\\",
-                        " Île ",
-                        "Unknown",
-                        "",
-                        None,
-                    ]
-                ),
+                self.pick([*REGIONS, None]),
             )
 
-    def sale_id(self):
-        return self.skewed(["hot", *(f"sale-{number}" for number in range(1470, 1600))])
+    def listing(self, response_id):
+        return listing_item(
+            self.pick([f"sale-{self.number(1450, 1900)}", f"repeated-in-{response_id}"]),
+            title=self.mostly("Gale US 10.5", "Gale", None),
+            price=self.pick(["1.005", " 2e2 ", "160", "160", "-4", "1,000", "1e9"]),
+            currency=self.pick(["USD", "EURO", None]),
+            end_time=self.mostly("2024-11-12T23:59:59-08:00", "2024-02-30T00:00"),
+            conditions=self.pick([["Worn"], ["New"], None, []]),
+        )
 
     def listing_responses(self):
         for response_id in self.ids(40):
-            items = [
-                listing_item(
-                    f"sale-{self.random.randrange(1450, 1900)}"
-                    if place % 3
-                    else f"twice-{response_id}",
-                    title=self.pick(["Gale US 10.5", "Gale", None]),
-                    price=self.pick(["1.005", " 2e2 ", "160", "160", "-4", "1,000", "1e9"]),
-                    currency=self.pick(["USD", "EURO", None]),
-                    end_time=self.pick(["2024-11-12T23:59:59-08:00"] * 5 + ["2024-02-30T00:00"]),
-                    conditions=self.pick([["Worn"], ["New"], None, []]),
-                )
-                for place in range(self.random.randrange(12))
-            ]
-            body = listing_response(items)
-            row = response_id, self.skewed(TERMS + ["Unheard Of"]), self.moment(), self.pick(
-                [body] * 8 + [body[:-2], None]
-            )
-            yield from [row] * self.pick([1, 1, 2])
+            body = listing_response([self.listing(response_id) for _ in range(self.number(14))])
+            search = self.skewed([*TERMS, UNKNOWN_TERM]), self.moment()
+            yield from self.delivered((response_id, *search, self.mostly(body, body[:-2], None)))
 
     def post_results(self):
         for result_id in self.ids(700):
-            search = (
-                self.skewed(TERMS[:2]),
-                self.pick(["sneakers", "sneakers", "SNEAKERS"]),
-                "2024-10-01",
-            )
-            seconds = self.pick(
-                [0.0, 1730093780.25, 1730093780.25, 1.7e12, -1.0, float("nan"), None]
-            )
-            row = (
-                result_id,
-                *search,
-                self.pick(["a", "b", None]),
-                None,
-                self.pick([-1, None]),
-                1,
-                seconds,
-            )
-            yield from [row] * self.pick([1, 1, 2])
+            search = self.skewed(TERMS[:2]), self.mostly("sneakers", "SNEAKERS"), "2024-10-01"
+            post = self.pick(["a", "b", None]), None, self.pick([-1, None]), 1
+            seconds = self.mostly(1730093780.25, 0.0, 1.7e12, -1.0, float("nan"), None)
+            yield from self.delivered((result_id, *search, *post, seconds))
 
     def interest_pulls(self):
         for pull_id in self.ids(90):
-            start = date(2024, 8, 1) + timedelta(days=self.random.randrange(20))
+            start = date(2024, 8, 1) + timedelta(days=self.number(20))
             points = [
                 (
-                    self.pick([start + timedelta(days=offset)] * 9 + [start, None]),
+                    self.mostly(start + timedelta(days=offset), start, None),
                     self.pick([0, 10, 35, 100, 100, 140, None]),
                     self.pick([False, False, None, None, True]),
                 )
-                for offset in range(self.random.randrange(14))
+                for offset in range(self.number(14))
             ]
-            pulled = self.pick([points, points, [None, *points], None])
-            row = (
-                pull_id,
-                self.skewed(TERMS[:7]),
-                self.pick(["US", None, "DE"]),
-                self.moment(),
-                pulled,
-            )
-            yield from [row] * self.pick([1, 1, 2])
+            pull = pull_id, self.skewed(TERMS[:7]), self.pick(["US", None, "DE"]), self.moment()
+            yield from self.delivered((*pull, self.pick([points, points, [None, *points], None])))
 
     def landed_record(self, source):
-        record = {"search_term": self.skewed(TERMS + ["Unheard Of", " Gale 1", ""])}
-        if source == "trends":
-            return record | {
-                "point_date": str(self.day()),
-                "interest": self.pick([0, 9]),
-                "geo": "US",
-            }
-        if source == "reddit":
-            post = {
-                "source_post_id": f"post-{self.random.randrange(280, 330)}",
-                "score": self.pick([-1, 4]),
-            }
-            return record | post | {"num_comments": 0, "created_utc": "2024-12-03T19:53:02+05:30"}
-        return record | {
-            "source_item_id": self.sale_id(),
+        """A record with the fields of every source, of which only its own may matter."""
+        return {
+            "search_term": self.skewed([*TERMS, UNKNOWN_TERM, " Gale 1", ""]),
+            "source_item_id": self.mostly(f"sale-{self.number(1470, 1600)}", *["hot"] * 4),
             "brand": self.pick(["Halvex", " ", "", None]),
             "title": self.pick(["A title", "", None]),
             "sold_price": self.pick([0, 1.005, 160.0]),
@@ -248,16 +176,24 @@ class AwkwardData:
             "currency": "GBP",
             "sold_date": self.pick(["2024-12-07", "1969-03-04"]),
             "release_date": self.pick([str(self.day()), "2020-01-01", None]),
+            "source_post_id": f"post-{self.number(280, 330)}",
+            "score": self.pick([-1, 4]),
+            "num_comments": 0,
+            "created_utc": "2024-12-03T19:53:02+05:30",
+            "point_date": str(self.day()),
+            "interest": self.pick([0, 9]) if source == "trends" else 101,
+            "geo": "US",
         }
 
     def landing_files(self):
         for number in range(48):
             source = self.pick(["stockx", "ebay", "reddit", "trends"])
-            records = [self.landed_record(source) for _ in range(self.random.randrange(12))]
-            body = envelope(source, records)
-            bodies = [body] * 9 + [body[:-3], "{}", json.dumps({"records": records})]
-            name = f"{source}_{self.pick(['a', 'B', 'é'])}_{number}.json"
-            yield self.pick([name] * 9 + [f"old_{name}", f"{name}.bak"]), self.pick(bodies)
+            records = [self.landed_record(source) for _ in range(self.number(12))]
+            body, name = envelope(source, records), f"{source}_{self.pick('aBé')}_{number}.json"
+            yield (
+                self.mostly(name, f"old_{name}", f"{name}.bak"),
+                self.mostly(body, body[:-3], "{}", json.dumps({"records": records})),
+            )
 
     def curated_shoes(self):
         for term in [*TERMS[::2], "Curated Only", "curated only"]:

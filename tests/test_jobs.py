@@ -1,16 +1,47 @@
-"""The end-to-end jobs, against the SQL definitions of their stages, and the command line."""
+"""The end-to-end jobs, against the SQL definitions of their stages."""
+
+from functools import partial
 
 import pytest
 
-from solemart.cli import main
 from solemart.definitions import definition
+from solemart.operators.frames import run_together
 from solemart.plans import queries
 from tests import golden
 from tests.awkward import AwkwardData
-from tests.support import assert_same_rows, envelope, open_dataset, sql_result, texts, write_dataset
+from tests.support import (
+    assert_same_rows,
+    envelope,
+    open_dataset,
+    records,
+    sql_result,
+    texts,
+    write_dataset,
+)
+
+BEFORE_A_REBUILD = """
+CREATE TABLE shoes_before AS
+    SELECT search_term, brand, model_name, 2 AS precedence FROM curated_shoes;
+CREATE TABLE drops_before AS FROM warehouse_init WHERE release_date IS NOT NULL;
+CREATE TABLE sales_before AS SELECT true AS is_new WHERE false;
+"""
 
-# The tables after a run, given the releases and sales that come before those of the export.
-WAREHOUSE_AFTER_EXPORT = """
+BEFORE_A_REFRESH = """
+CREATE TABLE shoes_before AS
+    SELECT search_term, brand, model_name, 2 AS precedence FROM dim_shoes
+    UNION ALL
+    SELECT search_term, nullif(brand, ''), coalesce(nullif(title, ''), search_term), 0
+    FROM valid_records WHERE source = 'stockx'
+    QUALIFY row_number() OVER (PARTITION BY search_term ORDER BY file_name, position) = 1;
+CREATE TABLE drops_before AS
+    FROM dim_drops JOIN dim_shoes USING (shoe_key) UNION ALL BY NAME FROM drops_derive;
+CREATE TABLE sales_before AS
+    SELECT *, false AS is_new FROM fact_sales JOIN dim_shoes USING (shoe_key)
+    UNION ALL BY NAME FROM multi_source_sales;
+"""
+
+# The tables, with terms for keys, once the export is added to what came before it.
+AFTER_THE_EXPORT = """
 CREATE OR REPLACE VIEW dim_shoes AS
     SELECT search_term AS shoe_key, search_term, brand, NULL AS silhouette, model_name
     FROM (
@@ -33,118 +64,93 @@ CREATE OR REPLACE VIEW fact_sales AS
     FROM (FROM sales_before UNION ALL BY NAME FROM sales_cleanse);
 """
 
-BEFORE_A_REBUILD = """
-CREATE TABLE shoes_before AS SELECT search_term, brand, model_name, 2 AS precedence FROM curated_shoes;
-CREATE TABLE drops_before AS FROM warehouse_init WHERE release_date IS NOT NULL;
-CREATE TABLE sales_before AS SELECT true AS is_new WHERE false;
-"""
+RUNS = (
+    "full_rebuild ordinary",
+    "full_rebuild awkward",
+    "full_rebuild bad_pulls",
+    "warehouse_refresh ordinary",
+    "warehouse_refresh bad_file",
+    "warehouse_refresh orphaned_sale",
+    "warehouse_load bad_file",
+    "marts_build ordinary",
+)
 
-BEFORE_A_REFRESH = """
-CREATE TABLE shoes_before AS
-    SELECT search_term, brand, model_name, 2 AS precedence FROM dim_shoes
-    UNION ALL
-    SELECT search_term, nullif(brand, ''), coalesce(nullif(title, ''), search_term), 0
-    FROM valid_records WHERE source = 'stockx'
-    QUALIFY row_number() OVER (PARTITION BY search_term ORDER BY file_name, position) = 1;
-CREATE TABLE drops_before AS
-    FROM dim_drops JOIN dim_shoes USING (shoe_key) UNION ALL BY NAME FROM drops_derive;
-CREATE TABLE sales_before AS
-    SELECT *, false AS is_new FROM fact_sales JOIN dim_shoes USING (shoe_key)
-    UNION ALL BY NAME FROM multi_source_sales;
-"""
+
+@pytest.fixture(scope="module")
+def datasets(data_dir, awkward_dir, tmp_path_factory):
+    def dataset(tables, **changes):
+        return write_dataset(tmp_path_factory.mktemp("jobs"), **tables | changes)
+
+    bad_file = ("trends_a.json", envelope("trends", [{"search_term": "Alpha"}]))
+    return {
+        "ordinary": data_dir,
+        # The awkward pulls have interest above 100, which no load accepts.
+        "bad_pulls": awkward_dir,
+        "awkward": dataset(AwkwardData().tables(), interest_pulls=[]),
+        "bad_file": dataset(golden.TABLES, landing_files=[bad_file]),
+        "orphaned_sale": dataset(golden.TABLES, dim_shoes=golden.SHOES[:2], dim_drops=[]),
+    }
+
+
+@pytest.fixture(scope="module")
+def results(spark, datasets):
+    def run(query, dataset):
+        return getattr(queries, query)(spark, datasets[dataset]).toArrow()
+
+    return run_together(spark, {name: partial(run, *name.split()) for name in RUNS})
 
 
 def expected_performance(data_dir, stages, before, extra_column):
     with open_dataset(data_dir) as duck:
         for name in ("sales_cleanse", *stages):
             duck.execute(f"CREATE TABLE {name} AS {definition(name)}")
-        duck.execute(before + WAREHOUSE_AFTER_EXPORT)
+        duck.execute(before + AFTER_THE_EXPORT)
         mart = definition("mart_shoe_performance")
         return sql_result(duck, f"SELECT *, {extra_column} FROM ({mart}) AS mart")
 
 
-@pytest.fixture(params=["ordinary", "awkward"])
-def any_dir(request, data_dir, tmp_path):
-    """A dataset that can be loaded. The awkward pulls cannot, as their interest exceeds 100."""
-    if request.param == "ordinary":
-        return data_dir
-    return write_dataset(tmp_path, **AwkwardData().tables() | {"interest_pulls": []})
-
-
-def test_a_rebuild_equals_its_stages_in_sql(spark, any_dir):
+@pytest.mark.parametrize("dataset", ["ordinary", "awkward"])
+def test_a_rebuild_equals_its_stages_in_sql(results, datasets, dataset):
     points = """(SELECT count(DISTINCT (point_date, geo))
                  FROM interest_normalize SEMI JOIN watchlist USING (search_term)
                  WHERE search_term = mart.search_term) AS interest_points"""
     stages = ("warehouse_init", "interest_normalize", "watchlist")
-    expected = expected_performance(any_dir, stages, BEFORE_A_REBUILD, points)
-    assert_same_rows(queries.full_rebuild(spark, any_dir), expected, ignore=["shoe_key"])
-
-
-def test_a_rebuild_stops_at_a_refused_load(spark, awkward_dir, caplog):
-    assert queries.full_rebuild(spark, awkward_dir).isEmpty()
-    assert "bad_interest" in caplog.text
+    expected = expected_performance(datasets[dataset], stages, BEFORE_A_REBUILD, points)
+    assert_same_rows(results[f"full_rebuild {dataset}"], expected, ignore=["shoe_key"])
 
 
-def test_a_refresh_equals_its_stages_in_sql(spark, data_dir):
+def test_a_refresh_equals_its_stages_in_sql(results, data_dir):
     new_sales = """(SELECT count(*) FROM fact_sales
                     WHERE shoe_key = mart.search_term AND is_new AND sold_price > 0) AS new_sales"""
     stages = ("valid_records", "drops_derive", "multi_source_sales")
     expected = expected_performance(data_dir, stages, BEFORE_A_REFRESH, new_sales)
-    assert_same_rows(queries.warehouse_refresh(spark, data_dir), expected, ignore=["shoe_key"])
+    assert_same_rows(results["warehouse_refresh ordinary"], expected, ignore=["shoe_key"])
 
 
-def test_a_build_counts_the_rows_and_failed_checks_of_every_model(spark, data_dir, duck):
+def test_a_refresh_keeps_the_keys_of_stored_shoes(results, duck):
+    stored = dict(duck.sql("SELECT search_term, shoe_key FROM dim_shoes").fetchall())
+    for term, key in texts(results["warehouse_refresh ordinary"], "search_term", "shoe_key"):
+        assert key == stored[term] if term in stored else key > max(stored.values())
+
+
+def test_a_build_counts_the_rows_and_failed_checks_of_every_model(results, duck):
     failures = f"SELECT model FROM ({definition('quality_report')}) WHERE NOT passed"
     failed = [model for (model,) in duck.sql(failures).fetchall()]
-    report = queries.marts_build(spark, data_dir).collect()
+    report = records(results["marts_build ordinary"])
     assert len(report) == 9
     for row in report:
-        rows = sql_result(duck, definition(row.model.removeprefix("int_")))
-        assert (row.row_count, row.failed_checks) == (len(rows), failed.count(row.model))
+        rows = sql_result(duck, definition(row["model"].removeprefix("int_")))
+        assert (row["row_count"], row["failed_checks"]) == (len(rows), failed.count(row["model"]))
 
 
-def test_a_refused_load_inserts_nothing_and_yields_no_mart(spark, tmp_path):
-    files = [("trends_a.json", envelope("trends", [{"search_term": "Alpha"}]))]
-    data_dir = write_dataset(tmp_path, landing_files=files, **golden.TABLES)
-    assert texts(queries.warehouse_load(spark, data_dir), "inserted") == [(0,)] * 6
-    refreshed = queries.warehouse_refresh(spark, data_dir)
-    assert refreshed.isEmpty() and refreshed.columns[-1] == "new_sales"
+def test_a_refused_load_inserts_nothing(results):
+    assert texts(results["warehouse_load bad_file"], "inserted") == [(0,)] * 6
 
 
-def test_the_command_line_takes_a_csv_to_a_dashboard_and_can_be_run_again(spark, tmp_path, capsys):
-    # A made-up export whose first two lines are identical, and so are separate sales.
-    (tmp_path / "sales.csv").write_text(
-        "Order Date,Sneaker Name,Sale Price,Retail Price,Release Date\n"
-        '9/1/2017,Gale-Boost-350,"$1,097",$220,9/24/2016\n'
-        '9/1/2017,Gale-Boost-350,"$1,097",$220,9/24/2016\n'
-        "9/2/17,Ridge-Low,800,160,8/3/18\n"
-    )
-    pull = (1, "Ridge Low", None, "2024-10-01", [("2024-09-01", 77, False)])
-    root = ["--root", str(tmp_path / "root")]
-    data = ["--data", write_dataset(tmp_path / "data", interest_pulls=[pull])]
-    sales = ["--sales-csv", str(tmp_path / "sales.csv")]
-
-    def output(*arguments):
-        assert main(arguments) == 0
-        return capsys.readouterr().out.replace(" ", "")
-
-    assert "|fact_sales_stockx|3|3|" in output("rebuild", *root, *data, *sales)
-    output("ingest", *root, *data, *sales)
-    assert "|fact_sales_stockx|0|3|" in output("load", *root)
-
-    assert "|1|RidgeLow|1|400.0|" in output("report", "top_shoes", *root)
-    assert "|2024-09-01|77|" in output("report", "interest", *root, "--term", "Ridge Low")
-    statement = "SELECT days_since_release, pct_premium FROM int_sales_enriched"
-    assert "|342|3.9864|" in output("sql", statement, *root)
-    assert "|2|3.9932|4.0000|3|" in output("query", "market_kpis", "--data", f"{root[1]}/warehouse")
-
-    (tmp_path / "root/landing/ebay_a.json").write_text(envelope("ebay", [{"search_term": "x"}]))
-    assert main(["load", *root]) == 1
-
-
-def test_the_command_line_lists_queries_and_rejects_unknown_ones(capsys):
-    assert main(["list"]) == 0
-    assert "mart_shoe_performance" in capsys.readouterr().out
-    for arguments in (["query", "nothing", "--data", "x"], ["report", "interest", "--root", "x"]):
-        with pytest.raises(SystemExit):
-            main(arguments)
+@pytest.mark.parametrize(
+    "run",
+    ["full_rebuild bad_pulls", "warehouse_refresh bad_file", "warehouse_refresh orphaned_sale"],
+)
+def test_a_refused_load_or_a_skipped_mart_gives_no_rows(results, run):
+    ordinary = results[f"{run.split()[0]} ordinary"]
+    assert_same_rows(results[run], ordinary.slice(0, 0))

@@ -80,6 +80,22 @@ def test_the_audit_tells_broken_files_apart(spark):
     assert [row[2:] for row in audit] == list(cases.values())
 
 
+def test_a_file_is_unreadable_exactly_when_it_is_no_json_object(spark):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    whole = envelope("stockx", [{"search_term": "é", "sold_price": 1.5, "size": None}] * 2)
+    splits = [(whole[:place], whole[place:]) for place in range(len(whole))]
+    damaged = [head for head, _ in splits] + [head + tail[1:] for head, tail in splits]
+    damaged += [head + stray + tail for head, tail in splits for stray in '{}[],:"x']
+    files = frame(spark, "landing_files", [(f"stockx_{text}.json", text) for text in damaged])
+    for name, status in texts(audit_documents(file_documents(files)), "file_name", "status"):
+        assert (status != "unreadable") == is_object(name[len("stockx_") : -len(".json")]), name
+
+
 def test_sales_come_back_from_landing_whole_and_in_order(spark, data_dir, duck, tmp_path):
     landing = LandingZone(spark, str(tmp_path))
     inputs = (read_table(spark, data_dir, name) for name in ("sales_export", "interest_pulls"))

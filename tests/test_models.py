@@ -6,57 +6,21 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from solemart.definitions import standalone
+from solemart.definitions import definition
 from solemart.models import queries
 from solemart.models.segments import segment_centres, segment_shoes
 from solemart.operators.frames import run_together
+from solemart.schemas import WAREHOUSE_TABLES
 from solemart.sources.dataset import table_path
 from tests.support import assert_same_rows, frame, open_dataset, sql_result, texts
 
-# For each model, the column it predicts and SQL for all of its other columns.
+# For each model, the column that it predicts and the SQL definition of all its other columns.
 EXPECTED = {
-    "premium_forecast": (
-        "predicted_premium",
-        """SELECT *, lag(actual_premium) OVER (PARTITION BY shoe_key ORDER BY week_start)
-                     AS naive_premium
-           FROM (SELECT shoe_key, date_trunc('week', sold_date)::DATE AS week_start,
-                        (round(sum(pct_premium) * 10000 / count(*)) / 10000)::DECIMAL(16, 4)
-                            AS actual_premium
-                 FROM sales_enriched WHERE pct_premium IS NOT NULL GROUP BY ALL)
-           QUALIFY naive_premium IS NOT NULL AND week_start >= '2024-07-01'""",
-    ),
-    "sale_price_model": (
-        "predicted_price",
-        """SELECT sale_key, shoe_key, sold_price,
-                  (round(coalesce(median(cents) OVER (PARTITION BY shoe_key), median(cents) OVER ()))
-                      / 100)::DECIMAL(10, 2) AS baseline_price
-           FROM (SELECT *, IF(sold_date < '2024-07-01', (sold_price * 100)::BIGINT, NULL) AS cents
-                 FROM stg_sales SEMI JOIN dim_shoes USING (shoe_key) WHERE currency = 'USD')
-           QUALIFY cents IS NULL AND baseline_price IS NOT NULL""",
-    ),
-    "launch_premium_forecast": (
-        "predicted_premium",
-        """SELECT shoe_key, release_date, (points / 10000)::DECIMAL(16, 4) AS actual_premium,
-                  (round(median(points) FILTER (release_date <= '2023-12-01') OVER ()) / 10000)
-                      ::DECIMAL(16, 4) AS baseline_premium
-           FROM (SELECT shoe_key, release_date, round(median((pct_premium * 10000)::BIGINT)) AS points
-                 FROM sales_enriched
-                 WHERE pct_premium IS NOT NULL AND days_since_release BETWEEN 0 AND 29 GROUP BY ALL)
-           QUALIFY release_date >= '2024-01-01' AND baseline_premium IS NOT NULL""",
-    ),
-    "below_retail_risk": (
-        "risk",
-        """SELECT shoe_key,
-                  avg((pct_premium < 0)::INTEGER)
-                      FILTER (sold_date BETWEEN '2024-07-01' AND '2024-09-30') > 0.5 AS fell_below
-           FROM sales_enriched GROUP BY shoe_key
-           HAVING min(sold_date) < '2024-07-01' AND fell_below IS NOT NULL""",
-    ),
-    "shoe_segments": (
-        "segment",
-        """SELECT shoe_key, sales_count, avg_pct_premium, premium_volatility
-           FROM mart_shoe_performance WHERE sales_count >= 10 AND avg_pct_premium IS NOT NULL""",
-    ),
+    "premium_forecast": ("predicted_premium", "forecast_weeks"),
+    "sale_price_model": ("predicted_price", "held_out_sales"),
+    "launch_premium_forecast": ("predicted_premium", "held_out_launches"),
+    "below_retail_risk": ("risk", "quarter_outcomes"),
+    "shoe_segments": ("segment", "segmented_shoes"),
 }
 
 
@@ -69,13 +33,7 @@ def run_models(spark, data_dir, names=tuple(EXPECTED)):
 
 def with_other_facts(duck, folder, **changes):
     """A copy of the warehouse in which each named table is the result of a statement."""
-    for name in (
-        "dim_shoes",
-        "dim_drops",
-        "fact_sales",
-        "fact_social_posts",
-        "fact_search_interest",
-    ):
+    for name in WAREHOUSE_TABLES:
         duck.sql(changes.get(name, f"FROM {name}")).write_parquet(table_path(folder, name))
     return str(folder)
 
@@ -83,8 +41,8 @@ def with_other_facts(duck, folder, **changes):
 def assert_right_rows(results, data_dir):
     with open_dataset(data_dir) as duck:
         for name, result in results.items():
-            predicted, sql = EXPECTED[name]
-            expected = sql_result(duck, standalone(f"-- uses: mart_shoe_performance\n{sql}"))
+            predicted, rows = EXPECTED[name]
+            expected = sql_result(duck, definition(rows))
             assert_same_rows(result, expected, ignore=[predicted])
             assert np.isfinite(result[predicted].to_numpy()).all()
 

@@ -64,6 +64,7 @@ def test_a_response_must_be_one_complete_object_of_the_right_shape(spark):
         good[:-1],
         good + " trailing",
         good + good,
+        good.replace('"100"}]', '"100"}x]'),
         f"[{good}]",
         good.replace('"', "'"),
         '{"findCompletedItemsResponse": []}',
