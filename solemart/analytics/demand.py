@@ -85,22 +85,22 @@ def lagged_correlations(
     was observed. Below, x is the interest and y the number of sales. Their sums are whole
     numbers, so a constant side is recognized exactly.
     """
-    first_day, last_day = sales.agg(F.min("sold_date"), F.max("sold_date")).first()
-    sold = sales.selectExpr("shoe_key", "sold_date AS day", "1 AS sale")
-    points = interest.selectExpr("shoe_key", "point_date AS day", "bigint(interest) AS x")
+    sold = sales.selectExpr("shoe_key", "unix_date(sold_date) AS day", "1 AS sale")
+    points = interest.selectExpr("shoe_key", "unix_date(point_date) AS day", "int(interest) AS x")
+    first_day, last_day = sold.agg(F.min("day"), F.max("day")).first()
     days = (
         union_all([sold, points])
         .groupBy("shoe_key", "day")
         .agg(*named(sales="count(sale)", points="count(x)", x="sum(x)", xx="sum(x * x)"))
     )
 
-    calendar = Window.partitionBy("shoe_key").orderBy(F.unix_date("day"))
+    calendar = Window.partitionBy("shoe_key").orderBy("day")
     volumes = (F.zeroifnull(F.sum("sales").over(calendar.rangeBetween(lag, lag))) for lag in lags)
     pairs = (
         days.withColumn("by_lag", F.map_from_arrays(F.lit(list(lags)), F.array(*volumes)))
         .where("points > 0")
         .selectExpr("*", "explode(by_lag) AS (lag_days, y)")
-        .where(F.date_add("day", "lag_days").between(first_day, last_day))
+        .where(F.expr("day + lag_days").between(first_day, last_day))
     )
 
     terms = {"n": "points", "x": "x", "xx": "xx", "y": "points * y", "xy": "x * y"}

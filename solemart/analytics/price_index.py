@@ -6,8 +6,6 @@ month, whose terms are sums over shoes. Spark computes those sums; only the mont
 system, whose size the calendar fixes, is solved locally, and exactly.
 """
 
-from datetime import date
-
 import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -19,34 +17,34 @@ from solemart.functions.dates import month_of
 from solemart.operators.frames import literal_frame
 from solemart.sources.scratch import materialize
 
-_SCHEMA = "sale_month date, sales_count bigint, price_index double"
-
 
 def monthly_price_index(sales: DataFrame) -> DataFrame:
     """Each month's index, 100 in the month with most sales.
 
     A month that no chain of shared shoes links to that base has no index.
     """
+    month = F.unix_date(month_of("sold_date")).alias("month")
     totals = named(n="count(*)", log_prices="sum(ln(sold_price))")
-    cells = sales.groupBy("shoe_key", month_of("sold_date").alias("month")).agg(*totals)
-    cells = materialize(cells, "shoe-months")
+    cells = materialize(sales.groupBy("shoe_key", month).agg(*totals), "shoe-months")
+
     volumes = dict(sorted(cells.groupBy("month").agg(F.sum("n")).collect()))
     months, effects = list(volumes), {}
     if months:
         base = months.index(max(months, key=volumes.get))
         effects = _solve(*_month_equations(cells, months), base)
+
     rows = (
-        {
-            "sale_month": month.isoformat(),
-            "sales_count": volumes[month],
-            "price_index": 100 * float(np.exp(effects[number])) if number in effects else None,
-        }
-        for number, month in enumerate(months)
+        {"month": day, "n": volumes[day], "effect": effects.get(at)}
+        for at, day in enumerate(months)
+    )
+    return literal_frame(sales.sparkSession, rows, "month int, n bigint, effect double").selectExpr(
+        "date_from_unix_date(month) AS sale_month",
+        "n AS sales_count",
+        "100 * exp(effect) AS price_index",
     )
-    return literal_frame(sales.sparkSession, rows, _SCHEMA)
 
 
-def _month_equations(cells: DataFrame, months: list[date]) -> tuple[np.ndarray, np.ndarray]:
+def _month_equations(cells: DataFrame, months: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """How strongly shoes link each two months, and each month's excess over its shoes' means."""
     shoes = cells.groupBy("shoe_key").agg(
         *named(
@@ -78,4 +76,4 @@ def _solve(links: np.ndarray, excess: np.ndarray, base: int) -> dict[int, float]
     free = [int(month) for month in np.flatnonzero(reached) if month != base]
     system = np.diag(links.sum(axis=1)) - links
     effects = np.linalg.solve(system[np.ix_(free, free)], excess[free])
-    return {base: 0.0, **dict(zip(free, effects, strict=True))}
+    return {base: 0.0, **dict(zip(free, effects.tolist(), strict=True))}

@@ -30,11 +30,9 @@ class Models:
         """The models over the stored tables of a dataset folder."""
         return cls(partial(read_table, spark, data_dir))
 
-    def for_term(self, term: str | None) -> "Models":
-        """The models of one shoe. Its key is looked up first, so that the scans filter on it."""
-        shoe = self.read("dim_shoes").where(F.col("search_term") == term).first()
-        is_shoe = F.col("shoe_key") == (shoe["shoe_key"] if shoe else None)
-        return Models(lambda name: self.read(name).where(is_shoe))
+    def for_shoe(self, shoe_key: int | None) -> "Models":
+        """The models of one shoe, or of none, with its key pushed into every scan."""
+        return Models(lambda name: self.read(name).where(F.col("shoe_key") == shoe_key))
 
     @cached_property
     def stg_shoes(self) -> DataFrame:

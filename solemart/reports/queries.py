@@ -67,17 +67,15 @@ def shoe_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def shoe_trajectory(spark: SparkSession, data_dir: str, term: str | None = None) -> DataFrame:
     """One shoe's sales over time with their premiums; by default the best-seller's."""
     models = Models.of_dataset(spark, data_dir)
-    if term is None:
-        term = shoe.busiest_shoe(models.stg_sales, models.stg_shoes)
-    return shoe.sales_chart(models.for_term(term).int_sales_enriched)
+    shoe_key = shoe.choose_shoe(models.stg_shoes, term, models.stg_sales)
+    return shoe.sales_chart(models.for_shoe(shoe_key).int_sales_enriched)
 
 
 def shoe_interest(spark: SparkSession, data_dir: str, term: str | None = None) -> DataFrame:
     """One shoe's search interest over time; by default that of the shoe with most points."""
     models = Models.of_dataset(spark, data_dir)
-    if term is None:
-        term = shoe.busiest_shoe(models.stg_search_interest, models.stg_shoes)
-    return shoe.interest_chart(models.for_term(term).stg_search_interest)
+    shoe_key = shoe.choose_shoe(models.stg_shoes, term, models.stg_search_interest)
+    return shoe.interest_chart(models.for_shoe(shoe_key).stg_search_interest)
 
 
 def recent_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,11 +29,15 @@ PANEL_ORDER = {
 CHARTED = ("sold_date", "sold_price", "pct_premium", "rolling_7d_avg_pct_premium", "size")
 
 
-def busiest_shoe(facts: DataFrame, shoes: DataFrame) -> str | None:
-    """The term of the shoe with most rows in ``facts``; ties go to the first term."""
-    counts = facts.groupBy("shoe_key").count().join(shoes, "shoe_key")
-    busiest = counts.orderBy(F.desc("count"), "search_term").select("search_term").first()
-    return busiest["search_term"] if busiest else None
+def choose_shoe(shoes: DataFrame, term: str | None, facts: DataFrame) -> int | None:
+    """The key of the shoe with this term or, given no term, with most rows in ``facts``."""
+    if term is None:
+        counted = facts.groupBy("shoe_key").count().join(shoes, "shoe_key")
+        candidates = counted.orderBy(F.desc("count"), "search_term")
+    else:
+        candidates = shoes.where(F.col("search_term") == term)
+    chosen = candidates.select("shoe_key").first()
+    return chosen["shoe_key"] if chosen else None
 
 
 def listed_terms(sales: DataFrame) -> DataFrame:
@@ -42,7 +46,7 @@ def listed_terms(sales: DataFrame) -> DataFrame:
 
 
 def sales_chart(enriched: DataFrame) -> DataFrame:
-    """One shoe's enriched sales (see ``Models.for_term``) in order, with the rolling premium."""
+    """One shoe's enriched sales (see ``Models.for_shoe``) in order, with the rolling premium."""
     sales = with_rolling_premium(enriched).select("sale_key", *CHARTED)
     return number_rows(sales, PANEL_ORDER["trajectory"]).drop("sale_key")
 

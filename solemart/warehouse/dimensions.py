@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from solemart.functions.columns import named
 from solemart.functions.text import null_if_empty
 from solemart.market import EXPORT_SOURCE
 from solemart.operators.dedup import first_per_key
@@ -23,8 +24,11 @@ def distinct_terms(records: DataFrame) -> DataFrame:
 
 
 def with_shoe_keys(rows: DataFrame, shoes: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """Replace each row's ``search_term`` by its ``shoe_key``; rows of unknown terms fall out."""
-    keys = shoes.select("search_term", "shoe_key")
+    """Replace each row's ``search_term`` by its ``shoe_key``; rows of unknown terms fall out.
+
+    Should a damaged table hold a term twice, the lower key is used, so that no row is doubled.
+    """
+    keys = shoes.groupBy("search_term").agg(*named(shoe_key="min(shoe_key)"))
     return join_lookup(rows, keys, ["search_term"], spread_by=spread_by).drop("search_term")
 
 
