@@ -28,8 +28,8 @@ Arguments = argparse.Namespace
 _PANELS = {
     "headlines": (),
     "date_bounds": (),
-    "ranking": ("start", "end"),
-    "top_shoes": ("start", "end"),
+    "ranking": ("start", "end", "nulls_last"),
+    "top_shoes": ("start", "end", "nulls_last"),
     "calendar": (),
     "shoes": (),
     "trajectory": ("term",),
@@ -55,11 +55,13 @@ _OPTIONS = {
     "--term": {"help": "the shoe's search term"},
     "--start": {"type": date.fromisoformat, "help": "the first sale date"},
     "--end": {"type": date.fromisoformat, "help": "the last sale date"},
+    "--nulls-last": {"action": "store_true", "help": "rank shoes without a retail price last"},
     "name": {"help": "one of the names that the list command prints"},
     "panel": {"choices": _PANELS},
     "statement": {"help": "Spark SQL over the tables, views and marts"},
 }
 _SALES = ("--data", "--sales-csv", "--watchlist-size", "--fallback-terms", "--run-time")
+_PANEL_OPTIONS = ("--term", "--start", "--end", "--nulls-last")
 _RESULT = ("--output", "--rows")
 
 
@@ -95,7 +97,7 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     load = jobs.load_warehouse(
         spark, _locations(args), run_time=args.run_time, quarantine_dir=args.quarantine
     )
-    _show(load.report())
+    _show(load.report().orderBy("target"))
 
 
 def _follow(spark: SparkSession, args: Arguments) -> None:
@@ -152,7 +154,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], int | None], Sequ
     "build": (_build, ("--root",)),
     "refresh": (_refresh, ("--root", "--archive", *_SALES)),
     "rebuild": (_rebuild, ("--root", "--archive", *_SALES)),
-    "report": (_report, ("panel", "--root", "--term", "--start", "--end", *_RESULT)),
+    "report": (_report, ("panel", "--root", *_PANEL_OPTIONS, *_RESULT)),
     "sql": (_sql, ("statement", "--root", *_RESULT)),
     "query": (_query, ("name", "--data", *_RESULT)),
 }
@@ -170,8 +172,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("solemart").setLevel(logging.INFO)
     try:
         return args.run(SparkSession.getActiveSession() or build_session(), args) or 0
-    except LoadRefused as refusal:
-        log.error("%s", refusal)
+    except (LoadRefused, FileNotFoundError) as problem:
+        log.error("%s", problem)
         return 1
 
 
@@ -213,7 +215,7 @@ def _sales(spark: SparkSession, args: Arguments) -> dict:
 
 def _conclude(spark: SparkSession, load: jobs.Load | None, build: Build) -> int:
     if load:
-        _show(load.report())
+        _show(load.report().orderBy("target"))
     _show(build.report(spark))
     return 0 if build.passed else 1
 

@@ -22,11 +22,26 @@ from solemart.schemas import PRICE
 from solemart.sources.scratch import materialize
 from solemart.sources.tables import Table
 
+# The columns of the enriched sales that the model reads.
+PRICING_COLUMNS = (
+    "sale_key",
+    "shoe_key",
+    "brand",
+    "source",
+    "condition",
+    "size",
+    "sold_date",
+    "sold_price",
+    "retail_price",
+    "release_type",
+    "days_since_release",
+)
+
 _SIZE_OFFSET = "nvl2(size, least(greatest(double(size), 3), 18) - 9.5, 0)"
 _NUMBERS = {
     "size_offset": _SIZE_OFFSET,
     "size_rarity": f"pow({_SIZE_OFFSET}, 2)",
-    "any_hype": "nvl2(release_date, hype, 0)",
+    "any_hype": "nvl2(days_since_release, hype, 0)",
     "limited_hype": "IF(release_type = 'limited', hype, 0)",
     "collab_hype": "IF(release_type = 'collab', hype, 0)",
     "lacks_retail": "IF(retail_price > 0, 0, 1)",

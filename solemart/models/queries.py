@@ -16,7 +16,7 @@ from solemart.marts.models import Models
 from solemart.marts.staging import from_home_geo, in_home_currency
 from solemart.models import below_retail, launch, segments, weekly_forecast
 from solemart.models.evaluation import HOLDOUT_START, Backtest, median_error
-from solemart.models.fair_price import FairPriceModel, with_median_baseline
+from solemart.models.fair_price import PRICING_COLUMNS, FairPriceModel, with_median_baseline
 from solemart.operators.quantiles import median, value_counts
 from solemart.schemas import FRACTION
 from solemart.sources.scratch import materialize
@@ -47,6 +47,7 @@ def sale_price_model(
     backtest = Backtest(spark, "sale-price-model", folder)
     models = Models.of_dataset(spark, data_dir)
     sales = enrich_sales(in_home_currency(models.stg_sales), models.catalog)
+    sales = materialize(sales.select(*PRICING_COLUMNS), "dollar-sales")
     past = sales.where(F.col("sold_date") < cutoff)
     later = sales.where(F.col("sold_date") >= cutoff)
 

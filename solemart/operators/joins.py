@@ -28,7 +28,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     if fits_broadcast(rows):
         return None
     minimum = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-    fraction = min(1.0, _SIGHTINGS_NEEDED / minimum)
+    fraction = _SIGHTINGS_NEEDED / max(minimum, _SIGHTINGS_NEEDED)
     counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
     average = counts.agg(F.sum("count") / shuffle_partitions(rows)).scalar()
     hot = checkpoint(

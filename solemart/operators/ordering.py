@@ -33,9 +33,9 @@ def number_rows(
     sliced = _sorted_slices(rows, order)
     sizes = dict(sliced.groupBy("_slice").count().collect())
     slices = range(max(sizes, default=0))
-    offsets = list(accumulate((sizes.get(index, 0) for index in slices), initial=start))
-    number = F.get(F.lit(offsets), "_slice") + F.col("_row")
-    return sliced.select(number.alias(name), "*").drop("_slice", "_row")
+    offsets = accumulate((sizes.get(index, 0) for index in slices), initial=start)
+    number = f"array({', '.join(map(str, offsets))})[_slice] + _row"
+    return sliced.selectExpr(f"{number} AS {name}", "* EXCEPT (_slice, _row)")
 
 
 def rank_rows(rows: DataFrame, value: str, name: str, keys: Sequence[str]) -> DataFrame:

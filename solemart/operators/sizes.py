@@ -29,9 +29,12 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
-def measured(summary: DataFrame) -> DataFrame:
-    """Write out a summary of large inputs, so that joins go by its own size, not by theirs."""
-    return summary if fits_broadcast(summary) else materialize(summary, "summary")
+def measured(frame: DataFrame) -> DataFrame:
+    """Write out a frame that comes from large inputs; one from small inputs stays lazy.
+
+    It is then computed only once, and joins go by its own size rather than by its inputs'.
+    """
+    return frame if fits_broadcast(frame) else materialize(frame, "measured")
 
 
 def spread(frame: DataFrame, key: str) -> DataFrame:

@@ -117,5 +117,6 @@ def _keep_usable(rows: DataFrame, source: str, verdict: str, reasons: Sequence[s
     """Parse the feed once, counting on the way the rows whose ``verdict`` gives a reason."""
     rows, skipped = counting(rows, {reason: f"{verdict} = '{reason}'" for reason in reasons})
     usable = materialize(rows.where(F.isnull(verdict)).drop(verdict), f"{source}-records")
-    log.info("Skipped %s rows: %s", source, skipped.get)
+    if any(skipped.get.values()):
+        log.warning("Skipped %s rows: %s", source, skipped.get)
     return Ingested(usable, skipped.get)

@@ -26,13 +26,17 @@ class Dashboard:
         """The first and the last sale date."""
         return market.date_bounds(self._mart("mart_price_trajectory"))
 
-    def ranking(self, start: date | None = None, end: date | None = None) -> DataFrame:
-        """All shoes by mean premium within a window of sale dates."""
-        return market.rank_terms(self._premiums(start, end))
-
-    def top_shoes(self, start: date | None = None, end: date | None = None) -> DataFrame:
+    def ranking(
+        self, start: date | None = None, end: date | None = None, nulls_last: bool = False
+    ) -> DataFrame:
+        """All shoes by mean premium within a window of sale dates; see ``rank_terms``."""
+        return market.rank_terms(self._premiums(start, end), nulls_last)
+
+    def top_shoes(
+        self, start: date | None = None, end: date | None = None, nulls_last: bool = False
+    ) -> DataFrame:
         """The first ten of the ranking."""
-        return market.top_terms(self._premiums(start, end))
+        return market.top_terms(self._premiums(start, end), nulls_last=nulls_last)
 
     def calendar(self) -> DataFrame:
         """The release history with each shoe's resale figures."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from solemart.functions.columns import named
 from solemart.functions.figures import as_percent, mean, quotient
-from solemart.marts.trajectory import daily_totals, with_rolling_premium
+from solemart.marts.trajectory import SALE_COLUMNS, daily_totals, with_rolling_premium
 from solemart.operators.frames import run_together, union_all
 from solemart.operators.joins import join_lookup
 from solemart.operators.ordering import number_rows
@@ -86,22 +86,20 @@ def size_curves(sales: DataFrame) -> DataFrame:
     )
 
 
-def write_panels(
-    enriched: DataFrame, labelled_interest: DataFrame, panels_dir: str
-) -> dict[str, DataFrame]:
+def write_panels(enriched: DataFrame, interest: DataFrame, panels_dir: str) -> dict[str, DataFrame]:
     """Store the four panels of every shoe with a sale, and return them as written.
 
-    The files are sorted by term, so ``read_panels`` skips all but a shoe's own row groups.
+    ``interest`` comes from ``label_interest``. The files are sorted by term, so ``read_panels``
+    skips all but a shoe's own row groups.
     """
-    sold = measured(enriched.select("shoe_key").distinct())
-    interest = join_lookup(
-        labelled_interest, sold, ["shoe_key"], "left_semi", spread_by=["interest_key"]
-    )
+    sales = measured(enriched.select(*SALE_COLUMNS).drop("brand", "silhouette"))
+    sold = measured(sales.select("shoe_key").distinct())
+    points = join_lookup(interest, sold, ["shoe_key"], "left_semi", spread_by=["interest_key"])
     panels = {
-        "trajectory": with_rolling_premium(enriched).select("search_term", "sale_key", *CHARTED),
-        "recent_vs_baseline": recent_against_baseline(enriched),
-        "size_curve": size_curves(enriched),
-        "interest": interest.select("search_term", "interest_key", "point_date", "interest"),
+        "trajectory": with_rolling_premium(sales).select("search_term", "sale_key", *CHARTED),
+        "recent_vs_baseline": recent_against_baseline(sales),
+        "size_curve": size_curves(sales),
+        "interest": points.select("search_term", "interest_key", "point_date", "interest"),
     }
     spark = enriched.sparkSession
 

@@ -1,7 +1,7 @@
 """A dataset: the folder that the ready-made queries read.
 
 It holds ``NAME.parquet``, as one file or as a folder of files, for each raw input and stored
-table. The location of a ``Warehouse`` also serves as a dataset of its five tables.
+table. The location of a ``Warehouse`` also serves batch queries as a dataset of five tables.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -5,6 +5,7 @@ An envelope holds ``source``, ``search_term``, ``ingested_at``, ``record_count``
 restores the order of arrival across all the envelopes of a run.
 """
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -17,13 +18,19 @@ from solemart.functions.documents import parse_items_singly, parse_object
 from solemart.functions.numbers import parse_decimal, parse_integer
 from solemart.functions.text import slug_of
 from solemart.market import EXPORT_SOURCE, INTEREST_SOURCE, LISTING_SOURCE, POST_SOURCE, SOURCES
-from solemart.operators.frames import compute_once
+from solemart.operators.frames import compute_once, counting
 from solemart.operators.sizes import spread
 from solemart.schemas import DATE, INSTANT, INT, LANDED_RECORDS, PRICE, SIZE, TEXT
+from solemart.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 # Sorting one source's records by these columns puts them in the order they arrived.
 ARRIVAL = ("run", "feed_id", "file_name", "position")
 
+IS_UNREADABLE = "unreadable_body IS NOT NULL"
+_NAMES_IN_A_WARNING = 10
+
 # Per source: the columns that order its records, and how many values of the first one an
 # envelope may cover. One response or pull brings up to about a hundred records.
 _PACKING = {
@@ -95,7 +102,7 @@ def scan_documents(documents: DataFrame, sources: Sequence[str] = SOURCES) -> Da
         parse_envelopes(documents.where(F.col("source").isin(*sources)), list(kinds))
         .withColumn("unreadable_body", F.expr("IF(envelope IS NULL, body, NULL)"))
         .selectExpr("*", "posexplode_outer(records) AS (position, record)")
-        .where("position IS NOT NULL OR unreadable_body IS NOT NULL")
+        .where(f"position IS NOT NULL OR {IS_UNREADABLE}")
         .withColumn("feed_id", F.expr("IF(run = 0, 0, get(envelope.feed_ids, position))"))
     )
     for parsers in (_NUMBER_PARSERS, _TIME_PARSERS):
@@ -107,8 +114,24 @@ def scan_documents(documents: DataFrame, sources: Sequence[str] = SOURCES) -> Da
 
 
 def landed_records(documents: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
-    """The records alone of ``scan_documents``."""
-    return scan_documents(documents, sources).where("position IS NOT NULL").drop("unreadable_body")
+    """The records alone of ``scan_documents``, as a lazy frame."""
+    return _records_of(scan_documents(documents, sources))
+
+
+def read_records(documents: DataFrame) -> DataFrame:
+    """Parse the documents now, warn of those that cannot be read, and return the records."""
+    scanned, counts = counting(scan_documents(documents), {"unreadable": IS_UNREADABLE})
+    scanned = materialize(scanned, "landed-records")
+    warn_of_unreadable(scanned, counts.get["unreadable"])
+    return _records_of(scanned)
+
+
+def warn_of_unreadable(scanned: DataFrame, count: int) -> None:
+    """Log how many of the scanned documents were unreadable, and the first of their names."""
+    if count:
+        names = scanned.where(IS_UNREADABLE).select("file_name").orderBy("file_name")
+        first = [row["file_name"] for row in names.take(_NAMES_IN_A_WARNING)]
+        log.warning("Unreadable landed files: %d, starting with %s", count, ", ".join(first))
 
 
 def summarize_batches(documents: DataFrame) -> DataFrame:
@@ -124,3 +147,7 @@ def summarize_batches(documents: DataFrame) -> DataFrame:
         .agg(*named(**figures))
         .select("source", "search_term", *filed_under, *figures)
     )
+
+
+def _records_of(scanned: DataFrame) -> DataFrame:
+    return scanned.where("position IS NOT NULL").drop("unreadable_body")

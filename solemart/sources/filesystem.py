@@ -65,6 +65,12 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def as_glob(path: str) -> str:
+    """A pattern that matches just this path. A file stream takes a single file in no other way."""
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}{{{name}}}"
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its scheme and root, so that it means the same in another session."""
     system, location = _resolve(spark, path)

@@ -79,24 +79,29 @@ class LandingZone:
         """
         loose = [self.folder] if filesystem.exists(self.spark, self.folder) else []
         runs = [path for source in SOURCES for path in self._runs(source).finished()]
-        return self._read(lambda: self.spark.read, loose, runs)
+        return self._read(lambda: self.spark.read, loose, runs, self.archive)
 
     def stream(self, options: Mapping[str, str]) -> DataFrame:
         """The same documents as a stream, read with the given file-source options."""
         filesystem.make_folder(self.spark, self.folder)
-        runs = f"{self.folder}/_runs/*/*"
-        return self._read(lambda: self.spark.readStream.options(**options), self.folder, runs)
+        return self._read(
+            lambda: self.spark.readStream.options(**options),
+            loose=self.folder,
+            runs=f"{self.folder}/_runs/*/*",
+            archive=self.archive and filesystem.as_glob(self.archive),
+        )
 
     def _read(
         self,
         reader: Callable[[], DataFrameReader | DataStreamReader],
         loose: str | list[str],
         runs: str | list[str],
+        archive: str | None,
     ) -> DataFrame:
         whole_texts = reader().text(loose, wholetext=True)
         files = whole_texts.select(*named(file_name=from_uri("_metadata.file_name"), body="value"))
-        if self.archive:
-            archived = reader().schema(RAW_INPUTS["landing_files"]).parquet(self.archive)
+        if archive:
+            archived = reader().schema(RAW_INPUTS["landing_files"]).parquet(archive)
             files = files.unionByName(archived)
         if not runs:
             return file_documents(files)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from solemart.market import INTEREST_SOURCE, TRIAL_RUN_TIME
 from solemart.sources.dataset import landed_documents, read_table
-from solemart.sources.envelopes import landed_records, summarize_batches, wrap_records
+from solemart.sources.envelopes import read_records, summarize_batches, wrap_records
 from solemart.sources.interest import complete_points
 from solemart.sources.landing import LandingZone
 from solemart.sources.listings import LISTING_COLUMNS, flatten_responses
@@ -38,8 +38,11 @@ def landing_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the landed files, typed, with its file and its place in that file."""
-    return landed_records(landed_documents(spark, data_dir)).select(
+    """Every record of the landed files, typed, with its file and its place in that file.
+
+    Unreadable files give a warning and no rows.
+    """
+    return read_records(landed_documents(spark, data_dir)).select(
         "source",
         "file_name",
         "position",

@@ -17,11 +17,14 @@ from solemart.sources import filesystem
 def scratch_root(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and not context.master.startswith("local"):
+    shared, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if shared:
+        if not (current or "").startswith(f"{filesystem.absolute(spark, shared)}/"):
+            context.setCheckpointDir(shared)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="solemart-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="solemart-"))
     return context.getCheckpointDir()
 
 

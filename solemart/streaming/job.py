@@ -9,7 +9,8 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from solemart.sources.dataset import SCHEMAS
+from solemart.sources.dataset import SCHEMAS, table_path
+from solemart.sources.filesystem import as_glob
 from solemart.sources.tables import KeyedTable
 
 # File-source options that work off a backlog in steps, each of which is saved progress.
@@ -29,10 +30,9 @@ _SETTINGS_LOCK = threading.Lock()
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, options: Mapping[str, str] = BATCH_LIMIT
 ) -> DataFrame:
-    """A dataset's table as a stream of its files, read with the declared schema."""
-    # A file source takes only folders and globs, and this glob also matches a single file.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+    """A dataset's plain Parquet table as a stream of its files, read with the declared schema."""
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**options)
+    return reader.parquet(as_glob(table_path(data_dir, name)))
 
 
 class StreamJob(ABC):
@@ -54,7 +54,7 @@ class StreamJob(ABC):
         """Run a batch at an interval such as "1 minute", or else until nothing is left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer().option("checkpointLocation", f"{self.folder}/progress")
-        with _state_on_disk(self.spark):
+        with _state_defaults(self.spark):
             return writer.trigger(**trigger).start()
 
     def catch_up(self) -> Self:
@@ -89,13 +89,20 @@ class RunningTotals(StreamJob):
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Choose RocksDB for queries started in the block, unless the session has its own choice."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settle, for queries started in the block, what the session leaves open about their state."""
+
+    def is_open(name: str) -> bool:
+        return spark.conf.get(name, None) is None
+
     with _SETTINGS_LOCK:
-        unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-        ours = unset if _PROVIDER in unset else []
+        defaults = dict(_STATE_ON_DISK) if is_open(_PROVIDER) else {}
+        if spark.sparkContext.master.startswith("local"):
+            # Each partition has a store of its own, and Spark's 200 are too many for one machine.
+            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        ours = [name for name in defaults if is_open(name)]
         for name in ours:
-            spark.conf.set(name, _STATE_ON_DISK[name])
+            spark.conf.set(name, defaults[name])
         try:
             yield
         finally:

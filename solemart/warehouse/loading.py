@@ -20,7 +20,7 @@ from solemart.quality.rules import (
     judge,
     judge_landed,
 )
-from solemart.sources.envelopes import scan_documents
+from solemart.sources.envelopes import IS_UNREADABLE, scan_documents, warn_of_unreadable
 from solemart.sources.listings import usable_listings
 from solemart.sources.scratch import staged
 from solemart.sources.tables import KeyedTable
@@ -72,7 +72,7 @@ def load_documents(
     scanned = scan_documents(documents.where(F.col("source").isin(*sources)))
     judged, problems = counting(
         judge_landed(scanned).withColumn("broken_rules", verdict),
-        {**BREAKS_EACH_RULE, _UNREADABLE: "unreadable_body IS NOT NULL"},
+        {**BREAKS_EACH_RULE, _UNREADABLE: IS_UNREADABLE},
     )
     with staged(judged) as rows:
         _refuse_or_set_aside(rows, problems.get, quarantine_dir)
@@ -125,8 +125,9 @@ def _refuse_or_set_aside(
     violations = {rule: count for rule, count in found.items() if rule != _UNREADABLE}
     if violations and quarantine_dir is None:
         raise LoadRefused(violations)
-    if found:
-        log.warning("Left out of the load: %s", found)
+    if violations:
+        log.warning("Records set aside for breaking each rule: %s", violations)
+    warn_of_unreadable(judged, problems[_UNREADABLE])
     if found and quarantine_dir is not None:
         quarantine = KeyedTable(judged.sparkSession, quarantine_dir, ["file_name"])
         quarantine.upsert(judged.where(BREAKS_A_RULE))

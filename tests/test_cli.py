@@ -28,6 +28,7 @@ def test_an_installation_is_built_read_and_kept_up(spark, tmp_path, capsys):
         assert main(arguments) == 0
         return capsys.readouterr().out.replace(" ", "")
 
+    assert main(["report", "headlines", *root]) == 1
     assert "|fact_sales_stockx|3|3|" in output("rebuild", *root, *data, *sales)
     assert "|1|RidgeLow|1|400.0|" in output("report", "top_shoes", *root)
     assert "|2024-09-01|77|" in output("report", "interest", *root, "--term", "Ridge Low")

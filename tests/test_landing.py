@@ -7,7 +7,7 @@ from solemart.plans import ingest
 from solemart.quality.feeds import audit_documents
 from solemart.schemas import LANDED_RECORDS
 from solemart.sources.dataset import landed_documents, read_table
-from solemart.sources.envelopes import ARRIVAL, landed_records, summarize_batches
+from solemart.sources.envelopes import ARRIVAL, landed_records, read_records, summarize_batches
 from solemart.sources.landing import LandingZone, file_documents
 from tests.support import assert_same_rows, envelope, frame, records, texts
 
@@ -45,6 +45,12 @@ def test_a_missing_or_empty_folder_has_no_records(spark, tmp_path):
         assert landed_records(LandingZone(spark, str(folder)).documents()).isEmpty()
 
 
+def test_unreadable_files_are_reported_by_name(spark, caplog):
+    found = read_records(documents(spark, "{", envelope("stockx", [{}])))
+    assert texts(found, "file_name") == [("stockx_01.json",)]
+    assert "Unreadable landed files: 1, starting with stockx_00.json" in caplog.text
+
+
 def test_a_bad_value_or_record_costs_only_itself(spark):
     landed = [
         {"search_term": "A", "sold_price": "cheap", "size": 9.55, "sold_date": "2024"},

@@ -99,6 +99,7 @@ def test_the_overview_page(dashboard):
         (3, "Alpha", "106.0"),
         (4, "Beta", "0.0"),
     ]
+    assert in_order(dashboard.top_shoes(nulls_last=True), "search_term")[0] == "Alpha"
     two_days = dashboard.top_shoes(date(2020, 4, 3), date(2020, 4, 4))
     assert texts(two_days) == [(1, "Alpha", 2, "150.0", "200.0", "0.5000")]
 

@@ -1,5 +1,6 @@
 """The models: the right rows, better than their baselines, and blind to what came later."""
 
+from datetime import date
 from functools import partial
 
 import numpy as np
@@ -7,7 +8,9 @@ import pandas as pd
 import pytest
 
 from solemart.definitions import definition
+from solemart.marts.queries import sales_enriched
 from solemart.models import queries
+from solemart.models.fair_price import FairPriceModel
 from solemart.models.segments import segment_centres, segment_shoes
 from solemart.operators.frames import run_together
 from solemart.schemas import WAREHOUSE_TABLES
@@ -90,6 +93,15 @@ def test_fair_prices_beat_the_median_price(results):
     assert np.median(abs(predicted / actual - 1)) < 0.8 * np.median(abs(simple / actual - 1))
 
 
+def test_a_saved_price_model_predicts_the_same_even_for_unknown_shoes(spark, golden_dir, tmp_path):
+    sales = sales_enriched(spark, golden_dir)
+    model = FairPriceModel.fit(sales.where("shoe_key <= 2"), date(2020, 5, 1))
+    model.save(str(tmp_path))
+    predicted = FairPriceModel.load(spark, str(tmp_path)).predict(sales).toArrow()
+    assert_same_rows(predicted, model.predict(sales))
+    assert all(price > 0 for price in predicted["predicted_price"].to_pylist())
+
+
 def test_risks_rank_well_and_are_calibrated(results):
     fell, risk = numbers(results["below_retail_risk"], "fell_below", "risk")
     assert np.greater.outer(risk[fell == 1], risk[fell == 0]).mean() > 0.88
