@@ -33,7 +33,7 @@ def with_sale_ids(export: DataFrame) -> DataFrame:
     return export.withColumn("source_item_id", F.concat(F.lit(f"{EXPORT_SOURCE}-"), digest))
 
 
-def judge_rows(export: DataFrame) -> DataFrame:
+def type_rows(export: DataFrame) -> DataFrame:
     """Type every row and add ``reject_reason``, null for a usable sale; works on a stream too.
 
     The eight text columns get the prefix ``raw_``; any other columns stay as they are.
@@ -70,7 +70,7 @@ def judge_rows(export: DataFrame) -> DataFrame:
 def accepted_sales(export: DataFrame) -> DataFrame:
     """The usable rows as typed sales. Apply ``with_sale_ids`` first if they need ids."""
     return (
-        judge_rows(export)
+        type_rows(export)
         .where("reject_reason IS NULL")
         .drop("reject_reason", *_RAW_NAMES.values())
     )
@@ -78,7 +78,7 @@ def accepted_sales(export: DataFrame) -> DataFrame:
 
 def rejected_rows(export: DataFrame) -> DataFrame:
     """The unusable rows as they came, each with the first reason that applies."""
-    rejected = judge_rows(export).where("reject_reason IS NOT NULL")
+    rejected = type_rows(export).where("reject_reason IS NOT NULL")
     return rejected.select("row_id", "reject_reason", *named(**_RAW_NAMES))
 
 

@@ -16,7 +16,7 @@ from solemart.reports.dashboard import Dashboard
 from solemart.session import build_session
 from solemart.sources.dataset import read_table, read_tables
 from solemart.streaming.feeds import LandingLoad
-from solemart.streaming.job import BATCH_LIMIT
+from solemart.streaming.job import SOURCE_OPTIONS
 from solemart.warehouse.loading import LoadRefused
 from solemart.warehouse.store import Warehouse
 
@@ -103,7 +103,7 @@ def _load(spark: SparkSession, args: Arguments) -> None:
 def _follow(spark: SparkSession, args: Arguments) -> None:
     """Load only the files that have landed since this command last ran."""
     locations = _locations(args)
-    documents = locations.landing_zone(spark).stream(BATCH_LIMIT)
+    documents = locations.landing_zone(spark).stream(SOURCE_OPTIONS)
     job = LandingLoad(documents, Warehouse(spark, locations.warehouse), f"{args.root}/follow")
     job.start(args.every).awaitTermination()
 

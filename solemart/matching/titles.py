@@ -5,7 +5,7 @@ use it and which uses it most, and a title goes to the shoe of its most specific
 one row per phrase, matching costs one lookup per phrase however many shoes there are.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solemart.functions.columns import named
@@ -50,17 +50,15 @@ def _phrases(rows: DataFrame, key: str, text: str, forgiving: bool) -> DataFrame
 
     ``forgiving`` adds the near spellings of long words.
     """
-    words = F.col("words")
-
-    def three_words(first: Column, place: Column) -> Column:
-        return F.concat_ws(" ", first, words[place + 1], words[place + 2])
-
-    starts = F.slice(words, 1, F.greatest(F.array_size(words) - 2, F.lit(0)))
-    parts = [words, F.transform(starts, three_words)]
+    word = F.col("word")
+    three_words = "xxhash64(word, words[place + 1], words[place + 2])"
+    phrases = F.array(F.xxhash64(word), F.expr(f"IF(place + 2 < size(words), {three_words}, NULL)"))
     if forgiving:
-        parts.append(F.flatten(F.transform(F.filter(words, may_be_misspelt), near_spellings)))
+        slips = F.transform(near_spellings(word), lambda spelling: F.xxhash64(spelling))
+        phrases = F.when(may_be_misspelt(word), F.concat(phrases, slips)).otherwise(phrases)
     return (
         compute_once(rows, words=words_of(plain_text(text)))
-        .select(key, F.explode(F.concat(*parts)).alias("wording"))
-        .select(key, F.xxhash64("wording").alias("phrase"))
+        .selectExpr(key, "words", "posexplode(words) AS (place, word)")
+        .select(key, F.explode(phrases).alias("phrase"))
+        .where("phrase IS NOT NULL")
     )

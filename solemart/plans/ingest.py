@@ -9,8 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from solemart.cleansing.export import REJECT_REASONS, SALE_COLUMNS, judge_rows, with_sale_ids
-from solemart.cleansing.watchlist import choose_watchlist, configured_watchlist
+from solemart.cleansing.export import REJECT_REASONS, SALE_COLUMNS, type_rows, with_sale_ids
+from solemart.cleansing.watchlist import choose_watchlist
 from solemart.functions.dates import utc_or_now
 from solemart.market import (
     EXPORT_SOURCE,
@@ -21,7 +21,7 @@ from solemart.market import (
     SUBREDDITS,
     WATCHLIST_SIZE,
 )
-from solemart.operators.frames import counting, run_together
+from solemart.operators.frames import counting, literal_frame, run_together
 from solemart.sources import listings, posts
 from solemart.sources.envelopes import wrap_records
 from solemart.sources.interest import complete_points
@@ -61,23 +61,21 @@ def ingest_sales_and_interest(
     spark, run_time = landing.spark, utc_or_now(run_time)
     if isinstance(sales, str):
         sales = read_sales_csv(spark, sales).withColumn("row_id", F.col("row_index"))
-    judged = judge_rows(with_sale_ids(sales)).select(*SALE_COLUMNS, "reject_reason")
-    ingested = _keep_usable(judged, EXPORT_SOURCE, "reject_reason", REJECT_REASONS)
+    typed = type_rows(with_sale_ids(sales)).select(*SALE_COLUMNS, "reject_reason")
+    ingested = _keep_usable(typed, EXPORT_SOURCE, "reject_reason", REJECT_REASONS)
 
     watchlist = choose_watchlist(ingested.records, watchlist_size, fallback_terms)
     terms = [row["search_term"] for row in watchlist.collect()]
+    points = complete_points(interest_pulls.where(F.col("search_term").isin(terms)))
+
+    def listed(names: Sequence[str]) -> DataFrame:
+        return literal_frame(spark, ({"search_term": name} for name in names), "search_term string")
+
     batches = {
         EXPORT_SOURCE: wrap_records(
-            ingested.records,
-            EXPORT_SOURCE,
-            term=F.lit(EXPORT_BATCH),
-            expected_terms=configured_watchlist(spark, [EXPORT_BATCH]),
-        ),
-        INTEREST_SOURCE: wrap_records(
-            complete_points(interest_pulls.where(F.col("search_term").isin(terms))),
-            INTEREST_SOURCE,
-            expected_terms=configured_watchlist(spark, terms),
+            ingested.records, EXPORT_SOURCE, listed([EXPORT_BATCH]), term=F.lit(EXPORT_BATCH)
         ),
+        INTEREST_SOURCE: wrap_records(points, INTEREST_SOURCE, listed(terms)),
     }
     land = partial(landing.land, run_time=run_time, folder_per_slug=True)
     run_together(spark, {source: partial(land, source, batch) for source, batch in batches.items()})
@@ -88,10 +86,8 @@ def ingest_listing_responses(
     landing: LandingZone, responses: DataFrame, *, run_time: datetime | None = None
 ) -> Ingested:
     """Land one batch of sold listings for every term that was searched, even an empty one."""
-    flattened = listings.flatten_responses(responses).select(
-        *listings.LISTING_COLUMNS, "skip_reason"
-    )
-    ingested = _keep_usable(flattened, LISTING_SOURCE, "skip_reason", listings.SKIP_REASONS)
+    items = listings.flatten_responses(responses).drop("fetched_at")
+    ingested = _keep_usable(items, LISTING_SOURCE, "skip_reason", listings.SKIP_REASONS)
     envelopes = wrap_records(ingested.records, LISTING_SOURCE, expected_terms=responses)
     landing.land(LISTING_SOURCE, envelopes, utc_or_now(run_time))
     return ingested

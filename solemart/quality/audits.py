@@ -69,7 +69,7 @@ def arrival_delays(facts: Mapping[str, DataFrame], late_after_days: int = 7) ->
 def outlying_sales(sales: DataFrame, min_sales: int = 20, fence: int = 3) -> DataFrame:
     """Sales more than ``fence`` interquartile ranges outside their shoe's price quartiles.
 
-    Shoes with fewer than ``min_sales`` sales have no usual range and are not judged.
+    Shoes with fewer than ``min_sales`` sales have no usual range and are left out.
     """
     figures = named(
         sales_count="sum(count)",
@@ -90,7 +90,7 @@ def outlying_sales(sales: DataFrame, min_sales: int = 20, fence: int = 3) -> Dat
 def missing_interest(interest: DataFrame) -> DataFrame:
     """The stretches missing inside each shoe's interest series, which are worth fetching again.
 
-    A series is judged by its own shortest step, so a weekly one is not full of holes.
+    A series is measured by its own shortest step, so a weekly one is not full of holes.
     """
     series = Window.partitionBy("shoe_key", "geo")
     return (

@@ -44,7 +44,7 @@ _BROKEN_WHEN = {
     },
 }
 
-# Conditions on judged rows.
+# Conditions on checked rows.
 BREAKS_NO_RULE = "broken_rules = ''"
 BREAKS_A_RULE = "broken_rules <> ''"
 BREAKS_EACH_RULE = {rule: f"contains(broken_rules, '{rule}')" for rule in RULES}
@@ -55,22 +55,24 @@ def _broken_rules(input_name: str) -> str:
     return f"concat_ws(',', {', '.join(tests)})"
 
 
-def judge(rows: DataFrame, input_name: str) -> DataFrame:
+def apply_rules(rows: DataFrame, input_name: str) -> DataFrame:
     """Add ``broken_rules``: the rules that each row of one kind of input breaks, with commas."""
     return rows.withColumn("broken_rules", F.expr(_broken_rules(input_name)))
 
 
-def judge_landed(records: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
-    """``judge`` landed records, each by the rules of its own source."""
+def apply_source_rules(records: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
+    """``apply_rules`` for landed records, each of which is held to its own source's rules."""
     by_source = " ".join(f"WHEN '{source}' THEN {_broken_rules(source)}" for source in sources)
     return records.withColumn("broken_rules", F.expr(f"CASE source {by_source} END"))
 
 
 def violation_counts(landed: DataFrame, others: Mapping[str, DataFrame]) -> DataFrame:
     """One row per landed source and other input: its rows, and how many break each rule."""
-    verdicts = [judge_landed(landed).selectExpr("source AS input_name", "broken_rules")]
+    verdicts = [apply_source_rules(landed).selectExpr("source AS input_name", "broken_rules")]
     for name, rows in others.items():
-        verdicts.append(judge(rows, name).selectExpr(f"'{name}' AS input_name", "broken_rules"))
+        verdicts.append(
+            apply_rules(rows, name).selectExpr(f"'{name}' AS input_name", "broken_rules")
+        )
     counts = {rule: f"count_if({broken})" for rule, broken in BREAKS_EACH_RULE.items()}
     loadable = f"count_if({BREAKS_A_RULE}) = 0"
     return (

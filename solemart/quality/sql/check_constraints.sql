@@ -1,8 +1,8 @@
--- uses: judged_records, ingest_listings
+-- uses: checked_records, ingest_listings
 WITH verdicts AS (
     SELECT source AS input_name, missing_required, negative_price, long_currency, bad_interest,
            false AS bad_release_type
-    FROM judged_records
+    FROM checked_records
     UNION ALL
     SELECT 'listings', false, sold_price < 0, length(currency) > 3, false, false FROM ingest_listings
     UNION ALL

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from solemart.cleansing.export import judge_rows
+from solemart.cleansing.export import type_rows
 from solemart.cleansing.watchlist import count_by_term, most_sold
 from solemart.functions.columns import named
 from solemart.market import WATCHLIST_SIZE
@@ -48,10 +48,9 @@ class Watchlist(RunningTotals):
     """
 
     def __init__(self, export: DataFrame, folder: str, size: int = WATCHLIST_SIZE):
-        rows = judge_rows(export).withColumn(
-            "search_term", F.expr("nvl2(reject_reason, '', search_term)")
-        )
-        super().__init__(count_by_term(rows), ["search_term"], folder)
+        term = F.expr("IF(reject_reason IS NULL, search_term, '')")
+        counts = count_by_term(type_rows(export).withColumn("search_term", term))
+        super().__init__(counts, ["search_term"], folder)
         self.size = size
         self.published = Table(self.spark, f"{folder}/watchlist", self._current_list().schema)
 

@@ -13,8 +13,8 @@ from solemart.sources.dataset import SCHEMAS, table_path
 from solemart.sources.filesystem import as_glob
 from solemart.sources.tables import KeyedTable
 
-# File-source options that work off a backlog in steps, each of which is saved progress.
-BATCH_LIMIT = {"maxBytesPerTrigger": str(64 * 2**30)}
+# Work off a backlog in steps that are each saved, and never pass over a file for being old.
+SOURCE_OPTIONS = {"maxBytesPerTrigger": str(64 * 2**30), "maxFileAge": "36500d"}
 
 # State is kept for every key ever seen, so it has to live on disk rather than on the heap.
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -28,7 +28,7 @@ _SETTINGS_LOCK = threading.Lock()
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, options: Mapping[str, str] = BATCH_LIMIT
+    spark: SparkSession, data_dir: str, name: str, options: Mapping[str, str] = SOURCE_OPTIONS
 ) -> DataFrame:
     """A dataset's plain Parquet table as a stream of its files, read with the declared schema."""
     reader = spark.readStream.schema(SCHEMAS[name]).options(**options)

@@ -70,12 +70,8 @@ class SalesWithInterest(StreamJob):
     """
 
     def __init__(self, sales: DataFrame, interest: DataFrame, folder: str):
-        day, columns = ["shoe_key", "sold_date"], (
-            "sale_key",
-            "shoe_key",
-            "sold_date",
-            "sold_price",
-        )
+        day = ["shoe_key", "sold_date"]
+        columns = ["sale_key", *day, "sold_price"]
         points = interest.selectExpr("shoe_key", "point_date AS sold_date", "interest")
         pairs = sales.select(*columns).join(points.dropDuplicates(day), day)
         super().__init__(pairs.select(*columns, "interest"), folder)

@@ -11,7 +11,7 @@ from solemart.market import EXPORT_SOURCE
 from solemart.operators.dedup import first_per_key
 from solemart.operators.frames import counting, union_all
 from solemart.operators.joins import join_lookup
-from solemart.quality.rules import BREAKS_NO_RULE, judge
+from solemart.quality.rules import BREAKS_NO_RULE, apply_rules
 from solemart.schemas import SHOE_ATTRIBUTES
 from solemart.sources.envelopes import ARRIVAL
 from solemart.sources.scratch import materialize
@@ -77,7 +77,7 @@ def seed_shoes(warehouse: Warehouse, curated: DataFrame) -> DataFrame:
 
 def seed_releases(warehouse: Warehouse, curated: DataFrame) -> DataFrame:
     """Add the valid curated releases of known shoes, the first entry winning; return them."""
-    usable = judge(curated, "curated_drops").where(BREAKS_NO_RULE)
+    usable = apply_rules(curated, "curated_drops").where(BREAKS_NO_RULE)
     return insert_by_term(warehouse, "dim_drops", usable, ["entry_id"])
 
 

@@ -3,13 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from solemart.market import (
-    EXPORT_SOURCE,
-    HOME_CURRENCY,
-    INTEREST_SOURCE,
-    POST_SOURCE,
-    SALE_SOURCES,
-)
+from solemart.market import EXPORT_SOURCE, HOME_CURRENCY, INTEREST_SOURCE, POST_SOURCE, SALE_SOURCES
 from solemart.operators.dedup import first_per_key, narrow_to
 from solemart.operators.frames import union_all
 from solemart.operators.joins import join_lookup

@@ -17,8 +17,8 @@ from solemart.quality.rules import (
     BREAKS_A_RULE,
     BREAKS_EACH_RULE,
     BREAKS_NO_RULE,
-    judge,
-    judge_landed,
+    apply_rules,
+    apply_source_rules,
 )
 from solemart.sources.envelopes import IS_UNREADABLE, scan_documents, warn_of_unreadable
 from solemart.sources.listings import usable_listings
@@ -70,11 +70,11 @@ def load_documents(
         raise ValueError(f"Unknown load steps {sorted(unknown)}; choose from {STEPS}")
     verdict = F.expr(f"nvl2(unreadable_body, '{_UNREADABLE}', broken_rules)")
     scanned = scan_documents(documents.where(F.col("source").isin(*sources)))
-    judged, problems = counting(
-        judge_landed(scanned).withColumn("broken_rules", verdict),
+    checked, problems = counting(
+        apply_source_rules(scanned).withColumn("broken_rules", verdict),
         {**BREAKS_EACH_RULE, _UNREADABLE: IS_UNREADABLE},
     )
-    with staged(judged) as rows:
+    with staged(checked) as rows:
         _refuse_or_set_aside(rows, problems.get, quarantine_dir)
         records = rows.where(BREAKS_NO_RULE)
         written = {}
@@ -91,9 +91,9 @@ def load_listings(warehouse: Warehouse, responses: DataFrame, quarantine_dir: st
     Listings that break a rule are quarantined with it, and do not block a later good listing.
     """
     quarantine = KeyedTable(warehouse.spark, quarantine_dir, ["response_id"])
-    with staged(judge(usable_listings(responses), "listings")) as judged:
-        quarantine.upsert(judged.where(BREAKS_A_RULE))
-        listings = judged.where(BREAKS_NO_RULE)
+    with staged(apply_rules(usable_listings(responses), "listings")) as checked:
+        quarantine.upsert(checked.where(BREAKS_A_RULE))
+        listings = checked.where(BREAKS_NO_RULE)
         dimensions.register_shoes(warehouse, listings)
         order = ["response_id", "position"]
         return dimensions.insert_by_term(warehouse, "fact_sales", listings, order)
@@ -119,7 +119,7 @@ def load_report(warehouse: Warehouse, written: Mapping[str, DataFrame]) -> DataF
 
 
 def _refuse_or_set_aside(
-    judged: DataFrame, problems: Mapping[str, int], quarantine_dir: str | None
+    checked: DataFrame, problems: Mapping[str, int], quarantine_dir: str | None
 ) -> None:
     found = {problem: count for problem, count in problems.items() if count}
     violations = {rule: count for rule, count in found.items() if rule != _UNREADABLE}
@@ -127,7 +127,7 @@ def _refuse_or_set_aside(
         raise LoadRefused(violations)
     if violations:
         log.warning("Records set aside for breaking each rule: %s", violations)
-    warn_of_unreadable(judged, problems[_UNREADABLE])
+    warn_of_unreadable(checked, problems[_UNREADABLE])
     if found and quarantine_dir is not None:
-        quarantine = KeyedTable(judged.sparkSession, quarantine_dir, ["file_name"])
-        quarantine.upsert(judged.where(BREAKS_A_RULE))
+        quarantine = KeyedTable(checked.sparkSession, quarantine_dir, ["file_name"])
+        quarantine.upsert(checked.where(BREAKS_A_RULE))

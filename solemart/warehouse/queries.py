@@ -6,17 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solemart.market import (
-    EXPORT_SOURCE,
-    INTEREST_SOURCE,
-    POST_SOURCE,
-    SALE_SOURCES,
-    SOURCES,
-)
+from solemart.market import EXPORT_SOURCE, INTEREST_SOURCE, POST_SOURCE, SALE_SOURCES, SOURCES
 from solemart.operators.dedup import unseen_rows
 from solemart.operators.frames import union_all
 from solemart.operators.joins import join_lookup
-from solemart.quality.rules import BREAKS_NO_RULE, judge_landed
+from solemart.quality.rules import BREAKS_NO_RULE, apply_source_rules
 from solemart.schemas import SHOE_ATTRIBUTES
 from solemart.sources.dataset import landed_documents, read_table
 from solemart.sources.envelopes import ARRIVAL, landed_records
@@ -58,7 +52,7 @@ def _trial_load(
 
 def _valid_records(spark: SparkSession, data_dir: str, sources: Sequence[str]) -> DataFrame:
     records = landed_records(landed_documents(spark, data_dir), sources)
-    return judge_landed(records, sources).where(BREAKS_NO_RULE).drop("broken_rules")
+    return apply_source_rules(records, sources).where(BREAKS_NO_RULE).drop("broken_rules")
 
 
 def _with_terms(warehouse: Warehouse, rows: DataFrame) -> DataFrame:

@@ -114,7 +114,9 @@ class AwkwardData:
 
     def sales_export(self):
         for row_id in self.ids(400):
-            name = self.pick(["-", "--", "　"]).join(self.skewed([*TERMS, UNKNOWN_TERM]).split())
+            name = self.pick(["-", "--", "\u3000"]).join(
+                self.skewed([*TERMS, UNKNOWN_TERM]).split()
+            )
             yield (
                 row_id,
                 self.pick(DATE_TEXTS),

@@ -1,6 +1,8 @@
 """Streaming jobs reach the batch result however rows arrive, across stops and replays."""
 
+import os
 import random
+import time
 from functools import partial
 from pathlib import Path
 
@@ -44,7 +46,11 @@ WAVES = 3
 def deliver(inbox, name, rows):
     folder = Path(table_path(inbox, name))
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
+    number = len(list(folder.iterdir()))
+    pq.write_table(rows, folder / f"{number}.parquet")
+    # Each file looks a year older than the one before, as one restored from a backup would.
+    modified = time.time() - number * 365 * 86_400
+    os.utime(folder / f"{number}.parquet", (modified, modified))
 
 
 def forget_last_batch(folder):
