@@ -74,7 +74,8 @@ def build_marts(spark: SparkSession, warehouse_dir: str, analytics_dir: str) ->
     def publish(name: str) -> DataFrame:
         rows = getattr(models, name)
         if name in MARTS:
-            rows = mart_table(spark, analytics_dir, name).replace(rows)
+            by_shoe = rows.sortWithinPartitions("shoe_key")
+            rows = mart_table(spark, analytics_dir, name).replace(by_shoe)
         rows.createOrReplaceTempView(name)
         return rows
 

@@ -69,7 +69,9 @@ class Dashboard:
         return mart_table(self.spark, self.analytics_dir, name).read()
 
     def _of_term(self, name: str, term: str) -> DataFrame:
-        return self._mart(name).where(F.col("search_term") == term)
+        """One shoe's rows, found by key: the files are sorted by it, so most row groups are skipped."""
+        shoe_key = shoe.key_of_term(read_table(self.spark, self.warehouse_dir, "dim_shoes"), term)
+        return self._mart(name).where(F.col("shoe_key") == shoe_key)
 
     def _premiums(self, start: date | None, end: date | None) -> DataFrame:
         return market.term_premiums(self._mart("mart_price_trajectory"), start, end)

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from solemart.functions.columns import named
@@ -29,15 +29,17 @@ PANEL_ORDER = {
 CHARTED = ("sold_date", "sold_price", "pct_premium", "rolling_7d_avg_pct_premium", "size")
 
 
+def key_of_term(shoes: DataFrame, term: str) -> int | None:
+    """The key of the shoe with exactly this term, if there is one."""
+    return _first_key(shoes.where(F.col("search_term") == term))
+
+
 def choose_shoe(shoes: DataFrame, term: str | None, facts: DataFrame) -> int | None:
     """The key of the shoe with this term or, given no term, with most rows in ``facts``."""
-    if term is None:
-        counted = facts.groupBy("shoe_key").count().join(shoes, "shoe_key")
-        candidates = counted.orderBy(F.desc("count"), "search_term")
-    else:
-        candidates = shoes.where(F.col("search_term") == term)
-    chosen = candidates.select("shoe_key").first()
-    return chosen["shoe_key"] if chosen else None
+    if term is not None:
+        return key_of_term(shoes, term)
+    counted = facts.groupBy("shoe_key").count().join(shoes, "shoe_key")
+    return _first_key(counted.orderBy(F.desc("count"), "search_term"))
 
 
 def listed_terms(sales: DataFrame) -> DataFrame:
@@ -62,7 +64,7 @@ def recent_against_baseline(sales: DataFrame) -> DataFrame:
     last_day = F.max("sold_date").over(Window.partitionBy("search_term"))
     days = daily_totals(sales, "search_term").withColumn("last_sale_date", last_day)
 
-    def mean_between(youngest: int, oldest: int):
+    def mean_between(youngest: int, oldest: int) -> Column:
         aged = f"FILTER (WHERE datediff(last_sale_date, sold_date) BETWEEN {youngest} AND {oldest})"
         return quotient(F.expr(f"sum(premium_sum) {aged}"), F.expr(f"sum(premium_count) {aged}"))
 
@@ -140,3 +142,8 @@ def panel_index(panels: dict[str, DataFrame]) -> DataFrame:
         )
     )
     return number_rows(sizes, ["search_term"])
+
+
+def _first_key(shoes: DataFrame) -> int | None:
+    first = shoes.select("shoe_key").first()
+    return first["shoe_key"] if first else None

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from solemart.functions.columns import named
 from solemart.functions.text import null_if_empty
 from solemart.market import EXPORT_SOURCE
-from solemart.operators.dedup import first_per_key
+from solemart.operators.dedup import first_per_key, narrow_to
 from solemart.operators.frames import counting, union_all
 from solemart.operators.joins import join_lookup
 from solemart.quality.rules import BREAKS_NO_RULE, apply_rules
@@ -28,8 +28,9 @@ def with_shoe_keys(rows: DataFrame, shoes: DataFrame, spread_by: Sequence[str])
 
     Should a damaged table hold a term twice, the lower key is used, so that no row is doubled.
     """
-    keys = shoes.groupBy("search_term").agg(*named(shoe_key="min(shoe_key)"))
-    return join_lookup(rows, keys, ["search_term"], spread_by=spread_by).drop("search_term")
+    term = ["search_term"]
+    keys = narrow_to(shoes, rows, term).groupBy(*term).agg(*named(shoe_key="min(shoe_key)"))
+    return join_lookup(rows, keys, term, spread_by=spread_by).drop(*term)
 
 
 def with_row_counts(shoes: DataFrame, **counted: DataFrame) -> DataFrame:

@@ -131,9 +131,8 @@ def test_later_facts_do_not_change_predictions(spark, duck, tmp_path, results, c
             rows = rows[rows.week_start.astype(str) == cutoff]
         return rows.set_index(rows.columns[0])[EXPECTED[name][0]].sort_index()
 
-    for name, changed in run_models(
-        spark, with_other_facts(duck, tmp_path, **changes), names
-    ).items():
+    changed_dir = with_other_facts(duck, tmp_path, **changes)
+    for name, changed in run_models(spark, changed_dir, names).items():
         assert len(predictions(name, changed))
         pd.testing.assert_series_equal(
             predictions(name, changed), predictions(name, results[name]), rtol=1e-8
