@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from solemart.functions.columns import named
 from solemart.functions.figures import quotient
 from solemart.operators.dedup import narrow_to
 from solemart.operators.frames import union_all
 from solemart.operators.joins import hot_keys, join_lookup
 from solemart.operators.ordering import with_previous
-from solemart.operators.sizes import measured
+from solemart.operators.sizes import broadcast_if_small, measured
 from solemart.schemas import FRACTION
 from solemart.sources.tables import KeyedTable
 
@@ -31,16 +32,17 @@ CONTEXT_COLUMNS = (
     "premium_delta_vs_prev_sale",
 )
 
-_SALE_ORDER = ("sold_date", "sale_key")
+_TOTALS = {
+    "sales_count": "count(*)",
+    "premium_sum": "sum(pct_premium)",
+    "premium_count": "count(pct_premium)",
+}
+_BLOCK_BITS = 18
 
 
 def daily_totals(enriched: DataFrame, shoe: str = "shoe_key") -> DataFrame:
     """Per shoe and day, the sales and the sum and number of premiums; works on a stream too."""
-    return enriched.groupBy(shoe, "sold_date").agg(
-        F.count("*").alias("sales_count"),
-        F.sum("pct_premium").alias("premium_sum"),
-        F.count("pct_premium").alias("premium_count"),
-    )
+    return enriched.groupBy(shoe, "sold_date").agg(*named(**_TOTALS))
 
 
 def rolling_figures(daily: DataFrame) -> DataFrame:
@@ -147,6 +149,25 @@ def _from_windows(sales: DataFrame) -> DataFrame:
 
 
 def _from_totals(sales: DataFrame) -> DataFrame:
-    """For shoes of any size."""
-    sales = with_previous(sales, ["shoe_key"], _SALE_ORDER, "pct_premium", "previous_premium")
-    return with_premium_rank(with_rolling_premium(sales))
+    """For shoes of any size. A day's sales are cut into blocks of neighbouring keys.
+
+    Keys are unique, so a block is small. Its totals give the rolling mean, and its last premium
+    is handed to the next block, whose first sale has no predecessor of its own.
+    """
+    day = ["shoe_key", "sold_date"]
+    block = [*day, "block"]
+    sales = sales.withColumn("block", F.shiftright("sale_key", _BLOCK_BITS))
+    totals = named(**_TOTALS, last_premium="max_by(pct_premium, sale_key)")
+    blocks = measured(sales.groupBy(*block).agg(*totals))
+    days = rolling_figures(blocks.groupBy(*day).agg(*(F.sum(name).alias(name) for name in _TOTALS)))
+
+    handed = with_previous(blocks, ["shoe_key"], ["sold_date", "block"], "last_premium", "handed")
+    context = join_lookup(handed, days, day, spread_by=["block"])
+    context = context.select(*block, "handed", "rolling_7d_avg_pct_premium")
+    within_block = Window.partitionBy(*block).orderBy("sale_key")
+    return (
+        with_premium_rank(sales)
+        .join(broadcast_if_small(context), block)
+        .withColumn("previous_premium", F.expr("lag(pct_premium, 1, handed)").over(within_block))
+        .drop("block", "handed")
+    )

@@ -2,18 +2,18 @@
 
 The rows are sorted across the cluster into contiguous slices of about equal size, whatever
 the keys look like. Each slice is then handled alone, given one summary row of the slices
-before it.
+before it. Per-key functions use a plain window for inputs small enough to broadcast.
 """
 
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from solemart.functions.columns import ColumnOrName
 from solemart.operators.joins import join_lookup
-from solemart.operators.sizes import measured
+from solemart.operators.sizes import fits_broadcast, measured
 from solemart.sources.scratch import checkpoint
 
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
@@ -54,6 +54,9 @@ def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], value: str, name: str
 ) -> DataFrame:
     """Add column ``name``: the ``value`` of the key's previous row, null for its first."""
+    if fits_broadcast(rows):
+        return rows.withColumn(name, F.lag(value).over(Window.partitionBy(*keys).orderBy(*order)))
+
     sliced = _sorted_slices(rows, [*keys, *order])
     last_rows = sliced.groupBy("_slice").agg(F.max_by(F.struct(*keys, value), "_row").alias("_end"))
     handed_over = last_rows.select(
@@ -76,6 +79,14 @@ def with_running_sums(
 
     Keys and values must not be null.
     """
+
+    def sums_over(window: WindowSpec) -> dict[str, Column]:
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {name: F.sum(value).over(so_far) for name, value in values.items()}
+
+    if fits_broadcast(rows):
+        return rows.withColumns(sums_over(Window.partitionBy(*keys).orderBy(*order)))
+
     sliced = _sorted_slices(rows, [*keys, *order])
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = {
@@ -87,9 +98,8 @@ def with_running_sums(
         .agg(*(total.alias(name) for name, total in carried.items()))
         .dropna(subset=list(carried))
     )
-    so_far = _within_slice(keys).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sliced.withColumns({name: F.sum(value).over(so_far) for name, value in values.items()})
+        sliced.withColumns(sums_over(_within_slice(keys)))
         .join(F.broadcast(carries), [*keys, "_slice"], "left")
         .withColumns({name: F.col(name) + F.zeroifnull(f"_carried_{name}") for name in values})
         .drop("_slice", "_row", *carried)

@@ -69,7 +69,7 @@ class Dashboard:
         return mart_table(self.spark, self.analytics_dir, name).read()
 
     def _of_term(self, name: str, term: str) -> DataFrame:
-        """One shoe's rows, found by key: the files are sorted by it, so most row groups are skipped."""
+        """One shoe's rows, found by the key that the files are sorted by, to skip row groups."""
         shoe_key = shoe.key_of_term(read_table(self.spark, self.warehouse_dir, "dim_shoes"), term)
         return self._mart(name).where(F.col("shoe_key") == shoe_key)
 

@@ -40,7 +40,8 @@ def test_large_dimensions_are_joined_with_a_salt(plan, cluster_like):
 
 def test_a_best_sellers_sales_bypass_the_per_shoe_windows(plan, cluster_like):
     text = plan("mart_price_trajectory")
-    assert "LeftAnti" in text and "hashpartitioning(_slice" in text
+    assert "LeftAnti" in text
+    assert re.search(r"windowspecdefinition\(shoe_key#\d+L, sold_date#\d+, block#", text)
 
 
 def test_the_first_rows_per_key_are_chosen_before_the_shuffle_too(plan):
