@@ -9,7 +9,7 @@ from solemart.functions.numbers import parse_decimal, parse_money
 from solemart.functions.text import null_if_empty, search_term_of, trimmed
 from solemart.market import EXPORT_SOURCE
 from solemart.operators.frames import compute_once
-from solemart.operators.ordering import number_rows
+from solemart.operators.ordering import with_id_rank
 from solemart.operators.sizes import spread
 from solemart.schemas import EXPORT_COLUMNS, LANDED_RECORDS, SIZE
 from solemart.sources.tables import Table
@@ -28,7 +28,7 @@ def with_sale_ids(export: DataFrame) -> DataFrame:
     the same export again, in any session, gives the same ids and loads nothing twice.
     """
     if "row_index" not in export.columns:
-        export = number_rows(export, ["row_id"], "row_index", start=0)
+        export = with_id_rank(export, "row_id", "row_index")
     digest = F.md5(F.concat_ws("\n", "row_index", "order_date", trimmed("sneaker_name")))
     return export.withColumn("source_item_id", F.concat(F.lit(f"{EXPORT_SOURCE}-"), digest))
 

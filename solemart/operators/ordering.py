@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from solemart.functions.columns import ColumnOrName
 from solemart.operators.joins import join_lookup
-from solemart.operators.sizes import fits_broadcast, measured
+from solemart.operators.sizes import broadcast_if_small, fits_broadcast, measured
 from solemart.sources.scratch import checkpoint
 
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
 _ROW_BITS = 33
 
+# Ranges of 4,096 neighbouring ids.
+_RANGE_BITS = 12
+
 
 def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], limit: int) -> DataFrame:
     """The first ``limit`` rows with their ``position`` from 1. Only those rows meet in a task."""
@@ -38,6 +41,24 @@ def number_rows(
     return sliced.selectExpr(f"{number} AS {name}", "* EXCEPT (_slice, _row)")
 
 
+def with_id_rank(rows: DataFrame, unique_id: str, name: str) -> DataFrame:
+    """Add column ``name``: the number of rows with a lower value of a unique integer column.
+
+    Cheaper than ``number_rows``, because a range of unique ids is a small slice by itself:
+    the rows are shuffled once and never stored.
+    """
+    rows = rows.withColumn("_range", F.shiftright(unique_id, _RANGE_BITS))
+    sizes = measured(rows.groupBy("_range").count())
+    ends = with_running_sums(sizes, [], ["_range"], _end="count")
+    starts = ends.selectExpr("_range", "_end - count AS _start")
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(unique_id))
+    return (
+        rows.join(broadcast_if_small(starts), "_range")
+        .withColumn(name, F.col("_start") + place - 1)
+        .drop("_range", "_start")
+    )
+
+
 def rank_rows(rows: DataFrame, value: str, name: str, keys: Sequence[str]) -> DataFrame:
     """Add column ``name``: 1 plus the number of rows with a greater non-null ``value``.
 

@@ -10,7 +10,13 @@ from solemart.operators.components import connected_components
 from solemart.operators.dedup import unseen_rows
 from solemart.operators.frames import run_together
 from solemart.operators.joins import hot_keys, join_lookup
-from solemart.operators.ordering import number_rows, rank_rows, with_previous, with_running_sums
+from solemart.operators.ordering import (
+    number_rows,
+    rank_rows,
+    with_id_rank,
+    with_previous,
+    with_running_sums,
+)
 from solemart.operators.quantiles import discrete_quantile, median, quantile, value_counts
 from solemart.operators.sizes import fits_broadcast, input_bytes
 from solemart.sources.scratch import materialize
@@ -69,6 +75,12 @@ def test_rows_are_numbered_across_slices(skewed, cluster_like):
     assert_same_rows(numbered, skewed.select(position.alias("position"), "*"))
 
 
+def test_dense_sparse_and_negative_ids_are_ranked(skewed, cluster_like):
+    rows = skewed.selectExpr("(id - 1000) * abs(id - 1000) AS id")
+    rank = F.row_number().over(Window.orderBy("id")).cast("long") - 1
+    assert_same_rows(with_id_rank(rows, "id", "rank"), rows.withColumn("rank", rank))
+
+
 def test_tied_rows_share_a_rank(skewed, cluster_like):
     rows = skewed.dropna(subset="value")
     rank = F.rank().over(Window.orderBy(F.desc("value"))).cast("long")
