@@ -7,7 +7,8 @@ SELECT CASE grouping(brand, sale_month)
        count(DISTINCT shoe_key) AS shoe_count,
        count(*) FILTER (pct_premium < 0) AS below_retail_count,
        sum(sold_price)::DECIMAL(24, 2) AS total_price,
-       (round(sum(pct_premium) * 10000 / count(pct_premium)) / 10000)::DECIMAL(16, 4) AS avg_pct_premium
+       (round(sum(pct_premium) * 10000 / count(pct_premium)) / 10000)::DECIMAL(16, 4)
+           AS avg_pct_premium
 FROM (
     SELECT shoe_key, sold_price, pct_premium, coalesce(brand, 'Unknown') AS brand,
            date_trunc('month', sold_date)::DATE AS sale_month

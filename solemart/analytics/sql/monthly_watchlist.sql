@@ -1,7 +1,8 @@
 -- uses: sales_enriched
 WITH lists AS (
     SELECT sale_month,
-           row_number() OVER (PARTITION BY sale_month ORDER BY count(*) DESC, min(sale_key))::INTEGER
+           row_number() OVER (PARTITION BY sale_month
+               ORDER BY count(*) DESC, min(sale_key))::INTEGER
                AS position,
            search_term, count(*) AS sales_count
     FROM (SELECT *, date_trunc('month', sold_date)::DATE AS sale_month FROM sales_enriched)

@@ -1,7 +1,8 @@
 -- uses: sales_cleanse
 WITH sales AS (
     SELECT coalesce(buyer_region, 'Unknown') AS region, search_term, sold_price,
-           round(((sold_price - retail_price) * 100)::BIGINT * 10000 / nullif(retail_price * 100, 0))
+           round(((sold_price - retail_price) * 100)::BIGINT * 10000
+               / nullif(retail_price * 100, 0))
                AS points,
            count(*) OVER (PARTITION BY region, search_term) AS term_sales
     FROM sales_cleanse

@@ -1,7 +1,8 @@
 -- uses: stg_sales
 WITH assigned AS (
     SELECT drop_key,
-           round(((sold_price - retail_price) * 100)::BIGINT * 10000 / nullif(retail_price * 100, 0))
+           round(((sold_price - retail_price) * 100)::BIGINT * 10000
+               / nullif(retail_price * 100, 0))
                AS points
     FROM stg_sales AS sale
     ASOF JOIN dim_drops ON sale.shoe_key = dim_drops.shoe_key AND sold_date >= release_date

@@ -5,7 +5,8 @@ WITH benchmarks AS (
     WHERE source = 'stockx'
     GROUP BY ALL
 ), gaps AS (
-    SELECT sale_month, condition, round(((sold_price * 100)::BIGINT - cents) * 10000 / cents) AS points
+    SELECT sale_month, condition, round(((sold_price * 100)::BIGINT - cents) * 10000 / cents)
+        AS points
     FROM dollar_sales LEFT JOIN benchmarks USING (shoe_key, sale_month)
     WHERE source = 'ebay'
 )

@@ -9,7 +9,8 @@ WITH traded AS (
     GROUP BY ALL
 ), weeks AS (
     SELECT shoe_key,
-           unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAYS))::DATE AS week_start
+           unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAYS))::DATE
+               AS week_start
     FROM traded
     GROUP BY shoe_key
 )

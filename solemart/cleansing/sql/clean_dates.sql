@@ -1,6 +1,7 @@
 WITH texts AS (
     SELECT row_id, unnest(['order', 'release']) AS kind,
-           regexp_replace(unnest([order_date, release_date]), '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS text
+           regexp_replace(unnest([order_date, release_date]), '^[\s\pZ]+|[\s\pZ]+$', '', 'g')
+               AS text
     FROM sales_export
 ), shapes AS (
     SELECT *,

@@ -12,7 +12,8 @@ WITH RECURSIVE found AS (
     JOIN found AS far ON far.source_item_id = near.source_item_id
 )
 SELECT *
-FROM (SELECT search_term, min(other) AS group_term, count(*) AS group_size FROM reached GROUP BY ALL)
+FROM (SELECT search_term, min(other) AS group_term, count(*) AS group_size
+    FROM reached GROUP BY ALL)
 JOIN (
     SELECT search_term, count(*) AS listing_count, count(*) FILTER (finders > 1) AS shared_count
     FROM found GROUP BY ALL

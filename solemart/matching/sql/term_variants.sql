@@ -7,7 +7,8 @@ FROM (
                nullif(trim(regexp_replace(lower(search_term), '[^a-z0-9]+', '-', 'g'), '-'), ''),
                'untitled'
            ) AS slug,
-           (SELECT count(*) FROM fact_sales AS sale WHERE sale.shoe_key = shoe.shoe_key) AS sales_count
+           (SELECT count(*) FROM fact_sales AS sale WHERE sale.shoe_key = shoe.shoe_key)
+               AS sales_count
     FROM dim_shoes AS shoe
 )
 QUALIFY variant_count > 1

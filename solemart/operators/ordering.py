@@ -30,13 +30,13 @@ def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], limit: int) -> Data
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[ColumnOrName], name: str = "position", start: int = 1
+    rows: DataFrame, order: Sequence[ColumnOrName], name: str = "position"
 ) -> DataFrame:
-    """The rows in order, with a first column that numbers them without gaps."""
+    """The rows in order, with a first column that numbers them from 1 without gaps."""
     sliced = _sorted_slices(rows, order)
     sizes = dict(sliced.groupBy("_slice").count().collect())
     slices = range(max(sizes, default=0))
-    offsets = accumulate((sizes.get(index, 0) for index in slices), initial=start)
+    offsets = accumulate((sizes.get(index, 0) for index in slices), initial=1)
     number = f"array({', '.join(map(str, offsets))})[_slice] + _row"
     return sliced.selectExpr(f"{number} AS {name}", "* EXCEPT (_slice, _row)")
 

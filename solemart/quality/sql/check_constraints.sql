@@ -4,7 +4,8 @@ WITH verdicts AS (
            false AS bad_release_type
     FROM checked_records
     UNION ALL
-    SELECT 'listings', false, sold_price < 0, length(currency) > 3, false, false FROM ingest_listings
+    SELECT 'listings', false, sold_price < 0, length(currency) > 3, false, false
+    FROM ingest_listings
     UNION ALL
     SELECT 'curated_drops', search_term IS NULL OR release_date IS NULL OR release_type IS NULL,
            retail_price < 0, false, false, release_type NOT IN ('general', 'limited', 'collab')

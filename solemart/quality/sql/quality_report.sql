@@ -35,7 +35,8 @@ SELECT model, column_name, check_name, sum(n)::BIGINT AS rows_checked,
            WHEN check_name = 'unique' AND n > 1 THEN 1
            WHEN check_name = 'relationships'
                 AND value NOT IN (SELECT shoe_key::VARCHAR FROM stg_shoes) THEN n
-           WHEN check_name = 'accepted_values' AND value NOT IN ('general', 'limited', 'collab') THEN 1
+           WHEN check_name = 'accepted_values' AND value NOT IN ('general', 'limited', 'collab')
+               THEN 1
            ELSE 0
        END)::BIGINT AS failures,
        failures = 0 AS passed

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solemart.operators.joins import join_lookup
+from solemart.operators.sizes import fits_broadcast, measured
 
 
 def null_cells(rows: DataFrame, row_key: str, columns: Sequence[str]) -> DataFrame:
@@ -29,9 +30,17 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str], origin: str) -> DataFram
 
 
 def orphans(rows: DataFrame, row_key: str, column: str, parents: DataFrame) -> DataFrame:
-    """The ``row_key`` and ``column`` of rows whose non-null ``column`` no parent has."""
+    """The ``row_key`` and ``column`` of rows whose non-null ``column`` no parent has.
+
+    Against many parents only the distinct values are shuffled, and the few that are missing
+    then pick out their rows.
+    """
     children = rows.where(F.isnotnull(column)).select(F.col(row_key).alias("row_key"), column)
-    unmatched = join_lookup(children, parents, [column], "left_anti", spread_by=["row_key"])
+    if fits_broadcast(parents):
+        unmatched = children.join(F.broadcast(parents), column, "left_anti")
+    else:
+        missing = measured(children.select(column).distinct().join(parents, column, "left_anti"))
+        unmatched = join_lookup(children, missing, [column], "left_semi", spread_by=["row_key"])
     return unmatched.select("row_key", column)
 
 

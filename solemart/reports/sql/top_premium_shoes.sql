@@ -7,7 +7,8 @@ WITH shoes AS (
     GROUP BY search_term
 )
 SELECT false AS nulls_last,
-       row_number() OVER (ORDER BY avg_premium DESC NULLS FIRST, search_term)::INTEGER AS position, *
+       row_number() OVER (ORDER BY avg_premium DESC NULLS FIRST, search_term)::INTEGER
+           AS position, *
 FROM shoes QUALIFY position <= 10
 UNION ALL
 SELECT true AS nulls_last,

@@ -10,4 +10,5 @@ FROM (
     FROM post_results
     WHERE subreddit IN ('sneakers', 'Sneakers', 'SneakerMarket')
 )
-QUALIFY row_number() OVER (PARTITION BY search_term, subreddit, fetched_at ORDER BY result_id) <= 100
+QUALIFY row_number() OVER (PARTITION BY search_term, subreddit, fetched_at
+    ORDER BY result_id) <= 100

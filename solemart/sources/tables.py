@@ -84,7 +84,10 @@ class Table:
             self.replace(self.read())
 
     def superseded_paths(self) -> list[str]:
-        """Folders that new readers no longer use, for a retention policy to remove."""
+        """Folders that new readers no longer use, for a retention policy to remove.
+
+        Copies that were started from this table earlier may still read them.
+        """
         current = set(self.current_paths())
         return [path for path in self._folders.finished() if path not in current]
 

@@ -1,5 +1,6 @@
 SELECT *,
-       CASE WHEN search_term IN (SELECT search_term FROM dim_shoes) THEN 'updated' ELSE 'inserted' END
+       CASE WHEN search_term IN (SELECT search_term FROM dim_shoes)
+           THEN 'updated' ELSE 'inserted' END
            AS action
 FROM curated_shoes
 UNION ALL

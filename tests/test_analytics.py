@@ -84,7 +84,9 @@ def chained_one_by_one(duck):
 
 
 @pytest.mark.parametrize("dataset", ["data_dir", "awkward_dir", "empty_dir"])
-def test_rescaling_equals_chaining_the_pulls_one_by_one(request, spark, cluster_like, dataset):
+def test_rescaling_equals_chaining_the_pulls_one_by_one(request, spark, dataset):
+    if dataset != "data_dir":
+        request.getfixturevalue("cluster_like")
     data_dir = request.getfixturevalue(dataset)
     with open_dataset(data_dir) as duck:
         expected = chained_one_by_one(duck)
