@@ -1,9 +1,9 @@
--- uses: stg_shoes, stg_social_posts, mart_shoe_performance, mart_price_trajectory, mart_search_interest
+-- uses: stg_shoes, mart_shoe_performance, mart_price_trajectory, mart_search_interest
 WITH cells AS (
     SELECT 'stg_shoes' AS model, to_json(t) AS fields FROM stg_shoes AS t
     UNION ALL SELECT 'stg_drops', to_json(t) FROM dim_drops AS t
     UNION ALL SELECT 'stg_sales', to_json(t) FROM stg_sales AS t
-    UNION ALL SELECT 'stg_social_posts', to_json(t) FROM stg_social_posts AS t
+    UNION ALL SELECT 'stg_social_posts', to_json(t) FROM fact_social_posts AS t
     UNION ALL SELECT 'stg_search_interest', to_json(t) FROM fact_search_interest AS t
     UNION ALL SELECT 'mart_shoe_performance', to_json(t) FROM mart_shoe_performance AS t
     UNION ALL SELECT 'mart_price_trajectory', to_json(t) FROM mart_price_trajectory AS t

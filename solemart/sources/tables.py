@@ -30,10 +30,18 @@ class NumberedFolders:
         self.spark = spark
         self.location = location
 
-    def finished(self) -> list[str]:
-        """The paths of the writes that ran to their end, oldest first."""
-        paths = [f"{self.location}/{name}" for _, name in self._numbered()]
-        return [path for path in paths if filesystem.exists(self.spark, f"{path}/_SUCCESS")]
+    def finished(self, since_last: str | None = None) -> list[str]:
+        """The paths of the writes that ran to their end, oldest first.
+
+        ``since_last`` is a label: writes before the last finished one with it are not looked at.
+        """
+        paths = []
+        for _, name in reversed(self._numbered()):
+            if filesystem.exists(self.spark, f"{self.location}/{name}/_SUCCESS"):
+                paths.append(f"{self.location}/{name}")
+                if name.partition("-")[2] == since_last:
+                    break
+        return paths[::-1]
 
     def write(self, writer: DataFrameWriter, label: str) -> str:
         """Save into the next folder and return its path."""
@@ -93,10 +101,11 @@ class Table:
 
     def current_paths(self) -> list[str]:
         """The Parquet paths that make up the table now, for other tools to read."""
-        paths = (filesystem.read_marker(self.spark, self._origin_marker) or "").splitlines()
-        for path in self._folders.finished():
-            paths = [path] if path.endswith(_FULL) else [*paths, path]
-        return paths
+        written = self._folders.finished(since_last=_FULL)
+        if written and written[0].endswith(_FULL):
+            return written
+        origin = filesystem.read_marker(self.spark, self._origin_marker) or ""
+        return [*origin.splitlines(), *written]
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         if self.schema is None:

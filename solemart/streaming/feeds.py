@@ -1,5 +1,7 @@
 """Streaming jobs on the raw feeds and the landing zone."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,6 +19,8 @@ from solemart.streaming.job import RunningTotals, StreamJob
 from solemart.warehouse.loading import ENRICH, STEPS, load_documents
 from solemart.warehouse.store import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 class LandingLoad(StreamJob):
     """Load landed documents as they arrive; see ``LandingZone.stream``.
@@ -32,11 +36,10 @@ class LandingLoad(StreamJob):
         self.quarantine_dir = f"{folder}/quarantine"
 
     def writer(self) -> DataStreamWriter:
-        def load_batch(documents: DataFrame, _: int) -> None:
-            steps = set(STEPS) - {ENRICH}
-            load_documents(
-                self.warehouse, documents, steps=steps, quarantine_dir=self.quarantine_dir
-            )
+        def load_batch(batch: DataFrame, batch_id: int) -> None:
+            steps = [step for step in STEPS if step != ENRICH]
+            load_documents(self.warehouse, batch, steps=steps, quarantine_dir=self.quarantine_dir)
+            log.info("Loaded batch %d into %s", batch_id, self.warehouse.location)
 
         return self.stream.writeStream.foreachBatch(load_batch)
 
