@@ -108,7 +108,10 @@ def map_texts(
 def map_groups(
     rows: DataFrame, key: str, produce: Callable[[pa.Table], Columns], fields: str
 ) -> DataFrame:
-    """Replace each group, which must be of bounded size, by the rows that ``produce`` makes."""
+    """Replace each group, which must be of bounded size, by the rows that ``produce`` makes.
+
+    Rows that ``repartitionById`` has dealt by ``key`` get exactly one task for each group.
+    """
     schema = arrow_schema(fields)
 
     def typed(group: pa.Table) -> pa.Table:

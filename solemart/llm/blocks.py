@@ -107,7 +107,7 @@ def shared_entries(
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return (to_blocks(*_route(pile, buckets)) for pile in piles(entries(batches)))
 
-    blocks = map_batches(rows, send, BLOCK_FIELDS)
+    blocks = map_batches(rows, send, BLOCK_FIELDS).repartitionById(buckets, "bucket")
     return map_groups(blocks, "bucket", _shared_in_bucket, "doc_id long, tag int")
 
 

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from solemart.llm.arrays import as_lists, find, ranges
 from solemart.llm.batches import Columns, id_and_text, map_batches, map_texts, stored, text_slices
 from solemart.llm.blocks import ENTRY, piles, records_of, shared_entries
+from solemart.llm.groups import with_group_figure
 from solemart.llm.segment_index import SHARD_BYTES, indexed_links
 from solemart.llm.segments import Similarity
 from solemart.operators.components import connected_components
@@ -64,18 +65,20 @@ class JaccardJoin:
             map_texts(texts, partial(_summarize, self._similarity), _SUMMARY_FIELDS), "summaries"
         )
         linkable = self._summaries.where("doc_id IS NOT NULL AND n_shingles > 0")
-        firsts = linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("representative_id"))
-        self._members = join_lookup(linkable, firsts, ["fingerprint"], spread_by=["doc_id"])
+        members = with_group_figure(
+            linkable, "fingerprint", "representative_id", F.min("doc_id"), F.min
+        )
+        self._membership = stored(members.select("doc_id", "representative_id"), "membership")
 
         texts = texts.where("doc_id IS NOT NULL")
         crowded = self._crowded(texts.withColumn("owner", F.col("doc_id")), linkable).join(
-            firsts, F.col("doc_id") == F.col("representative_id"), "left_semi"
+            self._membership.where("doc_id = representative_id"), "doc_id", "left_semi"
         )
         self._sets = stored(texts.join(crowded, "doc_id", "left_semi").distinct(), "sets")
 
     def membership(self) -> DataFrame:
         """Each linkable ``doc_id`` with ``representative_id``, the least id of an equal set."""
-        return self._members.select("doc_id", "representative_id")
+        return self._membership
 
     def pairs(self) -> DataFrame:
         """Every link between representatives, as ``doc_id`` < ``other_id`` and ``similarity``.
@@ -88,20 +91,20 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the least id it can reach."""
         clusters = _connect(self._leader_links()).toDF("doc_id", "owner")
-        clustered = self._sets.join(clusters, "doc_id", "left").withColumn(
-            "owner", F.coalesce("owner", "doc_id")
+        # The root of a cluster has no row of its own in ``clusters``.
+        everyone = clusters.union(clusters.select("owner", "owner").distinct())
+        sized = with_group_figure(everyone, "owner", "n", F.count("*"), F.sum)
+        clustered = self._sets.join(stored(sized, "clusters"), "doc_id", "left").withColumns(
+            {"owner": F.coalesce("owner", "doc_id"), "n": F.coalesce("n", F.lit(1))}
         )
         crowded = self._crowded(clustered, self._summaries.join(self._sets, "doc_id", "left_semi"))
         # The size of a cluster, roughly, and then a hash that tells it from the others.
         rank = "shiftleft(bigint(log2(n)), 57) | shiftrightunsigned(xxhash64(owner), 7) AS rank"
-        sizes = clusters.groupBy("owner").agg((F.count("*") + 1).alias("n"))
         unsettled = clustered.join(crowded, "doc_id", "left_semi")
-        sized = join_lookup(
-            unsettled, sizes, ["owner"], "left", spread_by=["doc_id"], profile=clusters
-        )
-        ranked = stored(sized.fillna({"n": 1}).selectExpr("doc_id", "text", rank), "ranked")
+        ranked = stored(unsettled.selectExpr("doc_id", "text", rank), "ranked")
         links = indexed_links(ranked, self._similarity, self._shard_bytes, every_link=False)
-        edges = links.select("doc_id", "other_id").union(clusters).union(self.membership())
+        copies = self._membership.where("doc_id <> representative_id")
+        edges = links.select("doc_id", "other_id").union(clusters).union(copies)
         components = _connect(edges).toDF("doc_id", "component_id")
         return self._summaries.join(components, "doc_id", "left").selectExpr(
             "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id"
@@ -122,11 +125,10 @@ class JaccardJoin:
         """Verified links from sets to one member, drawn by hash, of each of their first lists."""
         firsts = partial(_first_lists, self._similarity)
         lists = stored(map_texts(self._sets, firsts, "list long, doc_id long"), "lists")
-        leaders = lists.groupBy("list").agg(
-            F.min_by("doc_id", F.xxhash64("doc_id", "list")).alias("other_id")
-        )
+        drawn = F.min(F.struct(F.xxhash64("doc_id", "list"), "doc_id"))
         pairs = stored(
-            join_lookup(lists, leaders, ["list"], spread_by=["doc_id"])
+            with_group_figure(lists, "list", "leader", drawn, F.min)
+            .withColumn("other_id", F.col("leader.doc_id"))
             .where("doc_id <> other_id")
             # Two sets that lead each other are verified once.
             .groupBy(F.least("doc_id", "other_id"), F.greatest("doc_id", "other_id"))

@@ -58,7 +58,7 @@ def indexed_links(
     arrivals = (
         residents.unionByName(sets.join(visits, "doc_id"), allowMissingColumns=True)
         .withColumn("turn", 2 * F.col("shard") + F.col("lists").isNotNull().cast("int"))
-        .repartition("shard")
+        .repartitionById(shards, F.col("shard").cast("int"))
         .sortWithinPartitions("turn")
     )
     return map_batches(arrivals, partial(_receive, similarity, every_link), LINK_FIELDS)
