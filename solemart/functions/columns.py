@@ -1,5 +1,7 @@
 """Small conveniences for building column lists."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,3 +19,8 @@ def named(**columns: ColumnOrName) -> list[Column]:
         F.expr(f"{column} AS `{name}`") if isinstance(column, str) else column.alias(name)
         for name, column in columns.items()
     ]
+
+
+def using(value: Column, compute: Callable[[Column], Column]) -> Column:
+    """``compute(value)``, with the value worked out once however often it is used."""
+    return F.transform(F.array(value), compute)[0]

@@ -1,88 +1,130 @@
-"""The sales export as CSV files.
+"""The sales export as CSV files, of any size and with line breaks inside values.
 
-Spark's own header option takes the columns of all files from the first one. Here the files
-are read without it, and each file's first line then says where its columns are.
+Spark's CSV reader gives such a file to a single task, rewrites line ends inside quotes, and takes
+the columns of all files from the first. So the files are read as plain lines, in pieces. Each line
+says what it does to the state "inside quotes", from either side. That tells every piece, from one
+row about each piece before it, in which state it starts and how many records precede it.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from solemart.functions.columns import named
+from solemart.functions.csv_text import csv_cells, ends_in_quotes, is_empty_line
 from solemart.functions.text import WHITE_SPACE, from_uri
+from solemart.operators.frames import compute_once
 from solemart.operators.joins import join_lookup
-from solemart.operators.sizes import broadcast_if_small, measured
+from solemart.operators.sizes import broadcast_if_small
 from solemart.schemas import EXPORT_COLUMNS
 from solemart.sources.scratch import materialize
 
-# A quote survives parsing when a byte-order mark stands before it.
-_AROUND_A_HEADER = WHITE_SPACE + '\ufeff"'
-
-# This many cells of a line are read at first, and more if some header fills them all.
-_USUAL_WIDTH = 12
+_PIECE = ["file", "piece"]
 
 
 def read_sales_csv(
-    spark: SparkSession, path: str, *, limit: int | None = None, multiline: bool = True
+    spark: SparkSession, path: str, *, limit: int | None = None, scratch: str | None = None
 ) -> DataFrame:
     """Read a CSV file, folder or glob as ``row_index`` and the export's eight text columns.
 
     Every file has its own header, matched after trimming and lower-casing, so files may order
-    their columns differently, add some or lack some. ``row_index`` counts data rows from 0 in
-    file name order, without a sort, and ``limit`` keeps that many raw rows.
-
-    A file whose values may hold line breaks has to be read by one task. Pass
-    ``multiline=False`` for very large files without them, which are then split into pieces.
+    their columns differently, add some or lack some. Lines end in LF or CRLF, and empty ones are
+    skipped. ``row_index`` counts data rows from 0 in file name order, and ``limit`` keeps that many
+    raw rows. The result reads intermediate files, which go under ``scratch`` if it is given.
     """
-    width = _USUAL_WIDTH
-    while True:
-        lines = materialize(_scan_lines(spark, path, width, multiline), "csv-lines")
-        pieces = materialize(_describe_pieces(lines), "csv-pieces")
-        if pieces.where("header_may_go_on").isEmpty():
-            break
-        width *= 4
+    lines = materialize(_scan_lines(spark, path), "csv-lines", scratch)
+    pieces = materialize(_describe_pieces(lines), "csv-pieces", scratch)
+    records = materialize(_join_lines(lines, pieces), "csv-records", scratch)
+
+    header = F.transform("cells", lambda cell: F.lower(F.btrim(cell, F.lit(WHITE_SPACE))))
+    places = {name: F.array_position(header, name.replace("_", " ")) for name in EXPORT_COLUMNS}
+    headers = records.where("is_header").select("file", *named(**places))
+    headers = materialize(headers, "csv-headers", scratch)
 
     values = {name: f"nullif(get(cells, int({name}) - 1), '')" for name in EXPORT_COLUMNS}
-    rows = (
-        join_lookup(lines, pieces, ["file", "piece"], spread_by=["line"])
-        .where("line > first_line OR NOT starts_file")
-        .select(*named(row_index="first_index + line - first_line", **values))
-    )
+    rows = join_lookup(records.where("NOT is_header"), headers, ["file"], spread_by=["row_index"])
+    rows = rows.select("row_index", *named(**values))
     return rows if limit is None else rows.where(F.col("row_index") < limit)
 
 
-def _scan_lines(spark: SparkSession, path: str, width: int, multiline: bool) -> DataFrame:
-    """Every line, headers included. ``line`` rises by one within a piece of a file."""
-    cells = [f"cell_{number}" for number in range(width)]
-    schema = ", ".join(f"{cell} string" for cell in cells)
-    return spark.read.csv(path, schema=schema, escape='"', multiLine=multiline).selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS piece",
-        "monotonically_increasing_id() AS line",
-        f"array({', '.join(cells)}) AS cells",
+def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line, and whether it ends in quotes if it starts outside or inside of them."""
+    return spark.read.text(path, lineSep="\n").select(
+        *named(
+            file="_metadata.file_path",
+            piece="_metadata.file_block_start",
+            line="monotonically_increasing_id()",
+            text="value",
+            is_empty=is_empty_line(F.col("value")),
+            from_outside=ends_in_quotes(F.col("value"), False),
+            from_inside=ends_in_quotes(F.col("value"), True),
+        )
+    )
+
+
+def _with_states(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add whether a step starts in quotes, if the first one starts outside or inside of them.
+
+    A step keeps the state, flips it, or settles it whatever it was. So the state is that of the
+    last step to settle it, flipped once for each flip since.
+    """
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    flips = F.expr("count_if(from_outside AND NOT from_inside)").over(earlier)
+    settled = F.expr("last(IF(from_outside = from_inside, from_outside <> flipped, NULL), true)")
+    return (
+        steps.withColumn("flipped", flips % 2 == 1)
+        .withColumn("settled", settled.over(earlier))
+        .withColumn("open_if_outside", F.expr("coalesce(settled, false) <> flipped"))
+        .withColumn("open_if_inside", F.expr("coalesce(settled, true) <> flipped"))
     )
 
 
 def _describe_pieces(lines: DataFrame) -> DataFrame:
-    """One row per piece: the index of its first line, and where its file keeps each column."""
-    spans = lines.groupBy("file", "piece").agg(*named(first_line="min(line)", lines="count(*)"))
-    first_lines = lines.selectExpr("line AS first_line", "cells")
+    """One row per piece: whether it starts in quotes, and the records and rows before it."""
+    summary = {}
+    for side in ("outside", "inside"):
+        summary[f"from_{side}"] = f"max_by(IF(open_if_{side}, from_inside, from_outside), line)"
+        summary[f"records_if_{side}"] = f"count_if(NOT (open_if_{side} OR is_empty))"
+    pieces = _with_states(lines, _in_piece()).groupBy(*_PIECE).agg(*named(**summary))
+
     in_file = Window.partitionBy("file").orderBy("piece")
     # This window spans the pieces, which are no more than the tasks that Spark itself lists.
-    rows_so_far = F.expr("sum(lines - int(starts_file))").over(
-        Window.orderBy(from_uri("file"), "piece")
+    overall = Window.orderBy(from_uri("file"), "piece")
+    return (
+        _with_states(pieces, in_file)
+        .withColumn("records", F.expr("IF(open_if_outside, records_if_inside, records_if_outside)"))
+        .withColumn("records_before", F.sum("records").over(in_file) - F.col("records"))
+        .withColumn("rows", F.expr("records - int(records > 0 AND records_before = 0)"))
+        .select(
+            *_PIECE,
+            F.col("open_if_outside").alias("starts_open"),
+            "records_before",
+            (F.sum("rows").over(overall) - F.sum("rows").over(in_file)).alias("rows_before_file"),
+        )
     )
-    description = named(
-        first_index=rows_so_far - F.col("lines"),
-        header_may_go_on="element_at(header, -1) IS NOT NULL",
-        **{name: f"array_position(header, '{name.replace('_', ' ')}')" for name in EXPORT_COLUMNS},
+
+
+def _join_lines(lines: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The ``cells`` of every record. Only records of several lines are shuffled to meet."""
+    so_far = _in_piece().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts = F.expr("count_if(NOT continues)").over(so_far)
+    numbered = (
+        _with_states(lines, _in_piece())
+        .join(broadcast_if_small(pieces), _PIECE)
+        .withColumn("continues", F.expr("IF(starts_open, open_if_inside, open_if_outside)"))
+        .where("continues OR NOT is_empty")
+        .withColumn("record", F.col("records_before") + starts)
     )
-    return (
-        first_lines.join(broadcast_if_small(measured(spans)), "first_line")
-        .withColumn("starts_file", F.row_number().over(in_file) == 1)
-        .withColumn("header", F.transform(F.first("cells").over(in_file), _header_name))
-        .select("file", "piece", "first_line", "starts_file", *description)
+    record = ["file", "rows_before_file", "record"]
+    whole = numbered.where("NOT (continues OR from_outside)").select(*record, "text")
+    joined = (
+        numbered.where("continues OR from_outside")
+        .groupBy(*record)
+        .agg(F.expr(r"array_join(sort_array(collect_list(struct(piece, line, text))).text, '\n')"))
+    )
+    return compute_once(whole.union(joined), cells=csv_cells(F.col("text"))).selectExpr(
+        "file", "record = 1 AS is_header", "rows_before_file + record - 2 AS row_index", "cells"
     )
 
 
-def _header_name(cell: Column) -> Column:
-    return F.lower(F.btrim(cell, F.lit(_AROUND_A_HEADER)))
+def _in_piece() -> WindowSpec:
+    return Window.partitionBy(*_PIECE).orderBy("line")

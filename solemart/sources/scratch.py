@@ -7,7 +7,7 @@ local session without that setting falls back on a temporary folder.
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,9 +28,9 @@ def scratch_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
+def scratch_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
     """The path of a folder that nothing else uses."""
-    return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{parent or scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -39,19 +39,24 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
+def materialize(frame: DataFrame, label: str, parent: str | None = None) -> DataFrame:
     """Compute a frame now as Parquet, so that later reads are pruned and its size is known.
 
-    The files stay, because results that are handed to the caller go on reading them.
+    The files stay, because results that are handed to the caller go on reading them. A job
+    that hands on nothing gives a ``workspace`` as their ``parent``.
     """
-    return _write_and_read(frame, scratch_folder(frame.sparkSession, label))
+    return _write_and_read(frame, scratch_folder(frame.sparkSession, label, parent))
+
+
+def workspace(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new scratch folder for the length of a block, after which it is removed."""
+    return filesystem.temporary_folder(spark, scratch_root(spark))
 
 
 @contextmanager
 def staged(frame: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, after which the files are removed."""
-    spark = frame.sparkSession
-    with filesystem.temporary_folder(spark, scratch_root(spark)) as folder:
+    with workspace(frame.sparkSession) as folder:
         yield _write_and_read(frame, folder)
 
 
