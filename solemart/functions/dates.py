@@ -17,8 +17,8 @@ _US_SHORT = rf"^{_PADDING}([0-9][0-9]?)/([0-9][0-9]?)/([0-9][0-9]){_PADDING}\z"
 _CENTURY_PIVOT = "69"
 
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_MINUTE = r"[T ][0-9]{2}:[0-9]{2}"
-_SECOND = r":[0-9]{2}(?:\.[0-9]+)?"
+_MINUTE = r"[T ](?:[01][0-9]|2[0-3]):[0-5][0-9]"
+_SECOND = r":[0-5][0-9](?:\.[0-9]+)?"
 _OFFSET = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
 
 _SECONDS_PER_DAY = 86_400
@@ -51,8 +51,9 @@ def export_date_format(text: str, date: str) -> Column:
 
 
 def parse_iso_date(text: str) -> Column:
-    """The date of ISO text, as written; a time after it is ignored."""
-    return F.expr(rf"try_cast(IF({text} RLIKE r'^{_DAY}(?:\z|{_MINUTE})', {text}, NULL) AS date)")
+    """The date of ISO text, as written; a valid time after it is ignored."""
+    whole = rf"^{_DAY}(?:{_MINUTE}(?:{_SECOND})?{_OFFSET}?)?\z"
+    return F.expr(f"try_cast(IF({text} RLIKE r'{whole}', {text}, NULL) AS date)")
 
 
 def parse_iso_instant(text: str) -> Column:

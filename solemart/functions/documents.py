@@ -1,11 +1,10 @@
 """Strict parsing of JSON documents, in which one bad list item does not spoil the others."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from solemart.functions.columns import ColumnOrName
+from solemart.functions.columns import ColumnOrName, using
 
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "troubled"}
 
@@ -13,31 +12,44 @@ _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "troubled
 def parse_object(text: ColumnOrName, schema: str) -> Column:
     """A struct of the given DDL type; null unless the text is exactly one complete JSON object.
 
-    ``from_json`` alone ignores trailing text, so the document is followed here by a field that
-    is reached only if it ends where it should. ``from_json`` also carries on after an error in
-    a typed field. That is right for a value of the wrong type but not for bad syntax, so a
-    document that gave any trouble is read once more, untyped, where every error is fatal.
+    A value of the wrong type is null, and a list item that is no object has only null fields.
+
+    ``from_json`` alone ignores trailing text, so the document is read as a member of an object and
+    counted as an element of a list: no trailing text fits both. ``from_json`` also carries on after
+    an error in a typed field. That is right for a value of the wrong type but not for bad syntax,
+    so a document that gave any trouble is read once more, untyped, where every error is fatal.
     """
     followed = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
     typed = F.from_json(followed, f"document {schema}, complete boolean, troubled string", _OPTIONS)
-    well_formed = F.from_json(followed, "complete boolean", _OPTIONS)["complete"]
+    untyped = F.from_json(followed, "document map<string, string>, complete boolean", _OPTIONS)
+    is_object = using(untyped, lambda parsed: parsed["complete"] & parsed["document"].isNotNull())
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
 
     def if_valid(parsed: Column) -> Column:
-        is_valid = F.nvl2(parsed["troubled"], well_formed, parsed["complete"])
-        return F.when(is_valid, parsed["document"])
+        item_by_item = F.when(is_object, _parse_items_singly(text, DataType.fromDDL(schema)))
+        at_once = F.when(parsed["complete"], parsed["document"])
+        return F.nvl2(parsed["troubled"], item_by_item, at_once)
 
-    # Passing the result through a function parses once, however often the function uses it.
-    return F.transform(F.array(typed), if_valid)[0]
+    return F.when(is_one_value, using(typed, if_valid))
 
 
-def parse_items_singly(
-    text: ColumnOrName, template: str, item_schema: str, items_of: Callable[[Column], Column]
-) -> Column:
-    """A document's list, parsed item by item; an item that is no object has only null fields.
+def _parse_items_singly(text: ColumnOrName, kind: StructType) -> Column:
+    """Read every list of objects as a list of texts, and then each of those by itself."""
+    items = {
+        field.name: field.dataType.elementType
+        for field in kind
+        if isinstance(getattr(field.dataType, "elementType", None), StructType)
+    }
+    texts = ArrayType(StringType())
+    flat = [StructField(field.name, texts) if field.name in items else field for field in kind]
 
-    ``template`` is the document's DDL type with ``{item}`` for the list's element type, and
-    ``items_of`` finds the list in it. This parses twice, so it is the fallback for documents
-    whose list ``parse_object`` could not type in one go.
-    """
-    item_texts = items_of(parse_object(text, template.format(item="string")))
-    return F.transform(item_texts, lambda item: F.from_json(item, item_schema, _OPTIONS))
+    def value(parsed: Column, name: str) -> Column:
+        if name not in items:
+            return parsed[name]
+        return F.transform(parsed[name], lambda item: _parse_items_singly(item, items[name]))
+
+    def nested(parsed: Column) -> Column:
+        return F.struct(*(value(parsed, name).alias(name) for name in kind.names))
+
+    outer = F.from_json(text, StructType(flat), _OPTIONS)
+    return using(outer, nested) if items else outer

@@ -9,19 +9,22 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from solemart.functions.columns import ColumnOrName, named
+from solemart.functions.columns import ColumnOrName, named, using
 from solemart.functions.dates import parse_iso_date, parse_iso_instant
-from solemart.functions.documents import parse_items_singly, parse_object
+from solemart.functions.documents import parse_object
 from solemart.functions.numbers import parse_decimal, parse_integer
 from solemart.functions.text import slug_of
 from solemart.market import EXPORT_SOURCE, INTEREST_SOURCE, LISTING_SOURCE, POST_SOURCE, SOURCES
 from solemart.operators.frames import compute_once, counting
+from solemart.operators.ordering import with_running_sums
 from solemart.operators.sizes import spread
 from solemart.schemas import DATE, INSTANT, INT, LANDED_RECORDS, PRICE, SIZE, TEXT
-from solemart.sources.scratch import materialize
+from solemart.sources.scratch import materialize, scratch_folder
+from solemart.sources.tables import KeyedTable
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +32,6 @@ log = logging.getLogger(__name__)
 ARRIVAL = ("run", "feed_id", "file_name", "position")
 
 IS_UNREADABLE = "unreadable_body IS NOT NULL"
-_NAMES_IN_A_WARNING = 10
 
 # Per source: the columns that order its records, and how many values of the first one an
 # envelope may cover. One response or pull brings up to about a hundred records.
@@ -53,6 +55,12 @@ _NUMBER_PARSERS = {
 }
 _TIME_PARSERS = {DATE: parse_iso_date, INSTANT: parse_iso_instant}
 
+_FIELDS = {field.name: field.dataType for schema in LANDED_RECORDS.values() for field in schema}
+# Read as text, a number with this many places would be rounded through a double first, and an
+# object or a list would come back as its JSON.
+_LONG_NUMBER = r"-?(?:0|[1-9][0-9]*+)\.[0-9]{8,}+(?:[eE][+-]?[0-9]++)?"
+_NESTED = r"[\[{]"
+
 
 def wrap_records(
     records: DataFrame, source: str, expected_terms: DataFrame, term: ColumnOrName = "search_term"
@@ -83,11 +91,21 @@ def parse_envelopes(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
     The records' ``fields`` are read as text, so that a bad value later costs only itself.
     """
     record = f"struct<{', '.join(f'{name}: string' for name in fields)}>"
-    body = F.expr("nvl2(source, body, NULL)")
-    envelope = parse_object(body, _ENVELOPE.format(item=record))
-    singly = parse_items_singly("body", _ENVELOPE, record, lambda parsed: parsed["records"])
-    records = F.coalesce("envelope.records", F.when(F.isnotnull("envelope"), singly))
-    return compute_once(spread(documents, "body"), envelope=envelope).withColumn("records", records)
+    envelope = using(
+        F.when(F.isnotnull("source"), _with_plain_values(F.col("body"))),
+        lambda body: parse_object(body, _ENVELOPE.format(item=record)),
+    )
+    parsed = compute_once(spread(documents, "body"), envelope=envelope)
+    return parsed.select("*", "envelope.records")
+
+
+def _with_plain_values(body: Column) -> Column:
+    """A body whose record fields have long numbers in quotes, and lose nested values."""
+    field = rf'(?<!\\)"((?:{"|".join(_FIELDS)})"\s*+:\s*+)'
+    quoted = F.regexp_replace(body, f"{field}({_LONG_NUMBER})", '"$1"$2"')
+    renamed = F.regexp_replace(quoted, f"{field}(?={_NESTED})", '"nested_$1')
+    may_need_it = body.rlike(rf':\s*+(?:{_LONG_NUMBER}|{_NESTED}(?<!(?:records|_ids)": ?.))')
+    return F.when(may_need_it, renamed).otherwise(body)
 
 
 def scan_documents(documents: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
@@ -118,20 +136,35 @@ def landed_records(documents: DataFrame, sources: Sequence[str] = SOURCES) -> Da
     return _records_of(scan_documents(documents, sources))
 
 
-def read_records(documents: DataFrame) -> DataFrame:
-    """Parse the documents now, warn of those that cannot be read, and return the records."""
+def read_records(documents: DataFrame, unreadable_dir: str | None = None) -> DataFrame:
+    """Parse the documents now, report those that cannot be read, and return the records."""
     scanned, counts = counting(scan_documents(documents), {"unreadable": IS_UNREADABLE})
     scanned = materialize(scanned, "landed-records")
-    warn_of_unreadable(scanned, counts.get["unreadable"])
+    unreadable_dir = unreadable_dir or scratch_folder(documents.sparkSession, "unreadable-files")
+    report_unreadable(scanned, counts.get["unreadable"], unreadable_dir)
     return _records_of(scanned)
 
 
-def warn_of_unreadable(scanned: DataFrame, count: int) -> None:
-    """Log how many of the scanned documents were unreadable, and the first of their names."""
+def unreadable_files(spark: SparkSession, location: str) -> KeyedTable:
+    """The table of ``source`` and ``file_name`` that ``report_unreadable`` keeps at a location."""
+    schema = StructType().add("source", TEXT).add("file_name", TEXT)
+    return KeyedTable(spark, location, ["file_name"], schema)
+
+
+def report_unreadable(scanned: DataFrame, count: int, location: str) -> None:
+    """Store the name of every unreadable document, and log how many there are and where."""
     if count:
-        names = scanned.where(IS_UNREADABLE).select("file_name").orderBy("file_name")
-        first = [row["file_name"] for row in names.take(_NAMES_IN_A_WARNING)]
-        log.warning("Unreadable landed files: %d, starting with %s", count, ", ".join(first))
+        names = scanned.where(IS_UNREADABLE).select("source", "file_name").distinct()
+        unreadable_files(scanned.sparkSession, location).upsert(names)
+        log.warning("Unreadable landed files: %d, listed in %s", count, location)
+
+
+def batch_records(documents: DataFrame, source: str) -> DataFrame:
+    """The records of a source that lands a batch per term, with their ``position`` in it from 0."""
+    records = landed_records(documents, [source]).withColumn("one", F.lit(1))
+    numbered = with_running_sums(records, ["run", "search_term"], ARRIVAL, number="one")
+    others = (name for name in LANDED_RECORDS[source].names if name != "search_term")
+    return numbered.selectExpr("search_term", "number - 1 AS position", *others)
 
 
 def summarize_batches(documents: DataFrame) -> DataFrame:

@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from solemart.functions.csv_text import csv_cells, csv_records
+from solemart.functions.dates import parse_iso_date
+from solemart.functions.numbers import parse_integer
 from solemart.market import HOME_GEO
+from solemart.operators.frames import compute_once
+
+SKIP_REASONS = ("bad_export", "partial", "bad_line")
+
+_BYTE_ORDER_MARK = chr(0xFEFF)
 
 
 def complete_points(pulls: DataFrame) -> DataFrame:
@@ -31,17 +39,38 @@ def complete_points(pulls: DataFrame) -> DataFrame:
     )
 
 
-def unpivot_export(export: DataFrame, date_column: str = "date", geo: str = HOME_GEO) -> DataFrame:
-    """Interest points from a wide export: a date, one column per term, maybe ``isPartial``."""
-    if "isPartial" in export.columns:
-        export = export.where("isPartial IS NOT TRUE").drop("isPartial")
-    return (
-        export.unpivot(date_column, None, "search_term", "interest")
-        .select(
-            "search_term",
-            F.col(date_column).cast("date").alias("point_date"),
-            F.col("interest").cast("int"),
-            F.lit(geo).alias("geo"),
-        )
-        .dropna()
+def type_wide_exports(exports: DataFrame) -> DataFrame:
+    """One typed row per line of each CSV ``body``, and one, with a null ``position``, per header.
+
+    A header is "date", the term, and perhaps "isPartial"; every export may have its own. The
+    ``skip_reason`` is null for a usable point or header. Copies of an export count once.
+    """
+    records = csv_records(F.regexp_replace("body", f"^{_BYTE_ORDER_MARK}", ""))
+    once = exports.dropDuplicates(["pull_id"])
+    parsed = compute_once(once, lines=F.transform(records, csv_cells)).selectExpr(
+        "pull_id", "geo", "get(lines, 0) AS header", "posexplode_outer(lines) AS (line, cells)"
+    )
+
+    def cell(cells: str, number: int) -> str:
+        return f"trim(get({cells}, {number}))"
+
+    typed = compute_once(
+        parsed,
+        search_term=f"IF(lower({cell('header', 0)}) = 'date', get(header, 1), NULL)",
+        point_date=parse_iso_date(cell("cells", 0)),
+        interest=parse_integer(cell("cells", 1)),
     )
+    return typed.selectExpr(
+        "pull_id",
+        "nullif(line - 1, -1) AS position",
+        "search_term",
+        "point_date",
+        "interest",
+        f"coalesce(geo, '{HOME_GEO}') AS geo",
+        f"""CASE WHEN search_term IS NULL THEN 'bad_export'
+                 WHEN line = 0 THEN NULL
+                 WHEN lower({cell("header", 2)}) = 'ispartial'
+                  AND lower({cell("cells", 2)}) IN ('true', '1') THEN 'partial'
+                 WHEN point_date IS NULL OR interest IS NULL THEN 'bad_line'
+            END AS skip_reason""",
+    ).where("search_term IS NOT NULL OR position IS NULL")

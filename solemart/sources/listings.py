@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solemart.functions.dates import parse_iso_date
-from solemart.functions.documents import parse_items_singly, parse_object
+from solemart.functions.documents import parse_object
 from solemart.functions.numbers import parse_decimal
 from solemart.functions.text import size_in_title
 from solemart.market import HOME_CURRENCY, LISTING_SOURCE
@@ -12,7 +12,7 @@ from solemart.operators.frames import compute_once
 from solemart.operators.sizes import spread
 from solemart.schemas import LANDED_RECORDS, PRICE
 
-# The marketplace's response format, in which every value is wrapped in a list.
+# The marketplace's response format. Every value is wrapped in a list, of which the first counts.
 _RESPONSE = """struct<
     findCompletedItemsResponse: array<struct<searchResult: array<struct<item: array<{item}>>>>>
 >"""
@@ -43,10 +43,7 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
     ``skip_reason`` is null for a usable listing, ``no_items`` for a response that is empty or
     unreadable, and ``bad_item`` otherwise. Copies of a response count once.
     """
-    items = F.coalesce(
-        _items_of(parse_object("body", _RESPONSE.format(item=_ITEM))),
-        parse_items_singly("body", _RESPONSE, _ITEM, _items_of),
-    )
+    items = _items_of(parse_object("body", _RESPONSE.format(item=_ITEM)))
     exploded = (
         spread(responses, "response_id")
         .dropDuplicates(["response_id"])

@@ -2,10 +2,8 @@
 
 import csv
 import json
+import random
 
-import pytest
-
-from solemart.sources.interest import unpivot_export
 from solemart.sources.listings import flatten_responses
 from solemart.sources.posts import type_posts
 from solemart.sources.sales_csv import read_sales_csv
@@ -18,7 +16,7 @@ def write_csv(path, rows, **dialect):
 
 
 def test_each_csv_file_is_matched_by_its_own_header(spark, tmp_path):
-    region = ' "Old" Coast,\nNorth \\ 藍 '
+    region = ' "Old" Coast,\r\n\r\nfar\nNorth \\ 藍 '
     write_csv(tmp_path / "a.csv", [[" BRAND", "Buyer region "], ["A", region], ["", ""], ["", ""]])
     write_csv(tmp_path / "b.csv", [["Brand"]])
     write_csv(
@@ -36,8 +34,8 @@ def test_each_csv_file_is_matched_by_its_own_header(spark, tmp_path):
     ]
 
 
-def test_a_column_far_to_the_right_is_found(spark, tmp_path):
-    write_csv(tmp_path / "wide.csv", [[*range(30), "Brand"], [*range(30), "A"]])
+def test_a_column_far_to_the_right_is_found_after_blank_headers(spark, tmp_path):
+    write_csv(tmp_path / "wide.csv", [[*range(11), *[""] * 60, "Brand"], [*range(71), "A"]])
     assert texts(read_sales_csv(spark, str(tmp_path)), "brand") == [("A",)]
 
 
@@ -46,10 +44,27 @@ def test_rows_are_numbered_in_order_when_files_are_split(spark, tmp_path):
         lines = [[row] for row in range(number * 1000, (number + 1) * 1000)]
         write_csv(tmp_path / f"{number}.csv", [["Sale Price"], *lines])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "900"}):
-        rows = read_sales_csv(spark, str(tmp_path), multiline=False, limit=1990)
+        rows = read_sales_csv(spark, str(tmp_path), limit=1990)
     assert texts(rows, "row_index", "sale_price") == [(row, str(row)) for row in range(1990)]
 
 
+def test_one_file_with_quoted_line_breaks_is_split_and_read_as_one_task_would(spark, tmp_path):
+    draw, path = random.Random(1), tmp_path / "sales.csv"
+    # Deliberately untidy: stray quotes, and quoted cells that look like whole records.
+    cells = ["", "a", '5" sole', '"b"c', '"\r\n"', '"x,\n\n""y"",z\n"', '","']
+    cells.append('"' + "w\n" * 90 + '"')
+    lines = (",".join(draw.choices(cells, k=2)) + draw.choice(["\n", "\r\n\n"]) for _ in range(150))
+    path.write_text("\nBrand,Shoe Size\r\n" + "".join(lines), newline="")
+    with path.open(newline="") as file:
+        _, *expected = ([cell or None for cell in row] for row in csv.reader(file) if row)
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
+        rows = read_sales_csv(spark, str(path), scratch=str(tmp_path / "scratch"))
+    assert [list(row[1:]) for row in texts(rows, "row_index", "brand", "shoe_size")] == expected
+    assert texts(rows, "row_index") == [(number,) for number in range(150)]
+    assert len(list(tmp_path.glob("scratch/csv-lines-*/part-*"))) > 20
+
+
 def responses(spark, *bodies):
     rows = [(number, "Gale", "2024-11-14", body) for number, body in enumerate(bodies)]
     return frame(spark, "listing_responses", rows)
@@ -64,6 +79,8 @@ def test_a_response_must_be_one_complete_object_of_the_right_shape(spark):
         good[:-1],
         good + " trailing",
         good + good,
+        good + ',"more":1',
+        good + '],[1',
         good.replace('"100"}]', '"100"}x]'),
         f"[{good}]",
         good.replace('"', "'"),
@@ -101,6 +118,24 @@ def test_a_bad_item_costs_only_itself(spark):
     ]
 
 
+def test_only_the_first_element_of_a_wrapper_list_counts(spark):
+    def with_stray_element(*path):
+        body = json.loads(listing_response([listing_item("a", conditions=["New"])]))
+        holder = body
+        for name in path[:-1]:
+            holder = holder[name][0]
+        holder[path[-1]] += ["x", 5, [], {"item": 1}]
+        return json.dumps(body)
+
+    outer = ("findCompletedItemsResponse", "searchResult", "item")
+    inner = [["sellingStatus"], ["sellingStatus", "currentPrice"], ["listingInfo"], ["condition"]]
+    paths = [outer[:1], outer[:2], *((*outer, *path) for path in inner)]
+    found = flatten_responses(responses(spark, *(with_stray_element(*path) for path in paths)))
+    assert texts(found, "source_item_id", "sold_price", "condition", "skip_reason") == [
+        ("a", "100.00", "New", None)
+    ] * len(paths)
+
+
 def test_the_fetch_limit_counts_unusable_results_but_not_copies(spark):
     def result(result_id, post_id, seconds, forum="mine"):
         return result_id, "Gale", forum, "2024-10-01", post_id, None, None, 2, seconds
@@ -118,15 +153,3 @@ def test_the_fetch_limit_counts_unusable_results_but_not_copies(spark):
         ("a", 0, "2024-10-28 05:36:20.123457+00:00"),
         ("b", 0, "9999-12-31 23:59:59.500000+00:00"),
     ]
-
-
-@pytest.mark.parametrize("flagged", [True, False])
-def test_a_wide_interest_export_becomes_points(spark, flagged):
-    export = frame(
-        spark,
-        "date date, `Gale 2.0` int, Ridge int, isPartial boolean",
-        [("2024-01-01", 5, None, None), ("2024-01-02", 6, 7, True)],
-    )
-    points = unpivot_export(export if flagged else export.drop("isPartial"))
-    unfinished = [("Gale 2.0", "2024-01-02", 6, "US"), ("Ridge", "2024-01-02", 7, "US")]
-    assert texts(points) == [("Gale 2.0", "2024-01-01", 5, "US"), *([] if flagged else unfinished)]
