@@ -72,8 +72,14 @@ RAW_INPUTS = {
     "curated_drops": _schema(
         entry_id=KEY, search_term=TEXT, release_date=DATE, retail_price=PRICE, release_type=TEXT
     ),
+    "exchange_rates": _schema(
+        rate_id=KEY, currency=TEXT, rate_date=DATE, units_per_usd=DecimalType(12, 6)
+    ),
 }
 
+# Wide exports of search interest, each a CSV document whose second header is its term.
+INTEREST_EXPORTS = _schema(pull_id=KEY, geo=TEXT, body=TEXT)
+
 LANDED_RECORDS = {
     "stockx": _schema(
         source_item_id=TEXT,
@@ -109,6 +115,11 @@ LANDED_RECORDS = {
     "trends": _schema(search_term=TEXT, point_date=DATE, interest=INT, geo=TEXT),
 }
 
+# Each term's first export record, and where it stands in the order of arrival.
+FIRST_EXPORTS = _schema(
+    search_term=TEXT, brand=TEXT, title=TEXT, run=INT, feed_id=KEY, file_name=TEXT, position=INT
+)
+
 WAREHOUSE_TABLES = {
     "dim_shoes": _schema(
         shoe_key=KEY, search_term=TEXT, **dict.fromkeys(SHOE_ATTRIBUTES, TEXT), created_at=INSTANT

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from solemart.schemas import RAW_INPUTS, WAREHOUSE_TABLES
 from solemart.sources.landing import file_documents
-from solemart.sources.tables import Table
+from solemart.sources.tables import Table, scan
 
 SCHEMAS = RAW_INPUTS | WAREHOUSE_TABLES
 
@@ -25,7 +25,7 @@ def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a dataset, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(*table_paths(spark, data_dir, name))
+    return scan(spark, SCHEMAS[name], table_paths(spark, data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:

@@ -44,13 +44,17 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file. An existing file is an error."""
+    """Create a small text file, which appears whole or not at all."""
+    parent, _, name = path.rpartition("/")
     system, location = _resolve(spark, path)
-    stream = system.create(location, False)
+    _, draft = _resolve(spark, f"{parent}/.{name}-{uuid.uuid4().hex}")
+    stream = system.create(draft, False)
     try:
         stream.write(text.encode("utf-8"))
     finally:
         stream.close()
+    if not system.rename(draft, location) and not system.exists(location):
+        raise OSError(f"Could not create {path}")
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:

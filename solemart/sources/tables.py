@@ -5,14 +5,17 @@ Every write goes to a new numbered folder and counts once Spark has put ``_SUCCE
     fact_sales/000001-full/     the whole table
     fact_sales/000002-added/    rows added since
 
+A table that was last written whole as ``-monthly`` has a folder per month in each write.
 So readers never see half a write, a job may read the table that it is replacing, and nothing
 is ever deleted. A table has one writer at a time.
 """
 
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,7 +23,20 @@ from solemart.operators.frames import empty_frame, union_all
 from solemart.sources import filesystem
 
 _NUMBERED = re.compile(r"(\d+)-\w+")
-_FULL, _ADDED = "full", "added"
+_FULL, _MONTHLY, _ADDED = "full", "monthly", "added"
+
+
+def scan(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    """The given columns of several writes, whether or not those have partition folders."""
+    if not paths:
+        return empty_frame(spark, schema)
+    return _reader(spark, schema).parquet(*paths).select(*schema.names)
+
+
+def _reader(spark: SparkSession, schema: StructType | None) -> DataFrameReader:
+    # Without this, Spark refuses partition folders that lie under more than one root.
+    reader = spark.read.option("ignoreInvalidPartitionPaths", True)
+    return reader if schema is None else reader.schema(schema)
 
 
 class NumberedFolders:
@@ -30,17 +46,18 @@ class NumberedFolders:
         self.spark = spark
         self.location = location
 
-    def finished(self, since_last: str | None = None) -> list[str]:
-        """The paths of the writes that ran to their end, oldest first.
+    def latest_first(self) -> Iterator[str]:
+        """The paths of the writes that ran to their end, looked for only as they are asked for."""
+        paths = (f"{self.location}/{name}" for _, name in reversed(self._numbered()))
+        return (path for path in paths if filesystem.exists(self.spark, f"{path}/_SUCCESS"))
 
-        ``since_last`` is a label: writes before the last finished one with it are not looked at.
-        """
+    def finished(self, since_last: tuple[str, ...] = ()) -> list[str]:
+        """The same paths, oldest first, from the last one with a label in ``since_last``."""
         paths = []
-        for _, name in reversed(self._numbered()):
-            if filesystem.exists(self.spark, f"{self.location}/{name}/_SUCCESS"):
-                paths.append(f"{self.location}/{name}")
-                if name.partition("-")[2] == since_last:
-                    break
+        for path in self.latest_first():
+            paths.append(path)
+            if path.endswith(since_last):
+                break
         return paths[::-1]
 
     def write(self, writer: DataFrameWriter, label: str) -> str:
@@ -56,12 +73,25 @@ class NumberedFolders:
 
 
 class Table:
-    """A table that is replaced or appended to. Without a ``schema`` its files supply one."""
+    """A table that is replaced or appended to. Without a ``schema`` its files supply one.
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType | None = None):
+    A table with a ``day`` for each row can be kept by month, and read by a window of dates.
+    Each month's files are then sorted by ``order``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType | None = None,
+        day: Column | None = None,
+        order: Sequence[str] = (),
+    ):
         self.spark = spark
         self.location = location
         self.schema = schema
+        self.day = day
+        self.order = order
         self._folders = NumberedFolders(spark, location)
         self._origin_marker = f"{location}/_starts_from"
 
@@ -74,17 +104,42 @@ class Table:
         """Whether the table has been copied or written."""
         return bool(self.current_paths())
 
+    def is_monthly(self) -> bool:
+        """Whether the table is kept by month."""
+        return _are_monthly(self.current_paths())
+
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not show through."""
         return self._scan(self.current_paths())
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole table and return them as written."""
+    def read_between(self, start: date | None, end: date | None) -> DataFrame:
+        """The rows from ``start`` to ``end``, both included. Other months' folders stay closed."""
+        return self._scan(self.current_paths(), start, end)
+
+    def replace(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), *, monthly: bool | None = None
+    ) -> DataFrame:
+        """Make ``rows`` the whole table and return them as written; by default in its layout."""
+        if monthly is None:
+            monthly = self.is_monthly()
+        if monthly and self.day is not None:
+            written = self._write_months(rows, _MONTHLY)
+            # Without rows there are no files, and so nothing to supply a schema.
+            if self.schema is not None or written.inputFiles():
+                return written
         return self._write(rows, _FULL, partition_by)
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a table without partition folders and return them as written."""
-        return self._write(rows, _ADDED)
+        """Add ``rows``, each to its month if the table has them, and return them as written."""
+        return (self._write_months if self.is_monthly() else self._write)(rows, _ADDED)
+
+    def note(self, name: str) -> object | None:
+        """What ``leave_note`` stored under a name, unless the table has been written since."""
+        return json.loads(filesystem.read_marker(self.spark, self._note_path(name)) or "null")
+
+    def leave_note(self, name: str, value: object) -> None:
+        """Store a small fact about the table as it is now, to spare finding it out again."""
+        filesystem.write_marker(self.spark, self._note_path(name), json.dumps(value))
 
     def compact(self) -> None:
         """Rewrite a table that has been appended to as a single folder."""
@@ -101,26 +156,46 @@ class Table:
 
     def current_paths(self) -> list[str]:
         """The Parquet paths that make up the table now, for other tools to read."""
-        written = self._folders.finished(since_last=_FULL)
-        if written and written[0].endswith(_FULL):
+        written = self._folders.finished(since_last=(_FULL, _MONTHLY))
+        if written and written[0].endswith((_FULL, _MONTHLY)):
             return written
         origin = filesystem.read_marker(self.spark, self._origin_marker) or ""
         return [*origin.splitlines(), *written]
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        if self.schema is None:
-            if not paths:
-                raise FileNotFoundError(f"No table has been written to {self.location}")
-            return self.spark.read.parquet(*paths)
+    def _note_path(self, name: str) -> str:
+        return f"{next(self._folders.latest_first(), self.location)}/_{name}"
+
+    def _scan(
+        self, paths: Sequence[str], start: date | None = None, end: date | None = None
+    ) -> DataFrame:
         if not paths:
+            if self.schema is None:
+                raise FileNotFoundError(f"No table has been written to {self.location}")
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        rows = _reader(self.spark, self.schema).parquet(*paths)
+        has_months = _are_monthly(paths) and "month" in rows.columns
+        month = F.col("month") if has_months else self.day
+        if start is not None:
+            rows = rows.where((month >= start.replace(day=1)) & (self.day >= start))
+        if end is not None:
+            rows = rows.where((month <= end) & (self.day <= end))
+        return rows.drop("month") if has_months else rows
+
+    def _write_months(self, rows: DataFrame, label: str) -> DataFrame:
+        """Rebalancing gives a quiet month one file and a busy month many."""
+        dated = rows.withColumn("month", F.trunc(self.day, "month")).hint("rebalance", "month")
+        arranged = dated.sortWithinPartitions("month", *self.order)
+        return self._write(arranged, label, ["month"]).drop("month")
 
     def _write(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
         path = self._folders.write(rows.write.format("parquet").partitionBy(*partition_by), label)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 
+def _are_monthly(paths: Sequence[str]) -> bool:
+    return bool(paths) and paths[0].endswith(_MONTHLY)
+
+
 class KeyedTable(Table):
     """A table in which newer rows take the place of all older rows with the same key.
 

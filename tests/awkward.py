@@ -72,6 +72,12 @@ class AwkwardData:
         brand = self.pick(["Aldo", "Aldo", "aldo", "Unknown", "", None])
         return brand, self.pick(["Low", "Low", "High", None]), self.pick(["M", None]), None, None
 
+    def exchange_rates(self):
+        currencies, rates = ["GBP", "GBP", "EUR", "gbp", "USD"], [0.8, 0.000001, 0, -1, None, 9999]
+        for number in range(120):
+            day = BUSY_SEASONS[number % 4] + timedelta(days=number % 7 * 5)
+            yield from [(number, currencies[number % 5], day, rates[number % 6])] * (1 + number % 2)
+
     def dim_shoes(self):
         for key, term in zip(KEYS, TERMS, strict=True):
             yield key, term, *self.attributes(), self.moment()

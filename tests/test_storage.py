@@ -1,11 +1,13 @@
 """Tables that survive stopped writes, and scratch space."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from solemart.sources.parted_table import PartedTable
 from solemart.sources.scratch import scratch_folder, scratch_root
 from solemart.sources.tables import KeyedTable, Table
 from tests.support import frame, texts
@@ -67,6 +69,38 @@ def test_upserts_replace_all_rows_of_a_key_and_get_compacted(spark, tmp_path):
     assert len(table.current_paths()) == 2
 
 
+def test_a_parted_table_reads_and_compacts_only_the_parts_concerned(spark, tmp_path):
+    table = PartedTable(spark, str(tmp_path), ["key"], rows(spark).schema, F.expr("key div 10"), 2)
+    table.upsert(rows(spark, (1, "a"), (11, "a"), (12, "a")))
+    untouched = table.read({0}).inputFiles()
+    for value in "bcd":
+        table.upsert(rows(spark, (11, value)))
+    # Made up for the test: the last write was stopped before its manifest was there.
+    max(tmp_path.glob("*/_manifest")).unlink()
+
+    assert texts(table.read()) == [(1, "a"), (11, "d"), (12, "a")]
+    assert table.read({0}).inputFiles() == untouched
+    touched = table.read(table.parts_of(rows(spark, (19, "")))).inputFiles()
+    assert {Path(file).parents[1].name for file in touched} == {"000004-merged", "000005-added"}
+
+
+def test_a_monthly_table_adds_to_months_and_opens_only_those_of_a_window(spark, tmp_path):
+    def days(*values):
+        return frame(spark, "day date", [(value,) for value in values])
+
+    table = Table(spark, str(tmp_path), day=F.col("day"))
+    assert table.replace(days(), monthly=True).isEmpty() and table.read().isEmpty()
+    table.replace(days("2024-01-31", "2024-02-01", "2024-02-02", "2024-04-01"), monthly=True)
+    table.append(days("2024-02-29", "2024-03-31"))
+    assert (table.read().columns, table.read().count()) == (["day"], 6)
+
+    # Deliberately corrupted, so that opening April would fail.
+    for file in tmp_path.glob("*/month=2024-04-01/part-*"):
+        file.write_text("not Parquet")
+    window = table.read_between(date(2024, 2, 2), date(2024, 3, 30))
+    assert texts(window) == [("2024-02-02",), ("2024-02-29",)]
+
+
 def test_scratch_folders_are_new_and_under_the_checkpoint_folder(spark):
     first, second = scratch_folder(spark, "x"), scratch_folder(spark, "x")
     assert first != second
