@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from solemart.functions.columns import ColumnOrName
-from solemart.operators.sizes import fits_broadcast
+from solemart.operators.sizes import fits_broadcast, input_bytes
+
+# A filter has at most this many cells of 64 bits, 16 MB of them, however many keys it stands for.
+_FILTER_CELLS = 1 << 21
+# Building one takes a pass over the batch, which pays once the table is this many times larger.
+_WORTH_A_FILTER = 4
 
 
 def top_per_key(
@@ -31,14 +36,25 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
 
 
 def narrow_to(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``stored`` ready for a join with ``incoming``.
+    """``stored`` ready for a join with ``incoming``, without most rows that cannot match.
 
-    A small batch is broadcast to filter a large table while it is scanned, so that a daily
-    load does not shuffle the whole history.
+    A large table is filtered while it is scanned, so that a load does not shuffle the whole
+    history: by the keys of a small batch, and by a bit filter of fixed size for a larger one.
     """
-    if fits_broadcast(incoming) and not fits_broadcast(stored):
-        return stored.join(F.broadcast(incoming.select(*keys)), list(keys), "left_semi")
-    return stored
+    if fits_broadcast(stored):
+        return stored
+    wanted = incoming.select(*(F.col(key).cast(stored.schema[key].dataType) for key in keys))
+    if fits_broadcast(incoming):
+        return stored.join(F.broadcast(wanted.distinct()), list(keys), "left_semi")
+    if input_bytes(stored) < _WORTH_A_FILTER * input_bytes(incoming):
+        return stored
+
+    place = F.pmod(F.xxhash64(*keys), F.lit(64 * _FILTER_CELLS))
+    cell = F.shiftright(place, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    cells = wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (cell == F.col("_cell")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return stored.join(F.broadcast(cells), is_set, "left_semi")
 
 
 def unseen_rows(

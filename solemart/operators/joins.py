@@ -1,6 +1,7 @@
 """Joins of many rows to few, which broadcast only what is small and salt what is hot."""
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ _SIGHTINGS_NEEDED = 200
 # A hot key is cut finer than a partition, so that pieces which hash together still fit.
 _PIECES_PER_PARTITION = 4
 
+_HOT_KEYS_BY_FRAME = WeakKeyDictionary()
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that alone outweigh an average shuffle partition, or None if no key does.
@@ -24,9 +27,17 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     Column ``_ways`` says into how many pieces to split each. There are fewer such keys than
     shuffle partitions, so the result can always be broadcast. It is an estimate and only steers
     how work is divided: every row is processed, with the same result, whichever keys it names.
+    A frame is sampled once, however many joins ask.
     """
     if fits_broadcast(rows):
         return None
+    known = _HOT_KEYS_BY_FRAME.setdefault(rows, {})
+    if tuple(keys) not in known:
+        known[tuple(keys)] = _sample_hot_keys(rows, keys)
+    return known[tuple(keys)]
+
+
+def _sample_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     minimum = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
     fraction = _SIGHTINGS_NEEDED / max(minimum, _SIGHTINGS_NEEDED)
     counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()

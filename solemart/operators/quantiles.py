@@ -10,6 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from solemart.operators.ordering import with_running_sums
+from solemart.operators.sizes import measured
+
 
 def cumulate(counts: DataFrame, keys: Sequence[str], value: str, **totals: str) -> DataFrame:
     """Prepare rows of ``value`` and ``count`` for the aggregates below; nulls are skipped.
@@ -29,7 +32,14 @@ def cumulate(counts: DataFrame, keys: Sequence[str], value: str, **totals: str)
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Count the rows per key and value, and ``cumulate`` the counts."""
-    return cumulate(rows.groupBy(*keys, value).count(), keys, value)
+    counts = rows.groupBy(*keys, value).count()
+    if keys:
+        return cumulate(counts, keys, value)
+    # A single group would be a single task.
+    counts = measured(counts.dropna())
+    total = counts.agg(F.sum("count")).scalar()
+    summed = with_running_sums(counts, [], [value], running_count="count")
+    return summed.withColumn("group_count", total)
 
 
 def quantile(value: str, percent: int) -> Column:

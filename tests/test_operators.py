@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from solemart.operators.components import connected_components
-from solemart.operators.dedup import unseen_rows
+from solemart.operators.dedup import narrow_to, unseen_rows
 from solemart.operators.frames import run_together
 from solemart.operators.joins import hot_keys, join_lookup
 from solemart.operators.ordering import (
@@ -134,3 +134,12 @@ def test_a_failure_among_parallel_actions_is_raised_after_all_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, actions)
     assert ended == [3]
+
+
+def test_a_large_batch_narrows_a_far_larger_table_without_shuffling_it(spark, cluster_like, capsys):
+    incoming = spark.range(0, 50_000, 100).selectExpr("int(id) AS id")
+    narrowed = narrow_to(spark.range(100_000), incoming, ["id"])
+    assert set(incoming.collect()) <= set(narrowed.collect())
+    assert narrowed.count() < 520
+    narrowed.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
