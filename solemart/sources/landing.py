@@ -8,12 +8,13 @@ Envelopes arrive in three forms, all of which are read as *documents*:
   bounded size per line, so that a batch of any size is written and read in parallel.
 
 Loose and archived files come first, by name, and then the runs, in the order they were made.
+A stream sees each file only once, so it learns of a run from a notice in ``_finished/``.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -26,6 +27,11 @@ from solemart.sources.tables import NumberedFolders
 
 _FILE_NAME = rf"(?s)^({'|'.join(SOURCES)})_.*\.json\z"
 
+_LONGEST_FOLDER_NAME = 200
+
+# The ``run`` of a streamed row whose body is only the path of a finished run.
+_NOTICE = -1
+
 # Explicit nulls, and ISO times in UTC to the microsecond.
 _JSON_OPTIONS = {
     "ignoreNullFields": "false",
@@ -41,6 +47,7 @@ class LandingZone:
         self.spark = spark
         self.folder = folder
         self.archive = archive
+        self._notices = f"{folder}/_finished"
 
     def land(
         self,
@@ -55,8 +62,7 @@ class LandingZone:
         ``folder_per_slug`` suits a few terms. Without it many terms share a file, which keeps
         a run over millions of terms from making millions of tiny files.
         """
-        # Cut to what a file system takes as a name; the envelope holds the whole term.
-        folders = {"slug": slug_of("search_term").substr(1, 200)} if folder_per_slug else {}
+        folders = {"slug": _as_folder_name(slug_of("search_term"))} if folder_per_slug else {}
         lines = envelopes.select(
             *named(
                 source=F.lit(source),
@@ -71,31 +77,41 @@ class LandingZone:
         ordered = lines.sortWithinPartitions(*folders, "search_term", F.get("feed_ids", 0))
         writer = ordered.write.format("json").partitionBy(*folders).options(**_JSON_OPTIONS)
         self._runs(source).write(writer, f"{run_time:%Y%m%dT%H%M%SZ}")
+        self._post_notices(source)
 
-    def documents(self) -> DataFrame:
+    def runs(self) -> list[str]:
+        """The full paths of the runs. One that stopped half way is left out."""
+        return [path for source in SOURCES for path in self._runs(source).finished()]
+
+    def documents(self, runs: Sequence[str] | None = None) -> DataFrame:
         """Every document as ``source``, ``file_name``, ``run`` and ``body``.
 
-        ``source`` is null for a stray file. A run that stopped half way is left out.
+        ``source`` is null for a stray file. ``runs`` names those to read, if not all of them.
         """
         loose = [self.folder] if filesystem.exists(self.spark, self.folder) else []
-        runs = [path for source in SOURCES for path in self._runs(source).finished()]
-        return self._read(lambda: self.spark.read, loose, runs, self.archive)
+        files = self._files(lambda: self.spark.read, loose, self.archive)
+        return _with_runs(files, self.runs() if runs is None else runs)
 
     def stream(self, options: Mapping[str, str]) -> DataFrame:
-        """The same documents as a stream, read with the given file-source options."""
-        filesystem.make_folder(self.spark, self.folder)
-        return self._read(
-            lambda: self.spark.readStream.options(**options),
-            loose=self.folder,
-            runs=f"{self.folder}/_runs/*/*",
-            archive=self.archive and filesystem.as_glob(self.archive),
-        )
+        """The same documents as a stream, read with the given file-source options.
+
+        A finished run arrives as a single row, which ``open_runs`` expands in each batch.
+        """
+        filesystem.make_folder(self.spark, self._notices)
+        for source in SOURCES:
+            self._post_notices(source)
+
+        def reader() -> DataStreamReader:
+            return self.spark.readStream.options(**options)
+
+        files = self._files(reader, self.folder, self.archive and filesystem.as_glob(self.archive))
+        notices = reader().text(self._notices).selectExpr(f"{_NOTICE} AS run", "value AS body")
+        return files.unionByName(notices, allowMissingColumns=True)
 
-    def _read(
+    def _files(
         self,
         reader: Callable[[], DataFrameReader | DataStreamReader],
         loose: str | list[str],
-        runs: str | list[str],
         archive: str | None,
     ) -> DataFrame:
         whole_texts = reader().text(loose, wholetext=True)
@@ -103,13 +119,25 @@ class LandingZone:
         if archive:
             archived = reader().schema(RAW_INPUTS["landing_files"]).parquet(archive)
             files = files.unionByName(archived)
-        if not runs:
-            return file_documents(files)
-        lines = reader().text(runs, recursiveFileLookup=True)
-        return file_documents(files).unionByName(_run_documents(lines))
+        return file_documents(files)
+
+    def _post_notices(self, source: str) -> None:
+        """Also those that a job, stopped just after its run was finished, did not get to."""
+        posted = set(filesystem.child_names(self.spark, self._notices))
+        for path in self._runs(source).finished():
+            if (name := f"{source}-{path.rpartition('/')[2]}") not in posted:
+                filesystem.write_marker(self.spark, f"{self._notices}/{name}", path)
 
     def _runs(self, source: str) -> NumberedFolders:
-        return NumberedFolders(self.spark, f"{self.folder}/_runs/{source}")
+        location = filesystem.absolute(self.spark, f"{self.folder}/_runs/{source}")
+        return NumberedFolders(self.spark, location)
+
+
+def open_runs(batch: DataFrame) -> DataFrame:
+    """A batch of ``LandingZone.stream`` with each run's documents in place of its notice."""
+    is_notice = F.col("run") == _NOTICE
+    runs = [row["body"] for row in batch.where(is_notice).select("body").collect()]
+    return _with_runs(batch.where(~is_notice), runs)
 
 
 def file_documents(files: DataFrame) -> DataFrame:
@@ -118,6 +146,19 @@ def file_documents(files: DataFrame) -> DataFrame:
     return files.select(*named(source=source, file_name="file_name", run="0", body="body"))
 
 
+def _as_folder_name(slug: Column) -> Column:
+    """The slug, or if a file system would refuse it, its start and a digest of all of it."""
+    shortened = F.concat_ws("_", slug.substr(1, _LONGEST_FOLDER_NAME - 33), F.md5(slug))
+    return F.when(F.length(slug) > _LONGEST_FOLDER_NAME, shortened).otherwise(slug)
+
+
+def _with_runs(files: DataFrame, runs: Sequence[str]) -> DataFrame:
+    if not runs:
+        return files
+    lines = files.sparkSession.read.text(list(runs), recursiveFileLookup=True)
+    return files.unionByName(_run_documents(lines))
+
+
 def _run_documents(lines: DataFrame) -> DataFrame:
     path = "substring_index(_metadata.file_path, '/_runs/', -1)"
     return lines.selectExpr(

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from solemart.functions.columns import named
-from solemart.sources.tables import KeyedTable
-from solemart.streaming.job import RunningTotals
+from solemart.sources.parted_table import PartedTable, hash_part
+from solemart.streaming.job import HASH_PARTS, RunningTotals
 
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -18,7 +18,14 @@ class PostBursts(RunningTotals):
     batch the bursts of the shoes it touched are replaced, which lets a late post join two runs.
     """
 
-    def __init__(self, posts: DataFrame, folder: str, gap_hours: int = 6, min_posts: int = 3):
+    def __init__(
+        self,
+        posts: DataFrame,
+        folder: str,
+        gap_hours: int = 6,
+        min_posts: int = 3,
+        parts: int = HASH_PARTS,
+    ):
         self.gap_micros = gap_hours * _MICROS_PER_HOUR
         self.min_posts = min_posts
         micros = F.unix_micros("created_utc")
@@ -32,13 +39,15 @@ class PostBursts(RunningTotals):
                 comments="sum(num_comments)",
             )
         )
-        super().__init__(slots, ["shoe_key", "slot"], folder)
+        part = hash_part("shoe_key", parts)
+        super().__init__(slots, ["shoe_key", "slot"], folder, part)
         schema = self._chain(self.totals.read()).schema
-        self.bursts = KeyedTable(self.spark, f"{folder}/bursts", ["shoe_key"], schema)
+        self.bursts = PartedTable(self.spark, f"{folder}/bursts", ["shoe_key"], schema, part)
 
     def after_batch(self, changed: DataFrame) -> None:
         touched = changed.select("shoe_key").distinct()
-        self.bursts.upsert(self._chain(self.totals.read().join(touched, "shoe_key", "left_semi")))
+        slots = self.totals.read(self.totals.parts_of(changed))
+        self.bursts.upsert(self._chain(slots.join(touched, "shoe_key", "left_semi")))
 
     def result(self) -> DataFrame:
         return self.bursts.read()

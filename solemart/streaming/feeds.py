@@ -12,10 +12,12 @@ from solemart.functions.columns import named
 from solemart.market import WATCHLIST_SIZE
 from solemart.operators.dedup import narrow_to
 from solemart.operators.frames import union_all
+from solemart.sources.landing import open_runs
 from solemart.sources.listings import usable_listings
+from solemart.sources.parted_table import PartedTable, hash_part
 from solemart.sources.scratch import staged
-from solemart.sources.tables import KeyedTable, Table
-from solemart.streaming.job import RunningTotals, StreamJob
+from solemart.sources.tables import Table
+from solemart.streaming.job import HASH_PARTS, RunningTotals, StreamJob
 from solemart.warehouse.loading import ENRICH, STEPS, load_documents
 from solemart.warehouse.store import Warehouse
 
@@ -38,7 +40,9 @@ class LandingLoad(StreamJob):
     def writer(self) -> DataStreamWriter:
         def load_batch(batch: DataFrame, batch_id: int) -> None:
             steps = [step for step in STEPS if step != ENRICH]
-            load_documents(self.warehouse, batch, steps=steps, quarantine_dir=self.quarantine_dir)
+            load_documents(
+                self.warehouse, open_runs(batch), steps=steps, quarantine_dir=self.quarantine_dir
+            )
             log.info("Loaded batch %d into %s", batch_id, self.warehouse.location)
 
         return self.stream.writeStream.foreachBatch(load_batch)
@@ -89,10 +93,11 @@ class DistinctListings(StreamJob):
     wrote it, so a replayed batch is not added again.
     """
 
-    def __init__(self, responses: DataFrame, folder: str):
+    def __init__(self, responses: DataFrame, folder: str, parts: int = HASH_PARTS):
         super().__init__(usable_listings(responses), folder)
         schema = _sightings(self.stream).schema.add("batch_id", "long")
-        self.listings = KeyedTable(self.spark, f"{folder}/listings", ["source_item_id"], schema)
+        key, part = ["source_item_id"], hash_part("source_item_id", parts)
+        self.listings = PartedTable(self.spark, f"{folder}/listings", key, schema, part)
 
     def writer(self) -> DataStreamWriter:
         return self.stream.writeStream.foreachBatch(self._merge)
@@ -117,7 +122,8 @@ class DistinctListings(StreamJob):
             last_seen_at="max(last_seen_at)",
         )
         with staged(seen) as seen:
-            known = narrow_to(self.listings.read(), seen, key).join(seen, key, "left_semi")
+            stored = self.listings.read(self.listings.parts_of(seen))
+            known = narrow_to(stored, seen, key).join(seen, key, "left_semi")
             self._write(union_all([known, seen]).groupBy(*key).agg(*combined), batch_id)
 
     def _write(self, listings: DataFrame, batch_id: int) -> None:

@@ -6,16 +6,20 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from solemart.sources.dataset import SCHEMAS, table_path
 from solemart.sources.filesystem import as_glob
+from solemart.sources.parted_table import PartedTable
 from solemart.sources.tables import KeyedTable
 
 # Work off a backlog in steps that are each saved, and never pass over a file for being old.
 SOURCE_OPTIONS = {"maxBytesPerTrigger": str(64 * 2**30), "maxFileAge": "36500d"}
 
+# Into how many parts a job hashes a table that has no dates to go by. Fixed for the table's life.
+HASH_PARTS = 32
+
 # State is kept for every key ever seen, so it has to live on disk rather than on the heap.
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
@@ -67,12 +71,16 @@ class RunningTotals(StreamJob):
     """A streaming aggregation whose changed rows are upserted into the table ``totals``.
 
     Spark's state holds the totals and a batch brings their new values, not increments, so
-    writing a batch again after a stop counts nothing twice.
+    writing a batch again after a stop counts nothing twice. A job that looks up its totals in each
+    batch keeps them by ``part``.
     """
 
-    def __init__(self, aggregated: DataFrame, key: Sequence[str], folder: str):
+    def __init__(
+        self, aggregated: DataFrame, key: Sequence[str], folder: str, part: Column | None = None
+    ):
         super().__init__(aggregated, folder)
-        self.totals = KeyedTable(self.spark, f"{folder}/totals", key, aggregated.schema)
+        table = (self.spark, f"{folder}/totals", key, aggregated.schema)
+        self.totals = KeyedTable(*table) if part is None else PartedTable(*table, part)
 
     def writer(self) -> DataStreamWriter:
         def write_batch(changed: DataFrame, _: int) -> None:

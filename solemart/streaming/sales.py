@@ -8,7 +8,7 @@ from solemart.functions.columns import named
 from solemart.functions.figures import mean, volatility
 from solemart.marts.trajectory import ROLLING_DAYS, daily_totals, rolling_figures
 from solemart.schemas import FRACTION
-from solemart.sources.tables import KeyedTable
+from solemart.sources.parted_table import PartedTable
 from solemart.streaming.job import RunningTotals, StreamJob
 
 
@@ -34,14 +34,15 @@ class RollingPremium(RunningTotals):
     """Keep each shoe's daily and seven-day premium current, from a stream of enriched sales.
 
     A late sale changes its own day's total, and with it the six days that follow. Only the
-    stretch of a shoe's days that a batch touches is computed and written again.
+    stretch of a shoe's days that a batch touches is computed and written again, and only
+    the months of those stretches are read.
     """
 
     def __init__(self, enriched: DataFrame, folder: str):
-        day = ["shoe_key", "sold_date"]
-        super().__init__(daily_totals(enriched), day, folder)
+        day, month = ["shoe_key", "sold_date"], F.expr("year(sold_date) * 100 + month(sold_date)")
+        super().__init__(daily_totals(enriched), day, folder, month)
         schema = rolling_figures(self.totals.read()).schema
-        self.figures = KeyedTable(self.spark, f"{folder}/figures", day, schema)
+        self.figures = PartedTable(self.spark, f"{folder}/figures", day, schema, month)
 
     def after_batch(self, changed: DataFrame) -> None:
         reach = ROLLING_DAYS - 1
@@ -49,8 +50,10 @@ class RollingPremium(RunningTotals):
             F.expr("min(sold_date) AS first_stale"),
             F.expr(f"max(sold_date) + {reach} AS last_stale"),
         )
+        months = f"sequence(trunc(first_stale - {reach}, 'month'), last_stale, INTERVAL 1 MONTH)"
+        touched = self.totals.parts_of(stretches.selectExpr(f"explode({months}) AS sold_date"))
         needed = (
-            self.totals.read()
+            self.totals.read(touched)
             .join(stretches, "shoe_key")
             .where(f"sold_date BETWEEN first_stale - {reach} AND last_stale")
         )
@@ -66,14 +69,17 @@ class SalesWithInterest(StreamJob):
 
     ``interest`` is the stream of one place. Its first point for a shoe and day counts, so a
     point that is delivered again pairs no sale twice. Both sides wait in Spark's state for as
-    long as it takes, spread by shoe and day.
+    long as it takes. A live batch is mostly one day, so a shoe's day is spread ``ways`` over the
+    state's partitions, each of which gets a copy of its point. ``ways`` is fixed for a folder.
     """
 
-    def __init__(self, sales: DataFrame, interest: DataFrame, folder: str):
+    def __init__(self, sales: DataFrame, interest: DataFrame, folder: str, ways: int = 8):
         day = ["shoe_key", "sold_date"]
         columns = ["sale_key", *day, "sold_price"]
         points = interest.selectExpr("shoe_key", "point_date AS sold_date", "interest")
-        pairs = sales.select(*columns).join(points.dropDuplicates(day), day)
+        points = points.dropDuplicates(day).withColumn("salt", F.explode(F.lit(list(range(ways)))))
+        salted = sales.selectExpr(*columns, f"pmod(hash(sale_key), {ways}) AS salt")
+        pairs = salted.join(points, [*day, "salt"])
         super().__init__(pairs.select(*columns, "interest"), folder)
         self.output_dir = f"{folder}/matched"
 

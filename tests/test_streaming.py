@@ -14,7 +14,7 @@ from solemart.market import TRIAL_RUN_TIME
 from solemart.operators.frames import run_together
 from solemart.plans.ingest import ingest_post_results
 from solemart.sources.dataset import SCHEMAS, table_path
-from solemart.sources.landing import LandingZone
+from solemart.sources.landing import LandingZone, open_runs
 from solemart.sources.tables import KeyedTable
 from solemart.streaming import queries
 from solemart.streaming.bursts import PostBursts
@@ -127,6 +127,34 @@ def test_the_watchlist_is_published_and_unusable_rows_are_counted(spark, tmp_pat
     assert job.skipped_rows() == 2
 
 
+def test_a_best_sellers_day_is_spread_over_the_state(spark, tmp_path):
+    sales = [golden.sale(key, 1, "2020-01-01", 100) for key in range(200)]
+    tables = {"fact_sales": sales, "fact_search_interest": [(1, 1, "2020-01-01", 7, "US", None)]}
+    for name, rows in tables.items():
+        deliver(tmp_path, name, arrow_table(SCHEMAS[name], rows))
+    pairs = queries.stream_sales_with_interest(spark, str(tmp_path), str(tmp_path / "job"))
+    sizes = [count for _, count in pairs.groupBy("_metadata.file_name").count().collect()]
+    assert sum(sizes) == 200 and max(sizes) <= 100
+
+
+def test_a_run_is_streamed_only_once_it_is_finished(spark, tmp_path):
+    landing, seen = LandingZone(spark, str(tmp_path / "landing")), []
+
+    def catch_up():
+        writer = landing.stream({}).writeStream.option("checkpointLocation", str(tmp_path / "job"))
+        writer = writer.foreachBatch(lambda batch, _: seen.extend(open_runs(batch).collect()))
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return seen
+
+    # Made up for the test: a run whose job has not ended yet.
+    run = Path(landing.folder, "_runs", "ebay", "000001-20250101T000000Z")
+    run.mkdir(parents=True)
+    (run / "part-0.json").write_text("{}")
+    assert catch_up() == landing.documents().collect() == []
+    (run / "_SUCCESS").touch()
+    assert catch_up() == landing.documents().collect() != []
+
+
 def test_a_landing_folder_is_loaded_as_files_and_runs_arrive(spark, golden_dir, tmp_path):
     warehouse, folder = trial_warehouse(spark, golden_dir), str(tmp_path / "job")
     landing = LandingZone(spark, str(tmp_path / "landing"))
