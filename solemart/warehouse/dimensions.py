@@ -12,7 +12,7 @@ from solemart.operators.dedup import first_per_key, narrow_to
 from solemart.operators.frames import counting, union_all
 from solemart.operators.joins import join_lookup
 from solemart.quality.rules import BREAKS_NO_RULE, apply_rules
-from solemart.schemas import SHOE_ATTRIBUTES
+from solemart.schemas import FIRST_EXPORTS, SHOE_ATTRIBUTES
 from solemart.sources.envelopes import ARRIVAL
 from solemart.sources.scratch import materialize
 from solemart.warehouse.store import Warehouse
@@ -54,13 +54,18 @@ def register_shoes(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     return warehouse.insert_new("dim_shoes", distinct_terms(records), ["search_term"])
 
 
+def first_exports(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    """Each term's first export record, among these and those of the runs loaded before."""
+    exported = records.where(F.col("source") == EXPORT_SOURCE).select(*FIRST_EXPORTS.names)
+    return first_per_key(exported.union(warehouse.first_exports.read()), ["search_term"], ARRIVAL)
+
+
 def enrich_shoes(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Take each shoe's brand and model name from its first export record; return those shoes.
 
     The record wins even where it is blank: then the brand is null and the name is the term.
     """
-    exported = records.where(F.col("source") == EXPORT_SOURCE)
-    described = first_per_key(exported, ["search_term"], ARRIVAL).select(
+    described = first_exports(warehouse, records).select(
         "search_term",
         null_if_empty("brand").alias("brand"),
         F.coalesce(null_if_empty("title"), "search_term").alias("model_name"),

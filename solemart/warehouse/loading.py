@@ -4,7 +4,7 @@ Every step adds only what is missing, so a load that stopped is finished by runn
 """
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -20,7 +20,8 @@ from solemart.quality.rules import (
     apply_rules,
     apply_source_rules,
 )
-from solemart.sources.envelopes import IS_UNREADABLE, scan_documents, warn_of_unreadable
+from solemart.sources.envelopes import IS_UNREADABLE, report_unreadable, scan_documents
+from solemart.sources.landing import LandingZone
 from solemart.sources.listings import usable_listings
 from solemart.sources.scratch import staged
 from solemart.sources.tables import KeyedTable
@@ -43,6 +44,7 @@ _AFTER_REGISTER = {
 STEPS = (REGISTER, *_AFTER_REGISTER)
 
 _UNREADABLE = "unreadable_file"
+_LOADED_RUNS = "loaded_runs"
 
 
 class LoadRefused(ValueError):
@@ -60,11 +62,13 @@ def load_documents(
     sources: Sequence[str] = SOURCES,
     steps: Collection[str] = STEPS,
     quarantine_dir: str | None = None,
+    then: Callable[[DataFrame], None] | None = None,
 ) -> dict[str, DataFrame]:
     """Load the landed documents of ``sources``; return, per step, the rows that it wrote.
 
     One record that breaks a rule raises ``LoadRefused``. With a ``quarantine_dir`` such records
-    go there instead, along with unreadable files, and the rest load.
+    go there instead, along with unreadable files, and the rest load. ``then`` is given the loaded
+    records once all steps are done.
     """
     if unknown := set(steps) - set(STEPS):
         raise ValueError(f"Unknown load steps {sorted(unknown)}; choose from {STEPS}")
@@ -76,13 +80,43 @@ def load_documents(
     )
     with staged(checked) as rows:
         _refuse_or_set_aside(rows, problems.get, quarantine_dir)
+        report_unreadable(rows, problems.get[_UNREADABLE], warehouse.unreadable_dir)
         records = rows.where(BREAKS_NO_RULE)
         written = {}
         if REGISTER in steps:
             written[REGISTER] = dimensions.register_shoes(warehouse, records)
         later = {name: _AFTER_REGISTER[name] for name in steps if name != REGISTER}
         actions = {name: partial(step, warehouse, records) for name, step in later.items()}
-        return written | run_together(warehouse.spark, actions)
+        written |= run_together(warehouse.spark, actions)
+        if then:
+            then(records)
+        return written
+
+
+def load_landing(
+    warehouse: Warehouse,
+    landing: LandingZone,
+    *,
+    steps: Collection[str] = STEPS,
+    quarantine_dir: str | None = None,
+) -> dict[str, DataFrame]:
+    """``load_documents`` for a landing zone, without the runs that an earlier load completed.
+
+    Loose and archived files are read every time, since they may have been replaced.
+    """
+    loaded = set(warehouse.first_exports.note(_LOADED_RUNS) or ())
+    new_runs = [run for run in landing.runs() if run not in loaded]
+
+    def remember_runs(records: DataFrame) -> None:
+        if new_runs and set(steps) == set(STEPS):
+            firsts = dimensions.first_exports(warehouse, records.where("run > 0"))
+            warehouse.first_exports.replace(firsts)
+            warehouse.first_exports.leave_note(_LOADED_RUNS, sorted({*loaded, *new_runs}))
+
+    documents = landing.documents(new_runs)
+    return load_documents(
+        warehouse, documents, steps=steps, quarantine_dir=quarantine_dir, then=remember_runs
+    )
 
 
 def load_listings(warehouse: Warehouse, responses: DataFrame, quarantine_dir: str) -> DataFrame:
@@ -127,7 +161,6 @@ def _refuse_or_set_aside(
         raise LoadRefused(violations)
     if violations:
         log.warning("Records set aside for breaking each rule: %s", violations)
-    warn_of_unreadable(checked, problems[_UNREADABLE])
     if found and quarantine_dir is not None:
         quarantine = KeyedTable(checked.sparkSession, quarantine_dir, ["file_name"])
         quarantine.upsert(checked.where(BREAKS_A_RULE))

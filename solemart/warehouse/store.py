@@ -2,17 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from solemart.functions.dates import utc_or_now
+from solemart.functions.dates import utc_date, utc_or_now
 from solemart.market import HOME_CURRENCY, HOME_GEO, LISTING_SOURCE, TRIAL_RUN_TIME
 from solemart.operators.dedup import unseen_rows
 from solemart.operators.frames import empty_frame, run_together, union_all
-from solemart.schemas import WAREHOUSE_TABLES
+from solemart.operators.sizes import fits_broadcast
+from solemart.schemas import FIRST_EXPORTS, WAREHOUSE_TABLES
 from solemart.sources.dataset import table_paths
 from solemart.sources.scratch import scratch_folder
 from solemart.sources.tables import Table
@@ -60,10 +61,14 @@ SHOE_DEPENDANTS = {
     "interest_count": "fact_search_interest",
 }
 
+_HIGHEST_KEYS = "highest_keys"
+
 
 class Warehouse:
     """A warehouse at a location. All of its state is on storage, none in this object.
 
+    Beside the five ``tables``, ``first_exports`` has what a load still needs of the runs that it
+    no longer reads, and ``unreadable_dir`` lists the landed files that could not be read.
     ``clock`` is the load time given to new rows; by default, the time of each insert.
     """
 
@@ -71,10 +76,17 @@ class Warehouse:
         self.spark = spark
         self.location = location
         self.clock = clock
+        days = {
+            "fact_sales": F.col("sold_date"),
+            "fact_social_posts": utc_date("created_utc"),
+            "fact_search_interest": F.col("point_date"),
+        }
         self.tables = {
-            name: Table(spark, f"{location}/{name}", schema)
+            name: Table(spark, f"{location}/{name}", schema, days.get(name), ["shoe_key"])
             for name, schema in WAREHOUSE_TABLES.items()
         }
+        self.first_exports = Table(spark, f"{location}/first_exports", FIRST_EXPORTS)
+        self.unreadable_dir = f"{location}/unreadable_files"
 
     @classmethod
     def copy_of(
@@ -91,13 +103,28 @@ class Warehouse:
         return copy
 
     def reset(self) -> None:
-        """Make all five tables empty, the shoes last so that no fact is ever without its shoe."""
+        """Make all five tables empty, the shoes last so that no fact is ever without its shoe.
 
-        def clear(name: str) -> None:
-            self.tables[name].replace(empty_frame(self.spark, WAREHOUSE_TABLES[name]))
+        From then on the facts are kept by month.
+        """
 
-        run_together(self.spark, {name: partial(clear, name) for name in SHOE_DEPENDANTS.values()})
-        clear("dim_shoes")
+        def clear(table: Table) -> None:
+            table.replace(empty_frame(self.spark, table.schema), monthly=True)
+
+        if self.first_exports.exists():
+            clear(self.first_exports)
+        dependants = {name: partial(clear, self.tables[name]) for name in SHOE_DEPENDANTS.values()}
+        run_together(self.spark, dependants)
+        clear(self.tables["dim_shoes"])
+
+    def keep_by_month(self) -> None:
+        """Rewrite, with a folder per month, the facts that have none. Later loads keep to that."""
+        rewrites = {
+            name: partial(table.replace, table.read(), monthly=True)
+            for name, table in self.tables.items()
+            if table.day is not None and not table.is_monthly()
+        }
+        run_together(self.spark, rewrites)
 
     def read(self, name: str) -> DataFrame:
         """A table as it is now."""
@@ -114,26 +141,58 @@ class Warehouse:
         A stored row always wins, so inserting the same rows again adds nothing. New keys have
         gaps, which lets every task number its rows without knowing how many the others have.
         """
-        keys = KEYS[name]
-        new = unseen_rows(rows, self.read(name), keys.natural, order)
+        keys, table = KEYS[name], self.tables[name]
+        # Above the keys in use in any table, so that a new shoe adopts no orphaned facts.
+        holders = [other for other in KEYS if keys.surrogate in WAREHOUSE_TABLES[other].names]
+        highest = self._highest_keys(holders)
+        first_free = max(each[keys.surrogate] for each in highest.values()) + 1
+
+        new = unseen_rows(rows, self._stored_near(name, rows), keys.natural, order)
         new = new.orderBy(*order) if keys.ordered else new.sortWithinPartitions(*keys.natural)
-        key = F.monotonically_increasing_id() + self._first_free_key(keys.surrogate)
-        return self.tables[name].append(self._conform(name, new.withColumn(keys.surrogate, key)))
+        new = new.withColumn(keys.surrogate, F.monotonically_increasing_id() + first_free)
+        now_highest, before = Observation(), highest[name].items()
+        maxima = (F.greatest(F.max(key), F.lit(value)).alias(key) for key, value in before)
+        written = table.append(self._conform(name, new).observe(now_highest, *maxima))
+        table.leave_note(_HIGHEST_KEYS, now_highest.get if written.inputFiles() else highest[name])
+        return written
 
     def update(self, name: str, rows: DataFrame) -> None:
         """Put ``rows`` in the place of the stored rows with their keys.
 
         This rewrites the table, so it is meant for dimensions.
         """
-        stored = self.read(name)
+        table = self.tables[name]
+        stored, highest = table.read(), table.note(_HIGHEST_KEYS)
         kept = stored.join(rows, KEYS[name].surrogate, "left_anti")
-        self.tables[name].replace(kept.unionByName(rows.select(*stored.columns)))
-
-    def _first_free_key(self, column: str) -> int:
-        """A key above all in use in any table, so that a new shoe adopts no orphaned facts."""
-        holders = (name for name, schema in WAREHOUSE_TABLES.items() if column in schema.names)
-        in_use = union_all(self.read(name).select(column) for name in holders)
-        return (in_use.agg(F.max(column)).first()[0] or 0) + 1
+        table.replace(kept.unionByName(rows.select(*stored.columns)))
+        if highest:
+            table.leave_note(_HIGHEST_KEYS, highest)
+
+    def _highest_keys(self, names: Sequence[str]) -> dict[str, dict[str, int]]:
+        """Each table's highest key and shoe key, at least 0. Only without a note is it scanned."""
+        highest = {name: self.tables[name].note(_HIGHEST_KEYS) for name in names}
+        if unknown := [name for name in names if highest[name] is None]:
+            rows = union_all(
+                self.read(name).selectExpr("*", f"'{name}' AS name", f"{KEYS[name].surrogate} own")
+                for name in unknown
+            )
+            maxima = rows.groupBy("name").max("own", "shoe_key").collect()
+            found = {name: keys for name, *keys in maxima}
+            for name in unknown:
+                own, shoe = (max(key or 0, 0) for key in found.get(name, (0, 0)))
+                highest[name] = {KEYS[name].surrogate: own, "shoe_key": shoe}
+                self.tables[name].leave_note(_HIGHEST_KEYS, highest[name])
+        return highest
+
+    def _stored_near(self, name: str, rows: DataFrame) -> DataFrame:
+        """The stored rows that new ones may repeat: if the key has a day, those of their days."""
+        stored = self.read(name)
+        if "point_date" not in KEYS[name].natural or fits_broadcast(stored):
+            return stored
+        span = rows.selectExpr("string(min(point_date))", "string(max(point_date))").first()
+        if span[0] is None:
+            return stored.limit(0)
+        return self.tables[name].read_between(*map(date.fromisoformat, span))
 
     def _conform(self, name: str, rows: DataFrame) -> DataFrame:
         """The table's columns and types; absent ones get their default, the load time or null."""

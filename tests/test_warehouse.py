@@ -1,14 +1,23 @@
 """Loads: keys, first-wins, refusal, and recovery. The landed files here are made up."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
+from solemart.plans.ingest import ingest_sales_and_interest
 from solemart.sources.dataset import read_table
-from solemart.sources.landing import file_documents
+from solemart.sources.landing import LandingZone, file_documents
 from solemart.sources.tables import Table
 from solemart.warehouse import dimensions
 from solemart.warehouse.layout import write_by_month
-from solemart.warehouse.loading import LoadRefused, load_documents, load_listings, load_report
+from solemart.warehouse.loading import (
+    LoadRefused,
+    load_documents,
+    load_landing,
+    load_listings,
+    load_report,
+)
 from solemart.warehouse.store import KEYS, Warehouse, trial_warehouse
 from tests.support import (
     assert_same_rows,
@@ -211,3 +220,35 @@ def test_the_monthly_copy_is_sorted_and_never_doubles(spark, awkward_dir, tmp_pa
         rows = [(row["shoe_key"], row["sold_date"]) for row in records(pq.ParquetFile(file).read())]
         assert rows == sorted(rows)
         assert {f"sale_month={day.replace(day=1)}" for _, day in rows} == {file.parent.name}
+
+
+def test_a_later_load_reads_only_its_own_run_and_enriches_as_before(spark, warehouse, tmp_path):
+    landing = LandingZone(spark, str(tmp_path))
+
+    def land_and_load(brand, day):
+        row = {"row_id": 1, "sneaker_name": "Zeta", "brand": brand, "sale_price": "1"}
+        export = frame(spark, "sales_export", [row | {"order_date": day}])
+        ingest_sales_and_interest(landing, export, frame(spark, "interest_pulls", []))
+        return load_landing(warehouse, landing)
+
+    land_and_load("First", "1/1/24")
+    dimensions.seed_shoes(warehouse, frame(spark, "curated_shoes", [{"search_term": "Zeta"}]))
+    # Deliberately corrupted, so that reading the first run again would fail its checksum.
+    for file in tmp_path.glob("_runs/stockx/*/*/*.json"):
+        file.write_text("gone")
+    assert texts(land_and_load("Second", "1/2/24")["fact_sales"], "sold_date") == [("2024-01-02",)]
+    assert texts(warehouse.read("dim_shoes").where("search_term = 'Zeta'"), "brand") == [("First",)]
+
+
+def test_a_monthly_warehouse_loads_alike_and_scans_no_fact_for_a_key(spark, warehouse, loaded):
+    warehouse.keep_by_month()
+    written = load_documents(warehouse, documents(spark))
+    assert contents(warehouse) == contents(loaded[0])
+    assert {Path(file).parent.name for file in written["fact_sales"].inputFiles()} == {
+        "month=2019-01-01"
+    }
+    # Deliberately corrupted, so that any scan of the sales would fail.
+    for file in warehouse.read("fact_sales").inputFiles():
+        Path.from_uri(file).write_text("not Parquet")
+    new = dimensions.register_shoes(warehouse, frame(spark, "search_term string", [("Eta",)]))
+    assert new.first().shoe_key == max(texts(warehouse.read("dim_shoes"), "shoe_key"))[0]
