@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 from solemart.marts import staging
 from solemart.marts.enriched import ENRICHED_COLUMNS, enrich_sales, search_interest, shoe_catalog
 from solemart.marts.performance import shoe_performance
-from solemart.marts.trajectory import price_trajectory
+from solemart.marts.trajectory import SaleHistories
 from solemart.sources.dataset import read_table
 from solemart.sources.tables import Table
 
+_DATED_BY = {"mart_price_trajectory": "sold_date", "mart_search_interest": "point_date"}
+
 
 def mart_table(spark: SparkSession, analytics_dir: str, name: str) -> Table:
     """Where a built mart is stored."""
-    return Table(spark, f"{analytics_dir}/{name}")
+    day = F.col(_DATED_BY[name]) if name in _DATED_BY else None
+    return Table(spark, f"{analytics_dir}/{name}", day=day, order=["shoe_key"])
 
 
 class Models:
@@ -66,9 +69,19 @@ class Models:
     def mart_shoe_performance(self) -> DataFrame:
         return shoe_performance(self.stg_sales, self.catalog)
 
+    @cached_property
+    def sale_spans(self) -> DataFrame:
+        """The shoes that have sales, each with the ``span`` of its first and last sale date."""
+        span = F.array(F.min("sold_date"), F.max("sold_date")).alias("span")
+        return self.stg_sales.groupBy("shoe_key").agg(span).join(self.stg_shoes, "shoe_key")
+
+    @cached_property
+    def histories(self) -> SaleHistories:
+        return SaleHistories(self.stg_sales, self.catalog)
+
     @cached_property
     def mart_price_trajectory(self) -> DataFrame:
-        return price_trajectory(self.int_sales_enriched, profile=self.stg_sales)
+        return self.histories.trajectory()
 
     @cached_property
     def mart_search_interest(self) -> DataFrame:

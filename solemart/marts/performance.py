@@ -5,9 +5,13 @@ from pyspark.sql import DataFrame
 from solemart.functions.columns import named
 from solemart.functions.figures import from_basis_points, in_basis_points, weighted_mean
 from solemart.marts.enriched import with_premiums
+from solemart.operators.dedup import narrow_to
+from solemart.operators.frames import union_all
 from solemart.operators.quantiles import cumulate, median
 from solemart.operators.sizes import broadcast_if_small
 from solemart.schemas import FRACTION, PRICE, PRICE_DIFFERENCE
+from solemart.sources.scratch import materialize
+from solemart.sources.tables import KeyedTable
 
 
 def shoe_performance(sales: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -33,3 +37,34 @@ def shoe_performance(sales: DataFrame, catalog: DataFrame) -> DataFrame:
             premium_volatility=from_basis_points(f"sqrt({variance})"),
         )
     )
+
+
+def refresh_performance(
+    mart: KeyedTable,
+    sales: DataFrame,
+    catalog: DataFrame,
+    new_sales: DataFrame,
+    new_releases: DataFrame,
+) -> DataFrame:
+    """Recompute, in a stored mart, only the shoes with new sales or a new earliest release.
+
+    ``sales`` and ``catalog`` include what is new. A shoe's row is replaced and never added to, so
+    the refresh can be repeated after a stop. Returns the shoes that were written, with their
+    ``new_sales``, ``new_release`` and a ``change`` of "inserted" or "updated".
+    """
+    repriced = catalog.join(new_releases, ["shoe_key", "release_date"], "left_semi")
+    reasons = union_all(
+        rows.selectExpr("shoe_key", f"{is_sale} AS is_sale")
+        for rows, is_sale in ((new_sales, True), (repriced, False))
+    )
+    news = named(new_sales="count_if(is_sale)", new_release="bool_or(NOT is_sale)")
+    touched = materialize(reasons.groupBy("shoe_key").agg(*news), "touched-shoes")
+
+    earlier = mart.read().selectExpr("shoe_key", "'updated' AS change")
+    theirs = narrow_to(sales, touched, ["shoe_key"])
+    written = mart.upsert(shoe_performance(theirs, catalog.join(touched, "shoe_key", "left_semi")))
+    return (
+        touched.join(written, "shoe_key", "left_semi")
+        .join(earlier, "shoe_key", "left")
+        .fillna({"change": "inserted"})
+    )

@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from solemart.marts.enriched import enrich_sales, first_releases
 from solemart.marts.models import Models
+from solemart.marts.performance import refresh_performance, shoe_performance
 from solemart.marts.trajectory import (
+    SaleHistories,
     daily_totals,
-    price_trajectory,
     refresh_trajectory,
     rolling_figures,
-    with_premium_rank,
 )
+from solemart.sources.dataset import read_table
 from solemart.sources.scratch import scratch_folder
 from solemart.sources.tables import KeyedTable
+from solemart.warehouse.dimensions import seed_releases
+from solemart.warehouse.store import trial_warehouse
 
 LAST_FULL_BUILD = datetime(2024, 9, 1, tzinfo=timezone.utc)
 
@@ -113,14 +116,14 @@ def rolling_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def premium_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale's rank by premium within its shoe, 1 being the highest."""
-    return with_premium_rank(sales_enriched(spark, data_dir)).select(
-        "sale_key", "shoe_key", "pct_premium", "premium_rank_in_shoe"
-    )
+    ranked = Models.of_dataset(spark, data_dir).histories.ranks()
+    return ranked.select("sale_key", "shoe_key", "pct_premium", "premium_rank_in_shoe")
 
 
 def premium_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale's premium less that of its shoe's previous sale."""
-    return mart_price_trajectory(spark, data_dir).select(
+    histories = Models.of_dataset(spark, data_dir).histories
+    return histories.deltas().select(
         "sale_key", "shoe_key", "sold_date", "pct_premium", "premium_delta_vs_prev_sale"
     )
 
@@ -137,7 +140,7 @@ def trajectory_incremental_refresh(
     models = Models.of_dataset(spark, data_dir)
     enriched = enrich_sales(models.stg_sales, models.catalog)
     loaded_before = F.col("ingested_at") < cutoff
-    built = price_trajectory(enriched.where(loaded_before), profile=models.stg_sales)
+    built = SaleHistories(models.stg_sales.where(loaded_before), models.catalog).trajectory()
     mart = KeyedTable(spark, scratch_folder(spark, "trajectory"), ["sale_key"], built.schema)
     mart.replace(built)
     return refresh_trajectory(mart, enriched.where(~loaded_before)).select(
@@ -150,3 +153,24 @@ def trajectory_incremental_refresh(
         "premium_rank_in_shoe",
         "premium_delta_vs_prev_sale",
     )
+
+
+def performance_incremental_refresh(
+    spark: SparkSession, data_dir: str, cutoff: datetime = LAST_FULL_BUILD
+) -> DataFrame:
+    """Store the performance mart as of ``cutoff``, then merge in later sales and curated releases.
+
+    Returns the whole mart, with what is new for each shoe and whether its row had to ``change``.
+    """
+    warehouse = trial_warehouse(spark, data_dir)
+    earlier, loaded_before = Models(warehouse.read), F.col("ingested_at") < cutoff
+    built = shoe_performance(earlier.stg_sales.where(loaded_before), earlier.catalog)
+    mart = KeyedTable(spark, scratch_folder(spark, "performance"), ["shoe_key"], built.schema)
+    mart.replace(built)
+
+    releases = seed_releases(warehouse, read_table(spark, data_dir, "curated_drops"))
+    now = Models(warehouse.read)
+    arrived = now.stg_sales.where(~loaded_before)
+    changes = refresh_performance(mart, now.stg_sales, now.catalog, arrived, releases)
+    unchanged = {"new_sales": 0, "new_release": False, "change": "kept"}
+    return mart.read().join(changes, "shoe_key", "left").fillna(unchanged)

@@ -1,16 +1,19 @@
 """The trajectory mart: every sale with its rolling premium, its rank and its change."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from solemart.functions.columns import named
 from solemart.functions.figures import quotient
+from solemart.marts.enriched import with_premiums
 from solemart.operators.dedup import narrow_to
 from solemart.operators.frames import union_all
 from solemart.operators.joins import hot_keys, join_lookup
-from solemart.operators.ordering import with_previous
 from solemart.operators.sizes import broadcast_if_small, measured
 from solemart.schemas import FRACTION
+from solemart.sources.scratch import materialize
 from solemart.sources.tables import KeyedTable
 
 ROLLING_DAYS = 7
@@ -65,31 +68,58 @@ def with_rolling_premium(sales: DataFrame) -> DataFrame:
     return join_lookup(sales, measured(rolling), day, spread_by=["sale_key"])
 
 
-def with_premium_rank(sales: DataFrame) -> DataFrame:
-    """Add the rank to each sale by way of counts per premium, so no window sees a sale."""
-    level = ["shoe_key", "pct_premium"]
-    higher = Window.partitionBy("shoe_key").orderBy(F.desc("pct_premium"))
-    above = F.sum("count").over(higher.rowsBetween(Window.unboundedPreceding, -1))
-    levels = sales.groupBy(*level).count().select(*level, above.alias("above"))
-    return (
-        join_lookup(sales, measured(levels), level, "left", spread_by=["sale_key"])
-        .withColumn("premium_rank_in_shoe", F.zeroifnull("above") + 1)
-        .drop("above")
-    )
-
-
-def price_trajectory(enriched: DataFrame, profile: DataFrame | None = None) -> DataFrame:
-    """One row per enriched sale, placed in its shoe's history.
+class SaleHistories:
+    """Sales placed in their shoes' histories.
 
     Sales of one day share the rolling mean, equal premiums share a rank, and the previous sale
     is the one before by date and then key.
 
-    Ordinary shoes take one shuffle and a window each. A shoe with too many sales for one task
-    gets the same figures from its totals per day and per premium. Such shoes are looked for in
-    ``profile``, if given: the sales before their join are cheaper to count.
+    The sales are split before anything else. Those of ordinary shoes take a single shuffle, for the
+    join with the ``catalog`` and all windows. Those of shoes too large for one task are joined and
+    staged once, and get the same figures from their totals per day and per premium. Sales that
+    have their premiums already need no catalog.
     """
-    sales = enriched.select(*SALE_COLUMNS)
-    return _with_context(sales, sales if profile is None else profile)
+
+    def __init__(self, sales: DataFrame, catalog: DataFrame | None = None):
+        def enriched(rows: DataFrame, chosen: Callable[[DataFrame], DataFrame]) -> DataFrame:
+            if catalog is None:
+                return rows
+            return with_premiums(rows.join(chosen(catalog), "shoe_key")).select(*SALE_COLUMNS)
+
+        def of_best_sellers(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+            return rows.join(F.broadcast(best_sellers), "shoe_key", how).select(*rows.columns)
+
+        best_sellers, self._heavy = hot_keys(sales, ["shoe_key"]), None
+        if best_sellers is not None:
+            heavy = enriched(
+                of_best_sellers(sales), lambda shoes: F.broadcast(of_best_sellers(shoes))
+            )
+            self._heavy = materialize(heavy, "best-sellers")
+            sales = of_best_sellers(sales, "left_anti")
+        self._ordinary = enriched(sales, broadcast_if_small)
+
+    def trajectory(self) -> DataFrame:
+        """Every sale with its rolling premium, its rank and its change from the previous sale."""
+        return self._with(CONTEXT_COLUMNS, lambda sales: _from_blocks(sales, _from_levels(sales)))
+
+    def ranks(self) -> DataFrame:
+        """Every sale with its rank alone."""
+        return self._with(["premium_rank_in_shoe"], _from_levels)
+
+    def deltas(self) -> DataFrame:
+        """Every sale with its change alone."""
+        return self._with(["premium_delta_vs_prev_sale"], lambda sales: _from_blocks(sales, sales))
+
+    def _with(self, figures: Sequence[str], totals: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        parts = [_from_windows(self._ordinary)]
+        if self._heavy is not None:
+            parts.append(totals(self._heavy))
+        return union_all(part.select(*self._ordinary.columns, *figures) for part in parts)
+
+
+def price_trajectory(enriched: DataFrame) -> DataFrame:
+    """The trajectory of sales that are enriched already."""
+    return SaleHistories(enriched.select(*SALE_COLUMNS)).trajectory()
 
 
 def refresh_trajectory(mart: KeyedTable, arrived: DataFrame) -> DataFrame:
@@ -106,26 +136,14 @@ def refresh_trajectory(mart: KeyedTable, arrived: DataFrame) -> DataFrame:
     old = join_lookup(stored, touched, ["shoe_key"], "left_semi", spread_by=["sale_key"])
     sales = union_all([old.select(*SALE_COLUMNS, F.struct(*CONTEXT_COLUMNS).alias("before")), new])
     changes = (
-        _with_context(sales, sales)
+        SaleHistories(sales)
+        .trajectory()
         .where(f"before IS DISTINCT FROM struct({', '.join(CONTEXT_COLUMNS)})")
         .withColumn("change", F.expr("IF(before IS NULL, 'inserted', 'updated')"))
     )
     return mart.upsert(changes.drop("before"))
 
 
-def _with_context(sales: DataFrame, profile: DataFrame) -> DataFrame:
-    best_sellers = hot_keys(profile, ["shoe_key"])
-    if best_sellers is None:
-        placed = _from_windows(sales)
-    else:
-        ordinary = sales.join(F.broadcast(best_sellers), "shoe_key", "left_anti")
-        heavy = sales.join(F.broadcast(best_sellers), "shoe_key", "left_semi")
-        placed = _from_windows(ordinary).unionByName(_from_totals(heavy))
-    delta = F.expr("pct_premium - previous_premium").cast(FRACTION)
-    placed = placed.withColumn("premium_delta_vs_prev_sale", delta)
-    return placed.select(*sales.columns, *CONTEXT_COLUMNS)
-
-
 def _from_windows(sales: DataFrame) -> DataFrame:
     """For shoes that fit one task."""
     shoe = Window.partitionBy("shoe_key")
@@ -139,35 +157,49 @@ def _from_windows(sales: DataFrame) -> DataFrame:
     rolling = quotient(over_week(F.sum("pct_premium")), over_week(F.count("pct_premium")))
     rank = F.rank().over(shoe.orderBy(F.desc("pct_premium")))
     # In this order the last two windows share one sort.
-    return (
-        sales.withColumn("premium_rank_in_shoe", rank.cast("long"))
-        .withColumn("day", F.unix_date("sold_date"))
-        .withColumn("previous_premium", F.lag("pct_premium").over(shoe.orderBy("day", "sale_key")))
-        .withColumn("rolling_7d_avg_pct_premium", rolling.cast(FRACTION))
-        .drop("day")
-    )
+    ranked = sales.withColumn("premium_rank_in_shoe", rank.cast("long"))
+    previous = F.lag("pct_premium").over(shoe.orderBy("day", "sale_key"))
+    changed = _with_change(ranked.withColumn("day", F.unix_date("sold_date")), previous)
+    return changed.withColumn("rolling_7d_avg_pct_premium", rolling.cast(FRACTION))
+
+
+def _from_levels(sales: DataFrame) -> DataFrame:
+    """The rank, for shoes of any size: by way of counts per premium, so no window sees a sale."""
+    level = ["shoe_key", "pct_premium"]
+    higher = Window.partitionBy("shoe_key").orderBy(F.desc("pct_premium"))
+    above = F.sum("count").over(higher.rowsBetween(Window.unboundedPreceding, -1))
+    levels = sales.groupBy(*level).count().select(*level, above.alias("above"))
+    ranked = join_lookup(sales, measured(levels), level, "left", spread_by=["sale_key"])
+    return ranked.withColumn("premium_rank_in_shoe", F.zeroifnull("above") + 1)
 
 
-def _from_totals(sales: DataFrame) -> DataFrame:
-    """For shoes of any size. A day's sales are cut into blocks of neighbouring keys.
+def _from_blocks(sales: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rolling mean and the change, for shoes of any size, added to ``rows`` of the same sales.
 
-    Keys are unique, so a block is small. Its totals give the rolling mean, and its last premium
-    is handed to the next block, whose first sale has no predecessor of its own.
+    A day's sales are cut into blocks of neighbouring keys. Keys are unique, so a block is small.
+    Its totals give the rolling mean, and its last premium is handed to the next block, whose first
+    sale has no predecessor of its own.
     """
     day = ["shoe_key", "sold_date"]
-    block = [*day, "block"]
-    sales = sales.withColumn("block", F.shiftright("sale_key", _BLOCK_BITS))
+    block, number = [*day, "block"], F.shiftright("sale_key", _BLOCK_BITS)
     totals = named(**_TOTALS, last_premium="max_by(pct_premium, sale_key)")
-    blocks = measured(sales.groupBy(*block).agg(*totals))
-    days = rolling_figures(blocks.groupBy(*day).agg(*(F.sum(name).alias(name) for name in _TOTALS)))
-
-    handed = with_previous(blocks, ["shoe_key"], ["sold_date", "block"], "last_premium", "handed")
-    context = join_lookup(handed, days, day, spread_by=["block"])
-    context = context.select(*block, "handed", "rolling_7d_avg_pct_premium")
-    within_block = Window.partitionBy(*block).orderBy("sale_key")
-    return (
-        with_premium_rank(sales)
-        .join(broadcast_if_small(context), block)
-        .withColumn("previous_premium", F.expr("lag(pct_premium, 1, handed)").over(within_block))
-        .drop("block", "handed")
+    blocks = measured(sales.withColumn("block", number).groupBy(*block).agg(*totals))
+    days = blocks.groupBy(*day).agg(
+        *(F.sum(name).alias(name) for name in _TOTALS),
+        F.max_by("last_premium", "block").alias("closing"),
     )
+    day_before = F.lag("closing").over(Window.partitionBy("shoe_key").orderBy("sold_date"))
+    block_before = F.expr("lag(last_premium, 1, opening)")
+    context = (
+        blocks.join(rolling_figures(days).withColumn("opening", day_before), day)
+        .withColumn("handed", block_before.over(Window.partitionBy(*day).orderBy("block")))
+        .select(*block, "handed", "rolling_7d_avg_pct_premium")
+    )
+    within_block = Window.partitionBy(*block).orderBy("sale_key")
+    placed = rows.withColumn("block", number).join(broadcast_if_small(context), block)
+    return _with_change(placed, F.expr("lag(pct_premium, 1, handed)").over(within_block))
+
+
+def _with_change(sales: DataFrame, previous_premium: Column) -> DataFrame:
+    change = (F.col("pct_premium") - previous_premium).cast(FRACTION)
+    return sales.withColumn("premium_delta_vs_prev_sale", change)

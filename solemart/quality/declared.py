@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from solemart.functions.columns import named
 from solemart.market import RELEASE_TYPES
@@ -25,11 +26,16 @@ class CheckedColumn:
     checks: tuple[str, ...] = (NOT_NULL,)
     accepted: tuple[str, ...] = ()
 
-    @property
-    def cell(self) -> str:
-        """SQL for the column as text. Where only nulls matter, all other values count as one."""
-        only_nulls = self.checks == (NOT_NULL,)
-        return f"nvl2({self.name}, '', NULL)" if only_nulls else f"string({self.name})"
+    def cell(self, is_integer: bool) -> str:
+        """SQL for the column as a number and as text, of which at least one is null.
+
+        Where only nulls matter, all other values count as one.
+        """
+        if self.checks == (NOT_NULL,):
+            return f"nvl2({self.name}, 0L, NULL), string(NULL)"
+        if is_integer:
+            return f"bigint({self.name}), string(NULL)"
+        return f"bigint(NULL), string({self.name})"
 
 
 _KEY = (NOT_NULL, UNIQUE)
@@ -65,10 +71,10 @@ CHECKED_MODELS = tuple(dict.fromkeys(column.model for column in DECLARED))
 
 # Failures of each kind, from a column's values with their counts.
 _FAILURES = {
-    NOT_NULL: "sum(IF(value IS NULL, occurrences, 0))",
-    UNIQUE: "count_if(value IS NOT NULL AND occurrences > 1)",
-    RELATIONSHIPS: "sum(IF(value IS NOT NULL AND NOT allowed, occurrences, 0))",
-    ACCEPTED_VALUES: "count_if(value IS NOT NULL AND NOT allowed)",
+    NOT_NULL: "sum(IF(is_null, occurrences, 0))",
+    UNIQUE: "count_if(NOT is_null AND occurrences > 1)",
+    RELATIONSHIPS: "sum(IF(NOT is_null AND NOT allowed, occurrences, 0))",
+    ACCEPTED_VALUES: "count_if(NOT is_null AND NOT allowed)",
 }
 
 
@@ -85,8 +91,9 @@ def evaluate_checks(
     cells = [_cells(rows, name, slots) for name, rows in models.items()]
     totals = (
         union_all([*cells, _allowed_values(shoes, slots)])
-        .groupBy("slot", "value")
+        .groupBy("slot", "number", "text")
         .agg(*named(occurrences="count_if(is_cell)", allowed="bool_or(NOT is_cell)"))
+        .withColumn("is_null", F.expr("number IS NULL AND text IS NULL"))
         .groupBy("slot")
         .agg(*named(rows_checked="sum(occurrences)", **_FAILURES))
         .unpivot(["slot", "rows_checked"], list(_FAILURES), "check_name", "failures")
@@ -108,8 +115,12 @@ def evaluate_checks(
 
 def _cells(rows: DataFrame, model: str, slots: Mapping[int, CheckedColumn]) -> DataFrame:
     """A model's checked cells, each under its column's number."""
-    cells = [f"{slot}, {column.cell}" for slot, column in slots.items() if column.model == model]
-    stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (slot, value)"
+    cells = [
+        f"{slot}, {column.cell(isinstance(rows.schema[column.name].dataType, IntegralType))}"
+        for slot, column in slots.items()
+        if column.model == model
+    ]
+    stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (slot, number, text)"
     return rows.selectExpr(stacked, "true AS is_cell")
 
 
@@ -117,7 +128,7 @@ def _allowed_values(shoes: DataFrame, slots: Mapping[int, CheckedColumn]) -> Dat
     """The known shoe keys and the accepted values, under the columns that must keep to them."""
     related = [slot for slot, column in slots.items() if RELATIONSHIPS in column.checks]
     each_slot = F.explode(F.lit(related).cast("array<int>"))
-    shoe_keys = shoes.select(*named(slot=each_slot, value="string(shoe_key)"))
-    listed = ({"slot": slot, "value": value} for slot in slots for value in slots[slot].accepted)
-    accepted = literal_frame(shoes.sparkSession, listed, "slot int, value string")
-    return shoe_keys.unionByName(accepted).withColumn("is_cell", F.lit(False))
+    shoe_keys = shoes.select(*named(slot=each_slot, number="bigint(shoe_key)"))
+    listed = ({"slot": slot, "text": value} for slot in slots for value in slots[slot].accepted)
+    accepted = literal_frame(shoes.sparkSession, listed, "slot int, text string")
+    return union_all([shoe_keys, accepted]).withColumn("is_cell", F.lit(False))

@@ -74,4 +74,5 @@ class Dashboard:
         return self._mart(name).where(F.col("shoe_key") == shoe_key)
 
     def _premiums(self, start: date | None, end: date | None) -> DataFrame:
-        return market.term_premiums(self._mart("mart_price_trajectory"), start, end)
+        trajectory = mart_table(self.spark, self.analytics_dir, "mart_price_trajectory")
+        return market.term_premiums(trajectory.read_between(start, end))

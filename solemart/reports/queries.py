@@ -25,7 +25,8 @@ def market_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sale_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: the first and the last sale date."""
-    return market.date_bounds(sales_enriched(spark, data_dir))
+    spans = Models.of_dataset(spark, data_dir).sale_spans
+    return market.date_bounds(spans.select(F.explode("span").alias("sold_date")))
 
 
 def premium_ranking(
@@ -61,7 +62,7 @@ def drop_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shoe_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted terms that a reader can choose from: those with sales."""
-    return shoe.listed_terms(sales_enriched(spark, data_dir))
+    return shoe.listed_terms(Models.of_dataset(spark, data_dir).sale_spans)
 
 
 def shoe_trajectory(spark: SparkSession, data_dir: str, term: str | None = None) -> DataFrame:

@@ -44,6 +44,30 @@ def test_a_best_sellers_sales_bypass_the_per_shoe_windows(plan, cluster_like):
     assert re.search(r"windowspecdefinition\(shoe_key#\d+L, sold_date#\d+, block#", text)
 
 
+@pytest.mark.parametrize("name", ["mart_price_trajectory", "premium_rank", "premium_delta"])
+def test_ordinary_sales_are_scanned_once_and_shuffled_once(plan, cluster_like, name):
+    lines = plan(name, "simple").splitlines()
+    (scan,) = (
+        number for number, line in enumerate(lines) if re.search(r"FileScan.*\(sold_price#", line)
+    )
+    above, depth = [], len(lines[scan])
+    for line in reversed(lines[: scan + 1]):
+        if (indent := len(line) - len(line.lstrip(" :+-"))) < depth:
+            above, depth = [*above, line], indent
+    assert sum("Exchange" in line for line in above) == 1
+
+
+def test_the_change_in_premium_pays_for_no_rank(plan, cluster_like):
+    assert not re.search(r"rank\(|above#", plan("premium_delta"))
+
+
+def test_sales_are_reduced_to_shoes_before_they_are_shuffled(plan, cluster_like):
+    lines = plan("sale_date_bounds", "simple").splitlines()
+    (scan,) = (at for at, line in enumerate(lines) if re.search("FileScan.*sold_price", line))
+    nearest = next(line for line in reversed(lines[:scan]) if re.search("Exchange|Aggregate", line))
+    assert "HashAggregate(keys=[shoe_key" in nearest
+
+
 def test_the_first_rows_per_key_are_chosen_before_the_shuffle_too(plan):
     assert re.search(r"row_number\(\), 200, Partial", plan("trajectory_sample"))
 
