@@ -13,8 +13,10 @@ from solemart.plans import ingest, jobs
 from solemart.plans.build import Build, build_marts, publish_stored
 from solemart.registry import ready_made_queries
 from solemart.reports.dashboard import Dashboard
+from solemart.schemas import INTEREST_EXPORTS
 from solemart.session import build_session
 from solemart.sources.dataset import read_table, read_tables
+from solemart.sources.scratch import workspace
 from solemart.streaming.feeds import LandingLoad
 from solemart.streaming.job import SOURCE_OPTIONS
 from solemart.warehouse.loading import LoadRefused
@@ -44,6 +46,8 @@ _OPTIONS = {
     "--archive": {"help": "a Parquet table of landed files to read besides the landing folder"},
     "--run-time": {"type": datetime.fromisoformat, "help": "an ISO time to use instead of now"},
     "--sales-csv": {"help": "CSV files to read instead of sales_export.parquet"},
+    "--sales-limit": {"type": int, "help": "read only this many raw sales rows, for a trial"},
+    "--exports": {"required": True, "help": "a Parquet table of pull_id, geo and CSV body"},
     "--watchlist-size": {"type": int, "default": WATCHLIST_SIZE},
     "--fallback-terms": {"nargs": "*", "default": [], "help": "watched if no sale is usable"},
     "--subreddits": {"nargs": "+", "default": SUBREDDITS},
@@ -60,7 +64,8 @@ _OPTIONS = {
     "panel": {"choices": _PANELS},
     "statement": {"help": "Spark SQL over the tables, views and marts"},
 }
-_SALES = ("--data", "--sales-csv", "--watchlist-size", "--fallback-terms", "--run-time")
+_WATCHLIST = ("--watchlist-size", "--fallback-terms")
+_SALES = ("--data", "--sales-csv", "--sales-limit", *_WATCHLIST, "--run-time")
 _PANEL_OPTIONS = ("--term", "--start", "--end", "--nulls-last")
 _RESULT = ("--output", "--rows")
 
@@ -73,7 +78,16 @@ def _init(spark: SparkSession, args: Arguments) -> None:
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Cleanse and land the sales export and its watchlist's search interest."""
-    ingest.ingest_sales_and_interest(_locations(args).landing_zone(spark), **_sales(spark, args))
+    landing = _locations(args).landing_zone(spark)
+    with workspace(spark) as scratch:
+        ingest.ingest_sales_and_interest(landing, **_sales(spark, args), scratch=scratch)
+
+
+def _ingest_exports(spark: SparkSession, args: Arguments) -> None:
+    """Land wide exports of search interest, whose value column is named after the term."""
+    exports = spark.read.schema(INTEREST_EXPORTS).parquet(args.exports)
+    landing = _locations(args).landing_zone(spark)
+    ingest.ingest_wide_exports(landing, exports, run_time=args.run_time)
 
 
 def _ingest_listings(spark: SparkSession, args: Arguments) -> None:
@@ -100,6 +114,18 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     _show(load.report().orderBy("target"))
 
 
+def _load_all(spark: SparkSession, args: Arguments) -> None:
+    """Ingest and load all four sources, quarantine what is refused, and account for each record."""
+    feeds = _sales(spark, args) | read_tables(spark, args.data, "listing_responses", "post_results")
+    quarantine_dir = args.quarantine or f"{args.root}/quarantine"
+    _show(jobs.ingest_and_load_all(spark, _locations(args), **feeds, quarantine_dir=quarantine_dir))
+
+
+def _keep_by_month(spark: SparkSession, args: Arguments) -> None:
+    """Give the facts of an older warehouse a folder per month."""
+    Warehouse(spark, _locations(args).warehouse).keep_by_month()
+
+
 def _follow(spark: SparkSession, args: Arguments) -> None:
     """Load only the files that have landed since this command last ran."""
     locations = _locations(args)
@@ -149,7 +175,10 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], int | None], Sequ
     "ingest": (_ingest, ("--root", *_SALES)),
     "ingest-listings": (_ingest_listings, ("--root", "--data", "--run-time")),
     "ingest-posts": (_ingest_posts, ("--root", "--data", "--subreddits", "--limit", "--run-time")),
+    "ingest-exports": (_ingest_exports, ("--root", "--exports", "--run-time")),
     "load": (_load, ("--root", "--archive", "--quarantine", "--run-time")),
+    "load-all": (_load_all, ("--root", "--archive", "--quarantine", *_SALES)),
+    "keep-by-month": (_keep_by_month, ("--root",)),
     "follow": (_follow, ("--root", "--archive", "--every")),
     "build": (_build, ("--root",)),
     "refresh": (_refresh, ("--root", "--archive", *_SALES)),
@@ -209,6 +238,7 @@ def _sales(spark: SparkSession, args: Arguments) -> dict:
         "interest_pulls": read_table(spark, args.data, "interest_pulls"),
         "watchlist_size": args.watchlist_size,
         "fallback_terms": args.fallback_terms,
+        "sales_limit": args.sales_limit,
         "run_time": args.run_time,
     }
 

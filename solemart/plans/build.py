@@ -66,16 +66,18 @@ def build_marts(spark: SparkSession, warehouse_dir: str, analytics_dir: str) ->
     """Replace the three marts under ``analytics_dir`` and publish all nine models to SQL.
 
     A model that fails a check is still published, so that it can be inspected. The models
-    that read it are skipped, and a skipped mart keeps its earlier contents.
+    that read it are skipped, and a skipped mart keeps its earlier contents. The two dated
+    marts are kept by month if the warehouse's sales are.
     """
     models = Models.of_dataset(spark, warehouse_dir)
+    monthly = Warehouse(spark, warehouse_dir).tables["fact_sales"].is_monthly()
     build = Build({}, {})
 
     def publish(name: str) -> DataFrame:
         rows = getattr(models, name)
         if name in MARTS:
             by_shoe = rows.sortWithinPartitions("shoe_key")
-            rows = mart_table(spark, analytics_dir, name).replace(by_shoe)
+            rows = mart_table(spark, analytics_dir, name).replace(by_shoe, monthly=monthly)
         rows.createOrReplaceTempView(name)
         return rows
 

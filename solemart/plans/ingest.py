@@ -22,9 +22,8 @@ from solemart.market import (
     WATCHLIST_SIZE,
 )
 from solemart.operators.frames import counting, literal_frame, run_together
-from solemart.sources import listings, posts
+from solemart.sources import interest, listings, posts
 from solemart.sources.envelopes import wrap_records
-from solemart.sources.interest import complete_points
 from solemart.sources.landing import LandingZone
 from solemart.sources.sales_csv import read_sales_csv
 from solemart.sources.scratch import materialize
@@ -50,23 +49,29 @@ def ingest_sales_and_interest(
     *,
     watchlist_size: int = WATCHLIST_SIZE,
     fallback_terms: Sequence[str] = (),
+    sales_limit: int | None = None,
     run_time: datetime | None = None,
+    scratch: str | None = None,
 ) -> Ingested:
     """Land the cleansed export as one batch, and one of search interest per watchlist term.
 
     ``sales`` is the path of CSV files, or the export's text columns with a ``row_id``.
     ``fallback_terms`` are watched if no sale is usable. Empty batches are landed too, which
-    tells "nothing found" from "never fetched".
+    tells "nothing found" from "never fetched". ``sales_limit`` keeps only that many raw rows, for a
+    trial. The returned records read intermediate files, which go under ``scratch`` if it is given.
     """
     spark, run_time = landing.spark, utc_or_now(run_time)
     if isinstance(sales, str):
-        sales = read_sales_csv(spark, sales).withColumn("row_id", F.col("row_index"))
-    typed = type_rows(with_sale_ids(sales)).select(*SALE_COLUMNS, "reject_reason")
-    ingested = _keep_usable(typed, EXPORT_SOURCE, "reject_reason", REJECT_REASONS)
+        sales = read_sales_csv(spark, sales, scratch=scratch).selectExpr("*", "row_index AS row_id")
+    sales = with_sale_ids(sales)
+    if sales_limit is not None:
+        sales = sales.where(F.col("row_index") < sales_limit)
+    typed = type_rows(sales).select(*SALE_COLUMNS, "reject_reason")
+    ingested = _keep_usable(typed, EXPORT_SOURCE, "reject_reason", REJECT_REASONS, scratch)
 
     watchlist = choose_watchlist(ingested.records, watchlist_size, fallback_terms)
     terms = [row["search_term"] for row in watchlist.collect()]
-    points = complete_points(interest_pulls.where(F.col("search_term").isin(terms)))
+    points = interest.complete_points(interest_pulls.where(F.col("search_term").isin(terms)))
 
     def listed(names: Sequence[str]) -> DataFrame:
         return literal_frame(spark, ({"search_term": name} for name in names), "search_term string")
@@ -109,10 +114,27 @@ def ingest_post_results(
     return ingested
 
 
-def _keep_usable(rows: DataFrame, source: str, verdict: str, reasons: Sequence[str]) -> Ingested:
+def ingest_wide_exports(
+    landing: LandingZone, exports: DataFrame, *, run_time: datetime | None = None
+) -> Ingested:
+    """Land one batch of search interest for every term that heads an export, even an empty one.
+
+    ``exports`` has a ``pull_id``, a ``geo`` and a CSV ``body``; see ``type_wide_exports``.
+    """
+    typed = interest.type_wide_exports(exports)
+    usable = _keep_usable(typed, INTEREST_SOURCE, "skip_reason", interest.SKIP_REASONS)
+    points = usable.records.where("position IS NOT NULL")
+    envelopes = wrap_records(points, INTEREST_SOURCE, expected_terms=usable.records)
+    landing.land(INTEREST_SOURCE, envelopes, utc_or_now(run_time))
+    return Ingested(points, usable.skipped)
+
+
+def _keep_usable(
+    rows: DataFrame, source: str, verdict: str, reasons: Sequence[str], scratch: str | None = None
+) -> Ingested:
     """Parse the feed once, counting on the way the rows whose ``verdict`` gives a reason."""
     rows, skipped = counting(rows, {reason: f"{verdict} = '{reason}'" for reason in reasons})
-    usable = materialize(rows.where(F.isnull(verdict)).drop(verdict), f"{source}-records")
+    usable = materialize(rows.where(F.isnull(verdict)).drop(verdict), f"{source}-records", scratch)
     if any(skipped.get.values()):
         log.warning("Skipped %s rows: %s", source, skipped.get)
     return Ingested(usable, skipped.get)

@@ -1,18 +1,30 @@
 """Entry points that take locations. Each can simply be run again after a stop."""
 
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from solemart.operators.frames import run_together
 from solemart.plans.build import Build, build_marts
-from solemart.plans.ingest import ingest_sales_and_interest
+from solemart.plans.ingest import (
+    ingest_listing_responses,
+    ingest_post_results,
+    ingest_sales_and_interest,
+)
+from solemart.sources.envelopes import landed_records
 from solemart.sources.landing import LandingZone
+from solemart.sources.scratch import workspace
+from solemart.warehouse.accounting import account_for_records
 from solemart.warehouse.dimensions import seed_releases, seed_shoes
-from solemart.warehouse.loading import STEPS, load_documents, load_report
+from solemart.warehouse.loading import STEPS, LoadRefused, load_landing, load_report
 from solemart.warehouse.store import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Locations:
@@ -69,12 +81,49 @@ def load_warehouse(
     steps: Collection[str] = STEPS,
     quarantine_dir: str | None = None,
 ) -> Load:
-    """Add to the warehouse whatever in the landing zone it lacks; see ``load_documents``."""
+    """Add to the warehouse whatever in the landing zone it lacks; see ``load_landing``."""
     warehouse = Warehouse(spark, locations.warehouse, run_time)
-    documents = locations.landing_zone(spark).documents()
-    return Load(
-        warehouse, load_documents(warehouse, documents, steps=steps, quarantine_dir=quarantine_dir)
-    )
+    landing = locations.landing_zone(spark)
+    written = load_landing(warehouse, landing, steps=steps, quarantine_dir=quarantine_dir)
+    return Load(warehouse, written)
+
+
+def ingest_and_load_all(
+    spark: SparkSession,
+    locations: Locations,
+    sales: str | DataFrame,
+    interest_pulls: DataFrame,
+    listing_responses: DataFrame,
+    post_results: DataFrame,
+    *,
+    quarantine_dir: str,
+    run_time: datetime | None = None,
+    **ingest_options,
+) -> DataFrame:
+    """Land all four sources and load them; return ``account_for_records`` with ``refused``.
+
+    If the load is refused, the offending records go to ``quarantine_dir`` and the rest load.
+    """
+    landing = locations.landing_zone(spark)
+    with workspace(spark) as scratch:
+        exports = partial(ingest_sales_and_interest, scratch=scratch, **ingest_options)
+        ingests = {
+            "exports": partial(exports, landing, sales, interest_pulls),
+            "listings": partial(ingest_listing_responses, landing, listing_responses),
+            "posts": partial(ingest_post_results, landing, post_results),
+        }
+        run_together(spark, {key: partial(job, run_time=run_time) for key, job in ingests.items()})
+
+    tables = Warehouse(spark, locations.warehouse).tables
+    before = {name: table.read() for name, table in tables.items()}
+    load = partial(load_warehouse, spark, locations, run_time=run_time)
+    try:
+        written, refused = load().written, False
+    except LoadRefused as refusal:
+        log.warning("%s", refusal)
+        written, refused = load(quarantine_dir=quarantine_dir).written, True
+    account = account_for_records(landed_records(landing.documents()), before, written)
+    return account.selectExpr("source", f"{refused} AS refused", "* EXCEPT (source)")
 
 
 def refresh(
@@ -84,16 +133,17 @@ def refresh(
     interest_pulls: DataFrame,
     *,
     run_time: datetime | None = None,
-    **watchlist_options,
+    **ingest_options,
 ) -> tuple[Load, Build]:
     """The recurring run: ingest, load what is new, and rebuild the marts.
 
     A refused load raises ``LoadRefused`` and leaves the warehouse and the marts as they were.
     """
     landing = locations.landing_zone(spark)
-    ingest_sales_and_interest(
-        landing, sales, interest_pulls, run_time=run_time, **watchlist_options
-    )
+    with workspace(spark) as scratch:
+        ingest_sales_and_interest(
+            landing, sales, interest_pulls, run_time=run_time, scratch=scratch, **ingest_options
+        )
     load = load_warehouse(spark, locations, run_time=run_time)
     return load, build_marts(spark, locations.warehouse, locations.analytics)
 
@@ -107,10 +157,10 @@ def rebuild(
     interest_pulls: DataFrame,
     *,
     run_time: datetime | None = None,
-    **watchlist_options,
+    **ingest_options,
 ) -> tuple[Load, Build]:
     """Reset the warehouse to the curated lists, then ``refresh`` it."""
     initialize_warehouse(
         spark, locations.warehouse, curated_shoes, curated_drops, run_time=run_time
     )
-    return refresh(spark, locations, sales, interest_pulls, run_time=run_time, **watchlist_options)
+    return refresh(spark, locations, sales, interest_pulls, run_time=run_time, **ingest_options)

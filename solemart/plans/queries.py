@@ -1,13 +1,16 @@
 """Ready-made trial runs of the jobs: each reads a dataset folder and writes to scratch space."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from solemart.market import TRIAL_RUN_TIME
-from solemart.marts.models import Models
-from solemart.operators.frames import empty_frame, union_all
+from solemart.marts.models import Models, mart_table
+from solemart.operators.frames import empty_frame, run_together, union_all
 from solemart.plans import jobs
 from solemart.plans.build import build_marts
 from solemart.plans.ingest import (
@@ -15,6 +18,7 @@ from solemart.plans.ingest import (
     ingest_post_results,
     ingest_sales_and_interest,
 )
+from solemart.reports.dashboard import Dashboard
 from solemart.schemas import WAREHOUSE_TABLES
 from solemart.sources.dataset import read_table, read_tables, table_path
 from solemart.sources.envelopes import summarize_batches
@@ -25,7 +29,12 @@ from solemart.warehouse.store import SHOE_DEPENDANTS, Warehouse
 
 log = logging.getLogger(__name__)
 
-_PERFORMANCE = "mart_shoe_performance"
+_PERFORMANCE, _TRAJECTORY = "mart_shoe_performance", "mart_price_trajectory"
+_WINDOWS = {
+    "all": (),
+    "month": (date(2024, 9, 1), date(2024, 9, 30)),
+    "span": (date(2024, 9, 15), date(2024, 11, 15)),
+}
 
 
 def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +128,43 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_row_counts(build.published[_PERFORMANCE], new_sales=new_sales)
 
 
+def all_sources_load(
+    spark: SparkSession, data_dir: str, sales_limit: int | None = None
+) -> DataFrame:
+    """Ingest and load all four sources, quarantine what is refused, and account for each record."""
+    return jobs.ingest_and_load_all(
+        spark,
+        _copied_installation(spark, data_dir),
+        **_feeds(spark, data_dir),
+        **read_tables(spark, data_dir, "listing_responses", "post_results"),
+        quarantine_dir=scratch_folder(spark, "quarantine"),
+        run_time=TRIAL_RUN_TIME,
+        sales_limit=sales_limit,
+    )
+
+
+def dated_warehouse(
+    spark: SparkSession, data_dir: str, windows: Mapping[str, Sequence[date]] = _WINDOWS
+) -> DataFrame:
+    """Load and build a warehouse that is kept by month, and rank its shoes in some date windows.
+
+    Each ranking opens only the months that it overlaps. After a refused load the stored rows are
+    ranked, and a skipped trajectory mart gives no rows.
+    """
+    locations = _copied_installation(spark, data_dir)
+    Warehouse(spark, locations.warehouse).keep_by_month()
+    _load_unless_refused(spark, locations)
+    if _TRAJECTORY not in build_marts(spark, locations.warehouse, locations.analytics).published:
+        nothing = _empty_models(spark).mart_price_trajectory
+        mart_table(spark, locations.analytics, _TRAJECTORY).replace(nothing)
+    dashboard = Dashboard(spark, locations.warehouse, locations.analytics)
+    rankings = {name: partial(dashboard.ranking, *dates) for name, dates in windows.items()}
+    return union_all(
+        ranking.select(F.lit(name).alias("window_name"), "*")
+        for name, ranking in run_together(spark, rankings).items()
+    )
+
+
 def _curated(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return read_tables(spark, data_dir, "curated_shoes", "curated_drops")
 
@@ -154,5 +200,9 @@ def _load_unless_refused(
 def _no_performance(spark: SparkSession, count: str, reason: object) -> DataFrame:
     """Say why the performance mart was not built, and return its columns without rows."""
     log.error("No %s. %s", _PERFORMANCE, reason)
-    models = Models(lambda name: empty_frame(spark, WAREHOUSE_TABLES[name]))
+    models = _empty_models(spark)
     return with_row_counts(models.mart_shoe_performance, **{count: models.stg_sales})
+
+
+def _empty_models(spark: SparkSession) -> Models:
+    return Models(lambda name: empty_frame(spark, WAREHOUSE_TABLES[name]))

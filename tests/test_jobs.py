@@ -73,6 +73,9 @@ RUNS = (
     "warehouse_refresh orphaned_sale",
     "warehouse_load bad_file",
     "marts_build ordinary",
+    "dated_warehouse ordinary",
+    "dated_warehouse bad_file",
+    "dated_warehouse orphaned_sale",
 )
 
 
@@ -143,13 +146,33 @@ def test_a_build_counts_the_rows_and_failed_checks_of_every_model(results, duck)
         assert (row["row_count"], row["failed_checks"]) == (len(rows), failed.count(row["model"]))
 
 
+def test_keeping_tables_by_month_changes_no_ranking(results, duck):
+    expected = sql_result(duck, definition("window_rankings_after_load"))
+    assert_same_rows(results["dated_warehouse ordinary"], expected)
+
+
+def test_after_a_refused_load_the_stored_rows_are_ranked(results):
+    ranked = texts(results["dated_warehouse bad_file"], "window_name", "position", "search_term")
+    assert ranked == [("all", *row) for row in enumerate(["Delta", "Gamma", "Alpha", "Beta"], 1)]
+
+
+def test_a_rebuild_is_the_same_with_large_table_plans(spark, results, datasets, cluster_like):
+    rebuilt = queries.full_rebuild(spark, datasets["awkward"])
+    assert_same_rows(rebuilt, results["full_rebuild awkward"], ignore=["shoe_key"])
+
+
 def test_a_refused_load_inserts_nothing(results):
     assert texts(results["warehouse_load bad_file"], "inserted") == [(0,)] * 6
 
 
 @pytest.mark.parametrize(
     "run",
-    ["full_rebuild bad_pulls", "warehouse_refresh bad_file", "warehouse_refresh orphaned_sale"],
+    [
+        "full_rebuild bad_pulls",
+        "warehouse_refresh bad_file",
+        "warehouse_refresh orphaned_sale",
+        "dated_warehouse orphaned_sale",
+    ],
 )
 def test_a_refused_load_or_a_skipped_mart_gives_no_rows(results, run):
     ordinary = results[f"{run.split()[0]} ordinary"]

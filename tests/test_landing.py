@@ -7,7 +7,14 @@ from solemart.plans import ingest
 from solemart.quality.feeds import audit_documents
 from solemart.schemas import LANDED_RECORDS
 from solemart.sources.dataset import landed_documents, read_table
-from solemart.sources.envelopes import ARRIVAL, landed_records, read_records, summarize_batches
+from solemart.sources.envelopes import (
+    ARRIVAL,
+    batch_records,
+    landed_records,
+    read_records,
+    summarize_batches,
+    unreadable_files,
+)
 from solemart.sources.landing import LandingZone, file_documents
 from tests.support import assert_same_rows, envelope, frame, records, texts
 
@@ -45,10 +52,26 @@ def test_a_missing_or_empty_folder_has_no_records(spark, tmp_path):
         assert landed_records(LandingZone(spark, str(folder)).documents()).isEmpty()
 
 
-def test_unreadable_files_are_reported_by_name(spark, caplog):
-    found = read_records(documents(spark, "{", envelope("stockx", [{}])))
-    assert texts(found, "file_name") == [("stockx_01.json",)]
-    assert "Unreadable landed files: 1, starting with stockx_00.json" in caplog.text
+def test_every_unreadable_file_is_recorded_by_name(spark, caplog, tmp_path):
+    found = read_records(documents(spark, *["{"] * 12, envelope("stockx", [{}])), str(tmp_path))
+    assert texts(found, "file_name") == [("stockx_12.json",)]
+    assert texts(unreadable_files(spark, str(tmp_path)).read(), "file_name") == [
+        (f"stockx_{number:02}.json",) for number in range(12)
+    ]
+    assert f"Unreadable landed files: 12, listed in {tmp_path}" in caplog.text
+
+
+def test_values_are_rounded_once_and_only_if_they_are_of_their_type(spark):
+    body = """{"records": [
+        {"sold_price": 100.00499999999999999, "sold_date": "2024-01-01T99:99junk",
+         "title": {"a": 1}, "brand": ["b"]},
+        {"sold_price": 100.005, "sold_date": "2024-01-01T23:59:59.5+02:00",
+         "title": "{\\"title\\": [1]}", "brand": "[b]"}]}"""
+    found = landed_records(documents(spark, body))
+    assert texts(found, "sold_price", "sold_date", "title", "brand") == [
+        ("100.00", None, None, None),
+        ("100.01", "2024-01-01", '{"title": [1]}', "[b]"),
+    ]
 
 
 def test_a_bad_value_or_record_costs_only_itself(spark):
@@ -78,6 +101,10 @@ def test_the_audit_tells_broken_files_apart(spark):
         '{"records": [{}]': ("unreadable", None, None),
         '{"records": [{},]}': ("unreadable", None, None),
         '{"records": []}}': ("unreadable", None, None),
+        '{"records": []},"more":1': ("unreadable", None, None),
+        '{"records": []},"complete":true}': ("unreadable", None, None),
+        '{"records": [7]},"more":1': ("unreadable", None, None),
+        '"{}"': ("unreadable", None, None),
         '[{"records": []}]': ("unreadable", None, None),
         "null": ("unreadable", None, None),
         "": ("unreadable", None, None),
@@ -154,3 +181,41 @@ def test_without_sales_the_fallback_terms_get_batches_even_if_they_share_a_slug(
         ("trends", "Gale!", "gale", 1, "2024-09-01"),
         ("trends", "gale", "gale", 0, None),
     ]
+
+
+def test_long_slugs_get_folders_of_their_own_and_a_limit_counts_raw_rows(spark, tmp_path):
+    usable = {"sneaker_name": "Gale", "order_date": "1/1/24", "sale_price": "1"}
+    export = frame(spark, "sales_export", [{"row_id": 5}, {"row_id": 9, **usable}])
+    ingested = ingest.ingest_sales_and_interest(
+        LandingZone(spark, str(tmp_path)),
+        export,
+        frame(spark, "interest_pulls", []),
+        fallback_terms=["a" * 300 + "b", "a" * 300 + "c"],
+        sales_limit=1,
+    )
+    assert ingested.records.isEmpty()
+    assert len(list(tmp_path.glob("_runs/trends/*/slug=aaa*"))) == 2
+
+
+def test_wide_exports_are_landed_under_the_term_of_their_own_header(spark, tmp_path):
+    term = ' Gale "2.0",\n藍'
+    header = 'date," Gale ""2.0"",\n藍"'
+    first = f"{header},isPartial\r\n2024-01-02,7,\r\n2024-01-03,8,True\r\n,9,\r\n2024-01-04,n/a"
+    exports = [
+        (9, "GB", f"{header}\n2024-01-01,500\n\n2024-01-01,6\n"),
+        *[(1, None, first)] * 2,
+        (2, None, "date,isPartial"),
+        (3, None, "<html>Try again later</html>\n2024-01-01,1"),
+        (4, None, None),
+    ]
+    landing = LandingZone(spark, str(tmp_path))
+    exports = frame(spark, "pull_id long, geo string, body string", exports)
+    skipped = ingest.ingest_wide_exports(landing, exports).skipped
+    assert skipped == {"bad_export": 2, "partial": 1, "bad_line": 2}
+    assert texts(batch_records(landing.documents(), "trends")) == [
+        (term, 0, "2024-01-02", 7, "US"),
+        (term, 1, "2024-01-01", 500, "GB"),
+        (term, 2, "2024-01-01", 6, "GB"),
+    ]
+    batches = summarize_batches(landing.documents())
+    assert texts(batches, "search_term", "record_count") == [(term, 3), ("isPartial", 0)]
