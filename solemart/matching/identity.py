@@ -11,19 +11,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solemart.functions.columns import named
+from solemart.functions.text import null_if_empty
 from solemart.marts.enriched import shoe_catalog
 from solemart.matching.terms import with_main_shoe
-from solemart.matching.words import may_be_misspelt, near_spellings, plain_text, words_of
+from solemart.matching.words import (
+    bag_hash,
+    bag_sum,
+    may_be_misspelt,
+    near_spellings,
+    plain_text,
+    reduced,
+    words_of,
+)
 from solemart.operators.components import connected_components
 from solemart.operators.dedup import first_per_key
-from solemart.operators.frames import compute_once, run_together, union_all
+from solemart.operators.frames import compute_once, run_together
 from solemart.operators.joins import join_lookup
 from solemart.operators.sizes import measured
 from solemart.schemas import SHOE_ATTRIBUTES
 from solemart.sources.scratch import materialize
+from solemart.sources.tables import KeyedTable
 from solemart.warehouse.dimensions import with_row_counts
 from solemart.warehouse.store import KEYS, SHOE_DEPENDANTS, Warehouse
 
+_PROFILE_ATTRIBUTES = ("brand", "colorway", "gender")
+
 # Sellers' short forms, with the words they stand for.
 ABBREVIATIONS = {
     "blk": "black",
@@ -48,15 +60,33 @@ def find_identities(
 ) -> DataFrame:
     """Every shoe with ``main_shoe_key``, the best-selling of the shoes that are one product.
 
-    Terms match if they differ only in case, accents or punctuation. They also match if they
-    differ in word order, in ``abbreviations`` or by a slip in one long word, but then only if
-    the shoes concerned do not have different first release dates.
+    Terms that differ only in case, accents or punctuation are one spelling. Spellings match if
+    they differ in word order, in ``abbreviations`` or by a slip in one long word, and their
+    profiles (first release date, brand, colorway and gender) allow it:
+
+    * Spellings with the same profile are linked, but across a slip only if it has a release date.
+    * A group whose profile lacks some values joins a matching group that has them and agrees in the
+      rest, provided that there is exactly one.
+
+    So no product ever gets two different values from different spellings.
     """
-    keyed = materialize(_match_keys(shoe_catalog(shoes, drops), abbreviations), "match-keys")
-    agreeing = "min(shoe_key) < max(shoe_key) AND min(release_date) <=> max(release_date)"
-    shared = keyed.groupBy("match_key").agg(*named(first_shoe="min(shoe_key)", links=agreeing))
-    linked = join_lookup(keyed, shared.where("links"), ["match_key"], spread_by=["shoe_key"])
-    products = connected_components(linked.select("shoe_key", "first_shoe"))
+    terms = shoe_catalog(shoes, drops).withColumn("plain", plain_text("search_term"))
+    terms = measured(terms.where("plain <> ''"))
+    attributes = (F.min(null_if_empty(plain_text(name))) for name in _PROFILE_ATTRIBUTES)
+    profile = F.array(F.min("release_date").cast("string"), *attributes)
+    spellings = terms.groupBy("plain").agg(*named(spelling="min(shoe_key)", profile=profile))
+    spellings = materialize(spellings, "spellings")
+    respelt = join_lookup(terms, spellings, ["plain"], spread_by=["shoe_key"])
+
+    keyed = materialize(_match_keys(spellings, abbreviations), "match-keys")
+    shared = keyed.groupBy("match_key").agg(F.expr("min(spelling) < max(spelling) AS is_shared"))
+    keyed = materialize(
+        join_lookup(keyed, shared.where("is_shared"), ["match_key"], spread_by=["spelling"]),
+        "shared-keys",
+    )
+    groups = connected_components(_links_between_equals(keyed))
+    links = respelt.select("shoe_key", "spelling").union(groups).union(_attachments(keyed, groups))
+    products = connected_components(links)
     grouped = (
         with_row_counts(shoes, sales_count=fact_sales)
         .join(products.toDF("shoe_key", "product"), "shoe_key", "left")
@@ -71,6 +101,7 @@ def merge_shoes(
     """Fold each product's shoes into its main one, and return ``find_identities``' rows.
 
     Releases and facts are repointed before any shoe is removed, so a stop leaves no orphan.
+    Releases and interest points that then clash with another are kept in ``discarded_rows``.
     """
     shoes, drops, sales = map(warehouse.read, ("dim_shoes", "dim_drops", "fact_sales"))
     identities = materialize(find_identities(shoes, drops, sales, abbreviations), "identities")
@@ -84,32 +115,63 @@ def merge_shoes(
     return identities
 
 
-def _match_keys(catalog: DataFrame, abbreviations: Mapping[str, str]) -> DataFrame:
-    """Rows of ``shoe_key``, ``match_key`` and the ``release_date`` that a match must respect."""
+def discarded_rows(warehouse: Warehouse, name: str) -> KeyedTable:
+    """The rows that merges have taken out of a table, each with its ``former_shoe_key``."""
+    location = f"{warehouse.location}/discarded/{name}"
+    return KeyedTable(warehouse.spark, location, [KEYS[name].surrogate])
+
+
+def _match_keys(spellings: DataFrame, abbreviations: Mapping[str, str]) -> DataFrame:
+    """Each spelling's ``profile`` with every ``match_key``, and whether that allows a slip."""
     long_forms = F.map_from_arrays(F.lit(list(abbreviations)), F.lit(list(abbreviations.values())))
 
     def written_out(word: Column) -> Column:
         return F.coalesce(long_forms[word], word) if abbreviations else word
 
-    def keys(rows: DataFrame, kind: str, parts: str, *kept: str) -> DataFrame:
-        return rows.selectExpr("shoe_key", f"concat_ws(' ', '{kind}', {parts}) AS match_key", *kept)
-
     # "&" vanishes as punctuation, so "and" has to go too.
-    words = F.sort_array(F.transform(F.array_remove(words_of("plain"), "and"), written_out))
-    terms = catalog.withColumn("plain", plain_text("search_term")).where("plain <> ''")
-    worded = compute_once(terms, words=words)
+    words = F.transform(F.array_remove(words_of("plain"), "and"), written_out)
+    worded = compute_once(spellings, words=words)
+    worded = compute_once(worded, bag=bag_sum(F.transform("words", lambda word: bag_hash(word))))
     slips = (
-        worded.selectExpr("*", "posexplode(words) AS (place, word)")
+        worded.selectExpr("spelling", "profile", "bag", "explode(words) AS word")
         .where(may_be_misspelt(F.col("word")))
-        .withColumn("others", F.expr("filter(words, (word, index) -> index <> place)"))
-        .withColumn("spelling", F.explode(near_spellings(F.col("word"))))
+        .withColumn("others", reduced(F.col("bag") - bag_hash(F.col("word"))))
+        .select("spelling", "profile", "others", F.explode(near_spellings(F.col("word"))))
+        .selectExpr("spelling", "profile", "xxhash64(others, col) AS match_key", "true AS is_slip")
+    )
+    return slips.union(worded.selectExpr("spelling", "profile", "bag", "false"))
+
+
+def _links_between_equals(keyed: DataFrame) -> DataFrame:
+    """From each spelling to the first one with the same key and the same profile."""
+    same = ["match_key", "profile"]
+    vouched = keyed.where("NOT is_slip OR profile[0] IS NOT NULL")
+    firsts = vouched.groupBy(*same).agg(F.min("spelling").alias("first"))
+    return join_lookup(vouched, firsts, same, spread_by=["spelling"]).select("spelling", "first")
+
+
+def _attachments(keyed: DataFrame, groups: DataFrame) -> DataFrame:
+    """From each group to the only one that shares a key with it and has a fuller profile.
+
+    Every group offers itself under each profile that blanking some of its values would give.
+    """
+    grouped = keyed.join(groups.toDF("spelling", "group"), "spelling", "left").selectExpr(
+        "match_key", "profile", "coalesce(group, spelling) AS group"
+    )
+    masks = f"sequence(1, {2 ** (len(_PROFILE_ATTRIBUTES) + 1) - 1})"
+    blanked = "mask -> transform(profile, (value, i) -> IF(bit_get(mask, i) = 0, value, NULL))"
+    offers = (
+        grouped.selectExpr("*", f"explode(array_distinct(transform({masks}, {blanked}))) AS offer")
+        .where("offer <> profile")
+        .groupBy("match_key", F.col("offer").alias("profile"))
+        .agg(*named(lowest="min(group)", highest="max(group)"))
     )
-    return union_all(
-        [
-            keys(terms, "same text:", "plain"),
-            keys(worded, "same words:", "words", "release_date"),
-            keys(slips, "one slip:", "spelling, others", "release_date"),
-        ]
+    return (
+        join_lookup(grouped, offers, ["match_key", "profile"], spread_by=["group"])
+        .groupBy("group")
+        .agg(*named(lowest="min(lowest)", highest="max(highest)"))
+        .where("lowest = highest")
+        .select("group", "lowest")
     )
 
 
@@ -120,11 +182,16 @@ def _repoint(warehouse: Warehouse, name: str, variants: DataFrame) -> None:
     rows = (
         join_lookup(stored, mains, ["shoe_key"], "left", spread_by=[keys.surrogate])
         .withColumn("moved", F.expr("shoe_key <> main_shoe_key"))
+        .withColumn("former_shoe_key", F.col("shoe_key"))
         .withColumn("shoe_key", F.coalesce("main_shoe_key", "shoe_key"))
     )
     if "shoe_key" in keys.natural:
         merged, others = rows.where("moved IS NOT NULL"), rows.where("moved IS NULL")
-        rows = others.unionByName(first_per_key(merged, keys.natural, ["moved", keys.surrogate]))
+        merged = measured(merged)
+        kept = first_per_key(merged, keys.natural, ["moved", keys.surrogate])
+        lost = merged.join(kept, keys.surrogate, "left_anti")
+        discarded_rows(warehouse, name).upsert(lost.select(*stored.columns, "former_shoe_key"))
+        rows = others.unionByName(kept)
     warehouse.tables[name].replace(rows.select(*stored.columns))
 
 

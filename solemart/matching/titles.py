@@ -54,7 +54,7 @@ def _phrases(rows: DataFrame, key: str, text: str, forgiving: bool) -> DataFrame
     three_words = "xxhash64(word, words[place + 1], words[place + 2])"
     phrases = F.array(F.xxhash64(word), F.expr(f"IF(place + 2 < size(words), {three_words}, NULL)"))
     if forgiving:
-        slips = F.transform(near_spellings(word), lambda spelling: F.xxhash64(spelling))
+        slips = near_spellings(word)
         phrases = F.when(may_be_misspelt(word), F.concat(phrases, slips)).otherwise(phrases)
     return (
         compute_once(rows, words=words_of(plain_text(text)))

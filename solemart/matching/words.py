@@ -5,11 +5,15 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from solemart.functions.columns import ColumnOrName
+from solemart.functions.columns import ColumnOrName, using
 
 # Words shorter than this, and words with digits, differ on purpose: "Low" is not "Lot".
 MIN_TYPO_LENGTH = 6
 
+# Spellings of more letters than this are never written out.
+_LONGEST_WRITTEN = 32
+_HASH_MODULUS = 2**60
+
 # Latin letters that are a plain letter plus an accent, with that letter.
 _PLAIN_LETTERS = {
     letter: parts[0]
@@ -19,11 +23,14 @@ _PLAIN_LETTERS = {
 
 
 def plain_text(text: ColumnOrName) -> Column:
-    """Lower-case words without accents or apostrophes, separated by single spaces."""
+    """Lower-case words without accents or apostrophes, separated by single spaces.
+
+    A decimal number stays one word.
+    """
     # Characters past the end of the replacements, here the apostrophes, are deleted.
     accented, plain = "".join(_PLAIN_LETTERS) + "'’", "".join(_PLAIN_LETTERS.values())
     letters = F.translate(F.lower(text), accented, plain)
-    return F.trim(F.regexp_replace(letters, r"[^\p{L}\p{M}\p{N}]+", " "))
+    return F.trim(F.regexp_replace(letters, r"(?:(?!(?<=\d)\.\d)[^\p{L}\p{M}\p{N}])++", " "))
 
 
 def words_of(plain: ColumnOrName) -> Column:
@@ -37,9 +44,52 @@ def may_be_misspelt(word: Column) -> Column:
 
 
 def near_spellings(word: Column) -> Column:
-    """A word, and the word with each letter left out in turn.
+    """Hashes of a word, and of the word with each letter left out in turn.
 
-    Two words share one of these when a letter was dropped, added, changed or moved.
+    Two words share one of these when a letter was dropped, added, changed or moved. The work is
+    linear in the word's length: a long spelling is hashed as a sum over its runs of three letters,
+    of which leaving out a letter changes only a few.
     """
-    places = F.sequence(F.lit(1), F.length(word) + 1)
-    return F.transform(places, lambda place: F.overlay(word, F.lit(""), place, 1))
+    length = F.length(word)
+    written = F.transform(
+        F.sequence(F.lit(1), length), lambda place: F.xxhash64(F.overlay(word, F.lit(""), place, 1))
+    )
+    summed = using(F.split(F.concat(F.lit("  "), word, F.lit("  ")), ""), _summed_spellings)
+    return (
+        F.when(length <= _LONGEST_WRITTEN, F.array_prepend(written, F.xxhash64(word)))
+        .when(length == _LONGEST_WRITTEN + 1, F.array_prepend(written, summed[0]))
+        .otherwise(summed)
+    )
+
+
+def bag_hash(*values: Column) -> Column:
+    """A hash that can be added to and subtracted from a ``bag_sum``."""
+    return F.pmod(F.xxhash64(*values), F.lit(_HASH_MODULUS))
+
+
+def bag_sum(hashes: Column) -> Column:
+    """A hash of a list of ``bag_hash`` values in any order."""
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, each: reduced(total + each))
+
+
+def reduced(total: Column) -> Column:
+    """Sums and differences of a few bag hashes, as a bag hash."""
+    return F.pmod(total, F.lit(_HASH_MODULUS))
+
+
+def _summed_spellings(letters: Column) -> Column:
+    """The word's own hash and then the others, from its letters with two spaces on each side."""
+
+    def run(place: Column, *steps: int) -> Column:
+        return bag_hash(*(letters[place + step] for step in steps))
+
+    def spellings(whole: Column) -> Column:
+        def without(place: Column) -> Column:
+            lost = run(place, -2, -1, 0) + run(place, -1, 0, 1) + run(place, 0, 1, 2)
+            return reduced(whole - lost + run(place, -2, -1, 1) + run(place, -1, 1, 2))
+
+        return F.array_prepend(F.transform(F.sequence(F.lit(2), last), without), whole)
+
+    last = F.size(letters) - 3
+    runs = F.transform(F.sequence(F.lit(0), last), lambda place: run(place, 0, 1, 2))
+    return using(bag_sum(runs), spellings)

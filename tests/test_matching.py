@@ -1,10 +1,15 @@
 """Merging shoes and matching titles. The names, misspelt ones too, are made up."""
 
+import time
+
 import pytest
+from pyspark.sql import functions as F
 
 from solemart.matching import queries
-from solemart.matching.identity import merge_shoes
+from solemart.matching.identity import discarded_rows, find_identities, merge_shoes
 from solemart.matching.titles import learn_phrases, match_titles
+from solemart.matching.words import near_spellings
+from solemart.models.evaluation import HOLDOUT_START
 from solemart.warehouse.store import trial_warehouse
 from tests import golden
 from tests.support import frame, texts, write_dataset
@@ -73,6 +78,54 @@ def test_merging_repoints_rows_and_keeps_natural_keys_unique(merged):
     assert texts(read("fact_search_interest"), "shoe_key", "interest") == [(2, 1)]
 
 
+def test_rows_that_clash_in_a_merge_are_kept_aside(merged):
+    releases, points = (
+        discarded_rows(merged[0], name).read() for name in ("dim_drops", "fact_search_interest")
+    )
+    assert texts(releases, "former_shoe_key", "shoe_key", "retail_price") == [(1, 2, "100.00")]
+    assert texts(points, "former_shoe_key", "interest") == [(3, 3)]
+
+
+def test_products_that_differ_are_never_linked_even_through_a_third(spark, cluster_like):
+    # Term, release year and colorway; each inner list is one product.
+    products = [
+        [("Gale Brambl", 2020, None)],
+        [("Gale Brambe", 2023, None)],
+        [("Gale Bramble", None, None)],
+        [("Ridge High Pine", 2020, None), ("Pine Ridge High", 2020, "Pine")],
+        [("High Pine Ridge", 2021, None)],
+        [("Dune 9.5 Low", None, None), ("Low Dune 9.5", None, None)],
+        [("Dune 5.9 Low", None, None)],
+        [("Heron Yellow", None, None)],
+        [("Heron Mellow", None, None)],
+        [("Comet Copper", 2020, "Copper"), ("Comet Coppper", 2020, "COPPER")],
+        [("Comet Cooper", 2020, "Slate")],
+        [("Tarro Meadow", 2020, "Slate"), ("Tarro Maedow", None, None)],
+    ]
+    shoes, drops, expected = [], [], {}
+    for product in products:
+        main = len(shoes)
+        for key, (term, year, colorway) in enumerate(product, main):
+            shoes.append({"shoe_key": key, "search_term": term, "colorway": colorway})
+            drops += [(key, key, f"{year}-01-01", 1, "general", "US")] if year else []
+            expected[key] = main
+    tables = {"dim_shoes": shoes, "dim_drops": drops, "fact_sales": []}
+    found = find_identities(*(frame(spark, name, rows) for name, rows in tables.items()))
+    assert dict(texts(found, "shoe_key", "main_shoe_key")) == expected
+
+
+@pytest.mark.parametrize("length", [8, 32, 33, 34, 32_000])
+def test_a_slip_anywhere_in_a_word_of_any_length_is_found_quickly(spark, length):
+    word = "".join(chr(0x4E00 + number * number % 9973) for number in range(length))
+    middle = length // 2
+    slips = [word[1:], word[:-1], word + "x", word[:middle] + "x" + word[middle + 1 :]]
+    words = frame(spark, "word string", [(each,) for each in (word, *slips, word[1:-1] + "xy")])
+    started = time.monotonic()
+    own, *near, far = (set(row[0]) for row in words.select(near_spellings(F.col("word"))).collect())
+    assert all(own & each for each in near) and not own & far
+    assert time.monotonic() - started < 20
+
+
 def test_merging_again_finds_nothing(merged):
     assert merge_shoes(merged[0]).where("variant_count > 1").isEmpty()
 
@@ -103,6 +156,9 @@ def test_titles_are_matched_by_their_most_specific_phrase(spark):
     assert dict(texts(match_titles(titles, phrases), "title", "predicted_shoe_key")) == cases
 
 
-def test_held_out_titles_are_mostly_matched_rightly(spark, data_dir):
+def test_held_out_titles_are_mostly_matched_rightly(spark, data_dir, duck, cluster_like):
     matches = queries.listing_shoe_match(spark, data_dir).collect()
+    held_out = f"""SELECT sale_key, shoe_key FROM fact_sales SEMI JOIN dim_shoes USING (shoe_key)
+                   WHERE source = 'ebay' AND title IS NOT NULL AND sold_date >= '{HOLDOUT_START}'"""
+    assert sorted(row[:2] for row in matches) == sorted(duck.sql(held_out).fetchall())
     assert sum(row.shoe_key == row.predicted_shoe_key for row in matches) > 0.9 * len(matches)
