@@ -6,14 +6,13 @@ whose outcomes are known, train a logistic regression that then scores the lates
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solemart.functions.columns import named
 from solemart.functions.dates import month_of
 from solemart.models.features import hype, log_multiple
-from solemart.models.regression import fit_regression
+from solemart.models.regression import Regression, fit_regression
 from solemart.operators.frames import union_all
 
 _FEATURES = {
@@ -67,13 +66,13 @@ def quarter_snapshots(
     )
 
 
-def fit_risk(snapshots: DataFrame) -> PipelineModel:
+def fit_risk(snapshots: DataFrame) -> Regression:
     """Learn from the snapshots of finished quarters."""
     examples = snapshots.withColumn("label", F.expr("double(fell_below)")).dropna(subset="label")
     return fit_regression(examples, list(_FEATURES), family="binomial")
 
 
-def score_risk(model: PipelineModel, snapshots: DataFrame) -> DataFrame:
+def score_risk(model: Regression, snapshots: DataFrame) -> DataFrame:
     """Each snapshot's ``risk``, from 0 to 1, beside its outcome."""
     risk = F.round("prediction", 6).alias("risk")
     return model.transform(snapshots).select("shoe_key", "fell_below", risk)

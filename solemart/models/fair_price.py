@@ -8,13 +8,12 @@ or no sales leans on the level of its brand.
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solemart.functions.columns import named
 from solemart.models.features import hype
-from solemart.models.regression import fit_regression
+from solemart.models.regression import Regression, fit_regression
 from solemart.operators.joins import join_lookup
 from solemart.operators.quantiles import median, value_counts
 from solemart.operators.sizes import measured
@@ -59,7 +58,7 @@ _MIN_WEIGHT = 1e-3
 class FairPriceModel:
     """The market-wide regression, and each shoe's ``level`` with its number of ``sales``."""
 
-    effects: PipelineModel
+    effects: Regression
     levels: DataFrame
 
     @classmethod
@@ -89,7 +88,8 @@ class FairPriceModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FairPriceModel":
         """Read a model that ``save`` stored."""
-        return cls(PipelineModel.load(f"{folder}/effects"), Table(spark, f"{folder}/levels").read())
+        effects = Regression.load(spark, f"{folder}/effects")
+        return cls(effects, Table(spark, f"{folder}/levels").read())
 
     def predict(self, enriched: DataFrame) -> DataFrame:
         """Add ``predicted_price``, to the cent, to enriched sales without reading their prices."""

@@ -1,13 +1,12 @@
 """The premium that a shoe will command in its first month, predicted before any sale."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solemart.functions.columns import named
 from solemart.marts.enriched import having_premium
 from solemart.models.features import clamp, log_multiple
-from solemart.models.regression import fit_regression
+from solemart.models.regression import Regression, fit_regression
 from solemart.operators.frames import union_all
 from solemart.operators.joins import join_lookup
 from solemart.operators.quantiles import median, value_counts
@@ -52,13 +51,13 @@ def launch_features(catalog: DataFrame, posts: DataFrame, interest: DataFrame) -
     return released.join(early, "shoe_key", "left").fillna(0, list(_NUMBERS))
 
 
-def fit_launch(launched: DataFrame) -> PipelineModel:
+def fit_launch(launched: DataFrame) -> Regression:
     """Learn from rows of ``launch_features`` that have their ``actual_premium``."""
     examples = launched.withColumn("label", log_multiple("actual_premium"))
     return fit_regression(examples, _NUMBERS, _CATEGORIES)
 
 
-def predict_launch(model: PipelineModel, features: DataFrame) -> DataFrame:
+def predict_launch(model: Regression, features: DataFrame) -> DataFrame:
     """Add ``predicted_premium`` to rows of ``launch_features``."""
     predicted = F.round(F.expm1(clamp(F.col("prediction"), _MAX_LOG_MULTIPLE)), 6)
     return model.transform(features).select(*features.columns, predicted.alias("predicted_premium"))

@@ -5,7 +5,6 @@ Models, predictions and scores go to a new ``folder``, by default in scratch spa
 
 from datetime import date, timedelta
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from solemart.marts.staging import from_home_geo, in_home_currency
 from solemart.models import below_retail, launch, segments, weekly_forecast
 from solemart.models.evaluation import HOLDOUT_START, Backtest, median_error
 from solemart.models.fair_price import PRICING_COLUMNS, FairPriceModel, with_median_baseline
+from solemart.models.regression import Regression
 from solemart.operators.quantiles import median, value_counts
 from solemart.schemas import FRACTION
 from solemart.sources.scratch import materialize
@@ -34,7 +34,7 @@ def premium_forecast(
 
     weekly_forecast.fit_forecast(past).save(backtest.model_dir)
     return backtest.report(
-        weekly_forecast.forecast(PipelineModel.load(backtest.model_dir), later),
+        weekly_forecast.forecast(Regression.load(spark, backtest.model_dir), later),
         model_error=median_error("predicted_premium - actual_premium"),
         naive_error=median_error("naive_premium - actual_premium"),
     )

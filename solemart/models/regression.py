@@ -1,17 +1,50 @@
 """Linear and logistic regressions that can be fitted to any table, however odd or small."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from solemart.operators.frames import literal_frame, union_all
+from solemart.operators.joins import join_lookup
+from solemart.sources import filesystem
+from solemart.sources.scratch import materialize
 
 _RIDGE = 1e-3
 _NEUTRAL_WEIGHT = 1e-6
-_BUCKETS_PER_CATEGORY = 1000
+# A category's effect is shrunk as if it also had this much weight of perfectly average examples.
+_PRIOR_WEIGHT = 3
+
+
+@dataclass(frozen=True)
+class Regression:
+    """A fitted regression. ``effects`` has, per category column, a table with a row per value."""
+
+    pipeline: PipelineModel
+    effects: Mapping[str, DataFrame]
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add ``prediction``. A value of a category that no example had has no effect."""
+        for name, effects in self.effects.items():
+            rows = _with_effect(rows, name, effects)
+        return self.pipeline.transform(rows)
+
+    def save(self, folder: str) -> None:
+        """Store the model in a new folder."""
+        self.pipeline.save(f"{folder}/pipeline")
+        for name, effects in self.effects.items():
+            effects.write.parquet(f"{folder}/categories/{name}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Regression":
+        """Read a model that ``save`` stored."""
+        names = filesystem.child_names(spark, f"{folder}/categories")
+        effects = {name: spark.read.parquet(f"{folder}/categories/{name}") for name in names}
+        return cls(PipelineModel.load(f"{folder}/pipeline"), effects)
 
 
 def fit_regression(
@@ -19,41 +52,46 @@ def fit_regression(
     numbers: Sequence[str],
     categories: Sequence[str] = (),
     family: str = "gaussian",
-) -> PipelineModel:
+) -> Regression:
     """Fit ``label`` by a ridge regression that writes ``prediction``; logistic if "binomial".
 
     Rows may carry a ``weight``, and ``numbers`` must not be null. Two all but weightless
     neutral rows are added, so that there is a model even with no examples or only one outcome.
+
+    Every value of a category, ignoring case, has an effect of its own: the mean of what the
+    categories before it leave unexplained. Effects are joined from a table and enter as one more
+    number, so there may be any number of values.
     """
     weight = "weight" if "weight" in examples.columns else "1D AS weight"
     examples = examples.selectExpr("label", weight, *numbers, *categories)
     labels = (0, 1) if family == "binomial" else (-1, 1)
     rows = [{"label": label, "weight": _NEUTRAL_WEIGHT} for label in labels]
     neutral = literal_frame(examples.sparkSession, rows, "label double, weight double")
-    training = union_all([examples, neutral]).fillna(0, list(numbers)).cache()
+    training = union_all([examples, neutral]).fillna(0, list(numbers))
+    training, effects = materialize(training, "examples"), {}
 
-    indicators = [f"{name}_indicator" for name in categories]
+    for name in categories:
+        unexplained = F.expr(" - ".join(["label", *(f"{other}_effect" for other in effects)]))
+        mean = training.agg(F.sum(F.col("weight") * unexplained) / F.sum("weight")).first()[0]
+        effect = F.sum(F.col("weight") * (unexplained - mean)) / (F.sum("weight") + _PRIOR_WEIGHT)
+        by_value = training.groupBy(_value_of(name).alias("_value"))
+        effects[name] = materialize(by_value.agg(effect.alias(f"{name}_effect")), "effects")
+        training = _with_effect(training, name, effects[name])
+
+    inputs = [*numbers, *(f"{name}_effect" for name in categories)]
     stages = [
-        *(_encoders(categories, indicators) if categories else []),
-        VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features"),
+        VectorAssembler(inputCols=inputs, outputCol="features"),
         GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE, tol=1e-4),
     ]
-    try:
-        return Pipeline(stages=stages).fit(training)
-    finally:
-        training.unpersist()
-
-
-def _encoders(categories: Sequence[str], indicators: list[str]) -> list:
-    """One-hot encoding that ignores case. Hashing first bounds the size of the model."""
-    buckets = [f"{name}_bucket" for name in categories]
-    indexes = [f"{name}_index" for name in categories]
-    hashed = ", ".join(
-        f"pmod(hash(lower({name})), {_BUCKETS_PER_CATEGORY}) AS {name}_bucket"
-        for name in categories
-    )
-    return [
-        SQLTransformer(statement=f"SELECT *, {hashed} FROM __THIS__"),
-        StringIndexer(inputCols=buckets, outputCols=indexes, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexes, outputCols=indicators),
-    ]
+    return Regression(Pipeline(stages=stages).fit(training), effects)
+
+
+def _value_of(category: str) -> Column:
+    """The value in lower case. No such value equals the one that stands for null."""
+    return F.coalesce(F.lower(category), F.lit("NULL"))
+
+
+def _with_effect(rows: DataFrame, category: str, effects: DataFrame) -> DataFrame:
+    valued = rows.withColumn("_value", _value_of(category))
+    joined = join_lookup(valued, effects, ["_value"], "left", spread_by=rows.columns)
+    return joined.fillna({f"{category}_effect": 0}).drop("_value")

@@ -5,7 +5,6 @@ regression then corrects it for momentum, for excitement that has worn off since
 and for forum and search activity.
 """
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +12,7 @@ from solemart.functions.columns import named
 from solemart.functions.dates import week_of
 from solemart.functions.figures import mean
 from solemart.models.features import clamp, hype, log_multiple
-from solemart.models.regression import fit_regression
+from solemart.models.regression import Regression, fit_regression
 from solemart.schemas import FRACTION
 
 _FEATURES = {
@@ -71,13 +70,13 @@ def weekly_features(activity: DataFrame) -> DataFrame:
     )
 
 
-def fit_forecast(features: DataFrame) -> PipelineModel:
+def fit_forecast(features: DataFrame) -> Regression:
     """Learn from past rows of ``weekly_features`` how a week departs from the recent level."""
     surprise = clamp(log_multiple("actual_premium") - F.col("level"), _MAX_SURPRISE)
     return fit_regression(features.withColumn("label", surprise), list(_FEATURES))
 
 
-def forecast(model: PipelineModel, features: DataFrame) -> DataFrame:
+def forecast(model: Regression, features: DataFrame) -> DataFrame:
     """Each week's predicted premium, beside the actual one and that of the last week with sales."""
     predicted = F.expm1(F.col("level") + clamp(F.col("prediction"), _MAX_SURPRISE))
     return model.transform(features).select(*_WEEK, *named(predicted_premium=F.round(predicted, 6)))

@@ -12,6 +12,7 @@ from solemart.marts.queries import sales_enriched
 from solemart.models import queries
 from solemart.models.fair_price import FairPriceModel
 from solemart.models.segments import segment_centres, segment_shoes
+from solemart.models.regression import fit_regression
 from solemart.operators.frames import run_together
 from solemart.schemas import WAREHOUSE_TABLES
 from solemart.sources.dataset import table_path
@@ -66,6 +67,8 @@ def test_every_model_scores_the_right_rows(results, data_dir):
 @pytest.mark.parametrize("dataset", ["awkward_dir", "empty_dir"])
 def test_every_model_copes_with_unusual_tables(request, spark, dataset):
     data_dir = request.getfixturevalue(dataset)
+    if dataset == "awkward_dir":
+        request.getfixturevalue("cluster_like")
     assert_right_rows(run_models(spark, data_dir), data_dir)
 
 
@@ -161,3 +164,12 @@ def test_few_distinct_shoes_each_get_a_segment(spark, kinds):
     )
     centres = segment_centres(segment_shoes(performance))
     assert texts(centres, "segment", "avg_pct_premium") == [(kind, kind) for kind in range(kinds)]
+
+
+def test_thousands_of_categories_each_keep_their_own_effect(spark, cluster_like):
+    examples = spark.range(5000).selectExpr(
+        "'Brand ' || id AS brand", "double(id % 7) AS label", "100D AS weight", "id % 2 AS odd"
+    )
+    model = fit_regression(examples, ["odd"], ["brand"])
+    errors = model.transform(examples.selectExpr("upper(brand) AS brand", "label", "odd"))
+    assert errors.where("abs(prediction - label) > 0.05").isEmpty()
