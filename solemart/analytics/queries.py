@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solemart.analytics import ageing, comparisons, demand, prices, restocks, sketches
+from solemart.analytics import ageing, comparisons, currency, demand, prices, restocks, sketches
 from solemart.analytics.price_index import monthly_price_index
 from solemart.analytics.rescale import chain_pulls
 from solemart.cleansing.export import accepted_sales
 from solemart.market import EXPORT_SOURCE
+from solemart.marts.enriched import enrich_sales
+from solemart.marts.models import Models
 from solemart.marts.queries import (
     primary_drop,
     sales_enriched,
@@ -154,3 +156,21 @@ def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 def trajectory_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fair, repeatable sample of up to 200 sales per shoe, small enough to chart."""
     return sketches.sample_per_shoe(stg_sales(spark, data_dir))
+
+
+def sales_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale's price and premium in dollars, at the latest rate up to its day."""
+    models = Models.of_dataset(spark, data_dir)
+    rates = currency.daily_rates(read_table(spark, data_dir, "exchange_rates"))
+    enriched = enrich_sales(models.stg_sales, models.catalog)
+    return currency.in_dollars(enriched, currency.rates_in_force(models.stg_sales, rates)).select(
+        "sale_key",
+        "shoe_key",
+        "sold_date",
+        "currency",
+        "sold_price",
+        "rate_date",
+        "units_per_usd",
+        "usd_price",
+        "usd_pct_premium",
+    )
