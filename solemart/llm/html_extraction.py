@@ -90,11 +90,11 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
     def region(html: str) -> tuple[int | None, int | None]:
         tokens = page_tokens(html)
         scores = [
-            token.count * (token.kind in (WORDS, LINK_WORDS)) if view == _WITHIN else -math.inf
+            len(token.text) + 1 if view == _WITHIN else -math.inf
             for token, view in zip(tokens, _views(tokens), strict=True)
         ]
         run = tokens[best_run(scores)]
-        return (run[0].start, run[-1].start + len(run[-1].text)) if run else (None, None)
+        return (run[0].start, run[-1].start + (len(run[-1].text) or 1)) if run else (None, None)
 
     return with_measures(
         pages,
