@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from solemart.llm.arrays import cuts, list_offsets, list_sums, offsets_of
+from solemart.llm.arrays import as_lists, cuts, list_offsets, list_sums, offsets_of
 from solemart.llm.batches import byte_lengths, whole_text, with_measures
 
 # The more text is taken at once, the more often its words repeat.
@@ -21,7 +22,11 @@ ENCODING_SLICE_BYTES = 6 << 20
 
 # The library needs a few hundred bytes of memory for each byte that it is given.
 _LIBRARY_BATCH_BYTES = 1 << 16
-_MEMO_BYTES = 64 << 20
+_MEMO_BYTES = 96 << 20
+
+# Pieces like these can be put end to end in any order, and would be split at the same places.
+_JOINABLE = r"(?s)^[ \n].*[\pL\pN\pP\pS]\z"
+_PIECES_PER_RUN = 128
 
 # Unicode's white space, and a vowel separator that older versions of Unicode count as such.
 _WHITE_SPACE = [*filter(str.isspace, map(chr, range(0x3001))), chr(0x180E)]
@@ -77,11 +82,14 @@ class Encoder:
     """
 
     def __init__(self, content: bytes, kind: str) -> None:
-        self._encode_batch = _load(content, kind)
+        self._encode_batch, spelled_lengths = _load(content, kind)
         self._forget()
+        whole = _flattened(self._encode_batch([_PROBE]))
         pieces, _ = _split(pa.array([_PROBE]))
-        piecewise = list(chain.from_iterable(self._encode_batch(pieces.to_pylist())))
-        self.splits = [piecewise] == self._encode_batch([_PROBE])
+        self.splits = np.array_equal(self._encode_singly(pieces).flatten(), whole)
+        # A byte-level vocabulary spells each byte of a token as one character.
+        is_byte_level = self.splits and spelled_lengths[whole].sum() == len(_PROBE.encode())
+        self._token_bytes = spelled_lengths if is_byte_level else None
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
@@ -110,35 +118,55 @@ class Encoder:
         places[wanted_as[known]] = known
 
         unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._pieces) + np.arange(len(unknown))
-        fresh = distinct.take(unknown)
-        encoded = [
-            pa.array(self._encode_batch(fresh[batch].to_pylist()), self._ids.type)
-            for batch in cuts(byte_lengths(fresh), _LIBRARY_BATCH_BYTES)
-        ]
-        self._pieces, self._ids = (
-            pa.concat_arrays([self._pieces, fresh]),
-            pa.concat_arrays([self._ids, *encoded]),
-        )
+        if self._token_bytes is None:
+            joinable = np.zeros(len(unknown), bool)
+        else:
+            joinable = np.asarray(pc.match_substring_regex(distinct.take(unknown), _JOINABLE))
+        pieces, ids = [self._pieces], [self._ids]
+        for chosen, encode in ((joinable, self._encode_joined), (~joinable, self._encode_singly)):
+            fresh = distinct.take(unknown[chosen])
+            places[unknown[chosen]] = sum(map(len, pieces)) + np.arange(len(fresh))
+            pieces.append(fresh)
+            ids += (encode(fresh[part]) for part in cuts(byte_lengths(fresh), _LIBRARY_BATCH_BYTES))
+        self._pieces, self._ids = pa.concat_arrays(pieces), pa.concat_arrays(ids)
         return self._ids.take(places)
 
+    def _encode_singly(self, pieces: pa.Array) -> pa.ListArray:
+        encoded = self._encode_batch(pieces.to_pylist())
+        return as_lists(_flattened(encoded), offsets_of(np.fromiter(map(len, encoded), int)))
+
+    def _encode_joined(self, pieces: pa.Array) -> pa.ListArray:
+        """Encode runs of pieces as one text, which is faster, and part the ids by their bytes."""
+        runs = np.append(np.arange(0, len(pieces), _PIECES_PER_RUN), len(pieces))
+        ids = _flattened(self._encode_batch(pc.binary_join(as_lists(pieces, runs), "").to_pylist()))
+        token_starts = offsets_of(self._token_bytes[ids])
+        return as_lists(ids, np.searchsorted(token_starts, offsets_of(byte_lengths(pieces))))
+
     def _forget(self) -> None:
         self._pieces = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
 
-def _load(content: bytes, kind: str) -> Callable[[list[str]], list[list[int]]]:
-    """The library's batch encoder, on one thread, as Spark already uses every core."""
+def _load(content: bytes, kind: str) -> tuple[Callable[[list[str]], list[list[int]]], np.ndarray]:
+    """The library's batch encoder, on one thread, and the characters in each token's spelling."""
     if kind == ".model":
         processor = SentencePieceProcessor(model_proto=content)
-        return lambda texts: processor.encode(texts, num_threads=1)
+        lengths = np.array([len(processor.id_to_piece(each)) for each in range(len(processor))])
+        return partial(processor.encode, num_threads=1), lengths
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda texts: [
-        encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    ]
+
+    def encode_batch(texts: list[str]) -> list[list[int]]:
+        return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    spellings = map(tokenizer.id_to_token, range(max(tokenizer.get_vocab().values()) + 1))
+    return encode_batch, np.array([len(spelling or "") for spelling in spellings])
+
+
+def _flattened(encoded: list[list[int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(encoded), np.uint32)
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
