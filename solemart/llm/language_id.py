@@ -11,11 +11,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from solemart.llm.arrays import find, list_sums, offsets_of, owners_of, ranges, run_offsets, tally
-from solemart.llm.batches import Columns, map_batches, text_slices, whole_text, with_measures
+from solemart.llm.batches import (
+    Columns,
+    map_batches,
+    stored,
+    text_slices,
+    whole_text,
+    with_measures,
+)
 from solemart.operators.dedup import top_per_key
 
 UNDETERMINED = "und"
@@ -26,6 +33,7 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _WORD_EDGE = ord("_")
 _CHUNK_CHARACTERS = 1 << 20
 _COUNTS_PER_FLUSH = 1 << 21
+_GRADES_PER_DOUBLING = 8
 
 
 @dataclass(frozen=True)
@@ -81,7 +89,7 @@ def fit_language_profiles(docs: DataFrame, size: int = 1000) -> LanguageProfiles
         .groupBy("lang", "ngram")
         .agg(F.sum("n").alias("n"))
     )
-    top = top_per_key(counts, ["lang"], [F.desc("n"), "ngram"], size).toArrow()
+    top = _most_frequent(stored(counts, "ngram-counts"), size).toArrow()
     languages, language = np.unique(top["lang"].to_numpy(), return_inverse=True)
     ngrams, ngram = np.unique(top["ngram"].to_numpy().astype(np.uint32), return_inverse=True)
     ranks = np.full((len(languages), len(ngrams)), -1, np.int32)
@@ -89,6 +97,21 @@ def fit_language_profiles(docs: DataFrame, size: int = 1000) -> LanguageProfiles
     return LanguageProfiles(languages.tolist(), ngrams, ranks, size)
 
 
+def _most_frequent(counts: DataFrame, size: int) -> DataFrame:
+    """Each language's top n-grams. A histogram of the counts keeps the rest out of their task."""
+    graded = counts.withColumn("grade", F.floor(_GRADES_PER_DOUBLING * F.log2("n")))
+    higher = Window.partitionBy("lang").orderBy(F.desc("grade"))
+    # At most some hundreds of grades for each language.
+    reaching = (
+        graded.groupBy("lang", "grade")
+        .count()
+        .withColumn("above", F.sum("count").over(higher) - F.col("count"))
+        .where(F.col("above") < size)
+    )
+    contenders = graded.join(F.broadcast(reaching), ["lang", "grade"], "left_semi")
+    return top_per_key(contenders, ["lang"], [F.desc("n"), "ngram"], size)
+
+
 def _language_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     def added_up(tables: list[pa.Table]) -> Columns:
         grouped = pa.concat_tables(tables).group_by(["lang", "ngram"], use_threads=False)
