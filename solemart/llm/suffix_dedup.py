@@ -45,8 +45,8 @@ from solemart.llm.blocks import (
     shared_entries,
     to_blocks,
 )
+from solemart.llm.groups import with_group_figure
 from solemart.llm.suffix_sort import SuffixShape, common_prefixes, sorted_with_prefixes
-from solemart.operators.joins import join_lookup
 
 _SAMPLES_PER_BUCKET = 32
 _MOST_SAMPLES = 4_000_000
@@ -96,8 +96,7 @@ def _versions(texts: DataFrame) -> DataFrame:
     """Each text's size, and whether a document with a smaller id has the very same one."""
     digests = texts.selectExpr(*_DOCUMENT, "length(text) AS n_bytes", "sha2(text, 256) AS digest")
     digests = stored(digests, "digests")
-    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    return join_lookup(digests, firsts, ["digest"], spread_by=["doc_id"]).selectExpr(
+    return with_group_figure(digests, "digest", "first_id", F.min("doc_id"), F.min).selectExpr(
         *_DOCUMENT, "n_bytes", "doc_id > first_id AS is_copy"
     )
 
@@ -128,6 +127,7 @@ def _repeated_spans(
 
     # An outer join, like the one that applies the spans, so that both reuse one shuffle of texts.
     blocks = map_batches(texts.join(positions, "doc_id", "left"), send, BLOCK_FIELDS)
+    blocks = blocks.repartitionById(len(splitters) + 1, "bucket")
     spans = map_groups(blocks, "bucket", partial(_compare_bucket, shape, splitters), _SPAN_FIELDS)
     if not splitters[:, shape.lead :].any():
         return spans.drop("open_string")
