@@ -97,6 +97,8 @@ class Table:
 
     def start_from(self, paths: Sequence[str]) -> None:
         """Begin a new table as a copy of other Parquet data, sharing its files unchanged."""
+        if self.exists():
+            raise FileExistsError(f"There is a table at {self.location} already")
         shared = [filesystem.absolute(self.spark, path) for path in paths]
         filesystem.write_marker(self.spark, self._origin_marker, "\n".join(shared))
 

@@ -50,6 +50,8 @@ def test_a_copy_shares_files_but_not_changes(spark, tmp_path):
     original.append(rows(spark, (3, "c")))
     assert texts(copy.read(), "key") == [(1,), (2,)]
     assert texts(original.read(), "key") == [(1,), (3,)]
+    with pytest.raises(FileExistsError):
+        copy.start_from(original.current_paths())
 
 
 def test_an_unwritten_table_is_empty_if_it_has_a_schema(spark, tmp_path):
