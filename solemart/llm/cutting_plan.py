@@ -29,8 +29,8 @@ _LATER_PRICINGS = 8
 _ENTERING_SHARE = 0.02
 _NEGLIGIBLE_SHARE = 1e-4
 
-# The fraction of the remaining sequences that a round of rounding fixes at least.
-_FIXED_PER_ROUND = 0.3
+# The fraction of the remaining sequences that one pass of rounding fixes at least.
+_FIXED_PER_PASS = 0.3
 
 
 def plan_sequences(histogram: dict[int, int], capacity: int) -> Counter[Configuration]:
@@ -135,7 +135,7 @@ def _round(
             stock[length] -= times
         return times
 
-    missing = _FIXED_PER_ROUND * sum(shares.values())
+    missing = _FIXED_PER_PASS * sum(shares.values())
     missing -= sum(fix(lengths, int(share)) for lengths, share in shares.items() if share >= 1)
     for lengths in sorted(shares, key=lambda lengths: fixed[lengths] - shares[lengths]):
         if missing <= 0:
