@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame
 
 from solemart.llm.arrays import find, run_offsets
 from solemart.llm.batches import Columns, map_batches, map_groups
+from solemart.operators.sizes import shuffle_partitions
 
 BLOCK_FIELDS = "bucket int, block binary"
 BUCKET_BYTES = 16 << 20
+# Unless the session asks for more shuffle partitions than this.
+_MOST_TASKS = 20_000
 
 # One occurrence of a hashed key. ``tag`` is the caller's note of where in the document it is.
 ENTRY = np.dtype([("key", "u8"), ("owner", "i8"), ("doc_id", "i8"), ("tag", "i4")])
@@ -35,6 +38,12 @@ def bucket_count(frame: DataFrame, total_bytes: float, bucket_bytes: int = BUCKE
     return max(cores, math.ceil(total_bytes / bucket_bytes))
 
 
+def deal(rows: DataFrame, column: str, buckets: int) -> DataFrame:
+    """Share numbered buckets evenly among tasks: one each, or several if there are very many."""
+    tasks = min(buckets, max(_MOST_TASKS, shuffle_partitions(rows)))
+    return rows.repartitionById(tasks, column)
+
+
 def records_of(layout: np.dtype, *columns: np.ndarray | int) -> np.ndarray:
     """Columns as one array of records; a single number stands for a constant column."""
     records = np.empty(len(columns[0]), layout)
@@ -107,7 +116,7 @@ def shared_entries(
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return (to_blocks(*_route(pile, buckets)) for pile in piles(entries(batches)))
 
-    blocks = map_batches(rows, send, BLOCK_FIELDS).repartitionById(buckets, "bucket")
+    blocks = deal(map_batches(rows, send, BLOCK_FIELDS), "bucket", buckets)
     return map_groups(blocks, "bucket", _shared_in_bucket, "doc_id long, tag int")
 
 

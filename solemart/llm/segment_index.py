@@ -8,7 +8,6 @@ Sets come in clusters that are known to be connected. A set looks only for partn
 a higher ``rank``. Large clusters rank highest, so a huge group of near copies looks for nothing.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby, pairwise
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 
 from solemart.llm.arrays import find, ranges, run_offsets
 from solemart.llm.batches import Columns, map_batches, map_texts, stored, text_slices
+from solemart.llm.blocks import bucket_count, deal
 from solemart.llm.segments import Similarity
 
 # The bytes of text in one shard. Its index takes some tens of times as much while it is built.
@@ -38,7 +38,7 @@ def indexed_links(
     Without ``every_link``, a shard leaves out links between clusters that it has already connected.
     """
     total = sets.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(math.ceil(total / shard_bytes), sets.sparkSession.sparkContext.defaultParallelism)
+    shards = bucket_count(sets, total, shard_bytes)
     sets = sets.select("doc_id", "text", "rank")
     residents = sets.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
 
@@ -55,10 +55,10 @@ def indexed_links(
         .groupBy("doc_id", "shard")
         .agg(F.collect_set("list").alias("lists"))
     )
+    everyone = residents.unionByName(sets.join(visits, "doc_id"), allowMissingColumns=True)
     arrivals = (
-        residents.unionByName(sets.join(visits, "doc_id"), allowMissingColumns=True)
+        deal(everyone.withColumn("shard", F.col("shard").cast("int")), "shard", shards)
         .withColumn("turn", 2 * F.col("shard") + F.col("lists").isNotNull().cast("int"))
-        .repartitionById(shards, F.col("shard").cast("int"))
         .sortWithinPartitions("turn")
     )
     return map_batches(arrivals, partial(_receive, similarity, every_link), LINK_FIELDS)

@@ -39,6 +39,7 @@ from solemart.llm.blocks import (
     BUCKET_BYTES,
     ENTRY,
     bucket_count,
+    deal,
     from_blocks,
     piles,
     records_of,
@@ -127,7 +128,7 @@ def _repeated_spans(
 
     # An outer join, like the one that applies the spans, so that both reuse one shuffle of texts.
     blocks = map_batches(texts.join(positions, "doc_id", "left"), send, BLOCK_FIELDS)
-    blocks = blocks.repartitionById(len(splitters) + 1, "bucket")
+    blocks = deal(blocks, "bucket", len(splitters) + 1)
     spans = map_groups(blocks, "bucket", partial(_compare_bucket, shape, splitters), _SPAN_FIELDS)
     if not splitters[:, shape.lead :].any():
         return spans.drop("open_string")

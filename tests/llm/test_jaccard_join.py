@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from solemart.llm import blocks
 from solemart.llm.jaccard_join import JaccardJoin, keep_first_of_each_group
 from solemart.llm.segments import ShingleSets, Similarity
 from tests.llm.corpora import ODD_TEXTS, Writer, by_id, documents
@@ -78,7 +79,8 @@ def test_a_set_that_falls_into_a_single_segment_looks_up_its_whole_band():
 
 
 @pytest.mark.usefixtures("cluster_like")
-def test_components_and_pairs_match_brute_force(spark):
+def test_components_and_pairs_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "_MOST_TASKS", 1)
     writer = Writer(10)
     crowd, notice, chain = writer.text(110), writer.text(16), [writer.text(150)]
     for _ in range(25):
@@ -98,7 +100,7 @@ def test_components_and_pairs_match_brute_force(spark):
     ids = writer.random.sample(range(-(2**40), 2**40), len(texts))
     sets = dict(zip(ids, map(shingle_set, texts), strict=True))
     clash = ["clash"] * len(texts)
-    join = JaccardJoin(documents(spark, texts, ids, owner=clash, rank=clash), shard_bytes=20_000)
+    join = JaccardJoin(documents(spark, texts, ids, owner=clash, rank=clash), shard_bytes=8000)
 
     component = brute_force_components(sets)
     assert [tuple(row.values()) for row in by_id(join.components())] == [

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from solemart.llm import blocks
 from solemart.llm.suffix_dedup import remove_repeats
 from solemart.llm.suffix_sort import multikey_quicksort
 from tests.llm.corpora import ODD_TEXTS, Writer, by_id, documents
@@ -56,7 +57,8 @@ def test_a_passage_in_most_documents_is_compared_across_buckets(spark, capsys):
 
 
 @pytest.mark.parametrize("length", [1, 9, 21])
-def test_other_lengths_on_a_tiny_alphabet(spark, length):
+def test_other_lengths_on_a_tiny_alphabet_with_many_buckets_to_a_task(spark, monkeypatch, length):
+    monkeypatch.setattr(blocks, "_MOST_TASKS", 1)
     draw = random.Random(length)
     texts = ["".join(draw.choices("aaa\0", k=draw.randint(0, 150))) for _ in range(150)]
     assert_matches_brute_force(spark, texts, length, bucket_bytes=2000)
