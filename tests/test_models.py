@@ -173,3 +173,22 @@ def test_thousands_of_categories_each_keep_their_own_effect(spark, cluster_like)
     model = fit_regression(examples, ["odd"], ["brand"])
     errors = model.transform(examples.selectExpr("upper(brand) AS brand", "label", "odd"))
     assert errors.where("abs(prediction - label) > 0.05").isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("name", "actual", "baseline"),
+    [
+        ("premium_forecast", "actual_premium", "naive_premium"),
+        ("launch_premium_forecast", "actual_premium", "baseline_premium"),
+        ("sale_price_model", "sold_price", "baseline_price"),
+    ],
+)
+def test_models_also_beat_their_baselines_from_an_earlier_cutoff(
+    spark, data_dir, name, actual, baseline
+):
+    rows = getattr(queries, name)(spark, data_dir, cutoff=date(2023, 7, 3)).toArrow().to_pydict()
+    model_error, baseline_error = (
+        np.median(np.abs(np.array(rows[guess], float) - np.array(rows[actual], float)))
+        for guess in (EXPECTED[name][0], baseline)
+    )
+    assert model_error < baseline_error
