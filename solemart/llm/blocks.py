@@ -2,6 +2,9 @@
 
 A Spark row for each word of a corpus costs several times the corpus. Here a task sends one row
 to each bucket for a whole pile of records, and buckets are sized to fit a worker's memory.
+
+A record's bucket must not depend on the order of a task's rows. A task that is run again, after
+its executor was lost, may get them in another order, and by then some buckets are finished.
 """
 
 import math
@@ -10,9 +13,11 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from solemart.llm.arrays import find, run_offsets
+from solemart.llm.arrays import find, mix, run_offsets, tally
 from solemart.llm.batches import Columns, map_batches, map_groups
 from solemart.operators.sizes import shuffle_partitions
 
@@ -23,13 +28,17 @@ _MOST_TASKS = 20_000
 
 # One occurrence of a hashed key. ``tag`` is the caller's note of where in the document it is.
 ENTRY = np.dtype([("key", "u8"), ("owner", "i8"), ("doc_id", "i8"), ("tag", "i4")])
+Entries = Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]]
 
 # A key's upper half chooses its bucket, so only the lower half is sent. The next bit marks an
 # entry as shared without further ado.
 _SENT_BITS = np.uint64(0xFFFFFFFF)
 _SETTLED = np.uint64(1 << 32)
-# A key that occurs more often than this in one pile is treated as hot.
-_MOST_PER_PILE = 8
+# A key is hot if it alone would fill this share of a bucket. Just enough rows are sampled to see
+# such a key this often. Tasks are told the hottest, 8 MB at most; any other goes to its bucket.
+_HOT_SHARE = 1 / 8
+_SIGHTINGS = 32
+_MOST_HOT_KEYS = 1 << 20
 
 
 def bucket_count(frame: DataFrame, total_bytes: float, bucket_bytes: int = BUCKET_BYTES) -> int:
@@ -100,11 +109,7 @@ def from_blocks(bucket: pa.Table, layout: np.dtype) -> np.ndarray:
     return np.concatenate(parts).view(layout).ravel()
 
 
-def shared_entries(
-    rows: DataFrame,
-    entries: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]],
-    expected: float,
-) -> DataFrame:
+def shared_entries(rows: DataFrame, entries: Entries, expected: float) -> DataFrame:
     """The ``doc_id`` and ``tag`` of each entry whose key another owner may have too.
 
     ``entries`` turns a partition into arrays of ``ENTRY``, about ``expected`` in all. No shared
@@ -112,31 +117,53 @@ def shared_entries(
     hot keys, which are taken as shared and spread over all buckets instead of meeting in one.
     """
     buckets = bucket_count(rows, expected * ENTRY.itemsize)
+    hot = _hot_keys(rows, entries, _HOT_SHARE * expected / buckets)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return (to_blocks(*_route(pile, buckets)) for pile in piles(entries(batches)))
+        task = TaskContext.get().partitionId()
+        return (to_blocks(*route(pile, hot, buckets, task)) for pile in piles(entries(batches)))
 
     blocks = deal(map_batches(rows, send, BLOCK_FIELDS), "bucket", buckets)
     return map_groups(blocks, "bucket", _shared_in_bucket, "doc_id long, tag int")
 
 
-def _route(pile: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    keys = pile["key"].copy()
-    ordered = np.sort(keys)
-    later = ordered[_MOST_PER_PILE:]
-    is_hot, hot_key = find(np.unique(later[later == ordered[: len(later)]]), keys)
-    targets = (keys >> 32) % buckets
-    # One entry of a hot key still goes to the key's bucket, to meet those of other piles.
-    diverted = np.delete(np.flatnonzero(is_hot), np.unique(hot_key, return_index=True)[1])
-    targets[diverted] = np.arange(len(diverted)) % buckets
-    pile["key"] = (keys & _SENT_BITS) | (is_hot * _SETTLED)
-    return pile, targets
+def route(
+    pile: np.ndarray, hot: np.ndarray, buckets: int, task: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The entries, changed in place to what is sent of them, and the bucket of each.
+
+    That of a ``hot`` key is chosen by all that tells its entries apart, their ``task`` included.
+    """
+    places = pile["key"].copy()
+    is_hot = find(hot, places)[0]
+    for salt in (pile["doc_id"][is_hot], pile["tag"][is_hot], np.array(task)):
+        places[is_hot] = mix(places[is_hot] + salt.astype(np.uint64))
+    pile["key"] = (pile["key"] & _SENT_BITS) | (is_hot * _SETTLED)
+    return pile, (places >> 32) % buckets
+
+
+def _hot_keys(rows: DataFrame, entries: Entries, least: float) -> np.ndarray:
+    """The sorted keys that seem to have ``least`` entries. They steer the work, not its result."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return (tally(pile["key"].view(np.int64)) for pile in piles(entries(batches)))
+
+    sample = rows.sample(_SIGHTINGS / max(least, _SIGHTINGS), seed=0)
+    hottest = (
+        map_batches(sample, counted, "key long, n long")
+        .groupBy("key")
+        .agg(F.sum("n").alias("n"))
+        .where(F.col("n") >= _SIGHTINGS)
+        .orderBy(F.desc("n"), "key")
+        .limit(_MOST_HOT_KEYS)
+    )
+    return np.sort(hottest.toArrow()["key"].to_numpy().view(np.uint64))
 
 
 def _shared_in_bucket(bucket: pa.Table) -> Columns:
     entries = from_blocks(bucket, ENTRY)
-    entries = entries.take(np.argsort(entries["key"] & _SENT_BITS))
-    runs = run_offsets(entries["key"] & _SENT_BITS)
+    entries = entries.take(np.argsort(entries["key"]))
+    runs = run_offsets(entries["key"])
     firsts, sizes = runs[:-1], np.diff(runs)
     foreign = entries["owner"] != np.repeat(entries["owner"][firsts], sizes)
     witnesses = foreign | (entries["key"] >= _SETTLED)

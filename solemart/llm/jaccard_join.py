@@ -104,7 +104,9 @@ class JaccardJoin:
         ranked = stored(unsettled.selectExpr("doc_id", "text", rank), "ranked")
         links = indexed_links(ranked, self._similarity, self._shard_bytes, every_link=False)
         copies = self._membership.where("doc_id <> representative_id")
-        edges = links.select("doc_id", "other_id").union(clusters).union(copies)
+        # Which links a shard leaves out depends on the order of its rows. Storing them keeps one
+        # attempt of each task, where a shuffle could mix two.
+        edges = stored(links.select("doc_id", "other_id"), "links").union(clusters).union(copies)
         components = _connect(edges).toDF("doc_id", "component_id")
         return self._summaries.join(components, "doc_id", "left").selectExpr(
             "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id"
@@ -194,12 +196,14 @@ def _verify(similarity: Similarity, pairs: pa.RecordBatch) -> Columns:
 
 
 def _connect(edges: DataFrame) -> DataFrame:
-    """``connected_components``, after each task has turned its own share of edges into stars."""
+    """``connected_components``, after each task has turned its own share of edges into stars.
+
+    The stars are stored before they are shuffled, as a task that is run again may form others.
+    """
     ends = edges.columns
     edges = edges.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
-    return connected_components(
-        map_batches(edges.hint("rebalance", "low"), _local_stars, "node long, root long")
-    )
+    stars = map_batches(edges.hint("rebalance", "low"), _local_stars, "node long, root long")
+    return connected_components(stored(stars, "stars"))
 
 
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
