@@ -1,10 +1,12 @@
 """Token ids and token counts of whole texts, from a published vocabulary file."""
 
 import os
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +30,42 @@ _MEMO_BYTES = 96 << 20
 _JOINABLE = r"(?s)^[ \n].*[\pL\pN\pP\pS]\z"
 _PIECES_PER_RUN = 128
 
-# Unicode's white space, and a vowel separator that older versions of Unicode count as such.
-_WHITE_SPACE = [*filter(str.isspace, map(chr, range(0x3001))), chr(0x180E)]
+# Unicode's white space, a vowel separator that older versions of Unicode count as such, and the
+# sign that sentencepiece writes for a space.
+_SPACE_SIGN = "\N{LOWER ONE EIGHTH BLOCK}"
+_WHITE_SPACE = [*filter(str.isspace, map(chr, range(0x3001))), chr(0x180E), _SPACE_SIGN]
+
+# A stretch of more bytes than this without a space is also split where a mark ends a word. The
+# letters are those of ASCII, hiragana, katakana, the common Han characters and Hangul.
+_LONG_PIECE = 2048
+_MARK_AFTER_WORD = re.compile(
+    r'(?<=[0-9A-Za-zぁ-ゖァ-ヺ一-龥가-힣])[,.;:!?"()/+\t、。，！？]'
+)
+_ANY_CUT = re.compile(rf"(?<=\S)[ \n]|{_MARK_AFTER_WORD.pattern}")
 
 # Has each kind of place where texts are split, to try a vocabulary on.
-_PROBE = "It's one of the tests.  Two\nlines, é  12 34 !\n\n  x \N{COMBINING TILDE} y;\n}\n 東京 "
+_PROBE = (
+    "It's one of the tests.  Two\nlines, é  12 34 !\n\n  x \N{COMBINING TILDE} y;\n}\n 東京 "
+    '{"a":1.5,"b":f(c)}/d/e+1,000\tf!g?晴れ、東京。好，한！カ？ '
+)
+
+# The protocol buffer ``normalizer_spec { add_dummy_prefix: false }``. Put after a sentencepiece
+# model, it overrides that one setting.
+_NO_OPENING_SPACE = b"\x1a\x02\x18\x00"
+
+_Encode = Callable[[list[str]], list[list[int]]]
+
+
+class _Library(NamedTuple):
+    """Batch encoders for whole texts and for pieces, and the tokens' spellings.
+
+    The pieces of a text give its ids if ``opening`` is put before the first of them.
+    """
+
+    encode_texts: _Encode
+    encode_pieces: _Encode
+    opening: str
+    spellings: list[str]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -75,18 +108,23 @@ def worker_encoder(spark: SparkSession, vocabulary: str) -> Callable[[], "Encode
 class Encoder:
     """Encodes texts in pieces, with the same result as the library gives for them whole.
 
-    Texts are split before each space or line feed that follows a visible character, a place
-    that no token spans. The distinct pieces go to the library in batches of equal bytes, and a
-    memo of bounded size spares it those seen before. A vocabulary whose tokens turn out to span
-    such places gets whole texts instead.
+    Texts are split before each space or line feed that follows a visible character, and long
+    stretches without those, as in Chinese or minified code, before a mark that follows a word.
+    No token spans such places. The distinct pieces go to the library in batches of equal bytes,
+    and a memo of bounded size spares it those seen before. A vocabulary that has a token with
+    such a place in it, or that reads pieces otherwise than a whole, gets whole texts instead.
     """
 
     def __init__(self, content: bytes, kind: str) -> None:
-        self._encode_batch, spelled_lengths = _load(content, kind)
+        library = _load(content, kind)
         self._forget()
-        whole = _flattened(self._encode_batch([_PROBE]))
-        pieces, _ = _split(pa.array([_PROBE]))
-        self.splits = np.array_equal(self._encode_singly(pieces).flatten(), whole)
+        whole = _flattened(library.encode_texts([_PROBE]))
+        pieces, _ = _split(pa.array([_PROBE]), library.opening, long_piece=1)
+        agrees = np.array_equal(_flattened(library.encode_pieces(pieces.to_pylist())), whole)
+        self.splits = agrees and not any(map(_ANY_CUT.search, library.spellings))
+        self._encode_batch = library.encode_pieces if self.splits else library.encode_texts
+        self._opening = library.opening
+        spelled_lengths = np.fromiter(map(len, library.spellings), int)
         # A byte-level vocabulary spells each byte of a token as one character.
         is_byte_level = self.splits and spelled_lengths[whole].sum() == len(_PROBE.encode())
         self._token_bytes = spelled_lengths if is_byte_level else None
@@ -102,10 +140,16 @@ class Encoder:
         in_order = encoded.take(pieces)
         return in_order.flatten().to_numpy(), list_offsets(in_order)[offsets]
 
+    def pieces(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """What the library is given of the texts, and the offsets of those pieces by text."""
+        texts = texts.cast(pa.string())
+        if not self.splits:
+            return texts, np.arange(len(texts) + 1)
+        return _split(texts, self._opening, _LONG_PIECE)
+
     def _encode(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
         """The ids of the distinct pieces, which of them each piece is, and offsets by text."""
-        texts = texts.cast(pa.string())
-        pieces, offsets = _split(texts) if self.splits else (texts, np.arange(len(texts) + 1))
+        pieces, offsets = self.pieces(texts)
         numbered = pieces.dictionary_encode()
         return self._recall(numbered.dictionary), numbered.indices.to_numpy(), offsets
 
@@ -147,12 +191,18 @@ class Encoder:
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
 
-def _load(content: bytes, kind: str) -> tuple[Callable[[list[str]], list[list[int]]], np.ndarray]:
-    """The library's batch encoder, on one thread, and the characters in each token's spelling."""
+def _load(content: bytes, kind: str) -> _Library:
+    """A vocabulary in its library, which is held to one thread."""
     if kind == ".model":
-        processor = SentencePieceProcessor(model_proto=content)
-        lengths = np.array([len(processor.id_to_piece(each)) for each in range(len(processor))])
-        return partial(processor.encode, num_threads=1), lengths
+        whole = SentencePieceProcessor(model_proto=content)
+        bare = SentencePieceProcessor(model_proto=content + _NO_OPENING_SPACE)
+        spellings = map(whole.id_to_piece, range(len(whole)))
+        return _Library(
+            partial(whole.encode, num_threads=1),
+            partial(bare.encode, num_threads=1),
+            "" if whole.encode("a") == bare.encode("a") else " ",
+            [spelling.replace(_SPACE_SIGN, " ") for spelling in spellings],
+        )
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
@@ -162,15 +212,17 @@ def _load(content: bytes, kind: str) -> tuple[Callable[[list[str]], list[list[in
         return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     spellings = map(tokenizer.id_to_token, range(max(tokenizer.get_vocab().values()) + 1))
-    return encode_batch, np.array([len(spelling or "") for spelling in spellings])
+    return _Library(encode_batch, encode_batch, "", [spelling or "" for spelling in spellings])
 
 
 def _flattened(encoded: list[list[int]]) -> np.ndarray:
     return np.fromiter(chain.from_iterable(encoded), np.uint32)
 
 
-def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _split(texts: pa.Array, opening: str, long_piece: int) -> tuple[pa.Array, np.ndarray]:
     """The texts' pieces, and their offsets by text."""
+    if opening:
+        texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(opening, texts, ""))
     padding = b"\0" * 3
     data = np.frombuffer(b"".join([padding, *texts.cast(pa.binary()).to_pylist(), b" "]), np.uint8)
     is_cut = (data == ord(" ")) | (data == ord("\n"))
@@ -186,6 +238,20 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     text_starts = offsets_of(byte_lengths(texts)) + len(padding)
     is_cut[text_starts] = True
     bounds = np.flatnonzero(is_cut).astype(np.int32)
+    if len(long := np.flatnonzero(np.diff(bounds) > long_piece)):
+        for start, end in zip(bounds[long], bounds[long + 1], strict=True):
+            piece = data[start:end].tobytes().decode()
+            is_cut[[start + place for place in _cuts_at_marks(piece, long_piece)]] = True
+        bounds = np.flatnonzero(is_cut).astype(np.int32)
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
     pieces = pa.Array.from_buffers(pa.string(), len(bounds) - 1, buffers)
     return pieces, np.searchsorted(bounds, text_starts.astype(np.int32))
+
+
+def _cuts_at_marks(piece: str, stride: int) -> Iterator[int]:
+    """The byte offsets of marks that follow a word, at least ``stride`` characters apart."""
+    start = size = 0
+    while mark := _MARK_AFTER_WORD.search(piece, start + stride):
+        size += len(piece[start : mark.start()].encode())
+        start = mark.start()
+        yield size

@@ -2,6 +2,7 @@
 
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,8 @@ from tests.llm.corpora import ODD_TEXTS, Writer, by_id, documents
 VOCABULARIES = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
 FRAGMENTS = [
     *"  \n\n\t\r\x1c\x85aZΣ9.'àé東",
-    *map(chr, (0xA0, 0x301, 0x180E, 0x2003, 0x2028, 0x3000)),
+    *',;:!?"()/+、。，！？れカ한',
+    *map(chr, (0xA0, 0x301, 0x180E, 0x2003, 0x2028, 0x2581, 0x3000)),
     "'s",
     "the",
     "<|endoftext|>",
@@ -40,16 +42,31 @@ def encoder(name):
 
 
 @pytest.mark.parametrize("name", VOCABULARIES)
+@pytest.mark.parametrize("long_piece", [1, 2048])
 @settings(max_examples=150, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1))
-def test_splitting_never_changes_the_ids(name, texts):
-    ids, offsets = encoder(name).ids(pa.array(texts))
+def test_splitting_never_changes_the_ids(name, long_piece, texts):
+    with patch.object(tokenization, "_LONG_PIECE", long_piece):
+        ids, offsets = encoder(name).ids(pa.array(texts))
     found = [part.tolist() for part in np.split(ids, offsets[1:-1])]
     assert found == [whole_text_ids(name)(text) for text in texts]
 
 
-def test_only_vocabularies_that_allow_it_are_split():
-    assert [encoder(name).splits for name in VOCABULARIES] == [True, True, False]
+@pytest.mark.parametrize("name", VOCABULARIES)
+@pytest.mark.parametrize("unit", ["東京の天気は晴れです。", '{"id":12,"tags":["a","b"]},', "a few words "])
+def test_a_long_text_reaches_the_library_in_short_pieces(name, unit):
+    text = pa.array([unit * 3000])
+    assert max(map(len, encoder(name).pieces(text)[0].to_pylist())) < 2100
+    assert encoder(name).ids(text)[0].tolist() == whole_text_ids(name)(unit * 3000)
+
+
+@pytest.mark.parametrize("token", ["New York", "example.com"])
+def test_a_vocabulary_with_a_token_across_a_boundary_gets_whole_texts(token):
+    tokenizer, text = Tokenizer.from_file(tokenizer_file(VOCABULARIES[0])), f"{token}," * 1000
+    tokenizer.add_tokens([token])
+    extended = Encoder(tokenizer.to_str().encode(), ".json")
+    assert not extended.splits
+    assert extended.lengths(pa.array([text])) == [2000]
 
 
 def test_a_full_memo_starts_afresh(monkeypatch):
