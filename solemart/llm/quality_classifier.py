@@ -75,6 +75,11 @@ class QualityModel:
     features: np.ndarray
     weights: np.ndarray
 
+    @property
+    def is_trained(self) -> bool:
+        """Whether there was anything to learn from. If not, every text scores 0.5."""
+        return len(self.weights) > 0
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1: how likely each whole text is to be labelled 1.
 
