@@ -17,8 +17,15 @@ from solemart.llm.production import read_corpus_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the quality classifier accepts. A null text is scored as empty."""
-    model = production.quality_model(docs, read_corpus_table(spark, sf_dir, "labels"))
+    """Keep the documents that the quality classifier accepts. A null text is scored as empty.
+
+    The classifier learns from the dataset's labelled documents, so a text's verdict does not
+    depend on which others come with it. Without any label it rejects nothing.
+    """
+    labelled, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    model = production.quality_model(labelled, labels)
+    if not model.is_trained:
+        return docs
     scored = model.score(_wrapped(docs, "text"))
     return scored.where(F.col("score") >= production.MIN_QUALITY).select("document.*")
 
