@@ -13,7 +13,7 @@ import corpus_pipeline
 from solemart.llm import definitions, queries
 from solemart.llm.batches import stored
 from solemart.sources.dataset import table_path
-from tests.llm.corpora import ODD_TEXTS, Writer, by_id
+from tests.llm.corpora import ODD_TEXTS, Writer, by_id, documents
 from tests.support import arrow_table, assert_same_rows, sql_result
 
 TABLES = {
@@ -77,6 +77,24 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
 
 
+def test_the_quality_stage_judges_documents_that_have_no_labels(spark, tmp_path):
+    writer = Writer(27)
+    texts = [writer.text(150) for _ in range(61)]
+    texts += ["!! ".join(writer.words(80)).upper() for _ in range(21)]
+    good, *taught, bad = texts
+    rows = [(key, text, None, None, len(text)) for key, text in enumerate(taught)]
+    labels = [(key, int(key < 60)) for key in range(80)]
+    folder = write_corpus(tmp_path, documents=rows, labels=labels)
+    arrivals = documents(spark, [good, bad], ids=[500, 501])
+    assert by_id(corpus_pipeline.drop_low_quality(spark, arrivals, folder)) == by_id(arrivals)[:1]
+
+
+def test_without_labels_the_quality_stage_rejects_nothing(spark, tmp_path):
+    docs = documents(spark, ODD_TEXTS)
+    kept = corpus_pipeline.drop_low_quality(spark, docs, write_corpus(tmp_path))
+    assert by_id(kept) == by_id(docs)
+
+
 def test_each_stage_acts_on_its_planted_cases_and_on_nothing_else(spark, tmp_path):
     writer = Writer(26)
     item = writer.text(40)
