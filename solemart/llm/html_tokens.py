@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from itertools import takewhile
 from typing import NamedTuple
 
 WORDS, LINK_WORDS, FURNITURE = "words", "link words", "furniture"
@@ -43,10 +44,11 @@ _ASIDES = frozenset(
     "modal newsletter notice pagination popup promo related replies select share sharing sidebar "
     "signup social sponsor sponsored subscribe svg template widget".split()
 )
-# A class that starts with one of these describes its element's state or topic, not its purpose.
+# From one of these words on, a class describes its element's state or topic, not its purpose.
 _DESCRIPTIVE = frozenset("category has no tag with without".split())
 
 _RAW_ENDS = {name: re.compile(rf"</{name}\b[^>]*+>?|\Z", re.IGNORECASE) for name in _RAW_TEXT}
+_HEADLINE_OR_ARTICLE = re.compile(r"(?P<headline><h1\b)|</?article\b|\Z", re.IGNORECASE)
 
 
 class Token(NamedTuple):
@@ -71,7 +73,18 @@ class _Element(NamedTuple):
 
 
 def page_tokens(html: str) -> list[Token]:
-    """A page's tokens. Scripts and the like vanish, and a piece of furniture is a single tag."""
+    """A page's tokens. Scripts and the like vanish, and a piece of furniture is a single tag.
+
+    A wrapper may be named after furniture that it merely contains, such as ``sidebar-left``. If
+    that leaves a page without an article or a headline, an article that has one is let out.
+    """
+    tokens = _read(html, free_articles=False)
+    if any(token.level == ARTICLE or token.kind == "h1" for token in tokens):
+        return tokens
+    return _read(html, free_articles=True) if "<article" in html.lower() else tokens
+
+
+def _read(html: str, *, free_articles: bool) -> list[Token]:
     tokens, stack, opened, place = [], [_Element("", BODY, False, False)], Counter(), 0
 
     def close(name: str) -> None:
@@ -106,6 +119,9 @@ def page_tokens(html: str) -> list[Token]:
                 close("p")
             outer = stack[-1]
             inner = _inside(outer, name, attributes)
+            may_be_freed = free_articles and name == "article" and not opened["aside"]
+            if may_be_freed and _HEADLINE_OR_ARTICLE.search(html, place)["headline"]:
+                inner = inner._replace(in_aside=False)
             if name not in _VOID and not (attributes.endswith("/") and name != "a"):
                 stack.append(inner)
                 opened[name] += 1
@@ -145,5 +161,5 @@ def _hints(attributes: str) -> list[str]:
         elif name in ("class", "id", "role"):
             for label in value.split():
                 words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", label)]
-                hints += words if _DESCRIPTIVE.isdisjoint(words[:1]) else []
+                hints += takewhile(lambda word: word not in _DESCRIPTIVE, words)
     return hints

@@ -50,6 +50,11 @@ def test_the_scan_finds_the_best_run(scores):
         ("<main><p>a</p><p>b</p></main><p>outside the main text</p>", "a b"),
         ("<nav>no</nav><article></article><footer>no</footer><script>never closed", ""),
         ("<ARTICLE>tie</ARTICLE><div></div><ARTICLE>second</ARTICLE>", "tie"),
+        ("<div class=layout-with-sidebar><p>a b c</p><div class=sidebar>no</div></div>", "a b c"),
+        ("<div class='page sidebar-left'><article><h1>a</h1><p>b</article><p>no no no", "a b"),
+        ("<article class=comments-open><h1>a</h1>b<div id=comments><article>no no no", "a b"),
+        ("<p>a b c</p><aside><article><h1>no no no no</h1></article></aside>", "a b c"),
+        ("<div class=related><article><h1>no no no</h1></article></div><article>a", "a"),
         ("no markup at all", "no markup at all"),
     ],
 )
@@ -64,6 +69,12 @@ def test_broken_markup_takes_linear_time(unit):
     assert time.process_time() - started < 5
 
 
+def test_many_articles_in_furniture_take_linear_time():
+    started = time.process_time()
+    assert UNTRAINED.main_text("<div id=comments>" + "<article>no" * 40_000) == ""
+    assert time.process_time() - started < 5
+
+
 def test_weights_from_marked_pages_extract_unmarked_ones(spark):
     writer = Writer(22)
     marked = [page(writer, "article") for _ in range(60)]
