@@ -107,7 +107,7 @@ def _shared_anchors(texts: DataFrame, shape: SuffixShape, total_bytes: int) -> D
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for rows in text_slices(batches):
-            for anchors in shape.anchors(rows["text"]):
+            for anchors in map(shape.thinned, shape.anchors(rows["text"])):
                 ids = rows["doc_id"].to_numpy()[anchors.texts]
                 yield records_of(ENTRY, shape.lead_hashes(anchors), ids, ids, anchors.positions)
 

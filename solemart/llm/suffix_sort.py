@@ -42,7 +42,7 @@ class Anchors:
     greatest: np.ndarray
 
     def only(self, chosen: np.ndarray) -> "Anchors":
-        """Those that a mask selects."""
+        """Those that a mask or a list of indices selects."""
         columns = self.places, self.texts, self.positions, self.least, self.greatest
         return Anchors(self.data, *(column[chosen] for column in columns))
 
@@ -111,6 +111,22 @@ class SuffixShape:
             covered += step
         return scores
 
+    def thinned(self, anchors: Anchors) -> Anchors:
+        """Without most anchors of a periodic stretch, such as padding or a rule of dashes.
+
+        Every period there has an anchor, all with the same strings. The outermost two, and others
+        at most ``length`` apart, cover every byte that those between them would.
+        """
+        periods = anchors.greatest - anchors.least + 1
+        changes = np.diff(anchors.texts) | np.diff(anchors.least) | np.diff(periods)
+        alike = np.flatnonzero(changes == 0)
+        earlier, later = (self.contexts(anchors.only(alike + step)) for step in (0, 1))
+        equals_previous = np.zeros(len(periods) + 1, bool)
+        equals_previous[alike + 1] = (earlier == later).all(axis=1)
+        is_inner = equals_previous[:-1] & equals_previous[1:]
+        on_grid = anchors.positions // periods % (self.length // periods) == 0
+        return anchors.only(on_grid | ~is_inner)
+
     def lead_hashes(self, anchors: Anchors) -> np.ndarray:
         """A hash of the ``lead`` bytes at each anchor, which the anchors of equal strings share."""
         chunks, hashes = eight_bytes_at(anchors.data), np.zeros(len(anchors.places), np.uint64)

@@ -3,13 +3,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from solemart.llm import blocks
 from solemart.llm.suffix_dedup import remove_repeats
-from solemart.llm.suffix_sort import multikey_quicksort
+from solemart.llm.suffix_sort import SuffixShape, multikey_quicksort
 from tests.llm.corpora import ODD_TEXTS, Writer, by_id, documents
 
 
@@ -64,6 +65,24 @@ def test_other_lengths_on_a_tiny_alphabet_with_many_buckets_to_a_task(spark, mon
     assert_matches_brute_force(spark, texts, length, bucket_bytes=2000)
 
 
+@pytest.mark.parametrize("unit", [b"-", b"a ", b"0,0;", b"n/a | "])
+def test_a_periodic_text_has_no_more_suffixes_than_prose(unit):
+    shape, text = SuffixShape(50), unit * 200_000
+    thinned = map(shape.thinned, shape.anchors(pa.array([text])))
+    assert sum(len(anchors.places) for anchors in thinned) < len(text) / 25
+
+
+@pytest.mark.parametrize("length", [9, 50])
+def test_periodic_stretches_that_match_in_some_phases_only(spark, length):
+    draw = random.Random(length)
+    texts = ["-" * 140_000, "-" * 140_001, "ab" * 70_000]
+    for period in range(1, 31):
+        stretch = "".join(draw.choices("abcdefgh", k=period)) * 400
+        texts += [stretch[draw.randrange(period) :][: length + extra] for extra in (-1, 0, 1)]
+        texts += [f"<{stretch[: draw.randint(length, 400)]}>{stretch[:300]}" for _ in range(2)]
+    assert_matches_brute_force(spark, texts, length, bucket_bytes=50_000)
+
+
 def test_rows_with_null_and_repeated_ids(spark):
     writer = Writer(13)
     one, two = writer.text(30), writer.text(30)
