@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from solemart.operators.dedup import first_per_key
 from solemart.operators.joins import join_lookup
 from solemart.operators.ordering import with_previous, with_running_sums
+from solemart.operators.sizes import deal_out, tasks_for
 from solemart.sources.scratch import materialize
 
 _SERIES = ("search_term", "geo")
@@ -18,29 +19,39 @@ def chain_pulls(points: DataFrame) -> DataFrame:
     A pull is scaled so that it agrees in total with the one before it on the dates they share.
     Without such an overlap it starts a new ``segment`` at its own scale. The chain of factors
     is a running sum of logs, which is split over tasks like any other.
+
+    Between the first step and the last, a pull is one row with its points in a map. Points
+    compress so well that Spark would broadcast millions of them, so their joins are merge joins.
     """
     valid = points.where("interest BETWEEN 0 AND 100")
-    points = materialize(first_per_key(valid, ["pull_id", "point_date"], ["position"]), "points")
+    tasks, day = tasks_for(valid), [*_SERIES, "point_date"]
+    by_pull = deal_out(valid, ["pull_id"], tasks)
+    once = first_per_key(by_pull, ["pull_id", "point_date"], ["position"])
+    by_date = F.expr("map_from_entries(collect_list(struct(point_date, interest))) AS points")
+    pulls = materialize(once.groupBy(*_SERIES, *_PULL_ORDER).agg(by_date), "pulls")
+    scaled = pulls.join(_scales(_links(pulls)).hint("merge"), "pull_id").selectExpr(
+        "* EXCEPT (points)", "explode(points) AS (point_date, interest)"
+    )
     return (
-        first_per_key(points, [*_SERIES, "point_date"], _PULL_ORDER)
-        .join(_scales(_links(points)), "pull_id")
+        first_per_key(deal_out(scaled, day, tasks), day, _PULL_ORDER)
         .withColumn("scaled_interest", F.expr("interest * factor"))
-        .select(*_SERIES, "point_date", "pull_id", "segment", "interest", "scaled_interest")
+        .select(*day, "pull_id", "segment", "interest", "scaled_interest")
     )
 
 
-def _links(points: DataFrame) -> DataFrame:
+def _links(pulls: DataFrame) -> DataFrame:
     """Per pull: whether it starts a segment, and the log of its scale relative to the last."""
-    pulls = points.select(*_SERIES, *_PULL_ORDER).distinct()
-    pulls = with_previous(pulls, _SERIES, _PULL_ORDER, "pull_id", "last_id")
-    last = points.selectExpr("pull_id AS last_id", "point_date", "interest AS last_interest")
-    steps = (
-        points.join(pulls.select("pull_id", "last_id"), "pull_id")
-        .join(last, ["last_id", "point_date"])
-        .groupBy("pull_id")
-        .agg(F.expr("ln(try_divide(sum(last_interest), sum(interest))) AS step"))
-    )
-    links = pulls.join(steps, "pull_id", "left").selectExpr(
+
+    def shared_total(side: str) -> str:
+        shared = f"map_zip_with(points, last_points, (_, own, last) -> nvl2(own + last, {side}, 0))"
+        return f"aggregate(map_values({shared}), 0L, (total, interest) -> total + interest)"
+
+    ordered = with_previous(pulls.drop("points"), _SERIES, _PULL_ORDER, "pull_id", "last_id")
+    own = pulls.select("pull_id", "points").hint("merge")
+    last = pulls.selectExpr("pull_id AS last_id", "points AS last_points").hint("merge")
+    step = F.expr(f"ln(try_divide({shared_total('last')}, {shared_total('own')}))")
+    steps = ordered.join(own, "pull_id").join(last, "last_id").select("pull_id", step.alias("step"))
+    links = ordered.join(steps, "pull_id", "left").selectExpr(
         *_SERIES, *_PULL_ORDER, "int(step IS NULL) AS starts", "zeroifnull(step) AS step"
     )
     return materialize(links, "pull-links")
@@ -52,6 +63,5 @@ def _scales(links: DataFrame) -> DataFrame:
     chained = materialize(chained, "pull-levels")
     segment = [*_SERIES, "segment"]
     starts = chained.where("starts = 1").selectExpr(*segment, "level AS start_level")
-    return join_lookup(chained, starts, segment, spread_by=["pull_id"]).selectExpr(
-        "pull_id", "int(segment)", "exp(level - start_level) AS factor"
-    )
+    placed = join_lookup(chained, starts, segment, spread_by=["pull_id"], tasks=tasks_for(chained))
+    return placed.selectExpr("pull_id", "int(segment)", "exp(level - start_level) AS factor")

@@ -6,7 +6,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from solemart.operators.sizes import fits_broadcast, shuffle_partitions
+from solemart.operators.sizes import deal_out, fits_broadcast, rows_per_task, shuffle_partitions
 from solemart.sources.scratch import checkpoint
 
 # A key with fewer rows than this is never worth splitting.
@@ -58,6 +58,7 @@ def join_lookup(
     *,
     spread_by: Sequence[str],
     profile: DataFrame | None = None,
+    tasks: int = 1,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has one row per key: inner, left, semi or anti.
 
@@ -66,17 +67,28 @@ def join_lookup(
 
     Hot keys are looked for in ``profile`` if it is given: a frame with similar keys, for rows
     that are costly to compute twice or, being a stream, cannot be counted.
+
+    A lookup that may have many rows in few bytes is joined in ``tasks``, from ``tasks_for``. With
+    more than one of them, neither side is broadcast.
     """
     on = list(on)
-    if fits_broadcast(lookup):
+    if tasks == 1 and fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
     hot = hot_keys(rows if profile is None else profile, on)
     if hot is None:
-        return rows.join(lookup, on, how)
+        return _shuffled_join(rows, lookup, on, how, tasks)
 
     salted_rows = _salted(rows, hot, on, F.pmod(F.xxhash64(*spread_by), "_ways").cast("int"))
     repeated_lookup = _salted(lookup, hot, on, F.expr("explode(sequence(0, _ways - 1))"))
-    return salted_rows.join(repeated_lookup, [*on, "_salt"], how).drop("_salt")
+    return _shuffled_join(salted_rows, repeated_lookup, [*on, "_salt"], how, tasks).drop("_salt")
+
+
+def _shuffled_join(
+    rows: DataFrame, lookup: DataFrame, on: list[str], how: str, tasks: int
+) -> DataFrame:
+    if tasks == 1:
+        return rows.join(lookup, on, how)
+    return deal_out(rows, on, tasks).join(deal_out(lookup, on, tasks).hint("merge"), on, how)
 
 
 def _salted(frame: DataFrame, hot: DataFrame, keys: list[str], salt: Column) -> DataFrame:

@@ -1,5 +1,8 @@
 """What can be known of a frame's size before it is computed, and choices that follow from it."""
 
+from collections.abc import Sequence
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +11,10 @@ from solemart.sources.scratch import materialize
 # Parsing this much compressed text takes about as long as starting a task.
 _BYTES_WORTH_A_TASK = 100_000
 
+# About how many rows one task of a large sort, join or aggregation holds.
+ROWS_PER_TASK_SETTING = "spark.solemart.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 400_000
+
 
 def input_bytes(frame: DataFrame) -> int:
     """The stored size of everything that a frame reads, from metadata alone."""
@@ -49,6 +56,33 @@ def spread(frame: DataFrame, key: str) -> DataFrame:
     return frame.repartition(tasks, key) if tasks > 1 else frame
 
 
+def rows_per_task(frame: DataFrame) -> int:
+    """The number of rows that the frame's session wants a task to hold."""
+    return int(frame.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
+def tasks_for(*frames: DataFrame) -> int:
+    """How many tasks it takes to hold the rows of some frames, which should be cheap to count.
+
+    Spark sizes tasks and broadcasts by compressed bytes, and a row that is stored in one byte
+    can take a hundred in memory. Inputs of fewer bytes than a task has rows are not counted.
+    """
+    limit = rows_per_task(frames[0])
+    rows = sum(frame.count() for frame in frames if input_bytes(frame) > limit)
+    return max(ceil(rows / limit), 1)
+
+
+def deal_out(frame: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """The frame in at least ``tasks`` partitions by ``keys``; as it is if one task holds it.
+
+    A window, join or aggregation by those keys then needs no shuffle of its own, and Spark does
+    not merge the partitions again.
+    """
+    if tasks == 1:
+        return frame
+    return frame.repartition(max(tasks, frame.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def shuffle_partitions(frame: DataFrame) -> int:
     """The number of partitions that a shuffle starts with, before small ones are merged."""
     return _sql_settings(frame).numShufflePartitions()
