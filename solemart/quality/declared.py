@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegralType
 from solemart.functions.columns import named
 from solemart.market import RELEASE_TYPES
 from solemart.operators.frames import literal_frame, union_all
+from solemart.operators.sizes import deal_out, fits_broadcast, tasks_for
 
 NOT_NULL = "not_null"
 UNIQUE = "unique"
@@ -83,16 +84,13 @@ def evaluate_checks(
 ) -> DataFrame:
     """One row per declared check of the given models, passing or not.
 
-    All four kinds are questions about how often a column holds each value. So every model is
-    scanned once, its checked cells are stacked with the values that they may take, and a
-    single aggregation answers every check, without a join.
+    All four kinds are questions about how often a column holds each value. So the checked
+    cells are stacked with the values that they may take, and counting those answers every check,
+    without a join.
     """
     slots = dict(enumerate(column for column in declared if column.model in models))
-    cells = [_cells(rows, name, slots) for name, rows in models.items()]
     totals = (
-        union_all([*cells, _allowed_values(shoes, slots)])
-        .groupBy("slot", "number", "text")
-        .agg(*named(occurrences="count_if(is_cell)", allowed="bool_or(NOT is_cell)"))
+        _value_counts(models, shoes, slots)
         .withColumn("is_null", F.expr("number IS NULL AND text IS NULL"))
         .groupBy("slot")
         .agg(*named(rows_checked="sum(occurrences)", **_FAILURES))
@@ -113,6 +111,33 @@ def evaluate_checks(
     )
 
 
+def _value_counts(
+    models: Mapping[str, DataFrame], shoes: DataFrame, slots: Mapping[int, CheckedColumn]
+) -> DataFrame:
+    """How often each column holds each value, and whether the value is allowed.
+
+    Counting a key ahead of the shuffle merges nothing and holds a whole split in memory, so the
+    keys of large models are dealt out first. Small models are scanned once for all columns.
+    """
+    value = ["slot", "number", "text"]
+
+    def counted(chosen: Mapping[int, CheckedColumn], tasks: int = 1) -> DataFrame:
+        names = dict.fromkeys(column.model for column in chosen.values())
+        cells = [_cells(models[name], name, chosen) for name in names]
+        return (
+            deal_out(union_all([*cells, _allowed_values(shoes, chosen)]), value, tasks)
+            .groupBy(*value)
+            .agg(*named(occurrences="count_if(is_cell)", allowed="bool_or(NOT is_cell)"))
+        )
+
+    keys = {slot: column for slot, column in slots.items() if UNIQUE in column.checks}
+    others = {slot: column for slot, column in slots.items() if slot not in keys}
+    keyed = [models[column.model] for column in keys.values()]
+    large = [rows.select() for rows in keyed if not fits_broadcast(rows)]
+    tasks = tasks_for(union_all(large)) if large else 1
+    return counted(slots) if tasks == 1 else union_all([counted(keys, tasks), counted(others)])
+
+
 def _cells(rows: DataFrame, model: str, slots: Mapping[int, CheckedColumn]) -> DataFrame:
     """A model's checked cells, each under its column's number."""
     cells = [

@@ -5,11 +5,13 @@ import re
 from pyspark.sql import functions as F
 
 from solemart.analytics import rescale
+from solemart.quality.declared import evaluate_checks
 from solemart.sources.scratch import materialize
 from tests.support import settings, texts
 
 ROWS_PER_TASK = 500
 SMALL_TASKS = {"spark.solemart.rowsPerTask": str(ROWS_PER_TASK)}
+LARGE_TABLES = {**SMALL_TASKS, "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def largest_task(rows, weight="1"):
@@ -38,3 +40,25 @@ def test_pulls_are_chained_without_broadcasting_their_points(spark, monkeypatch,
         assert not re.search(r"BroadcastHashJoin \[last_id", capsys.readouterr().out)
         levels = chained.groupBy("segment", F.round("scaled_interest", 6)).count()
         assert texts(levels) == [(1, 10.0, 50 * 50)]
+
+
+def test_checked_keys_are_dealt_out_before_they_are_counted(spark, capsys):
+    sales = spark.range(2000).selectExpr(
+        "IF(id < 3, 0, id) AS sale_key",
+        "IF(id < 5, NULL, string(id % 1990)) AS source_item_id",
+        "id % 100 AS shoe_key",
+        "1 AS sold_price",
+    )
+    with settings(spark, LARGE_TABLES):
+        checks = evaluate_checks({"stg_sales": sales}, spark.range(99).toDF("shoe_key"))
+        checks.explain()
+        assert re.search(r"hashpartitioning\(slot.*REPARTITION_BY_NUM", capsys.readouterr().out)
+        assert texts(checks, "column_name", "check_name", "rows_checked", "failures") == [
+            ("sale_key", "not_null", 2000, 0),
+            ("sale_key", "unique", 2000, 1),
+            ("shoe_key", "not_null", 2000, 0),
+            ("shoe_key", "relationships", 2000, 20),
+            ("sold_price", "not_null", 2000, 0),
+            ("source_item_id", "not_null", 2000, 5),
+            ("source_item_id", "unique", 2000, 5),
+        ]
