@@ -7,10 +7,23 @@ from pyspark.sql.streaming import DataStreamWriter
 from solemart.functions.columns import named
 from solemart.functions.figures import mean, volatility
 from solemart.marts.trajectory import ROLLING_DAYS, daily_totals, rolling_figures
+from solemart.operators.dedup import narrow_to, unseen_rows
+from solemart.operators.frames import union_all
+from solemart.operators.joins import join_lookup
+from solemart.operators.sizes import tasks_for
 from solemart.schemas import FRACTION
 from solemart.sources.parted_table import PartedTable
+from solemart.sources.scratch import staged
+from solemart.sources.tables import Table
 from solemart.streaming.job import RunningTotals, StreamJob
 
+_DAY = ("shoe_key", "sold_date")
+_SALE = ("sale_key", *_DAY, "sold_price")
+_POINT = (*_DAY, "interest")
+
+# After this many batches a table's folders are merged, so that listing them stays cheap.
+_MAX_FOLDERS = 64
+
 
 class ShoePerformance(RunningTotals):
     """Keep each shoe's premium figures and last price current, from a stream of enriched sales."""
@@ -68,24 +81,72 @@ class SalesWithInterest(StreamJob):
     """Append each sale with its shoe's interest on that day, as soon as both have arrived.
 
     ``interest`` is the stream of one place. Its first point for a shoe and day counts, so a
-    point that is delivered again pairs no sale twice. Both sides wait in Spark's state for as
-    long as it takes. A live batch is mostly one day, so a shoe's day is spread ``ways`` over the
-    state's partitions, each of which gets a copy of its point. ``ways`` is fixed for a folder.
+    point that is delivered again pairs no sale twice.
+
+    Neither side ever expires, so the ``points`` and the ``waiting`` sales are kept in tables and
+    joined batch by batch, not put row by row into Spark's state. A batch reads from them only its
+    own span of dates. A live batch is mostly one day, so even a small one is spread ``ways``.
     """
 
     def __init__(self, sales: DataFrame, interest: DataFrame, folder: str, ways: int = 8):
-        day = ["shoe_key", "sold_date"]
-        columns = ["sale_key", *day, "sold_price"]
-        points = interest.selectExpr("shoe_key", "point_date AS sold_date", "interest")
-        points = points.dropDuplicates(day).withColumn("salt", F.explode(F.lit(list(range(ways)))))
-        salted = sales.selectExpr(*columns, f"pmod(hash(sale_key), {ways}) AS salt")
-        pairs = salted.join(points, [*day, "salt"])
-        super().__init__(pairs.select(*columns, "interest"), folder)
+        sales = sales.selectExpr(*_SALE, "true AS is_sale")
+        points = interest.selectExpr(
+            "shoe_key", "point_date AS sold_date", "interest", "false AS is_sale"
+        )
+        super().__init__(union_all([sales, points]).dropna(subset=list(_DAY)), folder)
+        self.ways = ways
         self.output_dir = f"{folder}/matched"
 
+        def table(location: str, *columns: str) -> Table:
+            schema = self.stream.select(*columns).schema.add("batch", "long")
+            return Table(self.spark, location, schema)
+
+        self.points = table(f"{folder}/points", *_POINT)
+        self.waiting = table(f"{folder}/waiting", *_SALE)
+        self.matched = table(self.output_dir, *_SALE, "interest")
+
     def writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.format("parquet").option("path", self.output_dir)
+        return self.stream.writeStream.foreachBatch(self._write_batch)
 
     def result(self) -> DataFrame:
         """The pairs of all finished batches."""
-        return self.spark.read.schema(self.stream.schema).parquet(self.output_dir)
+        return self.matched.read().select(*_SALE, "interest")
+
+    def _write_batch(self, batch: DataFrame, number: int) -> None:
+        """A day gets its point in just one batch, which is the one to pair its waiting sales."""
+        with staged(batch.withColumn("arrival", F.monotonically_increasing_id())) as arrived:
+            sales, points = arrived.where("is_sale").select(*_SALE), arrived.where("NOT is_sale")
+            unseen = unseen_rows(points, _near(self.points, points), _DAY, ["arrival"])
+            new_points = _append_once(self.points, unseen, number)
+            waiting = _near(self.waiting, new_points).where(F.col("batch") < number).drop("batch")
+            released = self._paired(narrow_to(waiting, new_points, _DAY), new_points, "inner")
+
+            known = narrow_to(_near(self.points, sales), sales, _DAY)
+            with staged(self._paired(sales, known, "left")) as tried:
+                has_point = F.isnotnull("batch")
+                _append_once(self.matched, union_all([tried.where(has_point), released]), number)
+                _append_once(self.waiting, tried.where(~has_point), number)
+        for table in (self.points, self.waiting, self.matched):
+            if len(table.current_paths()) > _MAX_FOLDERS:
+                table.compact()
+
+    def _paired(self, sales: DataFrame, points: DataFrame, how: str) -> DataFrame:
+        tasks = tasks_for(sales, points)
+        pairs = join_lookup(sales, points, _DAY, how, spread_by=["sale_key"], tasks=tasks)
+        return pairs if tasks > 1 else pairs.repartition(self.ways, "sale_key")
+
+
+def _near(table: Table, rows: DataFrame) -> DataFrame:
+    """A table's rows from the first to the last day of some others."""
+    span = rows.selectExpr("unix_date(min(sold_date))", "unix_date(max(sold_date))").first()
+    first, last = (F.date_from_unix_date(F.lit(day).cast("int")) for day in span)
+    return table.read().where(F.col("sold_date").between(first, last))
+
+
+def _append_once(table: Table, rows: DataFrame, number: int) -> DataFrame:
+    """Add a batch's rows, unless a run that was stopped later did so; return them as written."""
+    written = table.read().where(F.col("batch") == number)
+    if not written.isEmpty():
+        return written
+    numbered = rows.withColumn("batch", F.lit(number).cast("long"))
+    return table.append(numbered.select(*table.schema.names))

@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 
 from solemart.analytics import rescale
 from solemart.quality.declared import evaluate_checks
+from solemart.sources.dataset import table_path
 from solemart.sources.scratch import materialize
-from tests.support import settings, texts
+from solemart.streaming.queries import stream_sales_with_interest
+from tests import golden
+from tests.support import frame, settings, texts
 
 ROWS_PER_TASK = 500
 SMALL_TASKS = {"spark.solemart.rowsPerTask": str(ROWS_PER_TASK)}
@@ -62,3 +65,23 @@ def test_checked_keys_are_dealt_out_before_they_are_counted(spark, capsys):
             ("source_item_id", "not_null", 2000, 5),
             ("source_item_id", "unique", 2000, 5),
         ]
+
+
+def test_sales_wait_for_their_interest_in_tables_and_not_in_state(spark, tmp_path):
+    def pairs_after(sales, points):
+        for name, rows in (("fact_sales", sales), ("fact_search_interest", points)):
+            frame(spark, name, rows).coalesce(1).write.parquet(table_path(tmp_path, name), "append")
+        pairs = stream_sales_with_interest(spark, str(tmp_path), str(tmp_path / "job"))
+        return texts(pairs, "sale_key", "interest")
+
+    def sale(key, day):
+        return golden.sale(key, 1, f"2020-01-0{day}", 100)
+
+    def point(day, interest):
+        return (interest, 1, f"2020-01-0{day}", interest, "US", None)
+
+    with settings(spark, {"spark.solemart.rowsPerTask": "2"}):
+        assert pairs_after([sale(1, 1), sale(2, 2)], [point(1, 0), point(3, 30)]) == [(1, 0)]
+        later = pairs_after([sale(3, 3), sale(4, 2)], [point(2, 20), point(3, 99)])
+    assert later == [(1, 0), (2, 20), (3, 30), (4, 20)]
+    assert not (tmp_path / "job" / "progress" / "state").exists()
