@@ -8,7 +8,7 @@ from solemart.marts.enriched import with_premiums
 from solemart.operators.dedup import narrow_to
 from solemart.operators.frames import union_all
 from solemart.operators.quantiles import cumulate, median
-from solemart.operators.sizes import broadcast_if_small
+from solemart.operators.sizes import broadcast_if_small, deal_out, fits_broadcast, tasks_for
 from solemart.schemas import FRACTION, PRICE, PRICE_DIFFERENCE
 from solemart.sources.scratch import materialize
 from solemart.sources.tables import KeyedTable
@@ -22,6 +22,8 @@ def shoe_performance(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     distinct prices rather than its sales.
     """
     prices = sales.groupBy("shoe_key", "sold_price").count()
+    if not fits_broadcast(sales):
+        prices = deal_out(prices, ["shoe_key"], tasks_for(sales))
     premiums = with_premiums(prices.join(broadcast_if_small(catalog), "shoe_key"))
     premiums = premiums.withColumn("points", in_basis_points("pct_premium"))
     distribution = cumulate(premiums, ["shoe_key"], "pct_premium", point_sum="sum(points * count)")

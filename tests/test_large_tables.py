@@ -2,15 +2,17 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from solemart.analytics import rescale
+from solemart.marts.performance import shoe_performance
 from solemart.quality.declared import evaluate_checks
 from solemart.sources.dataset import table_path
 from solemart.sources.scratch import materialize
 from solemart.streaming.queries import stream_sales_with_interest
 from tests import golden
-from tests.support import frame, settings, texts
+from tests.support import assert_same_rows, frame, settings, texts
 
 ROWS_PER_TASK = 500
 SMALL_TASKS = {"spark.solemart.rowsPerTask": str(ROWS_PER_TASK)}
@@ -85,3 +87,33 @@ def test_sales_wait_for_their_interest_in_tables_and_not_in_state(spark, tmp_pat
         later = pairs_after([sale(3, 3), sale(4, 2)], [point(2, 20), point(3, 99)])
     assert later == [(1, 0), (2, 20), (3, 30), (4, 20)]
     assert not (tmp_path / "job" / "progress" / "state").exists()
+
+
+@pytest.fixture
+def sales(spark):
+    """Twenty sales for each of 200 shoes."""
+    return spark.range(4000).selectExpr(
+        "id AS sale_key",
+        "id % 200 AS shoe_key",
+        "cast(10 AS decimal(4, 1)) AS size",
+        "date_add(DATE '2024-01-01', int(id % 61)) AS sold_date",
+        "cast(100 + id % 97 AS decimal(10, 2)) AS sold_price",
+    )
+
+
+@pytest.fixture
+def catalog(spark):
+    names = ("search_term", "brand", "silhouette", "model_name")
+    return spark.range(200).selectExpr(
+        "id AS shoe_key",
+        "cast(100 AS decimal(10, 2)) AS retail_price",
+        *(f"string(id) AS {name}" for name in names),
+    )
+
+
+def test_more_sales_give_the_performance_mart_more_tasks(spark, sales, catalog):
+    expected = shoe_performance(sales, catalog).toArrow()
+    with settings(spark, LARGE_TABLES):
+        mart = shoe_performance(sales, catalog)
+        assert largest_task(mart, "sales_count") < 2 * ROWS_PER_TASK
+        assert_same_rows(mart, expected)
