@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from solemart.operators.frames import run_together
+from solemart.operators.frames import run_together, union_all
 from solemart.plans.build import Build, build_marts
 from solemart.plans.ingest import (
     ingest_listing_responses,
@@ -17,10 +17,17 @@ from solemart.plans.ingest import (
 )
 from solemart.sources.envelopes import landed_records
 from solemart.sources.landing import LandingZone
-from solemart.sources.scratch import workspace
+from solemart.sources.scratch import materialize, workspace
 from solemart.warehouse.accounting import account_for_records
 from solemart.warehouse.dimensions import seed_releases, seed_shoes
-from solemart.warehouse.loading import STEPS, LoadRefused, load_landing, load_report
+from solemart.warehouse.loading import (
+    STEPS,
+    LoadRefused,
+    load_landing,
+    load_report,
+    loaded_runs,
+    prepare_landing,
+)
 from solemart.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -114,15 +121,23 @@ def ingest_and_load_all(
         }
         run_together(spark, {key: partial(job, run_time=run_time) for key, job in ingests.items()})
 
-    tables = Warehouse(spark, locations.warehouse).tables
-    before = {name: table.read() for name, table in tables.items()}
-    load = partial(load_warehouse, spark, locations, run_time=run_time)
-    try:
-        written, refused = load().written, False
-    except LoadRefused as refusal:
-        log.warning("%s", refusal)
-        written, refused = load(quarantine_dir=quarantine_dir).written, True
-    account = account_for_records(landed_records(landing.documents()), before, written)
+    warehouse = Warehouse(spark, locations.warehouse, run_time)
+    before = {name: table.read() for name, table in warehouse.tables.items()}
+    earlier_runs = sorted(loaded_runs(warehouse).intersection(landing.runs()))
+    with prepare_landing(warehouse, landing) as load:
+        try:
+            written, refused = load.run(), False
+        except LoadRefused as refusal:
+            log.warning("%s", refusal)
+            written, refused = load.run(quarantine_dir), True
+        records = [load.rows.where("position IS NOT NULL")]
+        with workspace(spark) as scratch:
+            if earlier_runs:
+                # The load passes over these runs, but their records count as landed all the same.
+                earlier = landed_records(landing.documents(earlier_runs).where("run > 0"))
+                records.append(materialize(earlier, "earlier-records", scratch))
+            account = account_for_records(union_all(records), before, written)
+            account = materialize(account, "account")
     return account.selectExpr("source", f"{refused} AS refused", "* EXCEPT (source)")
 
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from solemart.market import INTEREST_SOURCE, POST_SOURCE, SALE_SOURCES, SOURCES
 from solemart.operators.dedup import narrow_to
 from solemart.operators.frames import union_all, with_placeholders
+from solemart.operators.joins import join_lookup
+from solemart.operators.sizes import tasks_for
 from solemart.quality.rules import BREAKS_A_RULE, apply_source_rules
-from solemart.sources.scratch import materialize
+from solemart.sources.envelopes import ARRIVAL
 from solemart.warehouse.dimensions import with_shoe_keys
 from solemart.warehouse.store import KEYS
 
@@ -18,7 +20,6 @@ _SOURCES_OF = {
     "fact_social_posts": (POST_SOURCE,),
     "fact_search_interest": (INTEREST_SOURCE,),
 }
-_KEY_FIELDS = ("search_term", "source_item_id", "source_post_id", "point_date", "geo")
 _COUNTED = ("landed", "quarantined", "already_stored", "inserted")
 
 
@@ -29,19 +30,20 @@ def account_for_records(
 
     The fates are ``quarantined``, ``already_stored`` in the tables as they were ``before``,
     ``repeated`` within the load, and ``inserted``, which is counted from the rows ``written``.
+    ``records`` is read several times, so it should be stored rather than parsed on the way.
     """
     judged = apply_source_rules(records).withColumn("broken", F.expr(BREAKS_A_RULE))
-    keys = materialize(judged.groupBy("source", "broken", *_KEY_FIELDS).count(), "landed-keys")
-    tallies = [keys.selectExpr("source", "count AS landed", "IF(broken, count, 0) AS quarantined")]
+    tallies = [judged.selectExpr("source", "1L AS landed", "bigint(broken) AS quarantined")]
     for name, sources in _SOURCES_OF.items():
         natural = list(KEYS[name].natural)
-        own = keys.where(~F.col("broken") & F.col("source").isin(*sources))
+        own = judged.where(~F.col("broken") & F.col("source").isin(*sources))
+        tasks = tasks_for(own, before[name])
         if "shoe_key" in natural:
-            own = with_shoe_keys(own, before["dim_shoes"], spread_by=["point_date", "geo"])
-        own = own.groupBy("source", *natural).agg(F.sum("count").alias("already_stored"))
+            own = with_shoe_keys(own, before["dim_shoes"], spread_by=ARRIVAL)
         stored = narrow_to(before[name].select(*natural), own, natural)
+        known = join_lookup(own, stored, natural, "left_semi", spread_by=ARRIVAL, tasks=tasks)
         source = "source" if len(sources) > 1 else f"'{sources[0]}' AS source"
-        tallies.append(own.join(stored, natural, "left_semi").select("source", "already_stored"))
+        tallies.append(known.selectExpr("source", "1L AS already_stored"))
         tallies.append(written[name].selectExpr(source, "1L AS inserted"))
     return (
         with_placeholders(union_all(tallies), "source", SOURCES)

@@ -4,7 +4,9 @@ Every step adds only what is missing, so a load that stopped is finished by runn
 """
 
 import logging
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -55,56 +57,85 @@ class LoadRefused(ValueError):
         self.violations = dict(violations)
 
 
-def load_documents(
+@dataclass(frozen=True)
+class PreparedLoad:
+    """Documents that are parsed and tested, so that a load can be tried again at little cost.
+
+    ``rows`` are those of ``scan_documents`` with their ``broken_rules``, which ``problems`` counts.
+    """
+
+    warehouse: Warehouse
+    rows: DataFrame
+    problems: Mapping[str, int]
+    then: Callable[[DataFrame], None] | None
+    steps: Collection[str]
+
+    def run(self, quarantine_dir: str | None = None) -> dict[str, DataFrame]:
+        """Load the records or refuse them, as ``load_documents`` describes."""
+        warehouse = self.warehouse
+        _refuse_or_set_aside(self.rows, self.problems, quarantine_dir)
+        report_unreadable(self.rows, self.problems[_UNREADABLE], warehouse.unreadable_dir)
+        records = self.rows.where(BREAKS_NO_RULE)
+        written = {}
+        if REGISTER in self.steps:
+            written[REGISTER] = dimensions.register_shoes(warehouse, records)
+        later = {name: _AFTER_REGISTER[name] for name in self.steps if name != REGISTER}
+        actions = {name: partial(step, warehouse, records) for name, step in later.items()}
+        written |= run_together(warehouse.spark, actions)
+        if self.then:
+            self.then(records)
+        return written
+
+
+@contextmanager
+def prepare_documents(
     warehouse: Warehouse,
     documents: DataFrame,
-    *,
-    sources: Sequence[str] = SOURCES,
     steps: Collection[str] = STEPS,
-    quarantine_dir: str | None = None,
     then: Callable[[DataFrame], None] | None = None,
-) -> dict[str, DataFrame]:
-    """Load the landed documents of ``sources``; return, per step, the rows that it wrote.
-
-    One record that breaks a rule raises ``LoadRefused``. With a ``quarantine_dir`` such records
-    go there instead, along with unreadable files, and the rest load. ``then`` is given the loaded
-    records once all steps are done.
-    """
+) -> Iterator[PreparedLoad]:
+    """Parse and test the documents once, and keep their records for the length of a block."""
     if unknown := set(steps) - set(STEPS):
         raise ValueError(f"Unknown load steps {sorted(unknown)}; choose from {STEPS}")
     verdict = F.expr(f"nvl2(unreadable_body, '{_UNREADABLE}', broken_rules)")
-    scanned = scan_documents(documents.where(F.col("source").isin(*sources)))
     checked, problems = counting(
-        apply_source_rules(scanned).withColumn("broken_rules", verdict),
+        apply_source_rules(scan_documents(documents)).withColumn("broken_rules", verdict),
         {**BREAKS_EACH_RULE, _UNREADABLE: IS_UNREADABLE},
     )
     with staged(checked) as rows:
-        _refuse_or_set_aside(rows, problems.get, quarantine_dir)
-        report_unreadable(rows, problems.get[_UNREADABLE], warehouse.unreadable_dir)
-        records = rows.where(BREAKS_NO_RULE)
-        written = {}
-        if REGISTER in steps:
-            written[REGISTER] = dimensions.register_shoes(warehouse, records)
-        later = {name: _AFTER_REGISTER[name] for name in steps if name != REGISTER}
-        actions = {name: partial(step, warehouse, records) for name, step in later.items()}
-        written |= run_together(warehouse.spark, actions)
-        if then:
-            then(records)
-        return written
+        yield PreparedLoad(warehouse, rows, problems.get, then, steps)
 
 
-def load_landing(
+def load_documents(
     warehouse: Warehouse,
-    landing: LandingZone,
+    documents: DataFrame,
     *,
+    sources: Sequence[str] = SOURCES,
     steps: Collection[str] = STEPS,
     quarantine_dir: str | None = None,
+    then: Callable[[DataFrame], None] | None = None,
 ) -> dict[str, DataFrame]:
-    """``load_documents`` for a landing zone, without the runs that an earlier load completed.
+    """Load the landed documents of ``sources``; return, per step, the rows that it wrote.
 
-    Loose and archived files are read every time, since they may have been replaced.
+    One record that breaks a rule raises ``LoadRefused``. With a ``quarantine_dir`` such records
+    go there instead, along with unreadable files, and the rest load. ``then`` is given the loaded
+    records once all steps are done.
     """
-    loaded = set(warehouse.first_exports.note(_LOADED_RUNS) or ())
+    chosen = documents.where(F.col("source").isin(*sources))
+    with prepare_documents(warehouse, chosen, steps, then) as load:
+        return load.run(quarantine_dir)
+
+
+def loaded_runs(warehouse: Warehouse) -> set[str]:
+    """The paths of the landing runs that a load has completed."""
+    return set(warehouse.first_exports.note(_LOADED_RUNS) or ())
+
+
+def prepare_landing(
+    warehouse: Warehouse, landing: LandingZone, steps: Collection[str] = STEPS
+) -> AbstractContextManager[PreparedLoad]:
+    """``prepare_documents`` for a landing zone, without its ``loaded_runs``."""
+    loaded = loaded_runs(warehouse)
     new_runs = [run for run in landing.runs() if run not in loaded]
 
     def remember_runs(records: DataFrame) -> None:
@@ -113,10 +144,22 @@ def load_landing(
             warehouse.first_exports.replace(firsts)
             warehouse.first_exports.leave_note(_LOADED_RUNS, sorted({*loaded, *new_runs}))
 
-    documents = landing.documents(new_runs)
-    return load_documents(
-        warehouse, documents, steps=steps, quarantine_dir=quarantine_dir, then=remember_runs
-    )
+    return prepare_documents(warehouse, landing.documents(new_runs), steps, remember_runs)
+
+
+def load_landing(
+    warehouse: Warehouse,
+    landing: LandingZone,
+    *,
+    steps: Collection[str] = STEPS,
+    quarantine_dir: str | None = None,
+) -> dict[str, DataFrame]:
+    """``load_documents`` for a landing zone, without the runs that an earlier load completed.
+
+    Loose and archived files are read every time, since they may have been replaced.
+    """
+    with prepare_landing(warehouse, landing, steps) as load:
+        return load.run(quarantine_dir)
 
 
 def load_listings(warehouse: Warehouse, responses: DataFrame, quarantine_dir: str) -> DataFrame:

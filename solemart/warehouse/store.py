@@ -172,12 +172,13 @@ class Warehouse:
         """Each table's highest key and shoe key, at least 0. Only without a note is it scanned."""
         highest = {name: self.tables[name].note(_HIGHEST_KEYS) for name in names}
         if unknown := [name for name in names if highest[name] is None]:
-            rows = union_all(
-                self.read(name).selectExpr("*", f"'{name}' AS name", f"{KEYS[name].surrogate} own")
+            maxima = union_all(
+                self.read(name).selectExpr(
+                    f"'{name}' AS name", f"max({KEYS[name].surrogate}) own", "max(shoe_key) shoe"
+                )
                 for name in unknown
             )
-            maxima = rows.groupBy("name").max("own", "shoe_key").collect()
-            found = {name: keys for name, *keys in maxima}
+            found = {name: keys for name, *keys in maxima.collect()}
             for name in unknown:
                 own, shoe = (max(key or 0, 0) for key in found.get(name, (0, 0)))
                 highest[name] = {KEYS[name].surrogate: own, "shoe_key": shoe}

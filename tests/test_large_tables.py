@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from solemart.analytics import rescale
 from solemart.marts.performance import shoe_performance
+from solemart.plans import jobs
 from solemart.quality.declared import evaluate_checks
-from solemart.sources.dataset import table_path
+from solemart.sources import envelopes
+from solemart.sources.dataset import read_tables, table_path
 from solemart.sources.scratch import materialize
 from solemart.streaming.queries import stream_sales_with_interest
 from tests import golden
-from tests.support import assert_same_rows, frame, settings, texts
+from tests.support import assert_same_rows, envelope, frame, settings, texts, write_dataset
 
 ROWS_PER_TASK = 500
 SMALL_TASKS = {"spark.solemart.rowsPerTask": str(ROWS_PER_TASK)}
@@ -117,3 +119,29 @@ def test_more_sales_give_the_performance_mart_more_tasks(spark, sales, catalog):
         mart = shoe_performance(sales, catalog)
         assert largest_task(mart, "sales_count") < 2 * ROWS_PER_TASK
         assert_same_rows(mart, expected)
+
+
+def test_a_refused_load_is_retried_and_accounted_for_from_one_parse(spark, tmp_path, monkeypatch):
+    # Made up for the test: a point that comes twice, and one that is out of range.
+    point = {"search_term": "Zeta", "point_date": "2024-01-01", "geo": "US", "interest": 3}
+    landed = envelope("trends", [point, point, point | {"interest": 101}])
+    post = (1, "Zeta", "sneakers", "2024-10-01", "p", "title", 1, 1, 0.0)
+    data = write_dataset(tmp_path, landing_files=[("trends_a.json", landed)], post_results=[post])
+    locations = jobs.Locations.under(str(tmp_path / "site"), table_path(data, "landing_files"))
+    names = ("sales_export", "interest_pulls", "listing_responses", "post_results")
+    feeds = read_tables(spark, data, *names).values()
+    parse, parses = envelopes.parse_envelopes, []
+
+    def counted_parse(*arguments):
+        parses.append(arguments)
+        return parse(*arguments)
+
+    def account():
+        quarantine = str(tmp_path / "quarantine")
+        rows = jobs.ingest_and_load_all(spark, locations, *feeds, quarantine_dir=quarantine)
+        return texts(rows.where("landed > 0"))
+
+    monkeypatch.setattr(envelopes, "parse_envelopes", counted_parse)
+    assert account() == [("reddit", True, 1, 0, 0, 0, 1), ("trends", True, 3, 1, 0, 1, 1)]
+    assert len(parses) == 1
+    assert account() == [("reddit", True, 2, 0, 2, 0, 0), ("trends", True, 3, 1, 2, 0, 0)]
