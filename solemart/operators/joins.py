@@ -22,10 +22,10 @@ _HOT_KEYS_BY_FRAME = WeakKeyDictionary()
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys that alone outweigh an average shuffle partition, or None if no key does.
+    """The keys that alone outweigh an average shuffle partition or a task, or None if none does.
 
     Column ``_ways`` says into how many pieces to split each. There are fewer such keys than
-    shuffle partitions, so the result can always be broadcast. It is an estimate and only steers
+    partitions or tasks, so the result can always be broadcast. It is an estimate and only steers
     how work is divided: every row is processed, with the same result, whichever keys it names.
     A frame is sampled once, however many joins ask.
     """
@@ -43,7 +43,7 @@ def _sample_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
     average = counts.agg(F.sum("count") / shuffle_partitions(rows)).scalar()
     hot = checkpoint(
-        counts.withColumn("_average", average)
+        counts.withColumn("_average", F.least(average, F.lit(rows_per_task(rows) * fraction)))
         .where(f"count > _average AND count > {minimum * fraction}")
         .selectExpr(*keys, f"int(ceil({_PIECES_PER_PARTITION} * count / _average)) AS _ways")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from solemart.analytics import rescale
 from solemart.marts.performance import shoe_performance
+from solemart.operators.joins import hot_keys
 from solemart.plans import jobs
 from solemart.quality.declared import evaluate_checks
 from solemart.sources import envelopes
@@ -145,3 +146,10 @@ def test_a_refused_load_is_retried_and_accounted_for_from_one_parse(spark, tmp_p
     assert account() == [("reddit", True, 1, 0, 0, 0, 1), ("trends", True, 3, 1, 0, 1, 1)]
     assert len(parses) == 1
     assert account() == [("reddit", True, 2, 0, 2, 0, 0), ("trends", True, 3, 1, 2, 0, 0)]
+
+
+def test_a_key_that_outweighs_a_task_is_hot_however_large_the_partitions_are(spark):
+    rows = spark.range(10_000).selectExpr("IF(id < 700, 0, id) AS key")
+    with settings(spark, {**LARGE_TABLES, "spark.solemart.minHotKeyRows": "1"}):
+        hot = hot_keys(rows, ["key"])
+    assert hot is not None and texts(hot, "key") == [(0,)]
