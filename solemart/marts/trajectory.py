@@ -11,7 +11,7 @@ from solemart.marts.enriched import with_premiums
 from solemart.operators.dedup import narrow_to
 from solemart.operators.frames import union_all
 from solemart.operators.joins import hot_keys, join_lookup
-from solemart.operators.sizes import broadcast_if_small, measured
+from solemart.operators.sizes import broadcast_if_small, deal_out, measured, tasks_for
 from solemart.schemas import FRACTION
 from solemart.sources.scratch import materialize
 from solemart.sources.tables import KeyedTable
@@ -75,9 +75,9 @@ class SaleHistories:
     is the one before by date and then key.
 
     The sales are split before anything else. Those of ordinary shoes take a single shuffle, for the
-    join with the ``catalog`` and all windows. Those of shoes too large for one task are joined and
-    staged once, and get the same figures from their totals per day and per premium. Sales that
-    have their premiums already need no catalog.
+    join with the ``catalog`` and all windows, into as many tasks as their number calls for. Those
+    of shoes too large for one task are joined and staged once, and get the same figures from their
+    totals per day and per premium. Sales that have their premiums already need no catalog.
     """
 
     def __init__(self, sales: DataFrame, catalog: DataFrame | None = None):
@@ -89,6 +89,7 @@ class SaleHistories:
         def of_best_sellers(rows: DataFrame, how: str = "left_semi") -> DataFrame:
             return rows.join(F.broadcast(best_sellers), "shoe_key", how).select(*rows.columns)
 
+        tasks = tasks_for(sales)
         best_sellers, self._heavy = hot_keys(sales, ["shoe_key"]), None
         if best_sellers is not None:
             heavy = enriched(
@@ -96,7 +97,7 @@ class SaleHistories:
             )
             self._heavy = materialize(heavy, "best-sellers")
             sales = of_best_sellers(sales, "left_anti")
-        self._ordinary = enriched(sales, broadcast_if_small)
+        self._ordinary = enriched(deal_out(sales, ["shoe_key"], tasks), broadcast_if_small)
 
     def trajectory(self) -> DataFrame:
         """Every sale with its rolling premium, its rank and its change from the previous sale."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from solemart.analytics import rescale
 from solemart.marts.performance import shoe_performance
+from solemart.marts.trajectory import SaleHistories
 from solemart.operators.joins import hot_keys
 from solemart.plans import jobs
 from solemart.quality.declared import evaluate_checks
@@ -153,3 +154,11 @@ def test_a_key_that_outweighs_a_task_is_hot_however_large_the_partitions_are(spa
     with settings(spark, {**LARGE_TABLES, "spark.solemart.minHotKeyRows": "1"}):
         hot = hot_keys(rows, ["key"])
     assert hot is not None and texts(hot, "key") == [(0,)]
+
+
+def test_more_sales_give_the_trajectory_more_tasks(spark, sales, catalog):
+    expected = SaleHistories(sales, catalog).trajectory().toArrow()
+    with settings(spark, LARGE_TABLES):
+        mart = SaleHistories(sales, catalog).trajectory()
+        assert largest_task(mart, "sign(premium_rank_in_shoe)") < 2 * ROWS_PER_TASK
+        assert_same_rows(mart, expected)
