@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from solemart.functions.columns import ColumnOrName
-from solemart.operators.sizes import fits_broadcast, input_bytes
+from solemart.operators.joins import hot_keys
+from solemart.operators.sizes import deal_out, fits_broadcast, input_bytes, tasks_for
 
 # A filter has at most this many cells of 64 bits, 16 MB of them, however many keys it stands for.
 _FILTER_CELLS = 1 << 21
@@ -44,7 +45,7 @@ def narrow_to(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> Da
     if fits_broadcast(stored):
         return stored
     wanted = incoming.select(*(F.col(key).cast(stored.schema[key].dataType) for key in keys))
-    if fits_broadcast(incoming):
+    if fits_broadcast(incoming) and tasks_for(incoming) == 1:
         return stored.join(F.broadcast(wanted.distinct()), list(keys), "left_semi")
     if input_bytes(stored) < _WORTH_A_FILTER * input_bytes(incoming):
         return stored
@@ -60,6 +61,15 @@ def narrow_to(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> Da
 def unseen_rows(
     incoming: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
 ) -> DataFrame:
-    """The first incoming row of each key that ``stored`` lacks."""
+    """The first incoming row of each key that ``stored`` lacks.
+
+    Keys that outnumber a task's rows are never broadcast, however few bytes they are stored in.
+    """
     taken = narrow_to(stored.select(*keys), incoming, keys)
+    if (tasks := tasks_for(incoming, stored)) > 1:
+        if hot_keys(incoming, keys) is not None:
+            # Thins out a much repeated key before its rows meet in one task.
+            incoming = first_per_key(incoming, keys, order)
+        incoming = deal_out(incoming, keys, tasks)
+        taken = deal_out(taken, keys, tasks).hint("merge")
     return first_per_key(incoming, keys, order).join(taken, list(keys), "left_anti")

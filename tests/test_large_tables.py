@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from solemart.analytics import rescale
 from solemart.marts.performance import shoe_performance
 from solemart.marts.trajectory import SaleHistories
+from solemart.operators.dedup import unseen_rows
 from solemart.operators.joins import hot_keys
 from solemart.plans import jobs
 from solemart.quality.declared import evaluate_checks
@@ -162,3 +163,13 @@ def test_more_sales_give_the_trajectory_more_tasks(spark, sales, catalog):
         mart = SaleHistories(sales, catalog).trajectory()
         assert largest_task(mart, "sign(premium_rank_in_shoe)") < 2 * ROWS_PER_TASK
         assert_same_rows(mart, expected)
+
+
+def test_many_keys_in_few_bytes_are_not_broadcast(spark, capsys):
+    stored = spark.range(0, 8000, 2)
+    incoming = spark.range(6000).selectExpr("id % 4000 AS id", "id div 4000 AS arrival")
+    with settings(spark, SMALL_TASKS):
+        new = unseen_rows(incoming, stored, ["id"], ["arrival"])
+        assert texts(new) == [(key, 0) for key in range(1, 4000, 2)]
+        new.explain()
+    assert "Broadcast" not in capsys.readouterr().out
