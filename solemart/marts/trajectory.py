@@ -197,7 +197,8 @@ def _from_blocks(sales: DataFrame, rows: DataFrame) -> DataFrame:
         .select(*block, "handed", "rolling_7d_avg_pct_premium")
     )
     within_block = Window.partitionBy(*block).orderBy("sale_key")
-    placed = rows.withColumn("block", number).join(broadcast_if_small(context), block)
+    by_block = deal_out(rows.withColumn("block", number), block, tasks_for(sales))
+    placed = by_block.join(broadcast_if_small(context), block)
     return _with_change(placed, F.expr("lag(pct_premium, 1, handed)").over(within_block))
 
 

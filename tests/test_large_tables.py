@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from solemart.analytics import rescale
 from solemart.marts.performance import shoe_performance
-from solemart.marts.trajectory import SaleHistories
+from solemart.marts.trajectory import SaleHistories, refresh_trajectory
 from solemart.operators.dedup import unseen_rows
 from solemart.operators.joins import hot_keys
 from solemart.plans import jobs
@@ -15,6 +15,7 @@ from solemart.quality.declared import evaluate_checks
 from solemart.sources import envelopes
 from solemart.sources.dataset import read_tables, table_path
 from solemart.sources.scratch import materialize
+from solemart.sources.tables import KeyedTable
 from solemart.streaming.queries import stream_sales_with_interest
 from tests import golden
 from tests.support import assert_same_rows, envelope, frame, settings, texts, write_dataset
@@ -173,3 +174,15 @@ def test_many_keys_in_few_bytes_are_not_broadcast(spark, capsys):
         assert texts(new) == [(key, 0) for key in range(1, 4000, 2)]
         new.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_a_best_sellers_refresh_is_shared_among_tasks(spark, sales, catalog, tmp_path):
+    one_shoe = sales.withColumn("shoe_key", F.expr("sale_key div 4000"))
+    rebuilt = materialize(SaleHistories(one_shoe, catalog).trajectory(), "rebuilt")
+    mart = KeyedTable(spark, str(tmp_path), ["sale_key"], rebuilt.schema)
+    mart.replace(SaleHistories(one_shoe.where("sale_key < 1000"), catalog).trajectory())
+    with settings(spark, {**LARGE_TABLES, "spark.solemart.minHotKeyRows": "100"}):
+        changes = refresh_trajectory(mart, rebuilt.where("sale_key >= 1000"))
+    files = changes.groupBy("_metadata.file_name").count().collect()
+    assert max(size for _, size in files) < 3 * ROWS_PER_TASK
+    assert_same_rows(mart.read(), rebuilt)
